@@ -1 +1 @@
-"""Column expressions. All of them are built-ins that run in the JVM."""
+"""Column expressions. All of them are made of built-ins that run in the JVM."""

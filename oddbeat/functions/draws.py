@@ -1,20 +1,24 @@
-"""Repeatable randomness.
+"""Repeatable randomness, as Spark SQL text.
 
 A draw is a hash of a row's id, so it does not depend on row order, partitioning or task retries.
 For a given seed, the hash maps 64-bit integers one to one: distinct integer ids never tie.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from oddbeat.functions.sql_text import identifier, string
 
 DRAW_RANGE = (-(2**63), 2**63 - 1)
 
 
-def draw(purpose: str, seed: int, *ids: Column | str) -> Column:
+def draw(purpose: str, seed: int, *id_cols: str) -> str:
     """A uniform 64-bit integer. Draws for different purposes or seeds are unrelated."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *ids)
+    return f"xxhash64({', '.join([string(f'{purpose}:{seed}'), *map(identifier, id_cols)])})"
 
 
-def as_fraction(drawn: Column) -> Column:
+def as_fraction(drawn: str) -> str:
     """A draw mapped onto the range from 0 to 1, keeping its order."""
-    return drawn / 2.0**64 + 0.5
+    return f"({drawn} / pow(2, 64) + 0.5D)"
+
+
+def enough_for(wanted: str) -> str:
+    """An expected sample size that falls short of ``wanted`` with a chance below 1e-21."""
+    return f"({wanted} + 10 * sqrt({wanted}) + 50)"

@@ -1,92 +1,62 @@
 """Strict reading of JSON lines, as Spark SQL text.
 
-``from_json`` drops unknown keys, accepts "NaN" as a number and ignores whatever follows the first
-object. These expressions build on Spark's variant parser instead and lose none of that. Each
-function takes SQL expressions and returns one.
+``from_json`` drops unknown keys, accepts "NaN" as a number, rewrites 1.50 as 1.5 and ignores
+whatever follows the first object. These expressions work on each value *as written* instead, with
+its quotes, and so lose none of that. Every function takes SQL expressions and returns one.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 from oddbeat.functions.sql_text import string
 
-_INTEGER = r"\A-?(0|[1-9]\d*)\z"
-_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?\z"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_ONLY_A_NUMBER = rf"\A{_NUMBER}\z"
+_SIMPLE_VALUE = rf'{_NUMBER}|"[^"\\\x00-\x1f]*+"|true|false'
 # A stretch of JSON text up to and including the next bracket, comma or colon outside a string.
 _UP_TO_PUNCTUATION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:]++)*+[{}\[\],:]'
 
 
-def document(line: str) -> str:
-    """The line as a variant: an array of the line's value and a checksum of its text.
+def flat_values(line: str, keys: Sequence[str]) -> str:
+    """Read an object without nesting or escapes, which nearly every line is, in one match.
 
-    The parser stops after one value. With the checksum behind it, any trailing text either breaks
-    the array or displaces the checksum, and :func:`value_texts` notices both.
+    Gives an array: the value of each of ``keys``, the value of some other key, and then "{" if the
+    line is such an object at all. Absent and null values are empty.
     """
-    wrapped = f"concat('[', {line}, ',', string(xxhash64({line})), ']')"
-    return f"CASE WHEN is_valid_utf8({line}) THEN try_parse_json({wrapped}) END"
-
-
-def value_texts(doc: str, line: str) -> str:
-    """A map from each top-level key to its value as text; null unless the line is one object."""
-    return _members(doc, line, "string")
-
-
-def values(doc: str, line: str) -> str:
-    """A map from each top-level key to its variant value; null unless the line is one object."""
-    return _members(doc, line, "variant")
-
-
-def _members(doc: str, line: str, value_type: str) -> str:
-    return f"""CASE WHEN try_variant_get({doc}, '$[1]', 'bigint') = xxhash64({line})
-               THEN try_variant_get({doc}, '$[0]', 'map<string,{value_type}>') END"""
-
-
-def kind(value: str) -> str:
-    """A variant's kind: bigint, double, string, boolean, struct or array. Null for a JSON null."""
-    return f"""try_element_at(
-        map('BIGINT', 'bigint', 'DECIMAL', 'double', 'DOUBLE', 'double', 'STRING', 'string',
-            'BOOLEAN', 'boolean', 'OBJECT', 'struct', 'ARRAY', 'array'),
-        regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0))"""
+    names = [*map(_key_pattern, keys), r"\w*+"]
+    member = "|".join(f'{name}": ?+(?:({_SIMPLE_VALUE})|null)' for name in names)
+    pattern = rf'\A(\{{)(?:"(?:{member})(?:, ?+(?=")|(?=\}})))*+\}}\z|(?s:.++)'
+    groups = "\n".join(f"${group}" for group in [*range(2, len(names) + 2), 1])
+    return f"split(regexp_replace({line}, {string(pattern)}, {string(groups)}), '\\n')"
 
 
-def value_text(texts: str, key: str) -> str:
-    """The value under ``key`` as text, whatever its kind."""
-    return f"try_element_at({texts}, {string(key)})"
+def _key_pattern(key: str) -> str:
+    needs_escapes = re.search(r'["\\\x00-\x1f]', key)
+    return "(?!)" if needs_escapes else rf"\Q{key}\E"
 
 
-def typed_value(doc: str, texts: str, key: str, data_type: T.DataType) -> str:
-    """The value under ``key`` if it fits ``data_type``, else null.
+def is_one_object(line: str) -> str:
+    """Whether the line is exactly one JSON object.
 
-    A number may be bare or alone in quotes. A BIGINT has no fraction or exponent, a DOUBLE is
-    finite, an INT is any number that is in range once cut toward zero, and a STRING is quoted.
+    Spark's parser stops after one value. No trailing text fits both an array and an object around
+    the line, so both are tried.
     """
-    text = value_text(texts, key)
-    path = string(f'$[0]["{key}"]')
-    parsed_as = f"schema_of_variant(variant_get({doc}, {path}))"
-    as_double = f"CASE WHEN {text} RLIKE {string(_NUMBER)} THEN try_cast({text} AS DOUBLE) END"
-    match data_type:
-        case T.StringType():
-            return f"CASE WHEN {parsed_as} = 'STRING' THEN {text} END"
-        case T.LongType():
-            # The text of a bare 5.0 is "5"; only its parsed type shows the fraction.
-            whole = f"{text} RLIKE {string(_INTEGER)} AND {parsed_as} IN ('BIGINT', 'STRING')"
-            return f"CASE WHEN {whole} THEN try_cast({text} AS BIGINT) END"
-        case T.DoubleType():
-            return f"CASE WHEN abs({as_double}) < double('inf') THEN {as_double} END"
-        case T.IntegerType():
-            return f"try_cast({as_double} AS INT)"
-    raise TypeError(f"field {key!r}: {data_type.simpleString()} is not a supported record type")
+    return f"""({line} RLIKE '^[ \\t\\r\\n]*[{{]'
+                AND try_parse_json(concat('[', {line}, ']')) IS NOT NULL
+                AND try_parse_json(concat('{{"line":', {line}, '}}')) IS NOT NULL)"""
 
 
-def members_as_written(line: str) -> str:
-    """An array of ``(key, written)`` for a line that holds one object.
+def members(line: str) -> str:
+    """An array of ``(key, written)`` for the non-null values of a line that is one valid object.
 
-    Parsing normalises values: 1.50 becomes 1.5 and nested keys are sorted. To keep a value as it
-    was written, the line is cut at the punctuation that lies directly inside the outer braces.
+    The line is cut at the punctuation that lies directly inside the outer braces.
     """
     depth = """seen.depth + CASE WHEN right(piece, 1) IN ('{', '[') THEN 1
                                  WHEN right(piece, 1) IN ('}', ']') THEN -1 ELSE 0 END"""
     is_cut = "seen.depth = 0 OR seen.depth = 1 AND right(piece, 1) IN (':', ',', '}')"
-    cuts = f"""aggregate(
+    every_member = f"""aggregate(
         regexp_extract_all({line}, {string(_UP_TO_PUNCTUATION)}, 0),
         named_struct('depth', 0, 'chars', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
         (seen, piece) -> named_struct(
@@ -96,18 +66,70 @@ def members_as_written(line: str) -> str:
         seen -> transform(
             array_repeat(0, int((size(seen.cuts) - 1) / 2)),
             (unused, i) -> named_struct(
-                'key', string(parse_json({_between(line, "2 * i")})),
-                'written', {_between(line, "2 * i + 1")})))"""
-    return cuts
+                'key', string(try_parse_json({_after_cut(line, "2 * i")})),
+                'written', {_after_cut(line, "2 * i + 1")})))"""
+    return f"filter({every_member}, member -> member.written != 'null')"
 
 
-def _between(line: str, cut: str) -> str:
-    start, end = f"seen.cuts[{cut}]", f"seen.cuts[{cut} + 1]"
+def _after_cut(line: str, cut_no: str) -> str:
+    start, end = f"seen.cuts[{cut_no}]", f"seen.cuts[{cut_no} + 1]"
     return f"btrim(substring({line}, {start} + 1, {end} - {start} - 1), ' \\t\\r\\n')"
 
 
+def as_text(written: str) -> str:
+    """A string's content, or any other value as it is written."""
+    return f"coalesce({_content(written)}, {written})"
+
+
+def as_type(written: str, data_type: T.DataType) -> str:
+    """The value if it fits ``data_type``, else null.
+
+    A STRING is quoted. A number is bare or alone in quotes. A BIGINT has no fraction or exponent,
+    and an INT is any number that is in range once it is cut toward zero.
+    """
+    quoted_number = f"regexp_substr({_content(written)}, {string(_ONLY_A_NUMBER)})"
+    number = f"if({_is_number(written)}, {written}, {quoted_number})"
+    match data_type:
+        case T.StringType():
+            return _content(written)
+        case T.BooleanType():
+            return f"CASE {written} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case T.LongType():
+            return f"try_cast({number} AS BIGINT)"
+        case T.DoubleType():
+            return f"try_cast({number} AS DOUBLE)"
+        case T.IntegerType():
+            return f"try_cast(try_cast({number} AS DOUBLE) AS INT)"
+    raise TypeError(f"{data_type.simpleString()} is not a supported type for a record's field")
+
+
+def kind(written: str) -> str:
+    """The value's kind: bigint, double, string, struct, array or boolean."""
+    is_whole = f"{written} NOT LIKE '%.%' AND try_cast({written} AS BIGINT) IS NOT NULL"
+    return f"""CASE WHEN {_is_number(written)} THEN if({is_whole}, 'bigint', 'double')
+                    WHEN startswith({written}, '"') THEN 'string'
+                    WHEN startswith({written}, '{{') THEN 'struct'
+                    WHEN startswith({written}, '[') THEN 'array'
+                    ELSE 'boolean' END"""
+
+
+def _is_number(written: str) -> str:
+    # Only a number starts with a minus or a digit, and the colon follows the digits in ASCII.
+    return f"({written} >= '-' AND {written} < ':')"
+
+
+def _content(written: str) -> str:
+    return f"""CASE WHEN startswith({written}, '"') THEN if(
+                   contains({written}, '\\\\'),
+                   string(try_parse_json({written})),
+                   substring({written}, 2, length({written}) - 2)) END"""
+
+
 def object_of_strings(entries: str, key: str, value: str) -> str:
-    """The text of a JSON object built from an array of structs; null if there are no entries."""
-    member = f"regexp_replace(to_json(map(e.{key}, e.{value})), r'\\A\\{{|\\}}\\z', '')"
-    joined = f"array_join(transform({entries}, e -> {member}), ',')"
+    """The text of a JSON object built from an array of structs; null if there are no entries.
+
+    Each member is written on its own, because a map of all would fail on a repeated key.
+    """
+    member = f"btrim(to_json(map(entry.{key}, entry.{value})), '{{}}')"
+    joined = f"array_join(transform({entries}, entry -> {member}), ',')"
     return f"CASE WHEN size({entries}) > 0 THEN concat('{{', {joined}, '}}') END"

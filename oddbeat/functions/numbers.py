@@ -1,28 +1,30 @@
 """Arithmetic that stays defined on nulls, NaN, infinities and empty denominators."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from oddbeat.functions.sql_text import identifier
 
 
-def all_finite(*names: str) -> Column:
-    """Whether none of the named columns is null, NaN or infinite. Never null itself."""
+def all_finite(*names: str) -> str:
+    """SQL: whether none of the named columns is null, NaN or infinite. Never null itself."""
     # Spark orders NaN above infinity, so one comparison rules out both.
     tests = [f"abs(double({identifier(name)})) < double('inf')" for name in names]
-    return F.expr(f"coalesce({' AND '.join(tests) or 'true'}, false)")
+    return f"coalesce({' AND '.join(tests) or 'true'}, false)"
 
 
 def finite_or_null(name: str) -> Column:
     """The named column, with NaN and infinities turned into null."""
-    return F.when(all_finite(name), F.col(name))
+    return F.expr(f"if({all_finite(name)}, {identifier(name)}, NULL)")
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """A share that is 0 when the denominator is empty."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+def ratio(numerator: str, denominator: str) -> str:
+    """SQL: a share that is 0 when the denominator is empty."""
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def total(counts: Column | str) -> Column:
-    """Aggregate: the sum of ``counts``, which is 0 without rows."""
-    return F.coalesce(F.sum(counts), F.lit(0))
+def exact_decimal(fraction: float | Decimal) -> Decimal:
+    """A fraction as it is written, so that 0.995 of 200 is exactly 199."""
+    return Decimal(str(fraction))

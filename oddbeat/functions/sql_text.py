@@ -1,9 +1,10 @@
-"""Quoting for generated Spark SQL.
+"""Quoting and boilerplate for generated Spark SQL.
 
 Wide generated expressions are handed to Spark as text. That is one JVM call, where building the
 same tree from ``Column`` objects takes thousands.
 """
 
+from collections.abc import Iterable, Mapping, Sequence
 from numbers import Integral
 
 
@@ -17,6 +18,34 @@ def string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def number(value: float) -> str:
-    """A BIGINT or DOUBLE literal that keeps every bit of ``value``."""
+def number(value: float | None) -> str:
+    """A BIGINT or DOUBLE literal that keeps every bit of ``value``. None is a null DOUBLE."""
+    if value is None:
+        return "double(NULL)"
     return f"{value}L" if isinstance(value, Integral) else f"double('{float(value)!r}')"
+
+
+def literal(value: str | float | None) -> str:
+    """A STRING, BOOLEAN, INT or DOUBLE literal, by the value's Python type."""
+    if isinstance(value, str):
+        return string(value)
+    return str(value) if isinstance(value, int) else number(value)
+
+
+def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """The ``OVER`` clause of a window function."""
+    clauses = [
+        f"{clause} {', '.join(map(identifier, names))}"
+        for clause, names in (("PARTITION BY", keys), ("ORDER BY", order))
+        if names
+    ]
+    return f"OVER ({' '.join([*clauses, frame])})"
+
+
+def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns one row into several, each given as expressions by column name."""
+    structs = (
+        f"named_struct({', '.join(f'{string(name)}, {text}' for name, text in row.items())})"
+        for row in rows
+    )
+    return f"inline(array({', '.join(structs)}))"

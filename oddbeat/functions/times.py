@@ -1,7 +1,6 @@
-"""Event times. Every function works in UTC, whatever the session's time zone is."""
+"""Event times, as Spark SQL text. All work in UTC, whatever the session's time zone is."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from oddbeat.functions.sql_text import string
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
@@ -10,23 +9,22 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 _CLOCK_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}\z"
 
 
-def event_time(clock_text: Column | str) -> Column:
+def event_time(clock_text: str) -> str:
     """The instant that a device's clock text names; null if it is malformed or impossible."""
-    in_utc = F.concat(clock_text, F.lit("Z")).try_cast("timestamp_ltz")
-    return F.when(F.rlike(clock_text, F.lit(_CLOCK_TEXT)), in_utc)
+    in_utc = f"try_cast(concat({clock_text}, 'Z') AS TIMESTAMP_LTZ)"
+    return f"CASE WHEN {clock_text} RLIKE {string(_CLOCK_TEXT)} THEN {in_utc} END"
 
 
-def period_start(time: Column | str, seconds: int = HOUR_SECONDS) -> Column:
-    """The start of the UTC hour, or other period of ``seconds``, that ``time`` falls in."""
-    epoch = F.unix_seconds(time)
-    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+def hour_start(time: str) -> str:
+    """The start of the UTC hour that ``time`` falls in."""
+    return f"timestamp_seconds(floor(unix_seconds({time}) / {HOUR_SECONDS}) * {HOUR_SECONDS})"
 
 
-def utc_date(time: Column | str) -> Column:
+def utc_date(time: str) -> str:
     """The UTC date that ``time`` falls on."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY_SECONDS})))"
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """``end`` minus ``start`` in seconds, to the microsecond."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+    return f"(unix_micros({end}) - unix_micros({start})) / 1e6"

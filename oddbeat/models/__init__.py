@@ -1,0 +1 @@
+"""The detectors, how they are fitted, and where they are kept."""

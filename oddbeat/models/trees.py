@@ -13,8 +13,10 @@ NODE_COLUMNS = ("tree_no", "node_no", "feature_no", "cut", "node_size")
 
 _WORD_BITS = 64
 # One step of scoring touches this many rows and words, which fits a core's own cache.
-_BLOCK_ROWS = 512
-_BLOCK_WORDS = 32
+_STEP_ROWS = 2048
+_STEP_WORDS = 8
+# An index grows with the square of its nodes, so a large forest is indexed in parts.
+_PART_NODES = 200_000
 
 
 def expected_path_length(sizes: np.ndarray) -> np.ndarray:
@@ -24,13 +26,16 @@ def expected_path_length(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 2, general, sizes - 1.0)
 
 
-def grow_trees(samples: np.ndarray, first_tree: int, rng: np.random.Generator) -> pa.Table:
-    """Grow one tree on each of ``samples`` (trees x rows x features), a level of all at a time."""
-    trees, tree_rows, width = samples.shape
+def grow_trees(
+    pool: np.ndarray, numbers: range, tree_rows: int, rng: np.random.Generator
+) -> pa.Table:
+    """Grow the numbered trees, a level of all at a time, each on its own sample of ``pool``."""
+    tree_rows = min(tree_rows, len(pool))
     depth_limit = (tree_rows - 1).bit_length()
-    points = np.ascontiguousarray(samples.reshape(-1, width).T)
-    tree, node = np.arange(trees) + first_tree, np.ones(trees, np.int64)
-    size, levels = np.full(trees, tree_rows), []
+    samples = [rng.choice(len(pool), tree_rows, replace=False) for _ in numbers]
+    points = pool.T.take(np.concatenate(samples), axis=1)
+    tree, node = np.array(numbers), np.ones(len(numbers), np.int64)
+    size, levels = np.full(len(numbers), tree_rows), []
     for depth in range(depth_limit + 1):
         # The points of each node of this level lie side by side.
         starts, nodes = np.cumsum(size) - size, np.arange(len(size))
@@ -61,95 +66,110 @@ def grow_trees(samples: np.ndarray, first_tree: int, rng: np.random.Generator) -
     return pa.table(columns, names=NODE_COLUMNS)
 
 
-class LeafIndex:
-    """Scores rows with a forest without walking its trees.
+class ForestScorer:
+    """Turns a matrix of finite rows into a forest's scores.
 
-    Each leaf is a box and owns one bit. For every feature, a table gives the bits of the leaves
-    whose box admits a value. ANDing one table row per feature leaves one bit per tree: the leaf
-    that the row ends in. The idea is that of Lucchese et al., "QuickScorer" (SIGIR 2015).
-
-    Path lengths are added as fixed-point integers, so equal rows get the very same score wherever
-    they are scored.
+    Path lengths are added as whole multiples of a tiny unit. The sums are therefore exact, and
+    equal rows get the very same score wherever they are scored.
     """
 
     def __init__(self, nodes: pa.Table, width: int):
-        tree, lengths, lows, highs = _leaf_boxes(nodes, width)
-        _, first, place, leaves = np.unique(
-            tree, return_index=True, return_inverse=True, return_counts=True
-        )
-        # No word is shared by two trees, so at most one bit of a word is left set.
-        words = -(-leaves // _WORD_BITS)
-        bit = (np.cumsum(words) - words)[place] * _WORD_BITS + np.arange(len(tree)) - first[place]
-        typical = expected_path_length(nodes["node_size"].to_numpy().max())
-        unit = 2.0 ** np.floor(62 - np.log2(len(leaves) * (lengths.max() + 1)))
-        lengths = np.rint(lengths * unit).astype(np.int64)
-        self._typical_total = np.rint(typical * unit) * len(leaves)
-        block, bit = np.divmod(bit, _BLOCK_WORDS * _WORD_BITS)
-        self._blocks = [
-            _index_block(bit[part], lengths[part], lows[part], highs[part])
-            for part in np.split(np.arange(len(bit)), np.flatnonzero(np.diff(block)) + 1)
+        tree, node, feature, cut, size = (nodes[name].to_numpy() for name in NODE_COLUMNS)
+        key, depth = tree.astype(np.int64) << 32 | node, np.frexp(node)[1] - 1
+        length = (depth + expected_path_length(size)) / expected_path_length(size.max())
+        trees = np.count_nonzero(node == 1)
+        units = 2.0 ** np.floor(52 - np.log2(trees * length.max()))
+        self._typical_total = trees * units
+        order = np.argsort(key, kind="stable")
+        part_starts = np.searchsorted(tree[order], np.unique(tree[order][::_PART_NODES]))
+        self._parts = [
+            _LeafIndex(key[at], depth[at], feature[at], cut[at], np.rint(length[at] * units), width)
+            for at in np.split(order, part_starts[1:])
         ]
 
-    def scores(self, columns: np.ndarray) -> np.ndarray:
-        """The score of each row of ``columns`` (features x rows, all finite)."""
-        rows = columns.shape[1]
-        ascending, ranks = np.sort(columns), np.argsort(np.argsort(columns))
-        word_starts = np.arange(_BLOCK_WORDS) * (_WORD_BITS + 1)
-        totals = np.zeros(rows, np.int64)
-        for edges, tables, lengths in self._blocks:
-            spans = [_span_numbers(*feature) for feature in zip(edges, ascending, ranks)]
-            for start in range(0, rows, _BLOCK_ROWS):
-                part = slice(start, start + _BLOCK_ROWS)
-                hits = tables[0].take(spans[0][part], axis=0)
-                for table, span in zip(tables[1:], spans[1:]):
-                    hits &= table.take(span[part], axis=0)
-                # The bits below the set bit count its place. An empty word counts 64.
-                hits -= np.uint64(1)
-                totals[part] += lengths.take(np.bitwise_count(hits) + word_starts).sum(axis=1)
-        return np.exp2(-totals / self._typical_total)
-
-
-def _leaf_boxes(nodes: pa.Table, width: int) -> tuple[np.ndarray, ...]:
-    """The tree, the path length and the bounds ``low < x <= high`` of each reachable leaf."""
-    tree, node, feature, cut, size = (nodes[name].to_numpy() for name in NODE_COLUMNS)
-    key = tree.astype(np.int64) << 32 | node
-    order = np.argsort(key, kind="stable")
-    key, tree, node, feature, cut, size = (a[order] for a in (key, tree, node, feature, cut, size))
-    parent, depth = np.searchsorted(key, key - node + node // 2), np.frexp(node)[1] - 1
-    is_leaf, reached = np.isnan(feature) | np.isnan(cut), depth == 0
-    lows, highs = np.full((len(key), width), -np.inf), np.full((len(key), width), np.inf)
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        return np.exp2(-sum(part.total_lengths(rows) for part in self._parts) / self._typical_total)
+
+
+class _LeafIndex:
+    """Adds up the path lengths of many trees without walking them.
+
+    Each leaf is a box and owns one bit. For every feature, a table gives the bits of the leaves
+    whose box admits a value, so ANDing one table row per feature marks the leaves that a row ends
+    in. The idea is that of Lucchese et al., "QuickScorer" (SIGIR 2015). Here the leaves of one word
+    all have the same path length, so it is enough to count each word's bits. Leaves of the
+    commonest length need no bit at all: the others count by how far they differ from it.
+    """
+
+    def __init__(self, key, depth, feature, cut, length, width: int):
+        feature = np.where(np.isnan(feature) | np.isnan(cut), -1, feature).astype(np.intp)
+        self._cuts, cut_rank = [], np.zeros(len(key), np.int32)
+        for tests in (feature == number for number in range(width)):
+            cuts, cut_rank[tests] = np.unique(cut[tests], return_inverse=True)
+            self._cuts.append(cuts)
+        ranks = [len(cuts) + 1 for cuts in self._cuts]
+        leaves, boxes = _leaf_boxes(key, depth, feature, cut_rank, ranks)
+        lengths, kind, count = np.unique(length[leaves], return_inverse=True, return_counts=True)
+        usual = count.argmax()
+        self._usual_total = lengths[usual] * np.count_nonzero(depth == 0)
+
+        order = np.argsort(kind, kind="stable")
+        boxes, count[usual] = boxes[order[kind[order] != usual]], 0
+        words = -(-count // _WORD_BITS)
+        padding = (np.cumsum(words) - words) * _WORD_BITS - (np.cumsum(count) - count)
+        word, bit = np.divmod(np.arange(len(boxes)) + np.repeat(padding, count), _WORD_BITS)
+        excess, self._steps = np.repeat(lengths - lengths[usual], words), []
+        for first in range(0, len(excess), _STEP_WORDS):
+            at = slice(*np.searchsorted(word, [first, first + _STEP_WORDS]))
+            tables = [
+                _admitting_bits(boxes[at, :, number], word[at] - first, bit[at], ranks[number])
+                for number in range(width)
+            ]
+            self._steps.append((tables, excess[first : first + _STEP_WORDS]))
+
+    def total_lengths(self, rows: np.ndarray) -> np.ndarray:
+        ranks = [np.searchsorted(cuts, values) for cuts, values in zip(self._cuts, rows.T)]
+        totals = np.full(len(rows), self._usual_total)
+        for tables, excess in self._steps:
+            for start in range(0, len(rows), _STEP_ROWS):
+                part = slice(start, start + _STEP_ROWS)
+                admitting = (
+                    bits.take(row_of.take(rank[part]), axis=0)
+                    for (row_of, bits), rank in zip(tables, ranks)
+                )
+                hits = next(admitting)
+                for bits in admitting:
+                    hits &= bits
+                totals[part] += np.bitwise_count(hits) @ excess
+        return totals
+
+
+def _leaf_boxes(key, depth, feature, cut_rank, ranks) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves that can be reached, and for each feature their ranks ``low <= rank < high``."""
+    node = key & 0xFFFFFFFF
+    parent, reached = np.searchsorted(key, key - node + node // 2), depth == 0
+    boxes = np.zeros((len(key), 2, len(ranks)), np.int32)
+    boxes[reached, 1] = ranks
     for level in range(1, depth.max() + 1):
         at = np.flatnonzero(depth == level)
-        at = at[(node[parent[at]] == node[at] // 2) & reached[parent[at]] & ~is_leaf[parent[at]]]
-        reached[at] = True
-        for side, bounds, tighter in ((0, highs, np.minimum), (1, lows, np.maximum)):
-            bounds[at] = bounds.take(parent[at], axis=0)
-            child = at[node[at] % 2 == side]
-            tested = feature[parent[child]].astype(np.intp)
-            bounds[child, tested] = tighter(bounds[child, tested], cut[parent[child]])
-    at = np.flatnonzero(reached & is_leaf)
-    return tree[at], depth[at] + expected_path_length(size[at]), lows[at], highs[at]
-
-
-def _index_block(bit: np.ndarray, lengths: np.ndarray, lows: np.ndarray, highs: np.ndarray):
-    word, place = np.divmod(bit, _WORD_BITS)
-    flag = np.uint64(1) << place.astype(np.uint64)
-    edges, tables = [], []
-    for low, high in zip(lows.T, np.maximum(lows, highs).T):
-        bounds, at = np.unique(np.stack([low, high]), return_inverse=True)
-        # A leaf's bit comes on in the span above its lower bound and goes off above its upper.
-        switches = np.zeros((len(bounds) + 1, _BLOCK_WORDS), np.uint64)
-        on, off = (at.reshape(2, -1) + 1) * _BLOCK_WORDS + word
-        np.add.at(switches.reshape(-1), on, flag)
-        np.subtract.at(switches.reshape(-1), off, flag)
-        edges.append(bounds)
-        tables.append(np.cumsum(switches, axis=0, out=switches))
-    by_place = np.zeros((_BLOCK_WORDS, _WORD_BITS + 1), np.int64)
-    by_place[word, place] = lengths
-    return edges, tables, by_place.reshape(-1)
-
-
-def _span_numbers(edges: np.ndarray, ascending: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """How many ``edges`` lie below each value, from the values' sorted order and their ranks."""
-    ends = np.concatenate([[0], np.searchsorted(ascending, edges, side="right"), [len(ranks)]])
-    return np.repeat(np.arange(len(edges) + 1), ends[1:] - ends[:-1]).take(ranks)
+        above = parent[at]
+        at = at[(node[above] == node[at] // 2) & reached[above] & (feature[above] >= 0)]
+        above, reached[at] = parent[at], True
+        boxes[at] = boxes.take(above, axis=0)
+        low, high = boxes[at, 0, feature[above]], boxes[at, 1, feature[above]]
+        boxes[at, 1 - node[at] % 2, feature[above]] = np.clip(cut_rank[above] + 1, low, high)
+    leaves = np.flatnonzero(reached & (feature < 0))
+    return leaves, boxes[leaves]
+
+
+def _admitting_bits(spans, word, bit, ranks: int) -> tuple[np.ndarray, np.ndarray]:
+    """For one feature: each rank's table row, and in each row the bits of the spans that hold it."""
+    bounds, at = np.unique(spans.T, return_inverse=True)
+    switches = np.zeros((len(bounds) + 1, word[-1] + 1), np.uint64)
+    on, off = (at.reshape(2, -1) + 1) * switches.shape[1] + word
+    flag = np.uint64(1) << bit.astype(np.uint64)
+    np.add.at(switches.reshape(-1), on, flag)
+    np.subtract.at(switches.reshape(-1), off, flag)
+    table_rows = np.arange(len(switches), dtype=np.uint16)
+    row_of = np.repeat(table_rows, np.diff(bounds, prepend=0, append=ranks))
+    return row_of, np.cumsum(switches, axis=0, out=switches)

@@ -1,13 +1,19 @@
 """From readings to model inputs, in one way for training, batches and streams."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from oddbeat.functions.numbers import all_finite
 from oddbeat.functions.times import event_time
-from oddbeat.readings import FEATURES, NORMAL, OUTLIER, RAW_SIGNALS, SIGNALS
+from oddbeat.operators.frames import computed_once, with_expressions
+from oddbeat.readings import FEATURES, RAW_SIGNALS, SIGNALS
 
-STEP_RATIOS = ("signal_1_per_step", "signal_2_per_step")
+IS_COMPLETE = all_finite(*FEATURES)
+
+# Calories and miles per step hardly change with the length of a walk.
+STEP_RATIOS = {
+    "signal_1_per_step": "try_divide(signal_1, signal_3)",
+    "signal_2_per_step": "try_divide(signal_2, signal_3)",
+}
 
 
 def as_signals(raw: DataFrame) -> DataFrame:
@@ -18,21 +24,10 @@ def as_signals(raw: DataFrame) -> DataFrame:
 
 def with_features(readings: DataFrame) -> DataFrame:
     """Turn the ``timestamp`` text into the event time and add ``epoch``, its whole seconds."""
-    timed = readings.withColumn("timestamp", event_time("timestamp"))
-    return timed.withColumn("epoch", F.unix_seconds("timestamp"))
+    timed = computed_once(readings, {"timestamp": event_time("timestamp")})
+    return timed.selectExpr("*", "unix_seconds(timestamp) AS epoch")
 
 
 def with_step_ratios(readings: DataFrame) -> DataFrame:
-    """Add calories and miles per step, which hardly change with the length of a walk."""
-    ratios = (F.try_divide(signal, "signal_3") for signal in ("signal_1", "signal_2"))
-    return readings.withColumns(dict(zip(STEP_RATIOS, ratios)))
-
-
-def is_complete() -> Column:
-    """Whether all four features are finite."""
-    return all_finite(*FEATURES)
-
-
-def is_labelled() -> Column:
-    """Whether ``anomaly`` is one of the two known labels. Never null."""
-    return F.expr(f"coalesce(anomaly IN ({NORMAL}, {OUTLIER}), false)")
+    """Add the columns of ``STEP_RATIOS``."""
+    return with_expressions(readings, STEP_RATIOS)

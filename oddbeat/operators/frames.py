@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddbeat.functions.sql_text import identifier, string
-
-MAX_BROADCAST_GROUPS = 100_000
+from oddbeat.functions.sql_text import identifier
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,14 +19,21 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per group, or one in all without ``keys``, with aggregates given as SQL text."""
+    named = (F.expr(f"{text} AS {identifier(name)}") for name, text in aggregates.items())
+    return rows.groupBy(*keys).agg(*named)
+
+
 def computed_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Add or replace costly columns so that each is evaluated once per row.
 
     Spark pushes a filter below a projection by pasting the projected expressions into it, once per
-    mention. It cannot do that to a generator's output, so the columns come from a one-row array.
+    mention. It cannot do that to a generator's output, so the columns pass through a one-row array.
     """
-    fields = ", ".join(f"{string(name)}, {text}" for name, text in expressions.items())
-    return rows.drop(*expressions).selectExpr("*", f"inline(array(named_struct({fields})))")
+    others = [identifier(name) for name in rows.columns if name not in expressions]
+    fenced = f"inline(array(struct({', '.join(map(identifier, expressions))})))"
+    return with_expressions(rows, expressions).selectExpr(*others, fenced)
 
 
 def join_on_keys(
@@ -39,29 +44,3 @@ def join_on_keys(
     same = " AND ".join(f"{identifier(a)} <=> {identifier(b)}" for a, b in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(same), how)
     return joined.drop(*renamed.values())
-
-
-def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group, with its ``group_size``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-
-
-def attach_to_groups(
-    rows: DataFrame,
-    per_group: DataFrame,
-    keys: Sequence[str],
-    max_broadcast: int = MAX_BROADCAST_GROUPS,
-) -> DataFrame:
-    """Give every row the columns of its group, however uneven the groups are.
-
-    ``per_group`` has one narrow row for each group of ``rows``, with its ``group_size``. The
-    ``max_broadcast`` largest groups are broadcast, so their rows stay where they are. Any further
-    groups are joined by a shuffle, and each of those holds under ``1 / max_broadcast`` of the rows.
-    """
-    head = per_group.orderBy(F.desc("group_size")).limit(max_broadcast + 1).toArrow()
-    largest = rows.sparkSession.createDataFrame(head.slice(0, max_broadcast), per_group.schema)
-    attached = join_on_keys(rows, F.broadcast(largest), keys)
-    if head.num_rows <= max_broadcast:
-        return attached
-    others = join_on_keys(rows, F.broadcast(largest), keys, "left_anti")
-    return attached.unionByName(join_on_keys(others, per_group, keys))

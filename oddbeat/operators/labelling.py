@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddbeat.functions.numbers import finite_or_null
+from oddbeat.functions.sql_text import identifier, number
+from oddbeat.operators.frames import with_expressions
 from oddbeat.operators.sampling import with_picks
 from oddbeat.readings import NORMAL, OUTLIER
 
@@ -24,13 +25,9 @@ def plant_outliers(
     JSON has no NaN or infinity, so in the scaled columns those become null.
     """
     chosen = with_picks(readings, ["source_file"], share, "reading_id", seed)
-    picked = F.col("picked")
     scaled = {
-        name: F.col(name) * F.when(picked, factor).otherwise(1.0) for name, factor in factors.items()
+        name: f"{identifier(name)} * if(picked, {number(factor)}, 1)"
+        for name, factor in factors.items()
     }
-    return (
-        chosen.withColumns(scaled)
-        .withColumns({name: finite_or_null(name) for name in factors})
-        .withColumn("anomaly", F.when(picked, OUTLIER).otherwise(NORMAL).cast("bigint"))
-        .drop("picked")
-    )
+    labelled = with_expressions(chosen, scaled | {"anomaly": f"if(picked, {OUTLIER}L, {NORMAL}L)"})
+    return labelled.withColumns({name: finite_or_null(name) for name in factors}).drop("picked")

@@ -1,80 +1,132 @@
-"""Row numbers and running totals for groups of any size.
+"""Positions, look-ahead and running totals for groups of any size.
 
-A window over a group runs in one task. Here the rows are range-partitioned into even *slices*
-instead, so a large group spans many. Each slice is numbered on its own, and a window over one
-summary row per group and slice supplies what came before it.
+A window function gives each group to one task, which is the best plan for ordinary groups. The rows
+of oversized groups are range-partitioned into even *slices* instead. Each slice is numbered on its
+own, and a window over one summary row per group and slice supplies what came before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddbeat.operators.frames import join_on_keys
+from oddbeat.functions.sql_text import identifier, over
+from oddbeat.operators.frames import aggregate, join_on_keys, with_expressions
+from oddbeat.operators.groups import by_group_size
+from oddbeat.settings import MAX_GROUP_ROWS
 from oddbeat.sources.workspace import materialize
 
+LookAhead = Mapping[str, tuple[str, int]]
+
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+# Many small blocks hash to tasks more evenly than a few large ones.
+_BLOCK_ROWS = 4000
+
 
 def with_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    earlier: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ahead: LookAhead | None = None
 ) -> DataFrame:
     """Add ``pos``, each row's zero-based place in its group by ``order``, and ``group_size``.
 
     Rows that tie each take a place of their own. Without ``keys``, all rows form one group.
-    ``earlier`` continues a numbering: it gives the ``group_size`` that groups have so far.
+    ``ahead`` maps further column names to ``(column, steps)``: that column's value so many rows
+    later, or null beyond the end of the group. ``rows`` is scanned more than once.
     """
-    sliced = _sorted_slices(rows, [*keys, *order])
-    pieces = sliced.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("_rows"), F.min("_row").alias("_first_row")
-    )
-    start = F.lit(0)
-    if earlier is not None:
-        pieces = join_on_keys(pieces, earlier.select(*keys, "group_size"), keys, "left")
-        start = F.coalesce("group_size", start)
+
+    def windowed(part: DataFrame) -> DataFrame:
+        return part.selectExpr(
+            "*",
+            f"row_number() {over(keys, order)} - 1L AS pos",
+            f"count(*) {over(keys, order, _ALL_ROWS)} AS group_size",
+            *_leads(ahead or {}, over(keys, order)),
+        )
+
+    def sliced(part: DataFrame) -> DataFrame:
+        numbered = _numbered_by_slice(part, keys, order)
+        return _look_ahead_in_blocks(numbered, keys, ahead) if ahead else numbered
+
+    return by_group_size(rows, keys, windowed, sliced)
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
+) -> DataFrame:
+    """Add a column per entry of ``amounts``: that SQL's sum over the group, up to and with the row."""
+    sums = {name: f"sum(coalesce({amount}, 0))" for name, amount in amounts.items()}
+
+    def windowed(part: DataFrame) -> DataFrame:
+        so_far = over(keys, order, _UP_TO_HERE)
+        return with_expressions(part, {name: f"{total} {so_far}" for name, total in sums.items()})
+
+    def sliced(part: DataFrame) -> DataFrame:
+        slices, piece = _sorted_slices(part, [*keys, *order]), [*keys, "_slice"]
+        earlier = ", ".join(_in_earlier_slices(identifier(name), keys) for name in sums)
+        offsets = aggregate(slices, piece, **sums).select(
+            *piece, F.expr(f"struct({earlier}) AS _offsets")
+        )
+        totals = {
+            name: f"_offsets.col{at} + {total} {over(piece, ['_row'], _UP_TO_HERE)}"
+            for at, (name, total) in enumerate(sums.items(), start=1)
+        }
+        summed = with_expressions(_with_offsets(slices, offsets, keys), totals)
+        return summed.select(*part.columns, *totals)
+
+    return by_group_size(rows, keys, windowed, sliced)
+
+
+def _numbered_by_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    slices = _sorted_slices(rows, [*keys, *order])
+    pieces = aggregate(slices, [*keys, "_slice"], _rows="count(*)", _first_row="min(_row)")
     offsets = pieces.select(
         *keys,
         "_slice",
-        (start + _in_earlier_slices("_rows", keys) - F.col("_first_row")).alias("_offset"),
-        (start + F.sum("_rows").over(Window.partitionBy(*keys))).alias("group_size"),
+        F.expr(f"{_in_earlier_slices('_rows', keys)} - _first_row AS _offset"),
+        F.expr(f"sum(_rows) {over(keys)} AS group_size"),
     )
-    placed = join_on_keys(sliced, offsets, [*keys, "_slice"])
+    placed = _with_offsets(slices, offsets, keys)
     return placed.select(*rows.columns, F.expr("_row + _offset AS pos"), "group_size")
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str
-) -> DataFrame:
-    """Add the column ``name``: the sum of ``amount`` over a group's rows up to and with this one."""
-    sliced = _sorted_slices(rows, [*keys, *order])
-    pieces = sliced.groupBy(*keys, "_slice").agg(F.sum(amount).alias("_amount"))
-    offsets = pieces.select(*keys, "_slice", _in_earlier_slices("_amount", keys).alias("_offset"))
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    summed = sliced.withColumn("_so_far", F.sum(amount).over(so_far))
-    placed = join_on_keys(summed, offsets, [*keys, "_slice"])
-    return placed.select(*rows.columns, F.expr("_so_far + _offset").alias(name))
-
-
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows with their ``_slice``, and a ``_row`` number that counts up within the slice.
 
     Range bounds come from a sample and differ between runs, so the slices are written out once.
     The partition a row came from breaks ties, which spreads a mass of equal rows over slices.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        *order, "_origin"
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    return materialize(
+        ranged.sortWithinPartitions(*order).selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
+        )
     )
-    numbered = ranged.sortWithinPartitions(*order).selectExpr(
-        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
+
+
+def _in_earlier_slices(amount: str, keys: Sequence[str]) -> str:
+    return f"sum({amount}) {over(keys, ['_slice'], _UP_TO_HERE)} - {amount}"
+
+
+def _with_offsets(slices: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Bounded: one row per oversized group, whose number is limited, and one more per slice.
+    return join_on_keys(slices, F.broadcast(offsets), [*keys, "_slice"])
+
+
+def _look_ahead_in_blocks(numbered: DataFrame, keys: Sequence[str], ahead: LookAhead) -> DataFrame:
+    """Cut each group into blocks of positions, and lend a block's first rows to the one before."""
+    reach = max(steps for _, steps in ahead.values())
+    size = max(reach, min(_BLOCK_ROWS, MAX_GROUP_ROWS.of(numbered.sparkSession)))
+    own, lent_to = f"pos DIV {size}", f"greatest(pos - {reach}, 0) DIV {size}"
+    return (
+        numbered.selectExpr("*", f"explode(sequence({lent_to}, {own})) AS _block")
+        .selectExpr("*", *_leads(ahead, over([*keys, "_block"], ["pos"])))
+        .where(f"_block = {own}")
+        .drop("_block")
     )
-    return materialize(numbered.drop("_origin"))
 
 
-def _in_earlier_slices(amount: str, keys: Sequence[str]) -> Column:
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(before), F.lit(0))
+def _leads(ahead: LookAhead, window: str) -> list[str]:
+    return [
+        f"lead({identifier(column)}, {steps}) {window} AS {identifier(name)}"
+        for name, (column, steps) in ahead.items()
+    ]

@@ -8,18 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddbeat.functions.numbers import exact_decimal
 from oddbeat.functions.sql_text import identifier, number
+from oddbeat.operators.frames import aggregate
 from oddbeat.operators.ordering import with_position
 
 # One pass divides a range of values into at most this many bins.
 BINS_PER_PASS = 4096
 
 
-def exact_decimal(fraction: float | Decimal) -> Decimal:
-    """A fraction as it is written, so that 0.995 of 200 is exactly 199."""
-    return Decimal(str(fraction))
-
-
 class _Bin(NamedTuple):
     first_rank: int
     size: float
@@ -29,6 +26,14 @@ class _Bin(NamedTuple):
     def holds(self, rank: int) -> bool:
         return self.first_rank <= rank < self.first_rank + self.size
 
+    def part_of(self, value: str) -> str | None:
+        """SQL for the equal part of this bin that holds a value; None if its values are few."""
+        # Halving first keeps the difference of two extreme values finite.
+        half_width = (self.high / 2 - self.low / 2) / BINS_PER_PASS
+        if self.size <= BINS_PER_PASS or half_width == 0:
+            return None
+        return f"floor(({value} / 2 - {number(self.low / 2)}) / {number(half_width)})"
+
 
 class Distribution:
     """The sorted order of a column of finite numbers, explored without sorting it.
@@ -69,40 +74,37 @@ class Distribution:
 
     def _divide(self, parents: Sequence[_Bin]) -> list[_Bin]:
         inside = [f"value >= {number(p.low)} AND value <= {number(p.high)}" for p in parents]
-        cases = " ".join(
-            f"WHEN {inside[place]} THEN named_struct('parent', {place}, {self._bin_key(parent)})"
-            for place, parent in enumerate(parents)
+
+        def per_parent(results: Iterable[object]) -> str:
+            return f"CASE {' '.join(f'WHEN {a} THEN {b}' for a, b in zip(inside, results))} END"
+
+        parts = [parent.part_of("value") for parent in parents]
+        keyed = self._values.where(" OR ".join(inside)).selectExpr(
+            "value",
+            f"{per_parent(range(len(parents)))} AS parent",
+            f"{per_parent(part or 0 for part in parts)} AS part",
+            f"{per_parent(0 if part else 'value' for part in parts)} AS exact",
         )
-        summary = (
-            self._values.where(" OR ".join(inside))
-            .groupBy(F.expr(f"CASE {cases} END AS bin"))
-            .agg(F.count("*"), F.min("value").alias("low"), F.max("value"))
-            .collect()
+        summary = aggregate(
+            keyed, ["parent", "part", "exact"], low="min(value)", high="max(value)", size="count(*)"
         )
         next_rank, bins = [parent.first_rank for parent in parents], []
-        for key, size, low, high in sorted(summary, key=lambda row: row.low):
-            bins.append(_Bin(next_rank[key.parent], size, low, high))
-            next_rank[key.parent] += size
+        for low, high, size, parent in sorted(
+            summary.select("low", "high", "size", "parent").collect()
+        ):
+            bins.append(_Bin(next_rank[parent], size, low, high))
+            next_rank[parent] += size
         return bins
 
-    @staticmethod
-    def _bin_key(parent: _Bin) -> str:
-        # Halving first keeps the difference of two extreme values finite.
-        half_width = (parent.high / 2 - parent.low / 2) / BINS_PER_PASS
-        if parent.size <= BINS_PER_PASS or half_width == 0:
-            return "'part', 0L, 'exact', value"
-        part = f"floor((value / 2 - {number(parent.low / 2)}) / {number(half_width)})"
-        return f"'part', {part}, 'exact', NULL"
-
 
 def quantiles_by_group(
     rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float | Decimal]
 ) -> DataFrame:
     """One row per group that has values: its ``group_size`` and each named, exact quantile."""
     values = rows.select(*keys, F.col(column).alias("_value")).where("_value IS NOT NULL")
-    quantiles = []
+    quantiles = {}
     for name, fraction in fractions.items():
-        rank = f"({exact_decimal(fraction):f}BD * (group_size - 1))"
+        rank = f"({number(float(fraction))} * (group_size - 1))"
         low, high = (f"max(if(pos = {end}{rank}, _value, NULL))" for end in ("floor", "ceil"))
-        quantiles.append(F.expr(f"{low} + ({high} - {low}) * double({rank} % 1)").alias(name))
-    return with_position(values, keys, ["_value"]).groupBy(*keys, "group_size").agg(*quantiles)
+        quantiles[name] = f"{low} + ({high} - {low}) * ({rank} - floor{rank})"
+    return aggregate(with_position(values, keys, ["_value"]), [*keys, "group_size"], **quantiles)

@@ -6,53 +6,51 @@ field is a *misfit*; both are *rescued*. A JSON null counts as an absent key, an
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from oddbeat.functions import json_text
+from oddbeat.functions.numbers import finite_or_null
 from oddbeat.functions.sql_text import identifier, string
 from oddbeat.operators.frames import computed_once, with_expressions
 from oddbeat.readings import RECORD_SCHEMA
 
 CORRUPT_FIELD = "_corrupt_record"
 
-# Field metadata: the column holds the text of this JSON key's value, whatever its kind.
-_TEXT_OF = "text_of"
-_OWN_COLUMNS = {"line_id", "source_file", "landed_at", "line_text", "is_corrupt", "rescued"}
-
+# Whether line_text holds anything but spaces and tabs. The first test spares most lines the second.
+IS_RECORD = r"coalesce(startswith(line_text, '{') OR line_text RLIKE '[^ \t]', false)"
 
-def is_record() -> Column:
-    """Whether ``line_text`` holds anything but spaces and tabs. Never null."""
-    return F.expr(r"coalesce(line_text RLIKE '[^ \t]', false)")
+_KIND_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
+_OWN_COLUMNS = {"line_id", "source_file", "landed_at", "line_text", "is_corrupt", "rescued"}
 
 
 def parse_records(
-    lines: DataFrame, schema: StructType = RECORD_SCHEMA, rescue: bool = False
+    lines: DataFrame, schema: T.StructType = RECORD_SCHEMA, rescue: bool = False
 ) -> DataFrame:
     """As :func:`parse_lines`, without the blank lines."""
-    return parse_lines(lines.where(is_record()), schema, rescue)
+    return parse_lines(lines.where(IS_RECORD), schema, rescue)
 
 
 def parse_lines(
-    lines: DataFrame, schema: StructType = RECORD_SCHEMA, rescue: bool = False
+    lines: DataFrame, schema: T.StructType = RECORD_SCHEMA, rescue: bool = False
 ) -> DataFrame:
     """Parse ``line_text``, adding ``is_corrupt`` and a column for each field of ``schema``.
 
-    With ``rescue``, also add ``rescued``: an array of ``(field, reason, raw_value)``, or null if
-    everything fits. A corrupt record is rescued whole.
+    With ``rescue``, also add ``rescued``: an array of ``(field, reason, raw_value)`` that is null
+    or empty if everything fits. A corrupt record is rescued whole.
     """
-    documents = with_expressions(lines, {"_parsed": json_text.document("line_text")})
-    parsed = computed_once(
-        documents, {"_doc": "_parsed", "_texts": json_text.value_texts("_parsed", "line_text")}
-    )
-    typed = with_expressions(parsed, {field.name: _field_value(field) for field in schema})
-    typed = typed.withColumn("is_corrupt", F.isnull("_texts") & is_record())
+    values = {field.name: _value(field, f"_written[{at}]") for at, field in enumerate(schema)}
+    doubles = [field.name for field in schema if field.dataType == T.DoubleType()]
+    records = with_expressions(
+        _taken_apart(lines, [json_key(field) for field in schema], find_unknown=rescue),
+        values | {"is_corrupt": f"_written IS NULL AND {IS_RECORD}"},
+    ).withColumns({name: finite_or_null(name) for name in doubles})
     if rescue:
-        typed = computed_once(typed, {"rescued": _rescued(schema)})
-    return typed.drop("_parsed", "_doc", "_texts")
+        records = computed_once(records, {"rescued": _rescued(schema)})
+    return records.drop("_written", "_members")
 
 
 def with_rescued_data(records: DataFrame) -> DataFrame:
@@ -61,62 +59,93 @@ def with_rescued_data(records: DataFrame) -> DataFrame:
     return records.withColumn("_rescued_data", F.expr(as_json)).drop("rescued")
 
 
-def rescued_fields(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per rescued field: the ``keep`` columns, ``field``, ``reason`` and ``raw_value``."""
-    return records.select(*keep, F.inline("rescued"))
-
-
-def field_kinds(lines: DataFrame) -> DataFrame:
+def value_kinds(lines: DataFrame) -> DataFrame:
     """One row per non-null top-level value in ``lines``, with its ``field`` and its ``kind``."""
-    documents = with_expressions(lines, {"_doc": json_text.document("line_text")})
-    members = documents.selectExpr(
-        f"explode({json_text.values('_doc', 'line_text')}) AS (field, value)"
+    keys = RECORD_SCHEMA.names
+    return (
+        _taken_apart(lines.select("line_text"), keys, find_unknown=True)
+        .selectExpr(f"inline_outer({_all_members(keys)})")
+        .where("written != ''")
+        .selectExpr("key AS field", f"{json_text.kind('written')} AS kind")
     )
-    filled = members.where("NOT is_variant_null(value)")
-    return filled.selectExpr("field", f"{json_text.kind('value')} AS kind")
 
 
-def text_schema(keys: Iterable[str]) -> StructType:
-    """A schema that takes the values of ``keys`` as text.
+def schema_of_kinds(kinds: Mapping[str, str]) -> T.StructType:
+    """A record schema from each key's kind. Kinds other than numbers and booleans are kept as text.
 
     JSON keys may differ only in case or hold any character, which column names cannot. Such a key
     gets a plain column name, and :func:`json_key` gives it back.
     """
-    taken, fields = set(_OWN_COLUMNS), []
-    for key in sorted(keys, key=lambda key: (key != key.lower(), key)):
+    taken, schema = set(_OWN_COLUMNS), T.StructType()
+    for key in sorted(kinds, key=lambda key: (key != key.lower(), key)):
         name = re.sub(r"[^0-9A-Za-z_]", "_", key).lstrip("_") or "field"
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        fields.append(StructField(name, StringType(), metadata={_TEXT_OF: key}))
-    return StructType(fields)
+        metadata = {"json_key": key, "any_kind": kinds[key] not in _KIND_TYPES}
+        schema.add(name, _KIND_TYPES.get(kinds[key], T.StringType()), metadata=metadata)
+    return schema
 
 
-def json_key(field: StructField) -> str:
+def json_key(field: T.StructField) -> str:
     """The JSON key that a field is read from."""
-    return field.metadata.get(_TEXT_OF, field.name)
+    return field.metadata.get("json_key", field.name)
 
 
-def _field_value(field: StructField) -> str:
-    if _TEXT_OF in field.metadata:
-        return json_text.value_text("_texts", json_key(field))
-    return json_text.typed_value("_doc", "_texts", field.name, field.dataType)
+def _taken_apart(lines: DataFrame, keys: Sequence[str], find_unknown: bool) -> DataFrame:
+    """Add ``_written``, the values of ``keys``, which is null unless the line is one object.
 
+    ``_members`` lists all of a line's values. It is slow to compute, so it is only filled where the
+    single match fails or, with ``find_unknown``, has seen a further key.
+    """
+    is_flat = f"get(_flat, {len(keys) + 1}) = '{{'"
+    has_unknown = f"_flat[{len(keys)}] != ''" if find_unknown else "false"
+    needs_members = f"""CASE WHEN {is_flat} THEN {has_unknown}
+                             WHEN _flat IS NOT NULL THEN {json_text.is_one_object("line_text")} END"""
+    looked_up = f"""transform({_string_array(keys)},
+                              wanted -> get(filter(_members, m -> m.key = wanted), 0).written)"""
+    flat = json_text.flat_values("line_text", keys)
+    matched = lines.selectExpr("*", f"if(is_valid_utf8(line_text), {flat}, NULL) AS _flat")
+    listed = matched.selectExpr(
+        "*", f"if({needs_members}, {json_text.members('line_text')}, NULL) AS _members"
+    )
+    parts = {"_written": f"if({is_flat}, _flat, if(_members IS NULL, NULL, {looked_up}))"}
+    if find_unknown:
+        parts["_members"] = "_members"
+    return computed_once(listed, parts).drop("_flat")
 
-def _rescued(schema: StructType) -> str:
-    fits = {string(json_key(field)): f"{identifier(field.name)} IS NOT NULL" for field in schema}
-    fitting_values = " + ".join(["0", *(f"int({test})" for test in fits.values())])
-    known = "".join(
-        f" WHEN m.key = {key} THEN if({test}, NULL, 'misfit')" for key, test in fits.items()
+
+def _value(field: T.StructField, written: str) -> str:
+    if field.metadata.get("any_kind"):
+        return f"CASE WHEN {written} != '' THEN {json_text.as_text(written)} END"
+    return json_text.as_type(written, field.dataType)
+
+
+def _all_members(keys: Sequence[str]) -> str:
+    known = f"slice(arrays_zip({_string_array(keys)}, _written), 1, {len(keys)})"
+    return f"coalesce(_members, CAST({known} AS ARRAY<STRUCT<key: STRING, written: STRING>>))"
+
+
+def _rescued(schema: T.StructType) -> str:
+    keys = [json_key(field) for field in schema]
+    misfits = [
+        f"({identifier(name)} IS NULL AND _written[{at}] != '')"
+        for at, name in enumerate(schema.names)
+    ]
+    known_cases = " ".join(
+        f"WHEN m.key = {string(key)} THEN if({misfit}, 'misfit', NULL)"
+        for key, misfit in zip(keys, misfits)
     )
-    entry = f"""named_struct(
+    judged = f"""transform({_all_members(keys)}, m -> named_struct(
         'field', m.key,
-        'reason', CASE WHEN m.written = 'null' THEN NULL {known} ELSE 'unknown' END,
-        'raw_value', if(startswith(m.written, '"'), string(parse_json(m.written)), m.written))"""
+        'reason', CASE {known_cases} WHEN true THEN 'unknown' END,
+        'raw_value', {json_text.as_text("m.written")}))"""
     whole_line = f"""named_struct(
         'field', '{CORRUPT_FIELD}', 'reason', 'corrupt', 'raw_value', make_valid_utf8(line_text))"""
-    members = json_text.members_as_written("line_text")
-    # The count spares the records in which everything fits from being taken apart.
     return f"""CASE WHEN is_corrupt THEN array({whole_line})
-                    WHEN size(_texts) > {fitting_values}
-                    THEN filter(transform({members}, m -> {entry}), e -> e.reason IS NOT NULL) END"""
+                    WHEN {" OR ".join(["_members IS NOT NULL", *misfits])}
+                    THEN filter({judged}, entry -> entry.reason IS NOT NULL) END"""
+
+
+def _string_array(values: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(map(string, values))}) AS ARRAY<STRING>)"

@@ -3,21 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddbeat.functions.draws import DRAW_RANGE, as_fraction, draw
-from oddbeat.operators.frames import attach_to_groups, group_sizes
+from oddbeat.functions.draws import DRAW_RANGE, as_fraction, draw, enough_for
+from oddbeat.functions.numbers import exact_decimal
+from oddbeat.operators.frames import aggregate
+from oddbeat.operators.groups import attach_to_groups, group_sizes
 from oddbeat.operators.ordering import with_position
-from oddbeat.operators.quantiles import Distribution, exact_decimal
+from oddbeat.operators.quantiles import Distribution
+from oddbeat.sources.workspace import materialize
 
-TRAIN = "train"
-TEST = "test"
-
-
-def enough_for(wanted: Column) -> Column:
-    """An expected sample size that falls short of ``wanted`` with a chance below 1e-21."""
-    return wanted + 10 * F.sqrt(wanted) + 50
+IS_TRAIN = "subset = 'train'"
+IS_TEST = "subset = 'test'"
 
 
 def with_split(
@@ -29,10 +27,10 @@ def with_split(
     passes over the ids; the rows are never sorted or shuffled.
     """
     drawn = draw("split", seed, id_col)
-    draws = Distribution(rows.select(drawn.alias("drawn")), "drawn", DRAW_RANGE)
+    draws = Distribution(rows.selectExpr(f"{drawn} AS drawn"), "drawn", DRAW_RANGE)
     last = math.ceil(exact_decimal(test_share) * draws.size) - 1
-    in_test = drawn <= draws.at_ranks([last])[last] if last >= 0 else F.lit(False)
-    return rows.withColumn("subset", F.when(in_test, TEST).otherwise(TRAIN))
+    in_test = f"{drawn} <= {draws.at_ranks([last])[last]}L" if last >= 0 else "false"
+    return rows.selectExpr("*", f"if({in_test}, 'test', 'train') AS subset")
 
 
 def with_picks(
@@ -44,21 +42,18 @@ def with_picks(
     are ranked. That gives one cut per group, and the rows themselves are not shuffled.
     """
     drawn = draw("pick", seed, id_col)
-    ids = rows.select(*keys, drawn.alias("_drawn"))
-    quota = F.floor(F.col("group_size") * F.lit(exact_decimal(share))).cast("bigint")
-    in_the_running = attach_to_groups(ids, group_sizes(ids, keys), keys).where(
-        as_fraction(F.col("_drawn")) * F.col("group_size") <= enough_for(quota)
-    )
-    shortlist = in_the_running.select(
-        *keys, "_drawn", quota.alias("_quota"), F.col("group_size").alias("_rows")
+    quota = f"floor(_rows * {exact_decimal(share):f}BD)"
+    ids = rows.select(*keys, F.expr(f"{drawn} AS _drawn"))
+    in_the_running = (
+        attach_to_groups(ids, group_sizes(ids, keys), keys)
+        .withColumnRenamed("group_size", "_rows")
+        .where(f"{as_fraction('_drawn')} * _rows <= {enough_for(quota)}")
     )
-    cuts = (
-        with_position(shortlist, keys, ["_drawn"])
-        .groupBy(*keys)
-        .agg(
-            F.expr("max(if(pos < _quota, _drawn, NULL)) AS _cut"),
-            F.expr("max(_rows) AS group_size"),
-        )
+    cuts = aggregate(
+        with_position(materialize(in_the_running), keys, ["_drawn"]),
+        keys,
+        _cut=f"max(if(pos < {quota}, _drawn, NULL))",
+        group_size="max(_rows)",
     )
-    picked = F.coalesce(drawn <= F.col("_cut"), F.lit(False))
-    return attach_to_groups(rows, cuts, keys).select(*rows.columns, picked.alias("picked"))
+    picked = F.expr(f"coalesce({drawn} <= _cut, false) AS picked")
+    return attach_to_groups(rows, cuts, keys).select(*rows.columns, picked)

@@ -5,6 +5,9 @@ from pyspark.sql import types as T
 NORMAL = 1
 OUTLIER = -1
 
+IS_FLAGGED = f"prediction = {OUTLIER}"
+IS_LABELLED = f"coalesce(anomaly IN ({NORMAL}, {OUTLIER}), false)"
+
 # The measure that a device reports, and the signal it becomes.
 RAW_SIGNALS = {
     "calories_burnt": "signal_1",

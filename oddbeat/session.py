@@ -14,6 +14,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of each column expression costs several JVM calls.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -29,11 +30,16 @@ def build_session(
 
 
 @contextmanager
-def overridden_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+def overridden_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

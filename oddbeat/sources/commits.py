@@ -9,11 +9,13 @@ a time and needs atomic renames, as streaming checkpoints do.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from oddbeat.operators.frames import aggregate
 from oddbeat.sources import files, small
 
 _PREFIX = "commit_no="
+# A keyed table is written in full once in so many commits, so a read never merges more.
+_FULL_EVERY = 16
 
 
 class CommitFolder:
@@ -28,6 +30,10 @@ class CommitFolder:
         names = files.visible_names(self.spark, self.path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
+    def has(self, commit_no: int) -> bool:
+        """Whether this commit has been made."""
+        return files.exists(self.spark, self.folder_of(commit_no))
+
     def folder_of(self, commit_no: int) -> str:
         """Where a commit's files are."""
         return f"{self.path}/{_PREFIX}{commit_no}"
@@ -39,27 +45,20 @@ class CommitFolder:
         """
         if commit_no is None:
             commit_no = max(self.commits(), default=-1) + 1
-        folder = self.folder_of(commit_no)
-        if not files.exists(self.spark, folder):
-            pending = files.pending_path(self.path)
-            write(pending)
-            files.publish(self.spark, pending, folder)
-        return folder
-
-
-class _ParquetTable(CommitFolder):
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
-    ):
+        return files.create_once(self.spark, self.path, f"{_PREFIX}{commit_no}", write)
+
+
+class ParquetTable(CommitFolder):
+    """Commits of Parquet files with one schema. Subclasses say what the commits add up to."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
         self.schema = schema
-        self.partition_by = partition_by
+        self.partition_by = list(partition_by)
 
-    def _write(self, rows: DataFrame, commit_no: int | None) -> None:
-        writer = rows.write
-        if self.partition_by:
-            # One task per partition folder, and several for a folder that is too large for one.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+    def write(self, rows: DataFrame, commit_no: int | None = None) -> None:
+        """Commit ``rows``."""
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         self.commit(writer.parquet, commit_no)
 
     def read_commits(self, commits: Sequence[int]) -> DataFrame:
@@ -71,54 +70,60 @@ class _ParquetTable(CommitFolder):
         return reader.parquet(*map(self.folder_of, commits))
 
 
-class AppendTable(_ParquetTable):
+class AppendTable(ParquetTable):
     """A table that holds the rows of all its commits."""
 
-    def append(self, rows: DataFrame, commit_no: int | None = None) -> None:
-        """Add rows."""
-        self._write(rows, commit_no)
-
     def read(self) -> DataFrame:
-        """All rows that are committed now."""
-        return self.read_commits(self.commits()).drop("commit_no")
+        """All rows that are committed now, each with its ``commit_no``."""
+        return self.read_commits(self.commits())
 
 
-class SnapshotTable(_ParquetTable):
-    """A table that holds the rows of its latest commit. Running readers keep the one they began."""
-
-    def replace(self, rows: DataFrame, commit_no: int | None = None) -> None:
-        """Make ``rows`` the table's content."""
-        self._write(rows, commit_no)
+class SnapshotTable(ParquetTable):
+    """A table whose content each commit replaces. Running readers keep the one they began with."""
 
     def read(self) -> DataFrame:
         """The table's content now."""
         return self.read_commits(self.commits()[-1:]).drop("commit_no")
 
 
-class KeyedTable(_ParquetTable):
-    """A table that holds the latest row for each key. An upsert writes only the changed rows."""
+class KeyedTable(ParquetTable):
+    """A table that holds the latest row for each key. Most commits write only the changed rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, commit_no: int | None = None) -> None:
+    def write(self, rows: DataFrame, commit_no: int | None = None) -> None:
         """Insert or update rows, at most one for each key."""
-        self._write(rows, commit_no)
+        commits = self.commits()
+        if commits and len(commits) % _FULL_EVERY == 0:
+            changes = rows.selectExpr("*", f"{commits[-1] + 1}L AS commit_no")
+            rows = self._latest(changes.unionByName(self.read_commits(commits[-_FULL_EVERY:])))
+        super().write(rows, commit_no)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content now, or as it was before the commit numbered ``before``."""
         commits = [number for number in self.commits() if before is None or number < before]
-        versions = self.read_commits(commits)
-        if len(commits) <= 1:
-            return versions.drop("commit_no")
-        row = F.struct(*versions.drop("commit_no").columns)
-        latest = versions.groupBy(*self.key).agg(F.max_by(row, "commit_no").alias("latest"))
-        return latest.select("latest.*")
+        recent = commits[(len(commits) - 1) // _FULL_EVERY * _FULL_EVERY :]
+        versions = self.read_commits(recent)
+        return self._latest(versions) if len(recent) > 1 else versions.drop("commit_no")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = aggregate(versions, self.key, row="max_by(struct(* EXCEPT (commit_no)), commit_no)")
+        return latest.select("row.*")
 
 
-def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the content of the :class:`SnapshotTable` at ``path`` and read it back."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by)
-    table.replace(rows)
+    table = SnapshotTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition_by)
+    table.write(rows)
     return table.read().select(*rows.columns)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`publish_table` last wrote to ``path``."""
+    folder = CommitFolder(spark, path)
+    commits = folder.commits()
+    if not commits:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(folder.folder_of(commits[-1]))

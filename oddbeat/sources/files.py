@@ -1,6 +1,7 @@
 """File housekeeping through Hadoop's API, so that it works on every store Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,10 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _pending_path(folder: str) -> str:
+    return f"{folder}/_pending-{uuid.uuid4().hex}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, located = _locate(spark, path)
@@ -41,11 +46,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(located)
 
 
-def pending_path(folder: str) -> str:
-    """A fresh path in ``folder`` that readers ignore until it is published."""
-    return f"{folder}/_pending-{uuid.uuid4().hex}"
-
-
 def publish(spark: SparkSession, pending: str, target: str) -> None:
     """Make a finished file or folder visible in one rename. Never replaces ``target``."""
     file_system, located = _locate(spark, target)
@@ -55,15 +55,14 @@ def publish(spark: SparkSession, pending: str, target: str) -> None:
         raise OSError(f"could not rename {pending} to {target}")
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a small file or folder. Data that grows is copied with a Spark write instead."""
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source),
-        *_locate(spark, target),
-        False,
-        False,
-        spark._jsc.hadoopConfiguration(),
-    )
+def create_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Unless ``name`` exists in ``folder``, have ``write`` fill a hidden path and publish it."""
+    target = f"{folder}/{name}"
+    if not exists(spark, target):
+        pending = _pending_path(folder)
+        write(pending)
+        publish(spark, pending, target)
+    return target
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
@@ -74,7 +73,7 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    pending = pending_path(folder)
+    pending = _pending_path(folder)
     file_system, located = _locate(spark, pending)
     stream = file_system.create(located, False)
     try:
@@ -92,9 +91,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application created removed when the application ends."""
-    file_system, located = _locate(spark, own_folder)
-    file_system.deleteOnExit(located)

@@ -1,34 +1,38 @@
 """Folders of gzip JSON Lines files, with one ``source_file=<name>`` subfolder per source file.
 
 Gzip cannot be split, so a large source file is stored as several parts that are read in parallel.
+The readers also take folders of plain files, as devices upload them. Those go by their own names.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from oddbeat.sources.commits import CommitFolder
 
-def gathered_by_file(rows: DataFrame) -> DataFrame:
-    """Bring each source file's rows together. Adaptive execution splits the large ones."""
-    return rows.hint("rebalance", "source_file")
+Reader = DataFrameReader | DataStreamReader
 
 
-def write_records(rows: DataFrame, folder: str) -> None:
-    """Write rows as JSON objects, without a shuffle: one output for each input part."""
-    rows.write.partitionBy("source_file").json(
-        folder, compression="gzip", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+def gathered_by_file(rows: DataFrame, id_col: str) -> DataFrame:
+    """Even partitions that keep each source file in as few parts as its size allows."""
+    return rows.repartitionByRange("source_file", id_col)
+
+
+def write_records(rows: DataFrame, path: str) -> str:
+    """Write rows as JSON objects, as the next commit at ``path``. Returns the commit's folder."""
+    writer = rows.write.partitionBy("source_file").options(
+        compression="gzip", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     )
+    return CommitFolder(rows.sparkSession, path).commit(writer.json)
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write each ``line_text`` unchanged, whether or not it is valid JSON."""
-    text = lines.select("source_file", "line_text")
-    text.write.partitionBy("source_file").text(folder, compression="gzip")
+def write_lines(lines: DataFrame, path: str) -> str:
+    """As :func:`write_records`, for each ``line_text`` unchanged, valid JSON or not."""
+    writer = lines.select("source_file", "line_text").write.partitionBy("source_file")
+    return CommitFolder(lines.sparkSession, path).commit(writer.option("compression", "gzip").text)
 
 
-def read_records(
-    reader: DataFrameReader | DataStreamReader, folder: str, schema: str | None = None
-) -> DataFrame:
+def read_records(reader: Reader, folder: str, schema: str | None = None) -> DataFrame:
     """Read well-formed records with ``spark.read`` or ``spark.readStream``.
 
     Without ``schema``, a batch read infers one at the cost of an extra pass.
@@ -37,25 +41,19 @@ def read_records(
     return _with_source_file(typed.json(folder))
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_lines(reader: Reader, folder: str, subfolders: bool = False) -> DataFrame:
     """Read ``source_file``, ``landed_at`` and ``line_text`` as a batch or as a stream.
 
-    The folder may also hold plain files, as devices upload them. These go by their own names.
+    ``subfolders`` says that the folder was written by this module.
     """
-    return _with_source_file(reader.text(folder)).select(
-        "source_file",
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back what :func:`write_lines` wrote, keeping names such as 007 as text."""
-    return read_lines(spark.read.schema("value STRING, source_file STRING"), folder)
+    typed = reader.schema("value STRING, source_file STRING") if subfolders else reader
+    scan = typed.text(folder).selectExpr("*", "_metadata.file_modification_time AS landed_at")
+    return _with_source_file(scan).selectExpr("source_file", "landed_at", "value AS line_text")
 
 
 def _with_source_file(scan: DataFrame) -> DataFrame:
-    if "source_file" not in scan.columns:
-        return scan.withColumn("source_file", F.col("_metadata.file_name"))
     # Spark reads the subfolder of an empty name back as null.
-    return scan.withColumn("source_file", F.expr("coalesce(string(source_file), '')"))
+    name = "if(_metadata.file_path LIKE '%/source_file=%', '', _metadata.file_name)"
+    if "source_file" in scan.columns:
+        name = f"coalesce(string(source_file), {name})"
+    return scan.withColumn("source_file", F.expr(name))

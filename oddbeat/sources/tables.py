@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddbeat.settings import MAX_BATCH_BYTES
 from oddbeat.sources import files
 
 SCHEMAS = {
@@ -25,23 +26,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table of readings ahead of costly per-row work.
+
+    A table with too few splits to keep the cores busy is dealt out by its id. A large table has
+    enough splits and is not shuffled.
+    """
+    scan = read_table(spark, data_dir, name)
+    return _over_all_cores(scan) if _leaves_cores_idle(scan) else scan
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in place as a stream. Files that are added to it later are picked up."""
     reader = spark.readStream.schema(SCHEMAS[name])
     path = f"{data_dir}/{name}.parquet"
     if files.is_folder(spark, path):
-        return reader.parquet(path)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark)).parquet(path)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     stream = reader.parquet(f"{data_dir}/{{{name}}}.parquet")
-    return _over_all_cores(stream) if _leaves_cores_idle(read_table(spark, data_dir, name)) else stream
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work.
-
-    A scan that already has enough splits, as any large table does, is returned without a shuffle.
-    """
-    return _over_all_cores(scan) if _leaves_cores_idle(scan) else scan
+    is_small = _leaves_cores_idle(read_table(spark, data_dir, name))
+    return _over_all_cores(stream) if is_small else stream
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:
@@ -49,4 +53,4 @@ def _leaves_cores_idle(scan: DataFrame) -> bool:
 
 
 def _over_all_cores(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])

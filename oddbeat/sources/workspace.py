@@ -2,49 +2,31 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddbeat.errors import OddbeatError
-from oddbeat.sources import files
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise OddbeatError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="oddbeat-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise OddbeatError("set spark.checkpoint.dir to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="oddbeat-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/oddbeat/{purpose}-{uuid.uuid4().hex}"
+def work_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
+    """The folder that a job writes to: ``work_dir``, or else a new one under the shared folder."""
+    return work_dir or f"{shared_root(spark)}/oddbeat/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
-
-    The table outlives any executor and is removed when the application ends.
-    """
-    spark = rows.sparkSession
-    scratch = fresh_folder(spark, "scratch")
-    rows.write.parquet(scratch)
-    files.remove_at_exit(spark, scratch)
-    return spark.read.schema(rows.schema).parquet(scratch)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a ``with`` block. Blocks lost with an executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Compute ``rows`` once into a checkpoint in the shared folder, which outlives any executor."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
