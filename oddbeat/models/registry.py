@@ -239,6 +239,12 @@ class FolderRegistry(Registry):
         files.write_text(self.spark, f"{self.folder}/versions", f"{change_no:08}.json", text)
 
 
+def open_registry(spark: SparkSession, folder: str) -> Registry:
+    """The registry in ``folder``, of whichever kind it is."""
+    in_tables = files.exists(spark, f"{folder}/model_versions.parquet")
+    return TableRegistry(spark, folder) if in_tables else FolderRegistry(spark, folder)
+
+
 def _model_parts(spark: SparkSession, model: Detector) -> tuple[str, dict, dict[str, DataFrame]]:
     if isinstance(model, ForestModel):
         nodes = model.nodes.select(F.lit(0).cast("bigint").alias("model_id"), "*")

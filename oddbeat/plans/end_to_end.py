@@ -38,9 +38,8 @@ def raw_files_to_hourly_report(
     trained = train_and_save(readings, registry, **settings)
     version = registry.promote(registry.register(model_name, trained.run))
 
-    labelled_lines = json_lines.read_lines(spark.read, labelled, subfolders=True)
-    landing = json_lines.write_lines(labelled_lines, f"{work_dir}/landing")
-    arriving = json_lines.read_records(spark.readStream, landing, SCHEMAS["labelled_readings"])
+    landing = json_lines.write_lines(json_lines.read_lines(spark, labelled), f"{work_dir}/landing")
+    arriving = json_lines.stream_records(spark, landing, SCHEMAS["labelled_readings"])
     scored = registry.load(model_name, PRODUCTION).transform(with_features(arriving))
     table = ResultTable(spark, f"{work_dir}/results/{version.run.run_id}")
     run_until_caught_up(spark, table.appending(scored))

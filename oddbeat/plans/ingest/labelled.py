@@ -52,7 +52,7 @@ def label_files(
     spark: SparkSession, raw_folder: str, path: str, outlier_share: float = 0.005, seed: int = 42
 ) -> str:
     """Label a folder of raw JSON files, check that no row was lost, and return the new folder."""
-    raw = json_lines.read_records(spark.read, raw_folder, SCHEMAS["raw_readings"])
+    raw = json_lines.read_records(spark, raw_folder, SCHEMAS["raw_readings"])
     folder = json_lines.write_records(plant_outliers(as_signals(raw), outlier_share, seed=seed), path)
     expected = raw.count()
     readable = read_labelled_files(spark, folder).where("anomaly IS NOT NULL").count()
@@ -63,7 +63,7 @@ def label_files(
 
 def read_labelled_files(spark: SparkSession, folder: str) -> DataFrame:
     """The readings in a folder of labelled JSON files."""
-    return json_lines.read_records(spark.read, folder, SCHEMAS["labelled_readings"])
+    return json_lines.read_records(spark, folder, SCHEMAS["labelled_readings"])
 
 
 def validate_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:

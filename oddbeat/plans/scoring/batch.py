@@ -40,14 +40,12 @@ def score_landed_batch(
     Without ``landing_dir``, the archived lines are first restored as gzip files.
     """
     detector = load_model(spark, data_dir, model)
-    if landing_dir:
-        lines = json_lines.read_lines(spark.read, landing_dir)
-    else:
-        archived = json_lines.gathered_by_file(read_table(spark, data_dir, "landing_lines"), "line_id")
+    if landing_dir is None:
+        archived = read_table(spark, data_dir, "landing_lines")
         path = f"{work_folder(spark, work_dir, 'scoring')}/restored_files"
-        restored = json_lines.write_lines(archived, path)
-        lines = json_lines.read_lines(spark.read, restored, subfolders=True)
-    return score_lines(lines, detector).select("source_file", *FEATURES, "prediction")
+        landing_dir = json_lines.write_lines(json_lines.gathered_by_file(archived, "line_id"), path)
+    scored = score_lines(json_lines.read_lines(spark, landing_dir), detector)
+    return scored.select("source_file", *FEATURES, "prediction")
 
 
 def score_with_any_flavor(

@@ -31,6 +31,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(located)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return bool(file_system.globStatus(located))
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers treat as hidden."""
     file_system, located = _locate(spark, folder)

@@ -4,14 +4,12 @@ Gzip cannot be split, so a large source file is stored as several parts that are
 The readers also take folders of plain files, as devices upload them. Those go by their own names.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from oddbeat.sources import files
 from oddbeat.sources.commits import CommitFolder
 
-Reader = DataFrameReader | DataStreamReader
-
 
 def gathered_by_file(rows: DataFrame, id_col: str) -> DataFrame:
     """Even partitions that keep each source file in as few parts as its size allows."""
@@ -32,23 +30,32 @@ def write_lines(lines: DataFrame, path: str) -> str:
     return CommitFolder(lines.sparkSession, path).commit(writer.option("compression", "gzip").text)
 
 
-def read_records(reader: Reader, folder: str, schema: str | None = None) -> DataFrame:
-    """Read well-formed records with ``spark.read`` or ``spark.readStream``.
+def read_records(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Read well-formed records. Without ``schema``, one is inferred at the cost of an extra pass."""
+    return _with_source_file(spark.read.json(folder, schema))
+
+
+def stream_records(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
+    """As :func:`read_records`, as a stream that picks up new files."""
+    return _with_source_file(spark.readStream.options(**options).json(folder, schema))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read any text as ``source_file``, ``landed_at`` and ``line_text``."""
+    # With a declared type, a subfolder name such as 007 is not taken for a number.
+    has_subfolders = files.any_match(spark, f"{folder}/source_file=*")
+    schema = "value STRING, source_file STRING" if has_subfolders else "value STRING"
+    return _as_lines(spark.read.schema(schema).text(folder))
 
-    Without ``schema``, a batch read infers one at the cost of an extra pass.
-    """
-    typed = reader.schema(schema) if schema else reader
-    return _with_source_file(typed.json(folder))
 
+def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """As :func:`read_lines`, as a stream that picks up new files."""
+    return _as_lines(spark.readStream.options(**options).text(folder))
 
-def read_lines(reader: Reader, folder: str, subfolders: bool = False) -> DataFrame:
-    """Read ``source_file``, ``landed_at`` and ``line_text`` as a batch or as a stream.
 
-    ``subfolders`` says that the folder was written by this module.
-    """
-    typed = reader.schema("value STRING, source_file STRING") if subfolders else reader
-    scan = typed.text(folder).selectExpr("*", "_metadata.file_modification_time AS landed_at")
-    return _with_source_file(scan).selectExpr("source_file", "landed_at", "value AS line_text")
+def _as_lines(scan: DataFrame) -> DataFrame:
+    dated = scan.selectExpr("*", "_metadata.file_modification_time AS landed_at")
+    return _with_source_file(dated).selectExpr("source_file", "landed_at", "value AS line_text")
 
 
 def _with_source_file(scan: DataFrame) -> DataFrame:
