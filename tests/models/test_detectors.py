@@ -82,7 +82,8 @@ def test_any_function_can_be_a_detector(rows):
     detector = FunctionDetector(["c", "a"], 17.0, lambda matrix: matrix @ [1.0, 1.0])
     scored = by_id(detector.transform(rows))
     assert [row["score"] for row in scored[:400]] == pytest.approx(POINTS[:, 0] + POINTS[:, 2])
-    assert [row["prediction"] for row in scored[399:]] == [1, -1, None, None, None]
+    # The NaN is in a column that this model does not read.
+    assert [row["prediction"] for row in scored[399:]] == [1, -1, None, 1, None]
 
 
 def test_each_device_is_judged_by_its_own_forest(spark, rows, any_limits):

@@ -99,7 +99,7 @@ def test_window_counts(spark, length, count):
 
 
 def test_the_latest_window_is_found_with_a_limit_ahead_of_the_shuffle(spark):
-    points = one_series(spark, 30).selectExpr("long(value % 2) AS series_id", "measured_at", "value")
+    points = one_series(spark, 30).selectExpr("bigint(value % 2) AS series_id", "measured_at", "value")
     latest = series.latest_windows(points, width=3)
     assert "Partial" in plan_of(latest)
     assert sorted(map(tuple, latest.collect())) == [(0, 11, 22, 24, 26), (1, 11, 23, 25, 27)]

@@ -43,7 +43,7 @@ def test_prepare_labelled_files(spark, data_dir, tmp_path):
         FROM (SELECT *, reading_id IN {planted} AS planted FROM raw_features)"""
     assert planted
     assert_same_rows(first, sql_rows(data_dir, expected))
-    written = b"".join(gzip.decompress(part.read_bytes()) for part in tmp_path.glob("labelled/**/*.gz"))
+    written = b"".join(gzip.decompress(part.read_bytes()) for part in tmp_path.glob("labelled/**/part-*"))
     assert b"signal_1" in written and b"diagnostics" not in written and b"user_id" not in written
 
 

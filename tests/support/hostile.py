@@ -105,7 +105,8 @@ def _labelled_readings(rng: random.Random) -> list[dict]:
 def _raw_readings(rng: random.Random) -> list[dict]:
     names = {"signal_1": "calories_burnt", "signal_2": "miles_walked", "signal_3": "num_steps"}
     return [
-        {names.get(key, key): value for key, value in row.items()} | {"diagnostics": 'a\n"b"'}
+        {names.get(key, key): value for key, value in row.items()}
+        | {"user_id": rng.choice([8, None]), "diagnostics": 'a\n"b"'}
         for row in _labelled_readings(rng)
     ]
 
