@@ -1,40 +1,89 @@
 """Strict reading of JSON lines, as Spark SQL text.
 
 ``from_json`` drops unknown keys, accepts "NaN" as a number, rewrites 1.50 as 1.5 and ignores
-whatever follows the first object. These expressions work on each value *as written* instead, with
-its quotes, and so lose none of that. Every function takes SQL expressions and returns one.
+whatever follows the first object. These expressions lose none of that. They pass each value on as a
+*token*: a string is its opening quote followed by its unescaped content, and any other value is its
+text as written. Every function takes SQL expressions and returns one.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
 from oddbeat.functions.sql_text import string
 
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
-_ONLY_A_NUMBER = rf"\A{_NUMBER}\z"
-_SIMPLE_VALUE = rf'{_NUMBER}|"[^"\\\x00-\x1f]*+"|true|false'
+_INTEGER = r"-?(?:[1-9]\d*|0)"
+_NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*'
+_NOTHING = "(?!)"
 # A stretch of JSON text up to and including the next bracket, comma or colon outside a string.
 _UP_TO_PUNCTUATION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:]++)*+[{}\[\],:]'
 
 
-def flat_values(line: str, keys: Sequence[str]) -> str:
-    """Read an object without nesting or escapes, which nearly every line is, in one match.
+class Fit(NamedTuple):
+    """Which values fit a field: bare or quoted in a line, and as a token of :func:`members`.
 
-    Gives an array: the value of each of ``keys``, the value of some other key, and then "{" if the
-    line is such an object at all. Absent and null values are empty.
+    The one group of each pattern is the token that is kept.
     """
-    names = [*map(_key_pattern, keys), r"\w*+"]
-    member = "|".join(f'{name}": ?+(?:({_SIMPLE_VALUE})|null)' for name in names)
-    pattern = rf'\A(\{{)(?:"(?:{member})(?:, ?+(?=")|(?=\}})))*+\}}\z|(?s:.++)'
-    groups = "\n".join(f"${group}" for group in [*range(2, len(names) + 2), 1])
+
+    bare: str
+    quoted: str
+    token: str
+    conversion: str
+
+    def convert(self, token: str) -> str:
+        """The field's value. It is null for an empty token, or for a number out of range."""
+        return f"if({token} != '', {self.conversion.format(token)}, NULL)"
+
+
+def _number(pattern: str, conversion: str) -> Fit:
+    return Fit(f"({pattern})", f'"({pattern})"', f'"?({pattern})', conversion)
+
+
+ANY_VALUE = Fit(
+    f"({_NUMBER}|true|false)",
+    f'("{_PLAIN_TEXT})"',
+    "(.*)",
+    """substring({0}, if(startswith({0}, '"'), 2, 1))""",
+)
+FITS = {
+    T.StringType(): Fit(f"({_NOTHING})", ANY_VALUE.quoted, '(".*)', "substring({}, 2)"),
+    T.BooleanType(): Fit("(true|false)", f"({_NOTHING})", "(true|false)", "{} = 'true'"),
+    T.LongType(): _number(_INTEGER, "try_cast({} AS BIGINT)"),
+    T.DoubleType(): _number(_NUMBER, "try_cast({} AS DOUBLE)"),
+    T.IntegerType(): _number(_NUMBER, "try_cast(try_cast({} AS DOUBLE) AS INT)"),
+}
+
+
+def flat_tokens(line: str, fields: Mapping[str, Fit]) -> str:
+    """Read a *flat* object, one without nesting or escapes as nearly every line is, in one match.
+
+    Gives an array: the token of each field, the token of some value that fits no field, and then
+    "{" if the line is a flat object at all. What is absent is empty.
+    """
+    keyed = [*((_key_pattern(key), fit) for key, fit in fields.items()), (r"\w*", ANY_VALUE)]
+    member = "|".join(f'{key}": ?(?:{fit.bare}|{fit.quoted})' for key, fit in keyed)
+    pattern = rf'\A(\{{)(?:"(?:{member}|\w*": ?null)(?:, ?(?=")|(?=\}})))*+\}}\z|(?s:.+)'
+    groups = "\n".join(f"${2 * at + 2}${2 * at + 3}" for at in range(len(keyed))) + "\n$1"
     return f"split(regexp_replace({line}, {string(pattern)}, {string(groups)}), '\\n')"
 
 
+def flat_members(line: str) -> str:
+    """As :func:`members`, but ten times faster and only for a flat object."""
+    member = string(r'"([^"]*)": ?(?:null|("[^"]*|[^,}]*)"?)')
+    return keyed_tokens(*(f"regexp_extract_all({line}, {member}, {group})" for group in (1, 2)))
+
+
+def keyed_tokens(keys: str, tokens: str) -> str:
+    """Two arrays as one of ``(key, token)``."""
+    return f"CAST(arrays_zip({keys}, {tokens}) AS ARRAY<STRUCT<key: STRING, token: STRING>>)"
+
+
 def _key_pattern(key: str) -> str:
     needs_escapes = re.search(r'["\\\x00-\x1f]', key)
-    return "(?!)" if needs_escapes else rf"\Q{key}\E"
+    return _NOTHING if needs_escapes else rf"\Q{key}\E"
 
 
 def is_one_object(line: str) -> str:
@@ -43,20 +92,20 @@ def is_one_object(line: str) -> str:
     Spark's parser stops after one value. No trailing text fits both an array and an object around
     the line, so both are tried.
     """
-    return f"""({line} RLIKE '^[ \\t\\r\\n]*[{{]'
+    return f"""(btrim({line}, ' \\t\\r\\n') LIKE '{{%}}'
                 AND try_parse_json(concat('[', {line}, ']')) IS NOT NULL
                 AND try_parse_json(concat('{{"line":', {line}, '}}')) IS NOT NULL)"""
 
 
 def members(line: str) -> str:
-    """An array of ``(key, written)`` for the non-null values of a line that is one valid object.
+    """An array of ``(key, token)`` for a line that is one valid object. A null's token is empty.
 
     The line is cut at the punctuation that lies directly inside the outer braces.
     """
     depth = """seen.depth + CASE WHEN right(piece, 1) IN ('{', '[') THEN 1
                                  WHEN right(piece, 1) IN ('}', ']') THEN -1 ELSE 0 END"""
     is_cut = "seen.depth = 0 OR seen.depth = 1 AND right(piece, 1) IN (':', ',', '}')"
-    every_member = f"""aggregate(
+    as_written = f"""aggregate(
         regexp_extract_all({line}, {string(_UP_TO_PUNCTUATION)}, 0),
         named_struct('depth', 0, 'chars', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
         (seen, piece) -> named_struct(
@@ -65,10 +114,11 @@ def members(line: str) -> str:
             'cuts', if({is_cut}, concat(seen.cuts, array(seen.chars + length(piece))), seen.cuts)),
         seen -> transform(
             array_repeat(0, int((size(seen.cuts) - 1) / 2)),
-            (unused, i) -> named_struct(
-                'key', string(try_parse_json({_after_cut(line, "2 * i")})),
-                'written', {_after_cut(line, "2 * i + 1")})))"""
-    return f"filter({every_member}, member -> member.written != 'null')"
+            (unused, i) -> array({_after_cut(line, "2 * i")}, {_after_cut(line, "2 * i + 1")})))"""
+    return f"""transform({as_written}, pair -> named_struct(
+        'key', string(try_parse_json(pair[0])),
+        'token', CASE WHEN startswith(pair[1], '"') THEN '"' || string(try_parse_json(pair[1]))
+                      WHEN pair[1] = 'null' THEN '' ELSE pair[1] END))"""
 
 
 def _after_cut(line: str, cut_no: str) -> str:
@@ -76,53 +126,25 @@ def _after_cut(line: str, cut_no: str) -> str:
     return f"btrim(substring({line}, {start} + 1, {end} - {start} - 1), ' \\t\\r\\n')"
 
 
-def as_text(written: str) -> str:
-    """A string's content, or any other value as it is written."""
-    return f"coalesce({_content(written)}, {written})"
+def fitting_tokens(found: str, fields: Mapping[str, Fit]) -> str:
+    """The token of each field among the :func:`members` that were ``found``, if it fits."""
 
+    def fitting(key: str, fit: Fit) -> str:
+        token = f"get(filter({found}, m -> m.key = {string(key)}), 0).token"
+        whole = rf"(?s)\A{fit.token}\z"
+        return f"regexp_extract({token}, {string(whole)}, 1)"
 
-def as_type(written: str, data_type: T.DataType) -> str:
-    """The value if it fits ``data_type``, else null.
+    return f"array({', '.join(fitting(key, fit) for key, fit in fields.items())})"
 
-    A STRING is quoted. A number is bare or alone in quotes. A BIGINT has no fraction or exponent,
-    and an INT is any number that is in range once it is cut toward zero.
-    """
-    quoted_number = f"regexp_substr({_content(written)}, {string(_ONLY_A_NUMBER)})"
-    number = f"if({_is_number(written)}, {written}, {quoted_number})"
-    match data_type:
-        case T.StringType():
-            return _content(written)
-        case T.BooleanType():
-            return f"CASE {written} WHEN 'true' THEN true WHEN 'false' THEN false END"
-        case T.LongType():
-            return f"try_cast({number} AS BIGINT)"
-        case T.DoubleType():
-            return f"try_cast({number} AS DOUBLE)"
-        case T.IntegerType():
-            return f"try_cast(try_cast({number} AS DOUBLE) AS INT)"
-    raise TypeError(f"{data_type.simpleString()} is not a supported type for a record's field")
-
-
-def kind(written: str) -> str:
-    """The value's kind: bigint, double, string, struct, array or boolean."""
-    is_whole = f"{written} NOT LIKE '%.%' AND try_cast({written} AS BIGINT) IS NOT NULL"
-    return f"""CASE WHEN {_is_number(written)} THEN if({is_whole}, 'bigint', 'double')
-                    WHEN startswith({written}, '"') THEN 'string'
-                    WHEN startswith({written}, '{{') THEN 'struct'
-                    WHEN startswith({written}, '[') THEN 'array'
-                    ELSE 'boolean' END"""
-
-
-def _is_number(written: str) -> str:
-    # Only a number starts with a minus or a digit, and the colon follows the digits in ASCII.
-    return f"({written} >= '-' AND {written} < ':')"
-
-
-def _content(written: str) -> str:
-    return f"""CASE WHEN startswith({written}, '"') THEN if(
-                   contains({written}, '\\\\'),
-                   string(try_parse_json({written})),
-                   substring({written}, 2, length({written}) - 2)) END"""
+
+def kind(token: str) -> str:
+    """The value's kind: string, struct, array, boolean, bigint or double."""
+    return f"""CASE WHEN startswith({token}, '"') THEN 'string'
+                    WHEN startswith({token}, '{{') THEN 'struct'
+                    WHEN startswith({token}, '[') THEN 'array'
+                    WHEN {token} IN ('true', 'false') THEN 'boolean'
+                    WHEN contains({token}, '.') OR try_cast({token} AS BIGINT) IS NULL THEN 'double'
+                    ELSE 'bigint' END"""
 
 
 def object_of_strings(entries: str, key: str, value: str) -> str:

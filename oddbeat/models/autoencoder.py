@@ -65,7 +65,9 @@ class AutoencoderModel(Detector):
         return [self.scaling.apply(value) for value in doubles] if self.scaling else doubles
 
     def _forward(self, rows: DataFrame, loss: str, reconstruction: str | None = None) -> DataFrame:
-        passed, inputs = _with_units(rows, "_input", self._scaled_inputs())
+        # Without null checks, the generated method stays small enough for the JVM to compile.
+        never_null = [f"coalesce({value}, double('NaN'))" for value in self._scaled_inputs()]
+        passed, inputs = _with_units(rows, "_input", never_null)
         units = inputs
         for layer_no, (weights, biases) in enumerate(self.network.layers()):
             sums = [
@@ -79,7 +81,7 @@ class AutoencoderModel(Detector):
         results = {loss: f"({squares}) / {len(inputs)}"}
         if reconstruction:
             results[reconstruction] = f"array({', '.join(units)})"
-        usable = all_finite(*self.inputs)
+        usable = all_finite(*inputs)
         guarded = {name: f"if({usable}, {text}, NULL)" for name, text in results.items()}
         return computed_once(passed, guarded).drop(*passed.columns[len(rows.columns) :])
 

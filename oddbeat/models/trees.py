@@ -5,6 +5,10 @@ the root is node 1, node i has the children 2i and 2i + 1, a value at or below `
 and a node without a ``feature_no`` or a ``cut`` is a leaf.
 """
 
+import operator
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 
@@ -12,9 +16,9 @@ NODE_SCHEMA = "tree_no INT, node_no INT, feature_no INT, cut DOUBLE, node_size I
 NODE_COLUMNS = ("tree_no", "node_no", "feature_no", "cut", "node_size")
 
 _WORD_BITS = 64
-# One step of scoring touches this many rows and words, which fits a core's own cache.
-_STEP_ROWS = 2048
-_STEP_WORDS = 8
+# One step of scoring touches this many words and rows, which fits a core's own cache.
+_BLOCK_WORDS = 8
+_STEP_ROWS = 4096
 # An index grows with the square of its nodes, so a large forest is indexed in parts.
 _PART_NODES = 200_000
 
@@ -94,56 +98,79 @@ class ForestScorer:
 class _LeafIndex:
     """Adds up the path lengths of many trees without walking them.
 
-    Each leaf is a box and owns one bit. For every feature, a table gives the bits of the leaves
-    whose box admits a value, so ANDing one table row per feature marks the leaves that a row ends
-    in. The idea is that of Lucchese et al., "QuickScorer" (SIGIR 2015). Here the leaves of one word
-    all have the same path length, so it is enough to count each word's bits. Leaves of the
-    commonest length need no bit at all: the others count by how far they differ from it.
+    Each leaf is a box and owns one bit. For every feature, a table has the bits of the boxes that
+    admit a value, so ANDing one table row per feature marks the leaves that a row ends in. That is
+    the idea of Lucchese et al., "QuickScorer" (SIGIR 2015). Three things make it cheaper here:
+
+    * The 64 leaves of a word have the same path length, so counting its bits is enough.
+    * Leaves of the commonest length have no bit. The others count by how far they differ from it.
+    * Most boxes are narrow in one feature. Words that are narrow in the same place form a block,
+      and with the rows sorted by that feature, a block only looks at a slice of them.
     """
 
     def __init__(self, key, depth, feature, cut, length, width: int):
         feature = np.where(np.isnan(feature) | np.isnan(cut), -1, feature).astype(np.intp)
         self._cuts, cut_rank = [], np.zeros(len(key), np.int32)
-        for tests in (feature == number for number in range(width)):
+        for tests in (np.flatnonzero(feature == number) for number in range(width)):
             cuts, cut_rank[tests] = np.unique(cut[tests], return_inverse=True)
             self._cuts.append(cuts)
-        ranks = [len(cuts) + 1 for cuts in self._cuts]
-        leaves, boxes = _leaf_boxes(key, depth, feature, cut_rank, ranks)
+        rank_counts = np.array([len(cuts) + 1 for cuts in self._cuts])
+        leaves, boxes = _leaf_boxes(key, depth, feature, cut_rank, rank_counts)
+
         lengths, kind, count = np.unique(length[leaves], return_inverse=True, return_counts=True)
-        usual = count.argmax()
-        self._usual_total = lengths[usual] * np.count_nonzero(depth == 0)
-
-        order = np.argsort(kind, kind="stable")
-        boxes, count[usual] = boxes[order[kind[order] != usual]], 0
-        words = -(-count // _WORD_BITS)
-        padding = (np.cumsum(words) - words) * _WORD_BITS - (np.cumsum(count) - count)
-        word, bit = np.divmod(np.arange(len(boxes)) + np.repeat(padding, count), _WORD_BITS)
-        excess, self._steps = np.repeat(lengths - lengths[usual], words), []
-        for first in range(0, len(excess), _STEP_WORDS):
-            at = slice(*np.searchsorted(word, [first, first + _STEP_WORDS]))
-            tables = [
-                _admitting_bits(boxes[at, :, number], word[at] - first, bit[at], ranks[number])
-                for number in range(width)
-            ]
-            self._steps.append((tables, excess[first : first + _STEP_WORDS]))
+        usual = lengths[count.argmax()]
+        self._usual_total, excess = usual * np.count_nonzero(depth == 0), length[leaves] - usual
+        narrowest = ((boxes[:, 1] - boxes[:, 0]) / rank_counts).argmin(axis=1)
+        # Dividing the leaves of a rare length among the features would leave words mostly empty.
+        narrowest[count[kind] < _BLOCK_WORDS * _WORD_BITS] = 0
+        self._blocks = []
+        for number in range(width):
+            at = np.flatnonzero((narrowest == number) & (excess != 0))
+            self._blocks.append(list(_blocks(boxes[at], excess[at], number, rank_counts)))
 
     def total_lengths(self, rows: np.ndarray) -> np.ndarray:
-        ranks = [np.searchsorted(cuts, values) for cuts, values in zip(self._cuts, rows.T)]
+        ranks = np.stack([np.searchsorted(*feature) for feature in zip(self._cuts, rows.T)])
         totals = np.full(len(rows), self._usual_total)
-        for tables, excess in self._steps:
-            for start in range(0, len(rows), _STEP_ROWS):
-                part = slice(start, start + _STEP_ROWS)
-                admitting = (
-                    bits.take(row_of.take(rank[part]), axis=0)
-                    for (row_of, bits), rank in zip(tables, ranks)
-                )
-                hits = next(admitting)
-                for bits in admitting:
-                    hits &= bits
-                totals[part] += np.bitwise_count(hits) @ excess
+        for number, blocks in enumerate(self._blocks):
+            order = np.argsort(ranks[number])
+            ordered, sums = ranks.take(order, axis=1), np.zeros(len(rows))
+            for hull, tables, excess in blocks:
+                first, end = np.searchsorted(ordered[number], hull)
+                for start in range(first, end, _STEP_ROWS):
+                    part = slice(start, min(start + _STEP_ROWS, end))
+                    admitted = (
+                        bits.take(row_of.take(rank), axis=0)
+                        for (row_of, bits), rank in zip(tables, ordered[:, part])
+                    )
+                    sums[part] += np.bitwise_count(reduce(operator.iand, admitted)) @ excess
+            totals[order] += sums
         return totals
 
 
+def _blocks(boxes, excess, number: int, rank_counts) -> Iterator[tuple]:
+    """Pack boxes into words and words into blocks, by their spans in the feature ``number``."""
+
+    def place(spans: np.ndarray) -> np.ndarray:
+        low, high = spans.T / (rank_counts[number] + 1)
+        return np.ceil(8 * low) + high
+
+    order = np.argsort(place(boxes[:, :, number]))
+    order = order[np.argsort(excess[order], kind="stable")]
+    boxes, excess = boxes.take(order, axis=0), excess[order]
+    bit = (np.arange(len(excess)) - np.searchsorted(excess, excess)) % _WORD_BITS
+    starts = np.flatnonzero(bit == 0)
+    # The unused bits of a word keep an empty box.
+    words = np.zeros((len(starts), _WORD_BITS, *boxes.shape[1:]), boxes.dtype)
+    words[np.cumsum(bit == 0) - 1, bit] = boxes
+    lows = np.minimum.reduceat(boxes[:, 0, number], starts)
+    highs = np.maximum.reduceat(boxes[:, 1, number], starts)
+    order = np.argsort(place(np.stack([lows, highs], axis=1)))
+    for at in (order[first : first + _BLOCK_WORDS] for first in range(0, len(order), _BLOCK_WORDS)):
+        spans = words[at].reshape(-1, *boxes.shape[1:]).T
+        tables = [_admitting_bits(*feature) for feature in zip(spans, rank_counts)]
+        yield (lows[at].min(), highs[at].max()), tables, excess[starts[at]]
+
+
 def _leaf_boxes(key, depth, feature, cut_rank, ranks) -> tuple[np.ndarray, np.ndarray]:
     """The leaves that can be reached, and for each feature their ranks ``low <= rank < high``."""
     node = key & 0xFFFFFFFF
@@ -162,14 +189,13 @@ def _leaf_boxes(key, depth, feature, cut_rank, ranks) -> tuple[np.ndarray, np.nd
     return leaves, boxes[leaves]
 
 
-def _admitting_bits(spans, word, bit, ranks: int) -> tuple[np.ndarray, np.ndarray]:
+def _admitting_bits(spans: np.ndarray, rank_count: int) -> tuple[np.ndarray, np.ndarray]:
     """For one feature: each rank's table row, and in each row the bits of the spans that hold it."""
-    bounds, at = np.unique(spans.T, return_inverse=True)
-    switches = np.zeros((len(bounds) + 1, word[-1] + 1), np.uint64)
-    on, off = (at.reshape(2, -1) + 1) * switches.shape[1] + word
-    flag = np.uint64(1) << bit.astype(np.uint64)
-    np.add.at(switches.reshape(-1), on, flag)
-    np.subtract.at(switches.reshape(-1), off, flag)
-    table_rows = np.arange(len(switches), dtype=np.uint16)
-    row_of = np.repeat(table_rows, np.diff(bounds, prepend=0, append=ranks))
-    return row_of, np.cumsum(switches, axis=0, out=switches)
+    order = np.argsort(spans.ravel())
+    box = order % spans.shape[1]
+    # Going up the ranks, a box's bit flips at each of its two bounds.
+    flips = np.zeros((len(order) + 1, spans.shape[1] // 8), np.uint8)
+    flips[np.arange(1, len(flips)), box // 8] = 1 << box % 8
+    bounds = np.concatenate([[0], spans.ravel()[order], [rank_count]])
+    row_of = np.repeat(np.arange(len(flips), dtype=np.uint16), bounds[1:] - bounds[:-1])
+    return row_of, np.bitwise_xor.accumulate(flips.view(np.uint64))

@@ -42,15 +42,16 @@ def parse_lines(
     With ``rescue``, also add ``rescued``: an array of ``(field, reason, raw_value)`` that is null
     or empty if everything fits. A corrupt record is rescued whole.
     """
-    values = {field.name: _value(field, f"_written[{at}]") for at, field in enumerate(schema)}
+    fits = {json_key(field): _fit(field) for field in schema}
+    values = {field.name: _fit(field).convert(f"get(_tokens, {at})") for at, field in enumerate(schema)}
     doubles = [field.name for field in schema if field.dataType == T.DoubleType()]
     records = with_expressions(
-        _taken_apart(lines, [json_key(field) for field in schema], find_unknown=rescue),
-        values | {"is_corrupt": f"_written IS NULL AND {IS_RECORD}"},
+        _taken_apart(lines, fits),
+        values | {"is_corrupt": f"_tokens IS NULL AND {IS_RECORD}"},
     ).withColumns({name: finite_or_null(name) for name in doubles})
     if rescue:
         records = computed_once(records, {"rescued": _rescued(schema)})
-    return records.drop("_written", "_members")
+    return records.drop("_tokens", "_members")
 
 
 def with_rescued_data(records: DataFrame) -> DataFrame:
@@ -61,12 +62,12 @@ def with_rescued_data(records: DataFrame) -> DataFrame:
 
 def value_kinds(lines: DataFrame) -> DataFrame:
     """One row per non-null top-level value in ``lines``, with its ``field`` and its ``kind``."""
-    keys = RECORD_SCHEMA.names
+    usual = dict.fromkeys(RECORD_SCHEMA.names, json_text.ANY_VALUE)
     return (
-        _taken_apart(lines.select("line_text"), keys, find_unknown=True)
-        .selectExpr(f"inline_outer({_all_members(keys)})")
-        .where("written != ''")
-        .selectExpr("key AS field", f"{json_text.kind('written')} AS kind")
+        _taken_apart(lines.select("line_text"), usual)
+        .selectExpr(f"inline_outer({_all_members(list(usual))})")
+        .where("token != ''")
+        .selectExpr("key AS field", f"{json_text.kind('token')} AS kind")
     )
 
 
@@ -92,60 +93,53 @@ def json_key(field: T.StructField) -> str:
     return field.metadata.get("json_key", field.name)
 
 
-def _taken_apart(lines: DataFrame, keys: Sequence[str], find_unknown: bool) -> DataFrame:
-    """Add ``_written``, the values of ``keys``, which is null unless the line is one object.
+def _fit(field: T.StructField) -> json_text.Fit:
+    if field.dataType not in json_text.FITS:
+        raise TypeError(f"field {field.name!r}: {field.dataType.simpleString()} is not supported")
+    return json_text.ANY_VALUE if field.metadata.get("any_kind") else json_text.FITS[field.dataType]
 
-    ``_members`` lists all of a line's values. It is slow to compute, so it is only filled where the
-    single match fails or, with ``find_unknown``, has seen a further key.
+
+def _taken_apart(lines: DataFrame, fits: Mapping[str, json_text.Fit]) -> DataFrame:
+    """Add ``_tokens``, the values that fit, which is null unless the line is one object.
+
+    For the few objects that are not flat, ``_members`` lists all values.
     """
-    is_flat = f"get(_flat, {len(keys) + 1}) = '{{'"
-    has_unknown = f"_flat[{len(keys)}] != ''" if find_unknown else "false"
-    needs_members = f"""CASE WHEN {is_flat} THEN {has_unknown}
-                             WHEN _flat IS NOT NULL THEN {json_text.is_one_object("line_text")} END"""
-    looked_up = f"""transform({_string_array(keys)},
-                              wanted -> get(filter(_members, m -> m.key = wanted), 0).written)"""
-    flat = json_text.flat_values("line_text", keys)
-    matched = lines.selectExpr("*", f"if(is_valid_utf8(line_text), {flat}, NULL) AS _flat")
-    listed = matched.selectExpr(
-        "*", f"if({needs_members}, {json_text.members('line_text')}, NULL) AS _members"
+    is_flat = f"get(_flat, {len(fits) + 1}) <=> '{{'"
+    flat = f"if(is_valid_utf8(line_text), {json_text.flat_tokens('line_text', fits)}, NULL)"
+    is_nested = f"NOT {is_flat} AND _flat IS NOT NULL AND {json_text.is_one_object('line_text')}"
+    listed = lines.selectExpr("*", f"{flat} AS _flat").selectExpr(
+        "*", f"if({is_nested}, {json_text.members('line_text')}, NULL) AS _members"
     )
-    parts = {"_written": f"if({is_flat}, _flat, if(_members IS NULL, NULL, {looked_up}))"}
-    if find_unknown:
-        parts["_members"] = "_members"
-    return computed_once(listed, parts).drop("_flat")
+    tokens = f"""CASE WHEN {is_flat} THEN _flat
+                      WHEN _members IS NOT NULL THEN {json_text.fitting_tokens("_members", fits)} END"""
+    return computed_once(listed, {"_tokens": tokens, "_members": "_members"}).drop("_flat")
 
 
-def _value(field: T.StructField, written: str) -> str:
-    if field.metadata.get("any_kind"):
-        return f"CASE WHEN {written} != '' THEN {json_text.as_text(written)} END"
-    return json_text.as_type(written, field.dataType)
+def _has_others(keys: Sequence[str]) -> str:
+    return f"(_members IS NOT NULL OR get(_tokens, {len(keys)}) != '')"
 
 
 def _all_members(keys: Sequence[str]) -> str:
-    known = f"slice(arrays_zip({_string_array(keys)}, _written), 1, {len(keys)})"
-    return f"coalesce(_members, CAST({known} AS ARRAY<STRUCT<key: STRING, written: STRING>>))"
+    known = json_text.keyed_tokens(
+        f"array({', '.join(map(string, keys))})", f"slice(_tokens, 1, {len(keys)})"
+    )
+    return f"if({_has_others(keys)}, coalesce(_members, {json_text.flat_members('line_text')}), {known})"
 
 
 def _rescued(schema: T.StructType) -> str:
     keys = [json_key(field) for field in schema]
-    misfits = [
-        f"({identifier(name)} IS NULL AND _written[{at}] != '')"
-        for at, name in enumerate(schema.names)
-    ]
+    is_lost = [f"{identifier(name)} IS NULL" for name in schema.names]
+    out_of_range = [f"{lost} AND get(_tokens, {at}) != ''" for at, lost in enumerate(is_lost)]
     known_cases = " ".join(
-        f"WHEN m.key = {string(key)} THEN if({misfit}, 'misfit', NULL)"
-        for key, misfit in zip(keys, misfits)
+        f"WHEN m.key = {string(key)} THEN if({lost}, 'misfit', NULL)"
+        for key, lost in zip(keys, is_lost)
     )
     judged = f"""transform({_all_members(keys)}, m -> named_struct(
         'field', m.key,
-        'reason', CASE {known_cases} WHEN true THEN 'unknown' END,
-        'raw_value', {json_text.as_text("m.written")}))"""
+        'reason', CASE WHEN m.token = '' THEN NULL {known_cases} ELSE 'unknown' END,
+        'raw_value', {json_text.ANY_VALUE.convert("m.token")}))"""
     whole_line = f"""named_struct(
         'field', '{CORRUPT_FIELD}', 'reason', 'corrupt', 'raw_value', make_valid_utf8(line_text))"""
     return f"""CASE WHEN is_corrupt THEN array({whole_line})
-                    WHEN {" OR ".join(["_members IS NOT NULL", *misfits])}
+                    WHEN {" OR ".join([_has_others(keys), *out_of_range])}
                     THEN filter({judged}, entry -> entry.reason IS NOT NULL) END"""
-
-
-def _string_array(values: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(map(string, values))}) AS ARRAY<STRING>)"

@@ -16,7 +16,8 @@ class Scaling(NamedTuple):
 
     def apply(self, value: str) -> str:
         """SQL for the standardised ``value``."""
-        return f"({value} - {number(self.mean)}) / {number(self.deviation)}" if self.deviation else "0D"
+        factor = 1 / self.deviation if self.deviation else 0.0
+        return f"({value} - {number(self.mean)}) * {number(factor)}"
 
 
 class Spread(NamedTuple):

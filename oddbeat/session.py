@@ -15,6 +15,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The JVM interprets larger methods, which is slower than doing without generated code.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording the Python call site of each column expression costs several JVM calls.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
