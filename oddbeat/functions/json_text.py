@@ -16,7 +16,10 @@ from oddbeat.functions.sql_text import string
 
 _INTEGER = r"-?(?:[1-9]\d*|0)"
 _NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][-+]?\d+)?"
-_PLAIN_TEXT = r'[^"\\\x00-\x1f]*'
+# Invalid UTF-8 reaches a pattern as U+FFFD.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f\x{FFFD}]*'
+_IN_BRACES = string(r"(?s)\A\s*\{(.*)\}\s*\z")
+_TRIMMED = string(r"(?s)\S(?:.*\S)?")
 _NOTHING = "(?!)"
 # A stretch of JSON text up to and including the next bracket, comma or colon outside a string.
 _UP_TO_PUNCTUATION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:]++)*+[{}\[\],:]'
@@ -92,7 +95,7 @@ def is_one_object(line: str) -> str:
     Spark's parser stops after one value. No trailing text fits both an array and an object around
     the line, so both are tried.
     """
-    return f"""(btrim({line}, ' \\t\\r\\n') LIKE '{{%}}'
+    return f"""({line} RLIKE {_IN_BRACES} AND is_valid_utf8({line})
                 AND try_parse_json(concat('[', {line}, ']')) IS NOT NULL
                 AND try_parse_json(concat('{{"line":', {line}, '}}')) IS NOT NULL)"""
 
@@ -123,7 +126,7 @@ def members(line: str) -> str:
 
 def _after_cut(line: str, cut_no: str) -> str:
     start, end = f"seen.cuts[{cut_no}]", f"seen.cuts[{cut_no} + 1]"
-    return f"btrim(substring({line}, {start} + 1, {end} - {start} - 1), ' \\t\\r\\n')"
+    return f"regexp_extract(substring({line}, {start} + 1, {end} - {start} - 1), {_TRIMMED}, 0)"
 
 
 def fitting_tokens(found: str, fields: Mapping[str, Fit]) -> str:
@@ -152,6 +155,6 @@ def object_of_strings(entries: str, key: str, value: str) -> str:
 
     Each member is written on its own, because a map of all would fail on a repeated key.
     """
-    member = f"btrim(to_json(map(entry.{key}, entry.{value})), '{{}}')"
+    member = f"regexp_extract(to_json(map(entry.{key}, entry.{value})), {_IN_BRACES}, 1)"
     joined = f"array_join(transform({entries}, entry -> {member}), ',')"
     return f"CASE WHEN size({entries}) > 0 THEN concat('{{', {joined}, '}}') END"

@@ -19,6 +19,10 @@ from oddbeat.operators.series import window_columns
 from oddbeat.operators.statistics import Scaling, Spread, spread_of
 from oddbeat.sources.workspace import materialize
 
+# The JVM only interprets a method that is too long, which is ten times slower. Passing the whole
+# row through a generator makes Spark begin a new method.
+_TERMS_PER_METHOD = 64
+
 
 class AutoencoderModel(Detector):
     """A fitted autoencoder. Its score, or *loss*, is the mean squared reconstruction error.
@@ -65,16 +69,19 @@ class AutoencoderModel(Detector):
         return [self.scaling.apply(value) for value in doubles] if self.scaling else doubles
 
     def _forward(self, rows: DataFrame, loss: str, reconstruction: str | None = None) -> DataFrame:
-        # Without null checks, the generated method stays small enough for the JVM to compile.
+        # NaN in place of null spares the generated code a check at every step.
         never_null = [f"coalesce({value}, double('NaN'))" for value in self._scaled_inputs()]
         passed, inputs = _with_units(rows, "_input", never_null)
-        units = inputs
+        units, terms = inputs, 0
         for layer_no, (weights, biases) in enumerate(self.network.layers()):
+            if terms + weights.size > _TERMS_PER_METHOD:
+                passed, terms = passed.selectExpr("inline(array(struct(*)))"), 0
+            terms += weights.size
             sums = [
                 " + ".join([number(bias), *(f"{number(w)} * {x}" for w, x in zip(row, units))])
                 for row, bias in zip(weights, biases)
             ]
-            if self.network.has_relu(layer_no):
+            if self.network.rectified()[layer_no]:
                 sums = [f"greatest(0D, {total})" for total in sums]
             passed, units = _with_units(passed, f"_layer{layer_no}", sums)
         squares = " + ".join(f"({y} - {x}) * ({y} - {x})" for x, y in zip(inputs, units))

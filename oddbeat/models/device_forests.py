@@ -58,9 +58,11 @@ class PerDeviceForest(ForestParams):
         scored = materialize(_scored(rows, unset, features, id_col).drop("threshold"))
         fraction = 1 - exact_decimal(self.getOrDefault("contamination"))
         cuts = materialize(quantiles_by_group(scored, _DEVICE, "score", {"threshold": fraction}))
-        judged = attach_to_groups(scored, cuts, _DEVICE).drop("group_size")
+        table, judged = (
+            attach_to_groups(frame, cuts, _DEVICE).drop("group_size") for frame in (forests, scored)
+        )
         return (
-            DeviceForests(forests.join(cuts.drop("group_size"), _DEVICE), features, id_col),
+            DeviceForests(table, features, id_col),
             judged.withColumn("prediction", F.expr(prediction_from("score", "threshold"))),
         )
 
@@ -91,7 +93,8 @@ def unpack(nodes: bytes) -> pa.Table:
 
 def _pack(nodes: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, nodes.schema) as stream:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, nodes.schema, options=options) as stream:
         stream.write_table(nodes)
     return sink.getvalue().to_pybytes()
 
@@ -104,7 +107,7 @@ def _scored(rows: DataFrame, forests: DataFrame, features: Sequence[str], id_col
     divided = attach_to_groups(usable, sizes, _DEVICE).select(
         *rows.columns, F.expr(f"pmod(xxhash64({identifier(id_col)}), {shares}) AS _share")
     )
-    copies = forests.join(sizes, _DEVICE).selectExpr(
+    copies = attach_to_groups(forests, sizes, _DEVICE).selectExpr(
         "device_id AS _device", "nodes", "threshold", f"explode(sequence(0L, {shares} - 1)) AS _copy"
     )
 

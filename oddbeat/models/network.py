@@ -44,23 +44,26 @@ class Network:
             yield from product([layer_no], range(outs), range(ins))
             yield from product([layer_no], range(outs), [-1])
 
-    def has_relu(self, layer_no: int) -> bool:
-        """Whether a ReLU follows this layer."""
-        return not (self.linear_output and layer_no == len(self.widths) - 2)
+    def rectified(self) -> list[bool]:
+        """For each layer, whether a ReLU follows it."""
+        return [True] * (len(self.widths) - 2) + [not self.linear_output]
 
-    def sums(self, block: np.ndarray) -> np.ndarray:
-        """For a block with one example per column: its size, its total loss, and their gradient."""
-        layers, values = self.layers(), [block]
-        for layer_no, (weights, bias) in enumerate(layers):
-            output = weights @ values[-1]
-            output += bias[:, None]
-            values.append(np.maximum(output, 0, out=output) if self.has_relu(layer_no) else output)
-        error = values[-1] - block
-        loss, gradient = np.vdot(error, error) / len(block), []
-        for layer_no in reversed(range(len(layers))):
-            if self.has_relu(layer_no):
-                error *= values[layer_no + 1] > 0
-            gradient[:0] = [np.ravel(error @ values[layer_no].T), error.sum(axis=1)]
-            if layer_no:
-                error = layers[layer_no][0].T @ error
-        return np.concatenate([[block.shape[1], loss], np.concatenate(gradient) * 2 / len(block)])
+
+def loss_and_gradient(
+    layers: Sequence[Layer], rectified: Sequence[bool], block: np.ndarray
+) -> np.ndarray:
+    """For a block with one example per column: their number, their total loss, and its gradient."""
+    values = [block]
+    for (weights, bias), has_relu in zip(layers, rectified):
+        output = weights @ values[-1]
+        output += bias[:, None]
+        values.append(np.maximum(output, 0, out=output) if has_relu else output)
+    error = values[-1] - block
+    loss, gradient = np.vdot(error, error) / len(block), []
+    for layer_no in reversed(range(len(layers))):
+        if rectified[layer_no]:
+            error *= values[layer_no + 1] > 0
+        gradient[:0] = [np.ravel(error @ values[layer_no].T), error.sum(axis=1)]
+        if layer_no:
+            error = layers[layer_no][0].T @ error
+    return np.concatenate([[block.shape[1], loss], np.concatenate(gradient) * 2 / len(block)])

@@ -10,6 +10,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from oddbeat.models.forest import ForestModel
 from oddbeat.models.network import Network
 from oddbeat.models.trees import NODE_SCHEMA
 from oddbeat.operators.statistics import Scaling
+from oddbeat.session import side_by_side
 from oddbeat.sources import files, small
 
 STAGES = NO_STAGE, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
@@ -181,8 +183,11 @@ class FolderRegistry(Registry):
         run_id = uuid.uuid4().hex
         folder = f"{self.folder}/runs/{run_id}"
         flavor, options, parts = _model_parts(self.spark, model)
-        for name, table in {**parts, **(tables or {})}.items():
-            table.write.parquet(f"{folder}/{name}.parquet")
+        writes = (
+            partial(table.write.parquet, f"{folder}/{name}.parquet")
+            for name, table in {**parts, **(tables or {})}.items()
+        )
+        side_by_side(self.spark, *writes)
         run = Run(run_id, flavor, model.signature, model.threshold, folder, options=options)
         record = {"run": asdict(run), "params": params or {}, "metrics": metrics or {}}
         # Written last: a run exists only once all of it is there.

@@ -4,24 +4,31 @@ Every epoch is one Spark job: tasks add up the gradient of their examples, and o
 few hundred numbers, travel back. That is the same step as on one machine, not an approximation.
 """
 
+import gc
 import json
+import math
 import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from oddbeat.models.network import Network
+from oddbeat.models.network import Layer, Network, loss_and_gradient
+
+Block = tuple[np.ndarray, np.ndarray]
 
 # Adam's usual decay rates and guard, from Kingma and Ba (ICLR 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 # The sums of more partitions than this are combined on executors first.
 _DIRECT_SUMS = 256
+# The layers of a block of this many examples fit a core's own cache.
+_BLOCK_ROWS = 2500
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,11 +43,10 @@ class Training:
 
     def run(self, blocks: RDD, until_epoch: int) -> Self:
         """Train on :func:`example_blocks` up to that epoch. Without examples, nothing changes."""
-        state, partitions = self, blocks.getNumPartitions()
-        while partitions and len(state.losses) < until_epoch:
-            sums = blocks.map(state.network.sums).treeAggregate(
-                np.zeros(1), operator.add, operator.add, 1 if partitions <= _DIRECT_SUMS else 2
-            )
+        state, depth = self, 1 if blocks.getNumPartitions() <= _DIRECT_SUMS else 2
+        while len(state.losses) < until_epoch:
+            add_block = partial(_add_block, state.network.layers(), state.network.rectified())
+            sums = blocks.treeAggregate(np.zeros(1), add_block, operator.add, depth)
             if sums[0] == 0:
                 break
             state = state._after_step(sums[1] / sums[0], sums[2:] / sums[0])
@@ -100,18 +106,41 @@ def example_blocks(rows: DataFrame, inputs: Sequence[str]) -> Iterator[RDD]:
     This is an RDD because a cached DataFrame would be planned and converted anew in every epoch,
     which takes three times as long. Blocks that are lost with an executor are built again.
     """
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"block": [np.stack(batch.columns).tobytes()]})
-
-    width = len(inputs)
     doubles = rows.selectExpr(*(f"double({text}) AS x{at}" for at, text in enumerate(inputs)))
-    blocks = doubles.mapInArrow(packed, "block BINARY").rdd.map(
-        lambda row: np.frombuffer(row.block).reshape(width, -1)
-    )
+    # An epoch lasts as long as its slowest task, so the blocks are dealt out in whole waves.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, math.ceil(doubles.rdd.getNumPartitions() / cores)) * cores
+    packed = doubles.mapInArrow(_packed, "run BINARY, starts BINARY").repartition(tasks)
+    blocks = packed.rdd.mapPartitions(_as_arrays)
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
     finally:
         blocks.unpersist()
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block of examples as one run of values, and where each example starts in it.
+
+    An example that slides on from the one before adds only its last value, so overlapping windows
+    take a seventh of the space.
+    """
+    for batch in batches:
+        for first in range(0, batch.num_rows, _BLOCK_ROWS):
+            examples = np.column_stack(batch.slice(first, _BLOCK_ROWS).columns)
+            is_new = np.ones(examples.shape, bool)
+            is_new[1:, :-1] = (examples[1:, :-1] != examples[:-1, 1:]).any(axis=1, keepdims=True)
+            starts = np.cumsum(is_new.sum(axis=1), dtype=np.int32) - examples.shape[1]
+            yield pa.record_batch({"run": [examples[is_new].tobytes()], "starts": [starts.tobytes()]})
+
+
+def _as_arrays(packed: Iterator[Row]) -> Iterator[Block]:
+    # A Python worker collects garbage after every task. Leaving its loaded modules out of that
+    # saves a third of a short epoch.
+    gc.freeze()
+    return ((np.frombuffer(run), np.frombuffer(starts, np.int32)) for run, starts in packed)
+
+
+def _add_block(layers: list[Layer], rectified: list[bool], sums: np.ndarray, block: Block):
+    (run, starts), width = block, layers[0][0].shape[1]
+    return sums + loss_and_gradient(layers, rectified, run.take(np.arange(width)[:, None] + starts))

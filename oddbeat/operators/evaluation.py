@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from oddbeat.functions.numbers import ratio
 from oddbeat.functions.sql_text import literal, rows_of, string
 from oddbeat.operators.frames import aggregate, with_expressions
-from oddbeat.operators.ordering import with_running_totals
+from oddbeat.operators.ordering import with_position
 from oddbeat.readings import IS_LABELLED, NORMAL, OUTLIER
-from oddbeat.sources.workspace import materialize
 
 # Each cell of the confusion table: its label, its prediction and its name in a review.
 _CELLS = {
@@ -95,18 +94,22 @@ def classification_report(scored: DataFrame, keys: Sequence[str] = ()) -> DataFr
 def roc_auc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact chance that an outlier scores above a normal row; ties count half.
 
-    No pairs are formed: each score's outliers beat the running total of normal rows below it.
-    ``roc_auc`` is null if a class is missing.
+    No pairs are formed. Each outlier enters the order by score twice, before and after the normal
+    rows that tie with it, and its positions count the normal rows below. ``roc_auc`` is null if a
+    class is missing. ``scored`` is scanned several times.
     """
-    per_score = aggregate(
-        scored.where(f"{IS_LABELLED} AND score IS NOT NULL"),
-        [*keys, "score"],
-        outliers=f"count_if(anomaly = {OUTLIER})",
-        normals=f"count_if(anomaly = {NORMAL})",
+    entries = scored.where(f"{IS_LABELLED} AND score IS NOT NULL").selectExpr(
+        *keys, "score", f"explode(if(anomaly = {OUTLIER}, array(-1, 1), array(0))) AS side"
     )
-    ranked = with_running_totals(materialize(per_score), keys, ["score"], {"up_to": "normals"})
-    wins = "sum(outliers * (up_to - normals / 2))"
-    return aggregate(ranked, keys, roc_auc=f"try_divide({wins}, double(sum(outliers)) * sum(normals))")
+    sums = aggregate(
+        with_position(entries, keys, ["score", "side"]),
+        keys,
+        normals="count_if(side = 0)",
+        marks="double(count_if(side != 0))",
+        positions="sum(if(side != 0, double(pos), 0))",
+    )
+    normals_below = "positions - marks * (marks - 1) / 2"
+    return sums.selectExpr(*keys, f"try_divide({normals_below}, marks * normals) AS roc_auc")
 
 
 def _cell_counts(prediction: str) -> dict[str, str]:

@@ -105,8 +105,8 @@ def _taken_apart(lines: DataFrame, fits: Mapping[str, json_text.Fit]) -> DataFra
     For the few objects that are not flat, ``_members`` lists all values.
     """
     is_flat = f"get(_flat, {len(fits) + 1}) <=> '{{'"
-    flat = f"if(is_valid_utf8(line_text), {json_text.flat_tokens('line_text', fits)}, NULL)"
-    is_nested = f"NOT {is_flat} AND _flat IS NOT NULL AND {json_text.is_one_object('line_text')}"
+    flat = json_text.flat_tokens("line_text", fits)
+    is_nested = f"NOT {is_flat} AND {json_text.is_one_object('line_text')}"
     listed = lines.selectExpr("*", f"{flat} AS _flat").selectExpr(
         "*", f"if({is_nested}, {json_text.members('line_text')}, NULL) AS _members"
     )

@@ -38,6 +38,7 @@ from oddbeat.plans.ingest.landing import (
 )
 from oddbeat.plans.scoring.batch import (
     backfill_raw_history,
+    custom_model_scoring,
     promote_and_rescore_table,
     score_landed_batch,
     score_with_any_flavor,
@@ -109,6 +110,7 @@ __all__ = [
     "contamination_cutoff",
     "contamination_cutoff_approx",
     "contamination_sweep",
+    "custom_model_scoring",
     "daily_anomaly_reach_approx",
     "detection_quality_by_device",
     "detection_quality_report",

@@ -38,7 +38,8 @@ def raw_files_to_hourly_report(
     trained = train_and_save(readings, registry, **settings)
     version = registry.promote(registry.register(model_name, trained.run))
 
-    landing = json_lines.write_lines(json_lines.read_lines(spark, labelled), f"{work_dir}/landing")
+    lines = json_lines.read_lines(spark, labelled)
+    landing = json_lines.write_lines(lines, f"{work_dir}/landing", json_lines.part_size(lines))
     arriving = json_lines.stream_records(spark, landing, SCHEMAS["labelled_readings"])
     scored = registry.load(model_name, PRODUCTION).transform(with_features(arriving))
     table = ResultTable(spark, f"{work_dir}/results/{version.run.run_id}")

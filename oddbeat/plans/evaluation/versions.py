@@ -37,20 +37,17 @@ def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     contenders = [
         Contender(
-            _labels(version) | {"run_id": version.run.run_id},
+            _labels(version) | {"run_id": version.run.run_id, "entry": at},
             prediction_from(score, number(version.run.threshold)),
         )
-        for score, version in scores.items()
+        for at, (score, version) in enumerate(scores.items())
     ]
-    per_version = rows_of(
-        {name: literal(value) for name, value in _labels(version).items()} | {"score": score}
-        for score, version in scores.items()
-    )
-    areas = roc_auc(scored.selectExpr("anomaly", per_version), _VERSION)
+    per_version = rows_of({"entry": literal(at), "score": score} for at, score in enumerate(scores))
+    areas = roc_auc(scored.selectExpr("anomaly", per_version), ["entry"])
     # The window sees one row per version.
     return (
         compare_predictions(scored, contenders)
-        .join(areas, _VERSION, "left")
+        .join(areas, "entry", "left")
         .select(*_VERSION, "run_id", "records", "tp", "fp", "fn", "outlier_f1", "roc_auc")
         .selectExpr("*", "rank() OVER (ORDER BY outlier_f1 DESC) AS f1_rank")
     )

@@ -10,6 +10,7 @@ from oddbeat.operators.labelling import plant_outliers
 from oddbeat.operators.sampling import with_split
 from oddbeat.plans.inputs import labelled_features
 from oddbeat.readings import FEATURES, SIGNALS
+from oddbeat.session import side_by_side
 from oddbeat.sources import json_lines
 from oddbeat.sources.commits import publish_table
 from oddbeat.sources.tables import SCHEMAS, read_table
@@ -44,8 +45,9 @@ def prepare_labelled_files(
 
 def export_readings(spark: SparkSession, data_dir: str, table: str, path: str) -> str:
     """Write a table of readings out as the JSON files that it archives. Returns their folder."""
-    readings = json_lines.gathered_by_file(read_table(spark, data_dir, table), "reading_id")
-    return json_lines.write_records(readings, path)
+    readings = read_table(spark, data_dir, table)
+    by_file = json_lines.gathered_by_file(readings, "reading_id")
+    return json_lines.write_records(by_file, path, json_lines.part_size(readings))
 
 
 def label_files(
@@ -53,8 +55,13 @@ def label_files(
 ) -> str:
     """Label a folder of raw JSON files, check that no row was lost, and return the new folder."""
     raw = json_lines.read_records(spark, raw_folder, SCHEMAS["raw_readings"])
-    folder = json_lines.write_records(plant_outliers(as_signals(raw), outlier_share, seed=seed), path)
-    expected = raw.count()
+    labelled, part_rows, expected = side_by_side(
+        spark,
+        lambda: plant_outliers(as_signals(raw), outlier_share, seed=seed),
+        lambda: json_lines.part_size(raw),
+        raw.count,
+    )
+    folder = json_lines.write_records(labelled, path, part_rows)
     readable = read_labelled_files(spark, folder).where("anomaly IS NOT NULL").count()
     if readable != expected:
         raise VerificationError(f"labelled {expected:,} readings, but read back {readable:,}")

@@ -1,10 +1,13 @@
 """Jobs that score a whole folder or table at once."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from oddbeat.functions.sql_text import literal, rows_of
 from oddbeat.functions.times import utc_date
+from oddbeat.models.detector import Detector, FunctionDetector
 from oddbeat.models.registry import PRODUCTION, STAGING, Registry, Staged, TableRegistry
+from oddbeat.operators.evaluation import with_outcome
 from oddbeat.operators.features import as_signals, with_features
 from oddbeat.operators.frames import with_expressions
 from oddbeat.operators.scoring import score_lines
@@ -43,7 +46,8 @@ def score_landed_batch(
     if landing_dir is None:
         archived = read_table(spark, data_dir, "landing_lines")
         path = f"{work_folder(spark, work_dir, 'scoring')}/restored_files"
-        landing_dir = json_lines.write_lines(json_lines.gathered_by_file(archived, "line_id"), path)
+        by_file = json_lines.gathered_by_file(archived, "line_id")
+        landing_dir = json_lines.write_lines(by_file, path, json_lines.part_size(archived))
     scored = score_lines(json_lines.read_lines(spark, landing_dir), detector)
     return scored.select("source_file", *FEATURES, "prediction")
 
@@ -72,6 +76,27 @@ def score_with_any_flavor(
     return readings.selectExpr(per_model)
 
 
+def effort_mismatch(rows: np.ndarray) -> np.ndarray:
+    """A rule of thumb: how far calories lie from 100 per mile, from 0 (not at all) to 1."""
+    calories, expected = rows[:, 0] / 100, rows[:, 1]
+    size = np.abs(calories) + np.abs(expected)
+    return np.divide(np.abs(calories - expected), size, out=np.zeros(len(rows)), where=size > 0)
+
+
+EFFORT_RULE = FunctionDetector(["signal_1", "signal_2"], 0.4, effort_mismatch)
+
+
+def custom_model_scoring(
+    spark: SparkSession, data_dir: str, *, detector: Detector = EFFORT_RULE
+) -> DataFrame:
+    """Score the labelled readings with a model from outside the registry, such as a plain function.
+
+    The default is a rule of thumb, the baseline that a trained model has to beat.
+    """
+    reviewed = with_outcome(detector.transform(labelled_features(spark, data_dir)))
+    return reviewed.select("reading_id", "anomaly", "score", "prediction", "outcome")
+
+
 def backfill_raw_history(
     spark: SparkSession,
     data_dir: str,

@@ -12,6 +12,7 @@ from oddbeat.operators.reports import DEVICE_HOUR, hourly_anomalies, with_hour
 from oddbeat.operators.scoring import score_lines
 from oddbeat.plans.inputs import PRODUCTION_FOREST, landed_lines
 from oddbeat.readings import IS_FLAGGED, SIGNALS
+from oddbeat.session import side_by_side
 from oddbeat.sources.commits import AppendTable, KeyedTable
 from oddbeat.sources.workspace import materialize, work_folder
 
@@ -41,18 +42,20 @@ class IncrementalScoring:
         """Score the ``lines`` of those :func:`landed_files` that are new, and finish earlier runs."""
         self.claims.write(files.join(self.claims.read(), "source_file", "left_anti"), run_no)
         for unfinished in sorted(set(self.claims.commits()) - set(self.results.commits())):
-            claimed = self.claims.read_commits([unfinished])
-            scored = score_lines(_lines_of(claimed, lines), self.registry.load(*self.model))
+            scored = self._scored(self.claims.read_commits([unfinished]), lines)
             self.results.write(scored.select(*_RESULT_COLUMNS), unfinished)
 
-
-def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The range of arrival times reaches the scan, so that older parts of the table are skipped."""
-    bounds = files.selectExpr("unix_micros(min(landed_at))", "unix_micros(max(landed_at))").first()
-    first, last = (f"timestamp_micros({bound or 0}L)" for bound in bounds)
-    sizes = files.selectExpr("source_file", "line_count AS group_size")
-    in_range = lines.where(f"landed_at >= {first} AND landed_at <= {last}")
-    return attach_to_groups(in_range, sizes, ["source_file"])
+    def _scored(self, claimed: DataFrame, lines: DataFrame) -> DataFrame:
+        sizes = claimed.selectExpr("source_file", "line_count AS group_size")
+        detector, own_lines, arrivals = side_by_side(
+            self.registry.spark,
+            lambda: self.registry.load(*self.model),
+            lambda: attach_to_groups(lines, sizes, ["source_file"]),
+            claimed.selectExpr("unix_micros(min(landed_at))", "unix_micros(max(landed_at))").first,
+        )
+        # The range of arrival times reaches the scan, so older parts of the table are skipped.
+        first, last = (f"timestamp_micros({micros or 0}L)" for micros in arrivals)
+        return score_lines(own_lines.where(f"landed_at >= {first} AND landed_at <= {last}"), detector)
 
 
 class StoredHourlyReport:

@@ -123,7 +123,9 @@ def stream_backlog_progress(
     lines = with_delivery(read_table(spark, data_dir, "landing_lines"), "place")
     replay = Replay(gathered_by_file(lines, "line_id"), work_dir)
     replay.land_as_backlog()
-    backlog = replay.stream(maxFilesPerTrigger=files_per_batch or spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    # A few files of uneven size would leave most cores idle.
+    backlog = replay.stream(maxFilesPerTrigger=files_per_batch or cores).repartition(cores, "line_id")
     log = ProgressLog(spark, f"{work_dir}/progress_log")
     run_until_caught_up(spark, log.following(backlog, load_model(spark, data_dir, model)))
     return log.read()

@@ -1,6 +1,7 @@
 """Jobs that compare ways of fitting the forest on the same held-out readings."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from oddbeat.operators.sampling import IS_TEST, IS_TRAIN
 from oddbeat.plans.inputs import labelled_features
 from oddbeat.plans.training.forests import with_holdout
 from oddbeat.readings import FEATURES, OUTLIER, SIGNALS
+from oddbeat.session import side_by_side
 from oddbeat.sources.workspace import materialize
 
 FEATURE_SETS = {"all": FEATURES, "signals": SIGNALS, "ratios": tuple(STEP_RATIOS)}
@@ -32,20 +34,24 @@ def forest_parameter_search(
 
     One pass scores all forests. Contamination only moves the threshold, so it needs no new forest.
     """
-    rows, shapes = with_holdout(labelled_features(spark, data_dir)), list(product(trees, tree_rows))
-    scored = rows
-    for count, size in shapes:
-        forest = IsolationForest(trees=count, tree_rows=size).grow(rows.where(IS_TRAIN))
-        scored = forest.with_score(scored, f"score_{count}_{size}")
-    scored = materialize(scored.drop("reading_id", *FEATURES))
-
-    contenders = []
-    for count, size in shapes:
-        score = f"score_{count}_{size}"
-        cutoffs = score_cutoffs(scored.where(IS_TRAIN), contaminations, score)
-        for share, cutoff in zip(contaminations, cutoffs):
-            labels = {"trees": count, "tree_rows": size, "contamination": share, "threshold": cutoff}
-            contenders.append(Contender(labels, prediction_from(score, number(cutoff))))
+    rows = with_holdout(labelled_features(spark, data_dir))
+    shapes = {
+        f"score_{count}_{size}": {"trees": count, "tree_rows": size}
+        for count, size in product(trees, tree_rows)
+    }
+    scored = materialize(_with_scores(rows, rows, shapes).select("subset", "anomaly", *shapes))
+    training = scored.where(IS_TRAIN)
+    cutoffs = side_by_side(
+        spark, *(partial(score_cutoffs, training, contaminations, score) for score in shapes)
+    )
+    contenders = [
+        Contender(
+            shapes[score] | {"contamination": share, "threshold": cutoff},
+            prediction_from(score, number(cutoff)),
+        )
+        for score, own_cutoffs in zip(shapes, cutoffs)
+        for share, cutoff in zip(contaminations, own_cutoffs)
+    ]
     # The window sees one row per combination.
     place = "row_number() OVER (ORDER BY outlier_f1 DESC, trees, tree_rows, contamination)"
     return compare_predictions(scored.where(IS_TEST), contenders).selectExpr(
@@ -66,12 +72,14 @@ def forest_feature_comparison(
     """Test whether dropping time, or using signals per step, ranks the labelled outliers higher."""
     walked = labelled_features(spark, data_dir).where("signal_3 != 0")
     rows = with_step_ratios(with_holdout(walked))
-    held_out = rows.where(IS_TEST)
-    for at, features in enumerate(feature_sets.values()):
-        forest = IsolationForest(features=features, **settings).grow(rows.where(IS_TRAIN))
-        held_out = forest.with_score(held_out, f"score_{at}")
+    forests = {
+        f"score_{at}": {"features": features, **settings}
+        for at, features in enumerate(feature_sets.values())
+    }
+    scored = _with_scores(rows.where(IS_TEST), rows, forests)
+    held_out = materialize(scored.select("anomaly", *forests))
     per_set = rows_of(
-        {"feature_set": string(name), "score": f"score_{at}"} for at, name in enumerate(feature_sets)
+        {"feature_set": string(name), "score": score} for name, score in zip(feature_sets, forests)
     )
     sizes = aggregate(
         rows,
@@ -83,3 +91,12 @@ def forest_feature_comparison(
     return roc_auc(held_out.selectExpr("anomaly", per_set), ["feature_set"]).selectExpr(
         "feature_set", *(f"{size}L AS {name}" for name, size in sizes.asDict().items()), "roc_auc"
     )
+
+
+def _with_scores(rows: DataFrame, split: DataFrame, forests: Mapping[str, Mapping]) -> DataFrame:
+    """Add a column per entry of ``forests``: the score of one grown with those settings."""
+    training = split.where(IS_TRAIN)
+    growing = (partial(IsolationForest(**settings).grow, training) for settings in forests.values())
+    for score, forest in zip(forests, side_by_side(rows.sparkSession, *growing)):
+        rows = forest.with_score(rows, score)
+    return rows

@@ -1,10 +1,14 @@
-"""Spark sessions for the command line and for tests. Every job also runs in a caller's own."""
+"""Building and using Spark sessions. Every job also runs in a caller's own session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_THREADS = 8
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +35,16 @@ def build_session(
     return SparkSession.builder.appName("oddbeat").config(map=chosen).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that their small jobs overlap. Returns their results.
+
+    The steps keep the caller's job group and tags, and so can be cancelled with it.
+    """
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 @contextmanager
 def overridden_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -4,30 +4,41 @@ Gzip cannot be split, so a large source file is stored as several parts that are
 The readers also take folders of plain files, as devices upload them. Those go by their own names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from oddbeat.sources import files
 from oddbeat.sources.commits import CommitFolder
 
+_PART_ROWS_RANGE = (5_000, 1_000_000)
+
 
 def gathered_by_file(rows: DataFrame, id_col: str) -> DataFrame:
-    """Even partitions that keep each source file in as few parts as its size allows."""
+    """Even partitions that keep each source file's rows together as far as its size allows."""
     return rows.repartitionByRange("source_file", id_col)
 
 
-def write_records(rows: DataFrame, path: str) -> str:
+def part_size(rows: DataFrame) -> int:
+    """How many of these rows to write to one part: as many as an average file has.
+
+    Spark packs the largest parts of a folder into the same task. If those of a huge file were much
+    larger than the rest, one task would read most of it.
+    """
+    total, names = rows.selectExpr("count(*)", "approx_count_distinct(source_file, 0.1)").first()
+    parts = max(names, rows.sparkSession.sparkContext.defaultParallelism)
+    return min(max(total // parts, _PART_ROWS_RANGE[0]), _PART_ROWS_RANGE[1])
+
+
+def write_records(rows: DataFrame, path: str, part_rows: int = _PART_ROWS_RANGE[1]) -> str:
     """Write rows as JSON objects, as the next commit at ``path``. Returns the commit's folder."""
-    writer = rows.write.partitionBy("source_file").options(
-        compression="gzip", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    )
+    writer = _writer(rows, part_rows).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return CommitFolder(rows.sparkSession, path).commit(writer.json)
 
 
-def write_lines(lines: DataFrame, path: str) -> str:
+def write_lines(lines: DataFrame, path: str, part_rows: int = _PART_ROWS_RANGE[1]) -> str:
     """As :func:`write_records`, for each ``line_text`` unchanged, valid JSON or not."""
-    writer = lines.select("source_file", "line_text").write.partitionBy("source_file")
-    return CommitFolder(lines.sparkSession, path).commit(writer.option("compression", "gzip").text)
+    writer = _writer(lines.select("source_file", "line_text"), part_rows)
+    return CommitFolder(lines.sparkSession, path).commit(writer.text)
 
 
 def read_records(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
@@ -53,6 +64,11 @@ def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     return _as_lines(spark.readStream.options(**options).text(folder))
 
 
+def _writer(rows: DataFrame, part_rows: int) -> DataFrameWriter:
+    by_file = rows.write.partitionBy("source_file")
+    return by_file.options(compression="gzip", maxRecordsPerFile=part_rows)
+
+
 def _as_lines(scan: DataFrame) -> DataFrame:
     dated = scan.selectExpr("*", "_metadata.file_modification_time AS landed_at")
     return _with_source_file(dated).selectExpr("source_file", "landed_at", "value AS line_text")

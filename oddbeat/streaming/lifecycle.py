@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping streaming queries."""
 
+import threading
 from collections.abc import Mapping
 from contextlib import ExitStack
 from typing import Self
@@ -22,6 +23,9 @@ MANY_KEYS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
+# A query copies the session's settings as it starts, so threads take turns at changing them.
+_STARTING = threading.Lock()
+
 
 class StreamGroup:
     """Queries that run side by side. Leaving the ``with`` block stops these, and no others."""
@@ -47,7 +51,7 @@ class StreamGroup:
 
         With ``table_name``, it writes to that catalog table, which is created if it is absent.
         """
-        with overridden_settings(self.spark, state or {}):
+        with _STARTING, overridden_settings(self.spark, state or {}):
             self.queries.append(writer.toTable(table_name) if table_name else writer.start())
         return self.queries[-1]
 

@@ -9,7 +9,7 @@ from oddbeat.models.autoencoder import Autoencoder, AutoencoderModel
 from oddbeat.models.detector import FunctionDetector, Input
 from oddbeat.models.device_forests import PerDeviceForest, unpack
 from oddbeat.models.forest import IsolationForest
-from oddbeat.models.network import Network
+from oddbeat.models.network import Network, loss_and_gradient
 from oddbeat.models.training import Training, example_blocks
 from oddbeat.session import overridden_settings
 from oddbeat.settings import MAX_FOREST_NODES
@@ -110,7 +110,8 @@ def test_each_device_is_judged_by_its_own_forest(spark, rows, any_limits):
 @pytest.mark.parametrize("linear_output", [False, True])
 def test_the_gradient_is_the_slope_of_the_loss(linear_output):
     network = Network.random([3, 6, 2, 6, 3], seed=2, linear_output=linear_output)
-    size, loss, *gradient = network.sums(POINTS.T) / len(POINTS)
+    sums = loss_and_gradient(network.layers(), network.rectified(), POINTS.T)
+    size, loss, *gradient = sums / len(POINTS)
     expected = Network.of_layers(by_hand.gradient(network.layers(), POINTS, linear_output))
     assert size == 1 and np.count_nonzero(gradient) > 20
     assert loss == pytest.approx(by_hand.mean_loss(network.layers(), POINTS, linear_output))
