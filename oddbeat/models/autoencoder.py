@@ -49,7 +49,8 @@ class AutoencoderModel(Detector):
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``is_anomaly``, never null, to rows that have a ``loss``."""
-        return rows.selectExpr("*", f"coalesce(loss > {number(self.threshold)}, false) AS is_anomaly")
+        is_above = f"coalesce(loss > {number(self.threshold)}, false)"
+        return rows.selectExpr("*", f"{is_above} AS is_anomaly")
 
     def examples(self, rows: DataFrame) -> AbstractContextManager[RDD]:
         """The rows with finite inputs, ready for :meth:`Training.run`."""
@@ -125,7 +126,7 @@ class Autoencoder(Estimator):
     """Fits an :class:`AutoencoderModel` from random weights. Settings are given by name."""
 
     features = Param(Params._dummy(), "features", "input columns", TypeConverters.toListString)
-    hidden = Param(Params._dummy(), "hidden", "widths of the inner layers", TypeConverters.toListInt)
+    hidden = Param(Params._dummy(), "hidden", "inner layer widths", TypeConverters.toListInt)
     linear_output = Param(Params._dummy(), "linear_output", "leave out the last ReLU")
     scaling = Param(Params._dummy(), "scaling", "how to standardise the inputs, if at all")
     epochs = Param(Params._dummy(), "epochs", "number of full-batch steps", TypeConverters.toInt)

@@ -108,7 +108,10 @@ def _scored(rows: DataFrame, forests: DataFrame, features: Sequence[str], id_col
         *rows.columns, F.expr(f"pmod(xxhash64({identifier(id_col)}), {shares}) AS _share")
     )
     copies = attach_to_groups(forests, sizes, _DEVICE).selectExpr(
-        "device_id AS _device", "nodes", "threshold", f"explode(sequence(0L, {shares} - 1)) AS _copy"
+        "device_id AS _device",
+        f"explode(sequence(0L, {shares} - 1)) AS _copy",
+        "nodes",
+        "threshold",
     )
 
     def score_share(share: pa.Table, forest: pa.Table) -> pa.Table:
@@ -126,7 +129,8 @@ def _scored(rows: DataFrame, forests: DataFrame, features: Sequence[str], id_col
 
     left, right = ["device_id", "_share"], ["_device", "_copy"]
     paired = _over_all_tasks(divided, *left).groupBy(left).cogroup(copies.groupBy(right))
-    return paired.applyInArrow(score_share, f"{rows.schema.toDDL()}, score DOUBLE, threshold DOUBLE")
+    schema = f"{rows.schema.toDDL()}, score DOUBLE, threshold DOUBLE"
+    return paired.applyInArrow(score_share, schema)
 
 
 def _over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:

@@ -30,14 +30,17 @@ _GROVE_TREES = 25
 class ForestModel(Detector):
     """A fitted forest. ``nodes`` is its node table, which is broadcast when it first scores."""
 
-    def __init__(self, nodes: DataFrame, signature: Sequence[Input], threshold: float | None = None):
+    def __init__(
+        self, nodes: DataFrame, signature: Sequence[Input], threshold: float | None = None
+    ):
         super().__init__(signature, threshold)
         self.nodes = nodes.select(*NODE_COLUMNS)
         self._score_function: ScoreFunction | None = None
 
     def size(self) -> tuple[int, int]:
         """The number of trees, and the number of rows that each was grown on."""
-        return tuple(self.nodes.where("node_no = 1").selectExpr("count(*)", "max(node_size)").first())
+        roots = self.nodes.where("node_no = 1")
+        return tuple(roots.selectExpr("count(*)", "max(node_size)").first())
 
     def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
         if self._score_function is None:
@@ -159,7 +162,7 @@ class IsolationForest(ForestParams, Estimator):
         return forest, forest.with_prediction(scored)
 
     def extend(self, stored: ForestModel, rows: DataFrame) -> tuple[ForestModel, DataFrame]:
-        """Warm start: keep the trees of ``stored`` and add trees grown on ``rows``, up to ``trees``.
+        """Warm start: keep the trees of ``stored`` and grow more on ``rows``, up to ``trees``.
 
         New trees take their inputs and their number of rows from the stored ones. Returns the grown
         forest and the rows that it can score, with the ``old_score`` of the stored trees, the

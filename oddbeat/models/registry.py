@@ -1,8 +1,8 @@
 """Saved models, found by run or by name and stage.
 
 A *run* is one saved model with what was recorded about its training; it never changes. A *version*
-gives a run a number under a model name and is in one stage. Callers of ``load`` need to know neither
-the kind of model nor where it is stored.
+gives a run a number under a model name and is in one stage. Callers of ``load`` need to know
+neither the kind of model nor where it is stored.
 """
 
 import json
@@ -46,7 +46,7 @@ class Staged(NamedTuple):
 
 @dataclass(frozen=True)
 class Run:
-    """A saved model. Its trees or layers are the rows with ``model_id`` in the tables of ``folder``."""
+    """A saved model. Its trees or layers are the rows with ``model_id`` under ``folder``."""
 
     run_id: str
     flavor: str
@@ -105,8 +105,9 @@ class Registry(ABC):
 
     def in_stage(self, stage: str) -> list[Version]:
         """Each name's highest version in ``stage``, for the names that have one."""
-        ascending = sorted(self.versions(), key=lambda version: version.number)
-        return list({version.name: version for version in ascending if version.is_in(stage)}.values())
+        staged = [version for version in self.versions() if version.is_in(stage)]
+        ascending = sorted(staged, key=lambda version: version.number)
+        return list({version.name: version for version in ascending}.values())
 
     def find_run(self, run_id: str) -> Run:
         """The run with this id."""
@@ -276,8 +277,8 @@ def _read_model(spark: SparkSession, run: Run) -> Detector:
             raise ModelNotFoundError(f"run {run.run_id!r} has no layers in {run.folder}")
         layers = [(row["weights"], row["bias"]) for row in rows]
         network = Network.of_layers(layers, run.options.get("linear_output", False))
-        scaling = run.options.get("scaling")
-        return AutoencoderModel(network, run.signature, run.threshold, scaling and Scaling(*scaling))
+        scaling = Scaling(*run.options["scaling"]) if run.options.get("scaling") else None
+        return AutoencoderModel(network, run.signature, run.threshold, scaling)
     raise ModelNotFoundError(f"run {run.run_id!r} has the unknown flavor {run.flavor!r}")
 
 

@@ -56,7 +56,8 @@ class Training:
         epoch = len(self.losses) + 1
         mean = _BETA_1 * self.mean_gradient + (1 - _BETA_1) * gradient
         square = _BETA_2 * self.mean_square + (1 - _BETA_2) * gradient**2
-        direction = mean / (1 - _BETA_1**epoch) / (np.sqrt(square / (1 - _BETA_2**epoch)) + _EPSILON)
+        scale = np.sqrt(square / (1 - _BETA_2**epoch)) + _EPSILON
+        direction = mean / (1 - _BETA_1**epoch) / scale
         moved = self.network.parameters - self.learning_rate * direction
         return replace(
             self,
@@ -77,7 +78,7 @@ class Training:
         }
 
     def loss_curve(self, every: int = 10) -> list[tuple[int, int, float]]:
-        """``(step, epoch_no, loss)`` for every so many epochs. Steps count from 0, epochs from 1."""
+        """``(step, epoch_no, loss)`` every so many epochs. Steps count from 0, epochs from 1."""
         epochs = range(every, len(self.losses) + 1, every)
         return [(step, epoch, self.losses[epoch - 1]) for step, epoch in enumerate(epochs)]
 
@@ -131,7 +132,8 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_new = np.ones(examples.shape, bool)
             is_new[1:, :-1] = (examples[1:, :-1] != examples[:-1, 1:]).any(axis=1, keepdims=True)
             starts = np.cumsum(is_new.sum(axis=1), dtype=np.int32) - examples.shape[1]
-            yield pa.record_batch({"run": [examples[is_new].tobytes()], "starts": [starts.tobytes()]})
+            run = examples[is_new]
+            yield pa.record_batch({"run": [run.tobytes()], "starts": [starts.tobytes()]})
 
 
 def _as_arrays(packed: Iterator[Row]) -> Iterator[Block]:

@@ -190,7 +190,7 @@ def _leaf_boxes(key, depth, feature, cut_rank, ranks) -> tuple[np.ndarray, np.nd
 
 
 def _admitting_bits(spans: np.ndarray, rank_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For one feature: each rank's table row, and in each row the bits of the spans that hold it."""
+    """For one feature: each rank's table row, and there the bits of the spans that hold it."""
     order = np.argsort(spans.ravel())
     box = order % spans.shape[1]
     # Going up the ranks, a box's bit flips at each of its two bounds.

@@ -1,7 +1,8 @@
 """Working with groups of very uneven size, where one key may hold a third of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,22 @@ def attach_to_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str])
     return join_on_keys(rows, listed, keys).unionByName(join_on_keys(others, per_group, keys))
 
 
+def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream's first row for each key.
+
+    On a stream, ``dropDuplicates`` shuffles every copy, so a flood of copies of one row would all
+    reach one task. Here each Arrow batch is rid of its own copies first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_at", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(keys)
+
+
 def _largest_oversized(per_group: DataFrame) -> pa.Table:
     spark = per_group.sparkSession
     oversized = per_group.where(f"group_size > {MAX_GROUP_ROWS.of(spark)}")

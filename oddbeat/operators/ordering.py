@@ -52,7 +52,7 @@ def with_position(
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
-    """Add a column per entry of ``amounts``: that SQL's sum over the group, up to and with the row."""
+    """Add a column per entry of ``amounts``: its sum over the group, up to and with each row."""
     sums = {name: f"sum(coalesce({amount}, 0))" for name, amount in amounts.items()}
 
     def windowed(part: DataFrame) -> DataFrame:

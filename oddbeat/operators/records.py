@@ -43,7 +43,9 @@ def parse_lines(
     or empty if everything fits. A corrupt record is rescued whole.
     """
     fits = {json_key(field): _fit(field) for field in schema}
-    values = {field.name: _fit(field).convert(f"get(_tokens, {at})") for at, field in enumerate(schema)}
+    values = {
+        field.name: _fit(field).convert(f"get(_tokens, {at})") for at, field in enumerate(schema)
+    }
     doubles = [field.name for field in schema if field.dataType == T.DoubleType()]
     records = with_expressions(
         _taken_apart(lines, fits),
@@ -110,8 +112,8 @@ def _taken_apart(lines: DataFrame, fits: Mapping[str, json_text.Fit]) -> DataFra
     listed = lines.selectExpr("*", f"{flat} AS _flat").selectExpr(
         "*", f"if({is_nested}, {json_text.members('line_text')}, NULL) AS _members"
     )
-    tokens = f"""CASE WHEN {is_flat} THEN _flat
-                      WHEN _members IS NOT NULL THEN {json_text.fitting_tokens("_members", fits)} END"""
+    looked_up = json_text.fitting_tokens("_members", fits)
+    tokens = f"CASE WHEN {is_flat} THEN _flat WHEN _members IS NOT NULL THEN {looked_up} END"
     return computed_once(listed, {"_tokens": tokens, "_members": "_members"}).drop("_flat")
 
 
@@ -123,7 +125,8 @@ def _all_members(keys: Sequence[str]) -> str:
     known = json_text.keyed_tokens(
         f"array({', '.join(map(string, keys))})", f"slice(_tokens, 1, {len(keys)})"
     )
-    return f"if({_has_others(keys)}, coalesce(_members, {json_text.flat_members('line_text')}), {known})"
+    listed = f"coalesce(_members, {json_text.flat_members('line_text')})"
+    return f"if({_has_others(keys)}, {listed}, {known})"
 
 
 def _rescued(schema: T.StructType) -> str:

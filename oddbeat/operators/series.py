@@ -1,7 +1,7 @@
 """Sensor series as long tables: positions, sliding windows, planted spikes and incidents.
 
 A *point* is a row with a series, a time and a finite value. A *window* is a run of consecutive
-values of one series. It sits on the row of its first point, in the columns ``x0``, ``x1`` and so on.
+values of one series. It sits on the row of its first point, as ``x0``, ``x1`` and so on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,7 +34,8 @@ def window_array(width: int = WINDOW_WIDTH) -> str:
 
 def only_points(rows: DataFrame) -> DataFrame:
     """Leave out the rows that belong to no series."""
-    return rows.where(f"series_id IS NOT NULL AND measured_at IS NOT NULL AND {all_finite('value')}")
+    placed = rows.where("series_id IS NOT NULL AND measured_at IS NOT NULL")
+    return placed.where(all_finite("value"))
 
 
 def numbered(points: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def windows(points: DataFrame, **options) -> DataFrame:
 def latest_windows(points: DataFrame, width: int = WINDOW_WIDTH) -> DataFrame:
     """The last of each series' :func:`windows`, without numbering the points before it.
 
-    Spark applies the rank limit ahead of the shuffle, so a long series sends only its newest points.
+    Spark applies the rank limit ahead of the shuffle, so a long series sends only a few points.
     """
     age = "row_number() OVER (PARTITION BY series_id ORDER BY measured_at DESC, value DESC) AS age"
     newest = points.selectExpr("series_id", "value", age).where(f"age <= {width + 1}")

@@ -57,7 +57,8 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int =
     value, start, width = identifier(column), number(float(low)), number(float(high - low))
 
     def edge(bin_no: str) -> str:
-        return f"if({bin_no} = {bins}, {number(float(high))}, {start} + {width} * ({bin_no}) / {bins})"
+        inner = f"{start} + {width} * ({bin_no}) / {bins}"
+        return f"if({bin_no} = {bins}, {number(float(high))}, {inner})"
 
     # Division can put a value one bin off, so the edges themselves have the last word.
     bin_no = f"guess - int({value} < {edge('guess')}) + int({value} >= {edge('guess + 1')})"
@@ -68,7 +69,10 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int =
     )
     empty = rows.sparkSession.range(0, bins, 1, 1).selectExpr("int(id) AS bin_no", "0L AS records")
     return aggregate(filled.unionByName(empty), ["bin_no"], records="sum(records)").selectExpr(
-        "bin_no", f"{edge('bin_no')} AS lower_edge", f"{edge('bin_no + 1')} AS upper_edge", "records"
+        "bin_no",
+        f"{edge('bin_no')} AS lower_edge",
+        f"{edge('bin_no + 1')} AS upper_edge",
+        "records",
     )
 
 

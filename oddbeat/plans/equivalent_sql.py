@@ -34,7 +34,8 @@ def _records(lines: str) -> str:
         return f"try_cast({text} AS BIGINT)"
 
     def finite(key: str) -> str:
-        text = f"regexp_extract(doc ->> '{key}', '^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?$')"
+        number = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?$"
+        text = f"regexp_extract(doc ->> '{key}', '{number}')"
         return f"if(isfinite(try_cast({text} AS DOUBLE)), try_cast({text} AS DOUBLE), NULL)"
 
     return _with_features(f"""(
@@ -45,7 +46,8 @@ def _records(lines: str) -> str:
                {finite("signal_2")} AS signal_2,
                try_cast(trunc({finite("signal_3")}) AS INTEGER) AS signal_3,
                {whole("anomaly")} AS anomaly
-        FROM (SELECT *, if(json_type(try_cast(line_text AS JSON)) = 'OBJECT', line_text, NULL) AS doc
+        FROM (SELECT *,
+                     if(json_type(try_cast(line_text AS JSON)) = 'OBJECT', line_text, NULL) AS doc
               FROM {lines} WHERE trim(line_text, ' ' || chr(9)) != ''))""")
 
 
@@ -79,7 +81,8 @@ def _forest_scores(inputs: str) -> str:
                    if(is_leaf, relative, NULL)
             FROM walk JOIN nodes USING (model_id, tree_no, node_no) JOIN inputs USING (input_no))
         SELECT model_id, row_key, score
-        FROM (SELECT input_no, pow(2, -avg(length::DECIMAL(18, 15))) AS score FROM walk GROUP BY ALL)
+        FROM (SELECT input_no, pow(2, -avg(length::DECIMAL(18, 15))) AS score
+              FROM walk GROUP BY ALL)
         JOIN inputs USING (input_no)"""
 
 
@@ -89,7 +92,8 @@ def _reconstructions(inputs: str) -> str:
             SELECT model_id, row_key, x, 0 AS layer_no, x AS output FROM ({inputs})
             UNION ALL
             SELECT model_id, row_key, x, layer_no + 1,
-                   list_transform(weights, lambda w, j: greatest(0, bias[j] + list_dot_product(w, output)))
+                   list_transform(weights, lambda w, j:
+                       greatest(0, bias[j] + list_dot_product(w, output)))
             FROM forward JOIN dense_layers USING (model_id, layer_no))
         SELECT model_id, row_key, pow(list_distance(x, output), 2) / len(x) AS score,
                output AS reconstruction
@@ -126,7 +130,8 @@ def _points(order: str) -> str:
 
 
 def _losses(windows: str, model: str) -> str:
-    inputs = f"SELECT model_id, [series_id, pos] AS row_key, window_values AS x FROM {windows}, {model}"
+    inputs = f"""
+        SELECT model_id, [series_id, pos] AS row_key, window_values AS x FROM {windows}, {model}"""
     return f"""
         SELECT w.*, reconstruction, score AS loss, score > threshold AS above_stored,
                coalesce(score > avg(score) OVER () + 2 * stddev_samp(score) OVER (), false)
@@ -155,21 +160,24 @@ TERMS = {
         WHERE list_has_all(['signal_1', 'signal_2', 'signal_3', 'epoch'],
                            list_transform(signature, lambda entry: entry.name))""",
     "landed_files": """
-        SELECT source_file, landed_at, row_number() OVER (ORDER BY landed_at, source_file) AS file_no,
+        SELECT source_file, landed_at,
+               row_number() OVER (ORDER BY landed_at, source_file) AS file_no,
                file_no <= ceil(count(*) OVER () / 2) AS in_first_half
         FROM (SELECT DISTINCT source_file, landed_at FROM landing_lines)""",
     "landed_records": _records("landing_lines"),
     "rescued_fields": """
         SELECT line_id, field, if(field IN known, 'misfit', 'unknown') AS reason, raw_value
         FROM (SELECT *, unnest(json_keys(doc)) AS field, unnest(doc ->> '$.*') AS raw_value,
-                     ['timestamp', 'device_id', 'signal_1', 'signal_2', 'signal_3', 'anomaly'] AS known
+                     ['timestamp', 'device_id', 'signal_1', 'signal_2', 'signal_3', 'anomaly']
+                         AS known
               FROM landed_records)
         WHERE raw_value IS NOT NULL AND CASE field
             WHEN 'timestamp' THEN clock_text IS NULL WHEN 'device_id' THEN device_id IS NULL
             WHEN 'signal_1' THEN signal_1 IS NULL WHEN 'signal_2' THEN signal_2 IS NULL
             WHEN 'signal_3' THEN signal_3 IS NULL WHEN 'anomaly' THEN anomaly IS NULL ELSE true END
         UNION ALL
-        SELECT line_id, '_corrupt_record', 'corrupt', line_text FROM landed_records WHERE is_corrupt""",
+        SELECT line_id, '_corrupt_record', 'corrupt', line_text
+        FROM landed_records WHERE is_corrupt""",
     "landed_scored": _scored("landed_records", "line_id", "production_forest"),
     "landed_scored_by_staging": _scored("landed_records", "line_id", "staging_forest"),
     "landed_hourly": _hourly("landed_scored"),

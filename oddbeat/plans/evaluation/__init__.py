@@ -1 +1 @@
-"""Jobs that judge saved models."""
+"""Jobs that evaluate saved models."""

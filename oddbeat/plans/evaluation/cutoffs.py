@@ -33,7 +33,7 @@ def contamination_cutoff(
     model: Staged = PRODUCTION_FOREST,
     contamination: float = 0.005,
 ) -> DataFrame:
-    """Find the exact score that flags a share of the landed readings, beside the stored threshold."""
+    """Find the exact score that flags a share of landed readings, beside the stored threshold."""
     forest = load_model(spark, data_dir, model)
     scores = materialize(score_lines(landed_lines(spark, data_dir), forest).select("score"))
     [cutoff], stored = map(number, score_cutoffs(scores, [contamination])), number(forest.threshold)

@@ -7,7 +7,8 @@ counts AS (
            (SELECT count(*) FROM judged WHERE anomaly = class AND prediction = class) AS hits
     FROM (VALUES (-1), (1)) AS classes(class)),
 per_class AS (
-    SELECT *, coalesce(hits / nullif(claimed, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
+    SELECT *, coalesce(hits / nullif(claimed, 0), 0) AS p,
+           coalesce(hits / nullif(support, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f,
            coalesce(support / nullif(sum(support) OVER (), 0), 0) AS weight,
            coalesce(sum(hits) OVER () / nullif(sum(support) OVER (), 0), 0) AS accuracy

@@ -56,7 +56,7 @@ def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_vs_production(
     spark: SparkSession, data_dir: str, *, model_name: str = READING_FOREST
 ) -> DataFrame:
-    """Run Staging in the shadow of Production, to see how many verdicts a promotion would change."""
+    """Run Staging in the shadow of Production, to see which verdicts a promotion would change."""
     registry, readings = TableRegistry(spark, data_dir), readings_of(landed_lines(spark, data_dir))
     for stage in (PRODUCTION.lower(), STAGING.lower()):
         model = registry.load(model_name, stage)

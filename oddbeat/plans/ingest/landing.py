@@ -59,8 +59,8 @@ def quarantine_incomplete_records(
 ) -> DataFrame:
     """Set aside the records that lack a feature, with their text and the reason; return those.
 
-    One pass writes both tables, ``verdict=accepted`` with typed readings and ``verdict=quarantined``
-    with the lines to repair, so they appear together. The job fails unless they add up.
+    One pass writes both tables, ``verdict=accepted`` with typed readings and
+    ``verdict=quarantined`` with the lines to repair. The job fails unless they add up.
     """
     records = with_features(parse_records(landed_lines(spark, data_dir)))
     judged = audits.with_rejection_reason(records).selectExpr(

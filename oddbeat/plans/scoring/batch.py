@@ -55,14 +55,15 @@ def score_landed_batch(
 def score_with_any_flavor(
     spark: SparkSession, data_dir: str, *, stage: str = PRODUCTION
 ) -> DataFrame:
-    """Score the labelled readings with every model in a stage that takes them, whatever its kind."""
+    """Score the labelled readings with every model in a stage that takes them, of any kind."""
     registry = TableRegistry(spark, data_dir)
     versions = [version for version in registry.in_stage(stage) if version.run.needs_only(FEATURES)]
     if not versions:
         return small.frame(spark, [], _ANY_FLAVOR_SCHEMA)
     readings = labelled_features(spark, data_dir)
     for at, version in enumerate(versions):
-        readings = registry.model_of(version.run).predict(readings, f"score_{at}", f"prediction_{at}")
+        model = registry.model_of(version.run)
+        readings = model.predict(readings, f"score_{at}", f"prediction_{at}")
     per_model = rows_of(
         {
             "model_name": literal(version.name),
@@ -113,7 +114,10 @@ def backfill_raw_history(
     dated = history.selectExpr(
         "reading_id",
         f"{utc_date('timestamp')} AS event_date",
-        *("timestamp", "device_id", *SIGNALS, "prediction"),
+        "timestamp",
+        "device_id",
+        *SIGNALS,
+        "prediction",
     )
     # Rebalancing writes few files per date, yet divides a date that is too large for one task.
     path = f"{work_folder(spark, work_dir, 'backfill')}/scored_history"
@@ -135,7 +139,10 @@ def promote_and_rescore_table(
     registry = TableRegistry(spark, data_dir).copy_to(f"{work_dir}/registry")
     outgoing = registry.find(model_name, PRODUCTION)
     first = score_lines(landed_lines(spark, data_dir), registry.model_of(outgoing.run)).selectExpr(
-        *("line_id", "timestamp", "device_id", *FEATURES),
+        "line_id",
+        "timestamp",
+        "device_id",
+        *FEATURES,
         f"{outgoing.number} AS previous_version",
         "prediction AS previous_prediction",
         f"{outgoing.number} AS model_version",
@@ -151,7 +158,7 @@ def promote_and_rescore_table(
 
 
 def rescore(table: SnapshotTable, registry: Registry, model: Staged) -> None:
-    """Update the rows that another version scored, from their stored features and without a join."""
+    """Update the rows that another version scored, from their stored features, without a join."""
     version, stored = registry.find(*model), table.read()
     stale = stored.where(f"model_version != {version.number}")
     if stale.isEmpty():

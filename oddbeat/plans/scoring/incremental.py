@@ -1,5 +1,7 @@
 """Jobs that score only the files that are new since their last run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddbeat.functions.times import utc_date
@@ -32,14 +34,17 @@ class IncrementalScoring:
     are commits under the run's number, so a run that is repeated or cut short does no harm.
     """
 
-    def __init__(self, folder: str, registry: Registry, model: Staged):
+    def __init__(
+        self, folder: str, registry: Registry, model: Staged, partition_by: Sequence[str] = ()
+    ):
+        spark = registry.spark
         self.registry = registry
         self.model = model
-        self.claims = AppendTable(registry.spark, f"{folder}/claimed_files", _CLAIM_SCHEMA)
-        self.results = AppendTable(registry.spark, f"{folder}/results", _RESULT_SCHEMA)
+        self.claims = AppendTable(spark, f"{folder}/claimed_files", _CLAIM_SCHEMA)
+        self.results = AppendTable(spark, f"{folder}/results", _RESULT_SCHEMA, partition_by)
 
     def run(self, run_no: int, files: DataFrame, lines: DataFrame) -> None:
-        """Score the ``lines`` of those :func:`landed_files` that are new, and finish earlier runs."""
+        """Score the ``lines`` of the new :func:`landed_files`, and finish any earlier runs."""
         self.claims.write(files.join(self.claims.read(), "source_file", "left_anti"), run_no)
         for unfinished in sorted(set(self.claims.commits()) - set(self.results.commits())):
             scored = self._scored(self.claims.read_commits([unfinished]), lines)
@@ -55,7 +60,8 @@ class IncrementalScoring:
         )
         # The range of arrival times reaches the scan, so older parts of the table are skipped.
         first, last = (f"timestamp_micros({micros or 0}L)" for micros in arrivals)
-        return score_lines(own_lines.where(f"landed_at >= {first} AND landed_at <= {last}"), detector)
+        in_range = own_lines.where(f"landed_at >= {first} AND landed_at <= {last}")
+        return score_lines(in_range, detector)
 
 
 class StoredHourlyReport:
@@ -129,7 +135,8 @@ def refresh_hourly_report(
     Returns the stored report, telling for each row what the refresh did to it.
     """
     folder = f"{work_folder(spark, work_dir, 'report')}/refreshed_report"
-    scoring = IncrementalScoring(folder, TableRegistry(spark, data_dir), model)
+    # With the results partitioned by prediction, a refresh reads only the flagged ones.
+    scoring = IncrementalScoring(folder, TableRegistry(spark, data_dir), model, ["prediction"])
     report = StoredHourlyReport(f"{folder}/report", scoring.results, more_than)
     lines = landed_lines(spark, data_dir)
     files = materialize(landed_files(lines))
@@ -142,4 +149,5 @@ def refresh_hourly_report(
     change_kind = """CASE WHEN previous_count IS NULL THEN 'inserted'
                           WHEN anomaly_count > previous_count THEN 'updated'
                           ELSE 'unchanged' END AS change_kind"""
-    return join_on_keys(report.table.read(), first, DEVICE_HOUR, "left").selectExpr("*", change_kind)
+    compared = join_on_keys(report.table.read(), first, DEVICE_HOUR, "left")
+    return compared.selectExpr("*", change_kind)

@@ -41,7 +41,9 @@ def reconstruct_latest_window(
         "series_id",
         "pos",
         f"{series.window_array(width)} AS window_values",
-        *("reconstruction", "loss", "is_anomaly"),
+        "reconstruction",
+        "loss",
+        "is_anomaly",
     )
 
 

@@ -4,7 +4,6 @@ Each replays its archive in order of arrival, and is stopped and resumed between
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from oddbeat.models.registry import Staged
 from oddbeat.operators.reports import DEVICE_HOUR
@@ -15,7 +14,7 @@ from oddbeat.sources.tables import read_spread, read_table
 from oddbeat.sources.workspace import work_folder
 from oddbeat.streaming import bus
 from oddbeat.streaming.alerts import WindowAlerts
-from oddbeat.streaming.lifecycle import MANY_KEYS, Settings, run_until_caught_up
+from oddbeat.streaming.lifecycle import MANY_KEYS, run_until_caught_up
 from oddbeat.streaming.replay import Replay
 from oddbeat.streaming.sinks import ResultTable, committing
 
@@ -30,15 +29,14 @@ def stream_bus_scoring(
 ) -> DataFrame:
     """Score readings from the message bus, storing each message once despite redelivery."""
     work_dir = work_folder(spark, work_dir, "stream")
-    archive = read_table(spark, data_dir, "bus_messages")
+    archive = read_spread(spark, data_dir, "bus_messages")
     replay = Replay.by_time(archive, work_dir, "enqueued_at", deliveries)
     messages = bus.without_redeliveries(replay.stream())
     scored = bus.score_messages(messages, load_model(spark, data_dir, model)).select(
-        *("shard", "sequence_no", "enqueued_at", "is_corrupt"),
-        *("timestamp", "device_id", *SIGNALS, "prediction"),
+        *bus.ENVELOPE, "is_corrupt", "timestamp", "device_id", *SIGNALS, "prediction"
     )
     table = ResultTable(spark, f"{work_dir}/results")
-    _resume_for_each(deliveries, replay, table.appending(scored), MANY_KEYS)
+    replay.play(lambda: run_until_caught_up(spark, table.appending(scored), MANY_KEYS))
     return table.snapshot()
 
 
@@ -58,7 +56,8 @@ def stream_hourly_report(
     scored = bus.score_messages(replay.stream(), load_model(spark, data_dir, model))
     changes = bus.live_hourly_anomalies(scored, more_than)
     report = KeyedTable(spark, f"{work_dir}/report", changes.schema.toDDL(), DEVICE_HOUR)
-    _resume_for_each(deliveries, replay, committing(changes, report, "update"), MANY_KEYS)
+    upserting = committing(changes, report, "update")
+    replay.play(lambda: run_until_caught_up(spark, upserting, MANY_KEYS))
     return report.read()
 
 
@@ -75,13 +74,5 @@ def stream_window_alerts(
     archive = read_table(spark, data_dir, "series_points")
     replay = Replay.by_time(archive, work_dir, "received_at", deliveries)
     alerts = WindowAlerts(spark, work_dir, load_model(spark, data_dir, model))
-    _resume_for_each(deliveries, replay, alerts.watching(replay.stream()))
+    replay.play(lambda: run_until_caught_up(spark, alerts.watching(replay.stream())))
     return alerts.read()
-
-
-def _resume_for_each(
-    deliveries: int, replay: Replay, writer: DataStreamWriter, state: Settings | None = None
-) -> None:
-    for delivery in range(deliveries):
-        replay.land(delivery)
-        run_until_caught_up(replay.spark, writer, state)

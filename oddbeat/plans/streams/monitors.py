@@ -1,5 +1,7 @@
 """Jobs that keep live counts over a scored stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddbeat.functions.sql_text import string
@@ -8,14 +10,15 @@ from oddbeat.operators import reports
 from oddbeat.operators.arrivals import with_delivery
 from oddbeat.operators.features import with_features
 from oddbeat.operators.frames import aggregate, union_all
-from oddbeat.plans.inputs import PRODUCTION_FOREST, load_model, scored_stream
+from oddbeat.operators.scoring import score_lines
+from oddbeat.plans.inputs import PRODUCTION_FOREST, landed_lines, load_model, scored_stream
 from oddbeat.plans.streams.tables import READING_COLUMNS
 from oddbeat.readings import IS_FLAGGED
 from oddbeat.sources.json_lines import gathered_by_file
-from oddbeat.sources.tables import read_table, stream_table
+from oddbeat.sources.tables import read_spread, read_table
 from oddbeat.sources.workspace import work_folder
 from oddbeat.streaming.lifecycle import FEW_KEYS, StreamGroup, run_until_caught_up
-from oddbeat.streaming.monitors import LiveCounts, as_view
+from oddbeat.streaming.monitors import LiveCounts
 from oddbeat.streaming.progress import ProgressLog
 from oddbeat.streaming.replay import Replay
 from oddbeat.streaming.sinks import ResultTable
@@ -30,12 +33,11 @@ def stream_running_totals(
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
     view: str = SCORED_VIEW,
+    deliveries: int = 2,
 ) -> DataFrame:
     """Keep a live count of all records and of the flagged ones. SQL sees the stream as ``view``."""
-    scored = as_view(scored_stream(spark, data_dir, model), view)
-    live = LiveCounts(reports.totals(scored), f"{work_folder(spark, work_dir, 'stream')}/totals")
-    run_until_caught_up(spark, live.refreshing(), FEW_KEYS)
-    return _summed(live.read())
+    counts = _count_landing(reports.totals, spark, data_dir, work_dir, model, view, deliveries)
+    return _summed(counts)
 
 
 def stream_class_counts(
@@ -45,12 +47,10 @@ def stream_class_counts(
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
     view: str = SCORED_VIEW,
+    deliveries: int = 2,
 ) -> DataFrame:
     """Keep a live count of records per prediction. SQL sees the stream as ``view``."""
-    counts = reports.class_counts(as_view(scored_stream(spark, data_dir, model), view))
-    live = LiveCounts(counts, f"{work_folder(spark, work_dir, 'stream')}/class_counts")
-    run_until_caught_up(spark, live.refreshing(), FEW_KEYS)
-    return live.read()
+    return _count_landing(reports.class_counts, spark, data_dir, work_dir, model, view, deliveries)
 
 
 def stream_quality_monitor(
@@ -59,13 +59,15 @@ def stream_quality_monitor(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
+    deliveries: int = 2,
 ) -> DataFrame:
-    """Score labelled readings as they are appended, and keep a live confusion table."""
-    readings = with_features(stream_table(spark, data_dir, "labelled_readings"))
-    counts = reports.confusion_table(load_model(spark, data_dir, model).transform(readings))
-    live = LiveCounts(counts, f"{work_folder(spark, work_dir, 'stream')}/confusion")
-    run_until_caught_up(spark, live.refreshing(), FEW_KEYS)
-    return live.read()
+    """Score labelled readings as their files are appended, and keep a live confusion table."""
+    work_dir = work_folder(spark, work_dir, "stream")
+    labelled = read_spread(spark, data_dir, "labelled_readings")
+    delivery = f"pmod(xxhash64(source_file), {deliveries}) AS delivery"
+    replay = Replay(labelled.selectExpr("*", delivery), work_dir)
+    scored = load_model(spark, data_dir, model).transform(with_features(replay.stream()))
+    return _kept_current(LiveCounts(reports.confusion_table(scored), f"{work_dir}/counts"), replay)
 
 
 def stream_fanout_consumers(
@@ -124,13 +126,37 @@ def stream_backlog_progress(
     replay = Replay(gathered_by_file(lines, "line_id"), work_dir)
     replay.land_as_backlog()
     cores = spark.sparkContext.defaultParallelism
+    backlog = replay.stream(maxFilesPerTrigger=files_per_batch or cores)
     # A few files of uneven size would leave most cores idle.
-    backlog = replay.stream(maxFilesPerTrigger=files_per_batch or cores).repartition(cores, "line_id")
+    backlog = backlog.repartition(cores, "line_id")
     log = ProgressLog(spark, f"{work_dir}/progress_log")
     run_until_caught_up(spark, log.following(backlog, load_model(spark, data_dir, model)))
     return log.read()
 
 
+def _count_landing(
+    count: Callable[[DataFrame], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None,
+    model: Staged,
+    view: str,
+    deliveries: int,
+) -> DataFrame:
+    work_dir = work_folder(spark, work_dir, "stream")
+    replay = Replay.by_time(landed_lines(spark, data_dir), work_dir, "landed_at", deliveries)
+    scored = score_lines(replay.stream(), load_model(spark, data_dir, model))
+    scored.createOrReplaceTempView(view)
+    return _kept_current(LiveCounts(count(scored), f"{work_dir}/counts"), replay)
+
+
+def _kept_current(live: LiveCounts, replay: Replay) -> DataFrame:
+    with StreamGroup(replay.spark) as streams:
+        streams.start(live.refreshing(), FEW_KEYS)
+        replay.play(streams.catch_up)
+    return live.read()
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     """One row of totals, with zeros if no batch has run yet."""
     return aggregate(counts, [], **{name: f"coalesce(sum({name}), 0)" for name in reports.TOTALS})

@@ -96,7 +96,9 @@ def _text_schema(lines: DataFrame) -> StructType:
 
 
 def _values_per_key(records: DataFrame, schema: StructType) -> DataFrame:
-    filled = (f"nvl2({identifier(field.name)}, {string(json_key(field))}, NULL)" for field in schema)
+    filled = (
+        f"nvl2({identifier(field.name)}, {string(json_key(field))}, NULL)" for field in schema
+    )
     in_columns = records.selectExpr(f"explode(array({', '.join(filled)}))", "true")
     rescued = records.where("NOT is_corrupt").selectExpr("explode(rescued.field)", "false")
     values = rescued.union(in_columns).toDF("field", "in_schema").where("field IS NOT NULL")

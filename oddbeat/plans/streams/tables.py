@@ -11,8 +11,8 @@ from oddbeat.models.detector import Detector
 from oddbeat.models.registry import Staged
 from oddbeat.operators.arrivals import equal_parts, with_delivery
 from oddbeat.operators.frames import aggregate, union_all
-from oddbeat.operators.reports import hourly_anomalies
 from oddbeat.operators.records import IS_RECORD
+from oddbeat.operators.reports import hourly_anomalies
 from oddbeat.operators.scoring import score_lines
 from oddbeat.plans.inputs import PRODUCTION_FOREST, landed_lines, load_model, scored_stream
 from oddbeat.readings import IS_FLAGGED, RECORD_SCHEMA, SIGNALS
@@ -45,13 +45,11 @@ def stream_score_to_table(
 ) -> DataFrame:
     """Score files as they land, keep what drifts from the schema, and append it all to a table."""
     work_dir = work_folder(spark, work_dir, "stream")
-    replay = Replay.of_files(landed_lines(spark, data_dir), work_dir, equal_parts(deliveries))
+    replay = Replay.by_time(landed_lines(spark, data_dir), work_dir, "landed_at", deliveries)
     table = ResultTable(spark, f"{work_dir}/results")
     with StreamGroup(spark) as streams:
         streams.start(scoring_into(table, replay.stream(), load_model(spark, data_dir, model)))
-        for delivery in range(deliveries):
-            replay.land(delivery)
-            streams.catch_up()
+        replay.play(streams.catch_up)
     return table.snapshot().select(
         *READING_COLUMNS, "anomaly", "_rescued_data", "epoch", "prediction"
     )
@@ -129,7 +127,7 @@ def snapshot_while_streaming(
     model: Staged = PRODUCTION_FOREST,
     deliveries: int = 3,
 ) -> DataFrame:
-    """Query the result table while the stream writes to it, and count each snapshot's rows per file.
+    """Query the result table while the stream writes, and count each snapshot's rows per file.
 
     A snapshot is read while the next delivery is being scored, and shows none of it.
     """

@@ -40,7 +40,11 @@ def train_autoencoder_and_flag(
         "series_id",
         "pos",
         "x0 AS value",
-        *("reconstruction", "loss", "start_loss", "threshold", "is_anomaly"),
+        "reconstruction",
+        "loss",
+        "start_loss",
+        "threshold",
+        "is_anomaly",
     )
 
 
@@ -67,7 +71,12 @@ def device_signal_autoencoder(
     registry.save_run(fit.model, fit.training.settings(), fit.metrics())
     return _judged(examples, fit.model, fit).selectExpr(
         "series_id AS device_id",
-        *("pos", "reading_id", "reconstruction", "loss", "start_loss", "is_anomaly"),
+        "pos",
+        "reading_id",
+        "reconstruction",
+        "loss",
+        "start_loss",
+        "is_anomaly",
     )
 
 

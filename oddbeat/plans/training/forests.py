@@ -9,7 +9,7 @@ from oddbeat.errors import TooFewRowsError, VerificationError
 from oddbeat.functions.sql_text import number
 from oddbeat.models.device_forests import PerDeviceForest
 from oddbeat.models.forest import IsolationForest
-from oddbeat.models.registry import STAGING, FolderRegistry, Run, Staged, TableRegistry
+from oddbeat.models.registry import PRODUCTION, STAGING, FolderRegistry, Run, Staged, TableRegistry
 from oddbeat.operators.evaluation import (
     OUTLIER_MEASURES,
     Contender,
@@ -72,7 +72,8 @@ def train_and_register_forest(
     work_dir = work_folder(spark, work_dir, "training")
     registry = FolderRegistry(spark, f"{work_dir}/registry")
     folder = export_readings(spark, data_dir, "labelled_readings", f"{work_dir}/training_files")
-    trained = train_and_save(with_features(read_labelled_files(spark, folder)), registry, **settings)
+    readings = with_features(read_labelled_files(spark, folder))
+    trained = train_and_save(readings, registry, **settings)
     registry.move(registry.register(model_name, trained.run), STAGING)
 
     by_run = registry.load_run(trained.run.run_id)
@@ -105,7 +106,7 @@ def retrain_and_promote_forest(
     """
     work_dir = work_folder(spark, work_dir, "retraining")
     registry = TableRegistry(spark, data_dir).copy_to(f"{work_dir}/registry")
-    current = registry.find(*Staged(model_name))
+    current = registry.find(model_name, PRODUCTION)
     trained = train_and_save(labelled_features(spark, data_dir), registry, **settings)
     candidate = registry.move(registry.register(model_name, trained.run), STAGING)
 
@@ -115,7 +116,7 @@ def retrain_and_promote_forest(
     if registry.load(model_name) is not registry.model_of(winner.run):
         raise VerificationError(f"version {winner.number} won, but Production gives another")
 
-    stages = {other.number: other.stage for other in registry.versions() if other.name == model_name}
+    stages = {each.number: each.stage for each in registry.versions() if each.name == model_name}
     measures = ("records", "tp", "fp", "fn", "outlier_f1")
     rows = [
         (name, version.number, *map(quality.get, measures), stages[version.number].capitalize())
@@ -138,7 +139,8 @@ def fit_forest_nodes(
     """
     registry = FolderRegistry(spark, f"{work_folder(spark, work_dir, 'training')}/registry")
     estimator = IsolationForest(**settings)
-    run = registry.save_run(estimator.grow(labelled_features(spark, data_dir)), estimator.settings())
+    forest = estimator.grow(labelled_features(spark, data_dir))
+    run = registry.save_run(forest, estimator.settings())
     return registry.load_run(run.run_id).nodes
 
 
@@ -183,7 +185,7 @@ def grow_stored_forest(
 def fit_forest_per_device(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, **settings
 ) -> DataFrame:
-    """Fit and save one forest per device, and judge each reading by its own device's forest."""
+    """Fit and save one forest per device, and score each reading with its own device's forest."""
     readings = labelled_features(spark, data_dir).select("reading_id", "device_id", *FEATURES)
     forests, scored = PerDeviceForest(**settings).fit_and_score(materialize(readings))
     publish_table(forests.table, f"{work_folder(spark, work_dir, 'training')}/device_forests")

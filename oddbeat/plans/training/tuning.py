@@ -57,7 +57,11 @@ def forest_parameter_search(
     return compare_predictions(scored.where(IS_TEST), contenders).selectExpr(
         *contenders[0].labels,
         "records AS test_records",
-        *("tp", "fp", "fn", "tn", "outlier_f1"),
+        "tp",
+        "fp",
+        "fn",
+        "tn",
+        "outlier_f1",
         f"{place} = 1 AS is_best",
     )
 

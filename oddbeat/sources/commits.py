@@ -16,6 +16,7 @@ from oddbeat.sources import files, small
 _PREFIX = "commit_no="
 # A keyed table is written in full once in so many commits, so a read never merges more.
 _FULL_EVERY = 16
+_FULL_MARK = "_FULL"
 
 
 class CommitFolder:
@@ -51,7 +52,9 @@ class CommitFolder:
 class ParquetTable(CommitFolder):
     """Commits of Parquet files with one schema. Subclasses say what the commits add up to."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
@@ -87,7 +90,11 @@ class SnapshotTable(ParquetTable):
 
 
 class KeyedTable(ParquetTable):
-    """A table that holds the latest row for each key. Most commits write only the changed rows."""
+    """A table that holds the latest row for each key.
+
+    Most commits write only the changed rows. Now and then one writes all rows and is marked as
+    full, which supersedes those before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -95,22 +102,34 @@ class KeyedTable(ParquetTable):
 
     def write(self, rows: DataFrame, commit_no: int | None = None) -> None:
         """Insert or update rows, at most one for each key."""
-        commits = self.commits()
-        if commits and len(commits) % _FULL_EVERY == 0:
-            changes = rows.selectExpr("*", f"{commits[-1] + 1}L AS commit_no")
-            rows = self._latest(changes.unionByName(self.read_commits(commits[-_FULL_EVERY:])))
-        super().write(rows, commit_no)
+        current = self._since_last_full(self.commits())
+        if len(current) < _FULL_EVERY:
+            super().write(rows, commit_no)
+            return
+
+        def write_in_full(folder: str) -> None:
+            changes = rows.selectExpr("*", f"{current[-1] + 1}L AS commit_no")
+            self._latest(changes.unionByName(self.read_commits(current))).write.parquet(folder)
+            files.write_text(self.spark, folder, _FULL_MARK, "")
+
+        self.commit(write_in_full, commit_no)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content now, or as it was before the commit numbered ``before``."""
         commits = [number for number in self.commits() if before is None or number < before]
-        recent = commits[(len(commits) - 1) // _FULL_EVERY * _FULL_EVERY :]
-        versions = self.read_commits(recent)
-        return self._latest(versions) if len(recent) > 1 else versions.drop("commit_no")
+        current = self._since_last_full(commits)
+        versions = self.read_commits(current)
+        return self._latest(versions) if len(current) > 1 else versions.drop("commit_no")
+
+    def _since_last_full(self, commits: list[int]) -> list[int]:
+        for at in reversed(range(len(commits))):
+            if files.exists(self.spark, f"{self.folder_of(commits[at])}/{_FULL_MARK}"):
+                return commits[at:]
+        return commits
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = aggregate(versions, self.key, row="max_by(struct(* EXCEPT (commit_no)), commit_no)")
-        return latest.select("row.*")
+        newest = "max_by(struct(* EXCEPT (commit_no)), commit_no)"
+        return aggregate(versions, self.key, row=newest).select("row.*")
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

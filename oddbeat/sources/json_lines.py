@@ -42,7 +42,7 @@ def write_lines(lines: DataFrame, path: str, part_rows: int = _PART_ROWS_RANGE[1
 
 
 def read_records(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read well-formed records. Without ``schema``, one is inferred at the cost of an extra pass."""
+    """Read well-formed records. Without ``schema``, one is inferred in an extra pass."""
     return _with_source_file(spark.read.json(folder, schema))
 
 

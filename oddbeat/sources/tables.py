@@ -1,6 +1,7 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddbeat.settings import MAX_BATCH_BYTES
 from oddbeat.sources import files
@@ -39,17 +40,21 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in place as a stream. Files that are added to it later are picked up."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    path = f"{data_dir}/{name}.parquet"
-    if files.is_folder(spark, path):
-        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark)).parquet(path)
+    reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-    stream = reader.parquet(f"{data_dir}/{{{name}}}.parquet")
-    is_small = _leaves_cores_idle(read_table(spark, data_dir, name))
-    return _over_all_cores(stream) if is_small else stream
+    is_folder = files.is_folder(spark, f"{data_dir}/{name}.parquet")
+    stream = reader.parquet(f"{data_dir}/{name if is_folder else '{' + name + '}'}.parquet")
+    is_uneven = _leaves_cores_idle(read_table(spark, data_dir, name))
+    return _over_all_cores(stream) if is_uneven else stream
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if not cores / 2 < splits <= 2 * cores:
+        return splits < cores
+    # A split without a row group is empty. Counting rows reads only the files' footers.
+    sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes, default=0) * cores > 2 * sum(sizes)
 
 
 def _over_all_cores(rows: DataFrame) -> DataFrame:

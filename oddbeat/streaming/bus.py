@@ -9,10 +9,13 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from oddbeat.operators.frames import aggregate
+from oddbeat.operators.groups import distinct_stream
 from oddbeat.operators.reports import DEVICE_HOUR, with_hour
 from oddbeat.operators.scoring import score_lines
 from oddbeat.readings import IS_FLAGGED
 
+ENVELOPE = ("shard", "sequence_no", "enqueued_at")
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The columns of Spark's Kafka source for one topic, as messages."""
@@ -22,8 +25,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. The state holds twelve bytes of key per message and no bodies."""
-    return messages.dropDuplicates(["shard", "sequence_no"])
+    """Each message once. The state holds the key of every message, but no bodies."""
+    return distinct_stream(messages, ["shard", "sequence_no"])
 
 
 def score_messages(messages: DataFrame, model: Transformer) -> DataFrame:
@@ -36,9 +39,9 @@ def live_hourly_anomalies(scored: DataFrame, more_than: int = 2) -> DataFrame:
 
     Only flagged readings enter the state.
     """
-    instants = with_hour(scored.where(IS_FLAGGED)).select(*DEVICE_HOUR, "timestamp").distinct()
+    instants = scored.where(IS_FLAGGED).select("device_id", "timestamp")
     counts = aggregate(
-        instants,
+        with_hour(distinct_stream(instants, instants.columns)),
         DEVICE_HOUR,
         anomaly_count="count(*)",
         first_time="min(timestamp)",

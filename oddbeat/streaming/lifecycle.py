@@ -56,7 +56,7 @@ class StreamGroup:
         return self.queries[-1]
 
     def catch_up(self) -> None:
-        """Wait, in starting order, until each query has taken all there is. Raises if one failed."""
+        """Wait, in starting order, until each query has caught up. Raises if one has failed."""
         for query in self.queries:
             # The first wait can be ended by a look for new files that began before they arrived.
             query.processAllAvailable()

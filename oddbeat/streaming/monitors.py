@@ -26,9 +26,3 @@ class LiveCounts:
 
     def _table(self) -> SnapshotTable:
         return SnapshotTable(self.counts.sparkSession, self.folder, self.counts.schema.toDDL())
-
-
-def as_view(stream: DataFrame, name: str) -> DataFrame:
-    """Let SQL users query the stream under ``name``, and return it as they see it."""
-    stream.createOrReplaceTempView(name)
-    return stream.sparkSession.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name})

@@ -31,7 +31,8 @@ class ProgressLog:
             self.entries.write(aggregate(batch, LANDING_ORDER, **counts), batch_no)
 
         writer = scored.select(*LANDING_ORDER, "is_record", "prediction").writeStream
-        return writer.foreachBatch(extend).option("checkpointLocation", f"{self.entries.path}/_progress")
+        progress = f"{self.entries.path}/_progress"
+        return writer.foreachBatch(extend).option("checkpointLocation", progress)
 
     def read(self) -> DataFrame:
         """One row per file, in the order they were taken, with the totals up to and with it."""

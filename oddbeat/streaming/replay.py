@@ -5,7 +5,7 @@ so the stream sees it whole or not at all.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -56,6 +56,12 @@ class Replay:
         if files.exists(self.spark, staged):
             files.publish(self.spark, staged, f"{self.landing}/{delivery}")
 
+    def play(self, catch_up: Callable[[], None]) -> None:
+        """Land the waiting deliveries, calling ``catch_up`` after each and at least once."""
+        for delivery in self.waiting() or [0]:
+            self.land(delivery)
+            catch_up()
+
     def land_as_backlog(self) -> None:
         """Land everything, with modification times that make a stream take it in order."""
         now = time.time_ns() // 1_000_000

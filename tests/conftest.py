@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from oddbeat.session import build_session, overridden_settings
-from oddbeat.settings import MAX_BROADCAST_GROUPS, MAX_GROUP_ROWS
 from tests.support import hostile
 
 
@@ -14,10 +13,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.default.parallelism": "4",
+        "spark.sql.shuffle.partitions": "4",
         # Half an hour off UTC, so that anything that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session(4, settings)
+    session = build_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -45,13 +46,7 @@ def empty_dir(tmp_path_factory, small_dir):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Make a few dozen rows take the paths that are meant for huge and uneven groups."""
-    settings = {
-        MAX_GROUP_ROWS.key: 25,
-        MAX_BROADCAST_GROUPS.key: 2,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with overridden_settings(spark, settings):
+    with overridden_settings(spark, hostile.TIGHT_LIMITS):
         yield
 
 

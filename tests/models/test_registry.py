@@ -10,7 +10,7 @@ from oddbeat.operators.statistics import Scaling
 
 
 def stages(registry, name="reading_forest"):
-    return {version.number: version.stage for version in registry.versions() if version.name == name}
+    return {each.number: each.stage for each in registry.versions() if each.name == name}
 
 
 def test_the_highest_version_in_a_stage_wins_whatever_the_case(spark, small_dir):
@@ -33,7 +33,8 @@ def test_a_copy_changes_on_its_own(spark, small_dir, tmp_path):
     before, copy = stages(original), original.copy_to(str(tmp_path))
     promoted = copy.promote(copy.find("reading_forest", "staging"))
     archived = {n: "Archived" for n, stage in before.items() if stage.lower() == "production"}
-    assert stages(original.copy_to(str(tmp_path))) == before | archived | {promoted.number: "Production"}
+    reopened = original.copy_to(str(tmp_path))
+    assert stages(reopened) == before | archived | {promoted.number: "Production"}
     assert stages(copy, "window_autoencoder") == stages(original, "window_autoencoder")
     assert stages(original) == before
     with pytest.raises(ValueError, match="not one of the stages"):

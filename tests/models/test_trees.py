@@ -52,7 +52,8 @@ def test_equal_rows_score_one_half():
 
 @pytest.mark.parametrize("pair", [(1.0, np.nextafter(1.0, 2)), (-1.7e308, 1.7e308), (0.0, 5e-324)])
 def test_two_different_values_are_always_separated(pair):
-    assert sorted(grown([[value] for value in pair])["node_size"].to_pylist()) == [1] * 60 + [2] * 30
+    nodes = grown([[value] for value in pair])
+    assert sorted(nodes["node_size"].to_pylist()) == [1] * 60 + [2] * 30
 
 
 def test_roots_choose_evenly_among_the_features_that_vary():

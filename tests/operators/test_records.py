@@ -88,8 +88,8 @@ def test_kinds(spark):
 
 def test_a_learned_schema_takes_keys_that_cannot_be_column_names(spark):
     values = {"a": 1, "A": 2.5, "a.b": True, 'q"\\E': "x", "": [1], "line_id": "y", "$1": "z"}
-    kinds = dict(zip(values, ["bigint", "double", "boolean", "string", "array", "string", "string"]))
-    schema = schema_of_kinds(kinds)
+    kinds = ["bigint", "double", "boolean", "string", "array", "string", "string"]
+    schema = schema_of_kinds(dict(zip(values, kinds)))
     [row] = rows_of(parse_records(frame_of(spark, [json.dumps(values)]), schema, rescue=True))
     assert {json_key(field): row[field.name] for field in schema} == values | {"": "[1]"}
     assert (row["line_id"], row["rescued"]) == (0, [])

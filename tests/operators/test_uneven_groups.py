@@ -17,10 +17,8 @@ from oddbeat.sources import small
 from tests.support.compare import plan_of
 
 _RNG = random.Random(3)
-ROWS = [
-    (at, _RNG.choices(["hot", None, "b", "c", "d"], [20, 6, 5, 4, 0.3])[0], float(_RNG.randrange(9)))
-    for at in range(600)
-]
+_KEYS = _RNG.choices(["hot", None, "b", "c", "d"], [20, 6, 5, 4, 0.3], k=600)
+ROWS = [(at, key, float(_RNG.randrange(9))) for at, key in enumerate(_KEYS)]
 
 
 @pytest.fixture
@@ -110,7 +108,7 @@ def test_the_split_is_exact_and_needs_no_shuffle(spark, size, test_rows):
 
 def test_the_split_depends_on_the_seed_alone(spark):
     def held_out(ids, seed):
-        return {row.id for row in with_split(ids, "id", seed=seed).where("subset = 'test'").collect()}
+        return set(with_split(ids, "id", seed=seed).where("subset = 'test'").collect())
 
     ids = spark.range(2000)
     assert held_out(ids, 1) == held_out(ids.repartition(7), 1) != held_out(ids, 2)

@@ -31,7 +31,8 @@ def test_a_planted_outlier(spark):
 
 
 def test_classification_report(spark):
-    pairs = [(-1, -1)] * 2 + [(-1, 1)] + [(1, -1)] * 2 + [(1, 1)] * 5 + [(None, 1), (0, 1), (1, None)]
+    pairs = [(-1, -1)] * 2 + [(-1, 1)] + [(1, -1)] * 2 + [(1, 1)] * 5
+    pairs += [(None, 1), (0, 1), (1, None)]
     scored = small.frame(spark, pairs, "anomaly BIGINT, prediction DOUBLE")
     report = {name: measures for name, *measures in classification_report(scored).collect()}
     assert report == {
@@ -68,7 +69,8 @@ def test_the_hourly_report_counts_distinct_times(spark):
 
 
 def test_the_threshold_uses_the_sample_deviation(spark):
-    assert spread_of(column_of(spark, [1] * 9 + [11]), "loss").threshold() == pytest.approx(8.324555)
+    losses = column_of(spark, [1] * 9 + [11])
+    assert spread_of(losses, "loss").threshold() == pytest.approx(8.324555)
     assert spread_of(column_of(spark, [1, None]), "loss").threshold() is None
     assert spread_of(column_of(spark, [0.1] * 1000), "loss").threshold() == 0.1
 
@@ -99,7 +101,7 @@ def test_window_counts(spark, length, count):
 
 
 def test_the_latest_window_is_found_with_a_limit_ahead_of_the_shuffle(spark):
-    points = one_series(spark, 30).selectExpr("bigint(value % 2) AS series_id", "measured_at", "value")
+    points = one_series(spark, 30).selectExpr("value % 2 AS series_id", "measured_at", "value")
     latest = series.latest_windows(points, width=3)
     assert "Partial" in plan_of(latest)
     assert sorted(map(tuple, latest.collect())) == [(0, 11, 22, 24, 26), (1, 11, 23, 25, 27)]

@@ -1,35 +1,40 @@
 """Every job with a fixed result against its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from oddbeat import plans
 from oddbeat.plans.equivalent_sql import equivalent_sql, job_statements
-from tests.support.compare import assert_same_rows, database_over, sql_rows
+from oddbeat.session import overridden_settings
+from tests.support.compare import assert_same_rows, database_over, rows_of, sql_rows
+from tests.support.hostile import TIGHT_LIMITS
 
 STATEMENTS = job_statements()
-each_job = pytest.mark.parametrize("job", sorted(STATEMENTS))
-
 
-def check(spark, job: str, data_dir: str) -> int:
-    expected = sql_rows(data_dir, STATEMENTS[job])
-    assert_same_rows(getattr(plans, job)(spark, data_dir), expected)
-    assert not spark.streams.active
-    return len(expected)
 
+@pytest.fixture(scope="module", params=["medium_dir", "hostile_dir", "empty_dir"])
+def running_jobs(request, spark):
+    """A data folder and the future rows of each job, several of which share the session at once."""
+    data_dir = request.getfixturevalue(request.param)
+    limits = TIGHT_LIMITS if request.param == "hostile_dir" else {}
+    selected = {item.name for item in request.session.items}
 
-@each_job
-def test_on_the_sample_tables(spark, medium_dir, job):
-    assert check(spark, job, medium_dir) > 0
+    def run(job: str) -> list[dict]:
+        return rows_of(getattr(plans, job)(spark, data_dir))
 
-
-@each_job
-def test_on_awkward_rows_and_oversized_groups(spark, hostile_dir, tight_limits, job):
-    assert check(spark, job, hostile_dir) > 0
+    with overridden_settings(spark, limits), ThreadPoolExecutor(4) as pool:
+        jobs = [job for job in sorted(STATEMENTS) if f"test_job[{request.param}-{job}]" in selected]
+        yield data_dir, {job: pool.submit(run, job) for job in jobs}
+    assert not spark.streams.active
 
 
-@each_job
-def test_without_rows(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+@pytest.mark.parametrize("job", sorted(STATEMENTS))
+def test_job(running_jobs, empty_dir, job):
+    data_dir, results = running_jobs
+    expected = sql_rows(data_dir, STATEMENTS[job])
+    assert expected or data_dir == empty_dir
+    assert_same_rows(results[job].result(), expected)
 
 
 def test_complete_statements_need_only_the_input_tables(hostile_dir):

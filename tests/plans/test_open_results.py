@@ -43,12 +43,13 @@ def test_prepare_labelled_files(spark, data_dir, tmp_path):
         FROM (SELECT *, reading_id IN {planted} AS planted FROM raw_features)"""
     assert planted
     assert_same_rows(first, sql_rows(data_dir, expected))
-    written = b"".join(gzip.decompress(part.read_bytes()) for part in tmp_path.glob("labelled/**/part-*"))
+    parts = tmp_path.glob("labelled/**/part-*")
+    written = b"".join(gzip.decompress(part.read_bytes()) for part in parts)
     assert b"signal_1" in written and b"diagnostics" not in written and b"user_id" not in written
 
 
 def test_split_train_test(spark, data_dir):
-    subsets = {row["reading_id"]: row["subset"] for row in rows_of(plans.split_train_test(spark, data_dir))}
+    subsets = dict(plans.split_train_test(spark, data_dir).drop("anomaly").collect())
     readings = table_rows(data_dir, "labelled_readings")
     held_out = math.ceil(len(readings) / 4)
     assert Counter(subsets.values()) == {"test": held_out, "train": len(readings) - held_out}
@@ -69,7 +70,8 @@ def test_raw_files_to_hourly_report(spark, data_dir, tmp_path):
         SELECT r.device_id, date_trunc('hour', r.timestamp) AS hour,
                count(DISTINCT r.timestamp) AS reading_count,
                count(DISTINCT r.timestamp) FILTER (prediction = -1) AS anomaly_count
-        FROM raw_features AS r JOIN {stored} USING (reading_id) GROUP BY ALL HAVING anomaly_count > 0"""
+        FROM raw_features AS r JOIN {stored} USING (reading_id)
+        GROUP BY ALL HAVING anomaly_count > 0"""
     assert_same_rows(report, sql_rows(data_dir, expected))
     assert sql_rows(data_dir, f"SELECT count(*) AS n FROM {stored}") == [{"n": size}]
 
@@ -90,7 +92,7 @@ def test_device_signal_ranges_approx(spark, data_dir):
     values = defaultdict(list)
     for row in table_rows(data_dir, "labelled_readings"):
         for signal in SIGNALS:
-            if row["device_id"] is not None and row[signal] is not None and math.isfinite(row[signal]):
+            if None not in (row["device_id"], row[signal]) and math.isfinite(row[signal]):
                 values[row["device_id"], signal].append(row[signal])
     found = plans.device_signal_ranges_approx(spark, data_dir).collect()
     assert len(found) == len(values)
@@ -99,7 +101,8 @@ def test_device_signal_ranges_approx(spark, data_dir):
         assert size == len(own)
         for fraction, estimate in zip((0.005, 0.5, 0.995), estimates, strict=True):
             assert estimate in own
-            assert (own < estimate).sum() - slack <= fraction * size <= (own <= estimate).sum() + slack
+            assert (own < estimate).sum() <= fraction * size + slack
+            assert (own <= estimate).sum() >= fraction * size - slack
 
 
 def test_daily_anomaly_reach_approx(spark, data_dir):
@@ -118,7 +121,8 @@ def test_stream_score_to_table(spark, data_dir):
     for row in stored:
         _, rescued = by_hand.record(texts[row["line_id"]])
         assert json.loads(row.pop("_rescued_data") or "null") == (rescued or None)
-    assert_same_rows(stored, sql_rows(data_dir, f"SELECT {', '.join(stored[0])} FROM landed_scored"))
+    expected = f"SELECT {', '.join(stored[0])} FROM landed_scored"
+    assert_same_rows(stored, sql_rows(data_dir, expected))
 
 
 def test_snapshot_while_streaming(spark, data_dir):
@@ -132,7 +136,8 @@ def test_snapshot_while_streaming(spark, data_dir):
 
 def test_stream_detection_latency(spark, data_dir):
     result = plans.stream_detection_latency(spark, data_dir, goal_seconds=600)
-    assert_same_rows(result.select("source_file", "records", "anomalies"), sql_rows(data_dir, FILE_COUNTS))
+    counts = result.select("source_file", "records", "anomalies")
+    assert_same_rows(counts, sql_rows(data_dir, FILE_COUNTS))
     assert all(row.latency_seconds > 0 and row.within_goal for row in result.collect())
 
 

@@ -32,7 +32,8 @@ def test_a_second_run_gives_the_same_table(spark, hostile_dir, tmp_path, job):
 
 
 def test_the_next_run_finishes_one_that_was_cut_short(spark, hostile_dir, tmp_path):
-    scoring = IncrementalScoring(str(tmp_path), TableRegistry(spark, hostile_dir), PRODUCTION_FOREST)
+    registry = TableRegistry(spark, hostile_dir)
+    scoring = IncrementalScoring(str(tmp_path), registry, PRODUCTION_FOREST)
     report = StoredHourlyReport(f"{tmp_path}/report", scoring.results)
     lines = landed_lines(spark, hostile_dir)
     scoring.claims.write(landed_files(lines).where("source_file = 'hot.json.gz'"), 1)

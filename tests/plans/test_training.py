@@ -51,11 +51,13 @@ def test_train_and_register_forest(spark, medium_dir, work):
     run = registry.find("reading_forest", "Staging").run
     assert [entry.dtype for entry in run.signature] == ["double", "double", "bigint", "bigint"]
     assert spark.read.parquet(f"{run.folder}/classification_report.parquet").count() == 10
-    assert spark.read.parquet(f"{run.folder}/training_predictions.parquet").count() == train["records"]
+    listed = spark.read.parquet(f"{run.folder}/training_predictions.parquet")
+    assert listed.count() == train["records"]
 
 
 @pytest.mark.parametrize(
-    ("contamination", "stages"), [(0.01, ("Archived", "Production")), (0.5, ("Production", "Staging"))]
+    ("contamination", "stages"),
+    [(0.01, ("Archived", "Production")), (0.5, ("Production", "Staging"))],
 )
 def test_only_a_better_candidate_is_promoted(spark, medium_dir, work, contamination, stages):
     options, registry = work
@@ -65,21 +67,25 @@ def test_only_a_better_candidate_is_promoted(spark, medium_dir, work, contaminat
     assert (current.stage_after, candidate.stage_after) == stages
     assert (candidate.outlier_f1 > current.outlier_f1) == (candidate.stage_after == "Production")
     assert current.tp + current.fn == candidate.tp + candidate.fn
-    assert candidate.model_version == TableRegistry(spark, medium_dir).find("reading_forest").number + 1
+    newest = TableRegistry(spark, medium_dir).find("reading_forest")
+    assert candidate.model_version == newest.number + 1
     winner = max(current, candidate, key=lambda row: row.outlier_f1)
     assert registry.find("reading_forest", "Production").number == winner.model_version
 
 
 def test_fit_forest_nodes(spark, data_dir):
-    nodes = {(row.tree_no, row.node_no): row for row in plans.fit_forest_nodes(spark, data_dir).collect()}
+    rows = plans.fit_forest_nodes(spark, data_dir).collect()
+    nodes = {(row.tree_no, row.node_no): row for row in rows}
     assert [nodes[tree, 1].node_size for tree in range(1000)] == [256] * 1000
     for (tree, at), node in nodes.items():
-        children = [nodes[tree, child].node_size for child in (2 * at, 2 * at + 1) if (tree, child) in nodes]
+        below = [(tree, 2 * at), (tree, 2 * at + 1)]
+        children = [nodes[child].node_size for child in below if child in nodes]
         assert node.node_size > 0 and at < 512 and tree < 1000
         if node.feature_no is None:
             assert node.cut is None and not children
         else:
-            assert node.feature_no in range(4) and (len(children), sum(children)) == (2, node.node_size)
+            assert node.feature_no in range(4)
+            assert (len(children), sum(children)) == (2, node.node_size)
 
 
 def test_fit_forest_scores(spark, medium_dir):
@@ -88,7 +94,8 @@ def test_fit_forest_scores(spark, medium_dir):
     scored = [row for row in rows if row["is_complete"]]
     assert_top_half_percent_flagged(scored)
     assert by_hand.roc_auc(scored) > 0.9
-    other = dict(plans.fit_forest_scores(spark, medium_dir, seed=1).select("reading_id", "score").collect())
+    redrawn = plans.fit_forest_scores(spark, medium_dir, seed=1)
+    other = dict(redrawn.select("reading_id", "score").collect())
     assert 0 < max(abs(row["score"] - other[row["reading_id"]]) for row in scored) < 0.04
 
 
@@ -135,7 +142,7 @@ def test_forest_feature_comparison(spark, medium_dir):
     size = len(sql_rows(medium_dir, f"{USABLE} AND signal_3 != 0"))
     assert sorted(row.feature_set for row in rows) == ["all", "ratios", "signals"]
     for row in rows:
-        assert (row.train_records + row.test_records, row.test_records) == (size, math.ceil(size / 4))
+        assert row.test_records == math.ceil(size / 4) == size - row.train_records
         assert row.test_outliers >= 20 and row.roc_auc > 0.9
 
 

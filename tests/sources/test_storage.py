@@ -42,6 +42,9 @@ def test_upserts_through_full_rewrites(spark, tmp_path, monkeypatch):
     for value, content in enumerate(history):
         assert dict(table.read(before=10 * value).collect()) == content
     assert table.read().count() == 5 and len(table.read().inputFiles()) <= 5
+    # Retiring superseded commits does not change the content.
+    monkeypatch.setattr(table, "commits", lambda: [40, 50, 60, 70])
+    assert dict(table.read().collect()) == history[-1]
 
 
 def test_json_files_keep_every_value(spark, hostile_dir, tmp_path):

@@ -1,10 +1,14 @@
 """Streams under arrivals, failures and restarts."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from oddbeat import plans
 from oddbeat.operators import reports
+from oddbeat.operators.groups import distinct_stream
 from oddbeat.plans.equivalent_sql import job_statements
 from oddbeat.sources import small
 from oddbeat.sources.commits import KeyedTable
@@ -51,7 +55,8 @@ def test_a_failure_reaches_the_caller_and_stops_only_the_group(spark, tmp_path):
     replay.land(0)
 
     def into(name, column):
-        return ResultTable(spark, f"{tmp_path}/{name}").appending(replay.stream().selectExpr(column))
+        table = ResultTable(spark, f"{tmp_path}/{name}")
+        return table.appending(replay.stream().selectExpr(column))
 
     with StreamGroup(spark) as others:
         bystander = others.start(into("bystander", "id"))
@@ -105,7 +110,42 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(
 
 
 def test_a_backlog_can_be_taken_one_file_at_a_time(spark, hostile_dir, tmp_path):
-    log = plans.stream_backlog_progress(spark, hostile_dir, work_dir=str(tmp_path), files_per_batch=1)
+    options = {"work_dir": str(tmp_path), "files_per_batch": 1}
+    log = plans.stream_backlog_progress(spark, hostile_dir, **options)
     assert_matches_sql(log, "stream_backlog_progress", hostile_dir)
     entries = spark.read.parquet(f"{tmp_path}/progress_log").groupBy("commit_no").count().collect()
     assert len(entries) >= 7 and {count for _, count in entries} == {1}
+
+
+def test_a_table_folder_is_followed_in_place(spark, hostile_dir, tmp_path):
+    lines = pq.read_table(f"{hostile_dir}/landing_lines.parquet")
+    data_dir = tmp_path / "data"
+    shutil.copytree(hostile_dir, data_dir, ignore=shutil.ignore_patterns("landing_lines.*"))
+    (data_dir / "landing_lines.parquet").mkdir()
+    for name, part in {"early": lines[:400], "late": lines[400:]}.items():
+        pq.write_table(part, data_dir / "landing_lines.parquet" / f"{name}.parquet")
+        outliers = plans.stream_outliers_to_named_table(
+            spark, str(data_dir), work_dir=f"{tmp_path}/work", table_name="followed_outliers"
+        )
+    assert_matches_sql(outliers, "stream_outliers_to_named_table", hostile_dir)
+    assert spark.sql("SELECT * FROM followed_outliers").count() == outliers.count()
+
+
+def test_a_first_file_without_any_object_gives_an_empty_schema(spark, tmp_path):
+    texts = [(1, "a", "not json"), (2, "b", '{"x":1,"y":null}'), (3, "b", '{"x":[2]}')]
+    lines = small.frame(spark, texts, "line_id BIGINT, source_file STRING, line_text STRING")
+    landed = lines.selectExpr("*", "timestamp_seconds(0) AS landed_at")
+    landed.write.parquet(f"{tmp_path}/landing_lines.parquet")
+    [row] = plans.stream_schema_kept_on_restart(spark, str(tmp_path)).collect()
+    assert tuple(row) == ("x", False, 0, 2)
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    flood = spark.range(30_000).selectExpr("if(id < 5, id, NULL) AS key", "0 AS delivery")
+    replay, table = Replay(flood, str(tmp_path)), ResultTable(spark, f"{tmp_path}/table")
+    with StreamGroup(spark) as streams:
+        query = streams.start(table.appending(distinct_stream(replay.stream(), ["key"])))
+        replay.play(streams.catch_up)
+    [state] = next(batch for batch in query.recentProgress if batch.numInputRows).stateOperators
+    assert table.snapshot().count() == 6
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10

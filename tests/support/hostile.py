@@ -10,6 +10,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from oddbeat.settings import MAX_BROADCAST_GROUPS, MAX_GROUP_ROWS
+
+# With these, a few dozen rows take the paths that are meant for huge and uneven groups.
+TIGHT_LIMITS = {
+    MAX_GROUP_ROWS.key: 25,
+    MAX_BROADCAST_GROUPS.key: 2,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 START = datetime(2025, 3, 2)
 FILE_NAMES = ("007", "a b=c%.json.gz", "dir/Zürich", "hot.json.gz", "Hot.json.gz", "_hidden")
 ODD_CLOCKS = (
@@ -113,7 +122,8 @@ def _raw_readings(rng: random.Random) -> list[dict]:
 
 def _lines(rng: random.Random) -> list[str]:
     def as_json(reading: dict) -> str:
-        quoted = {k: str(v) for k, v in reading.items() if isinstance(v, float) and not abs(v) < 1e9}
+        floats = {key: value for key, value in reading.items() if isinstance(value, float)}
+        quoted = {key: str(value) for key, value in floats.items() if not abs(value) < 1e9}
         shuffled = dict(rng.sample(list((reading | quoted).items()), len(reading)))
         return json.dumps(shuffled, separators=rng.choice([(",", ":"), (", ", ": "), (" ,", " :")]))
 
@@ -124,7 +134,8 @@ def _landing_lines(rng: random.Random) -> list[dict]:
     lines = _in_files(rng, [{"line_text": text} for text in _lines(rng)], "line_id")
     lines.append({"line_id": 1, "source_file": "only blank", "line_text": "  "})
     hours = dict(zip(FILE_NAMES, (70, 23.9, 23.9, 24, 100, 47)), **{"only blank": 130})
-    return [row | {"landed_at": START + timedelta(hours=hours[row["source_file"]])} for row in lines]
+    arrivals = {name: START + timedelta(hours=hour) for name, hour in hours.items()}
+    return [row | {"landed_at": arrivals[row["source_file"]]} for row in lines]
 
 
 def _bus_messages(rng: random.Random) -> list[dict]:

@@ -19,7 +19,7 @@ def test_every_job_is_listed(capsys):
 
 def test_a_job_takes_options_and_writes_its_result(spark, small_dir, tmp_path):
     output = f"{tmp_path}/windows"
-    cli.main(["run", "sliding_windows", "--data", small_dir, "--set", "width=3", "--output", output])
+    cli.main(["run", "sliding_windows", "--data", small_dir, "--set=width=3", "--output", output])
     assert len(spark.read.parquet(output).first().window_values) == 3
 
 
@@ -40,8 +40,10 @@ def test_watching_scores_each_uploaded_file_once(spark, small_dir, tmp_path):
         signals = {"signal_1": calories, "signal_2": miles, "signal_3": steps}
         line = json.dumps({"timestamp": "2025-03-08 10:00:00.5", "firmware": 2, **signals})
         (landing / name).write_bytes(gzip.compress(line.encode()))
-        cli.main(["watch", "--once", f"--landing={landing}", f"--registry={small_dir}", f"--table={table}"])
-    stored = ResultTable(spark, table).snapshot().select("source_file", "prediction", "_rescued_data")
+        folders = [f"--landing={landing}", f"--registry={small_dir}", f"--table={table}"]
+        cli.main(["watch", "--once", *folders])
+    snapshot = ResultTable(spark, table).snapshot()
+    stored = snapshot.select("source_file", "prediction", "_rescued_data")
     assert sorted(map(tuple, stored.collect())) == [
         ("a.gz", 1, '{"firmware":"2"}'),
         ("b.gz", -1, '{"firmware":"2"}'),
