@@ -5,6 +5,8 @@ import ast
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from oddbeat import plans
 from oddbeat.errors import OddbeatError
 from oddbeat.models.registry import PRODUCTION, open_registry
@@ -23,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except OddbeatError as error:
         raise SystemExit(f"oddbeat: {error}") from error
+    except AnalysisException as error:
+        raise SystemExit(f"oddbeat: {error.getMessage()}") from error
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -46,7 +50,8 @@ def _run_job(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     spark = build_session(args.local)
     detector = open_registry(spark, args.registry).load(args.model, args.stage)
-    lines = stream_lines(spark, args.landing, maxFilesPerTrigger=args.files_per_batch)
+    options = {"maxFilesPerTrigger": args.files_per_batch, "ignoreCorruptFiles": args.skip_damaged}
+    lines = stream_lines(spark, args.landing, **options)
     writer = scoring_into(ResultTable(spark, args.table), lines, detector)
     if args.once:
         run_until_caught_up(spark, writer)
@@ -97,4 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", default="1 second", help="how often to look for new files")
     watch.add_argument("--files-per-batch", type=int, default=1000)
     watch.add_argument("--once", action="store_true", help="stop when all files are scored")
+    watch.add_argument(
+        "--skip-damaged",
+        action="store_true",
+        help="read a cut-off gzip file as far as it goes, instead of failing",
+    )
     return parser

@@ -9,6 +9,10 @@ class ModelNotFoundError(OddbeatError, LookupError):
     """No registered model matches the name, stage or run that was asked for."""
 
 
+class SettingError(OddbeatError, ValueError):
+    """A setting is unknown or out of range."""
+
+
 class SignatureError(OddbeatError, ValueError):
     """The rows lack an input that the model needs."""
 

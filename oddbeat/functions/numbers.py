@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from oddbeat.errors import SettingError
 from oddbeat.functions.sql_text import identifier
 
 
@@ -25,6 +26,8 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def exact_decimal(fraction: float | Decimal) -> Decimal:
-    """A fraction as it is written, so that 0.995 of 200 is exactly 199."""
-    return Decimal(str(fraction))
+def exact_share(share: float | Decimal) -> Decimal:
+    """A share as it is written, so that 0.995 of 200 is exactly 199."""
+    if not 0 <= share <= 1:
+        raise SettingError(f"a share must lie between 0 and 1, but {share} does not")
+    return Decimal(str(share))

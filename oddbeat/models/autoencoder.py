@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark import RDD
 from pyspark.ml import Estimator
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame
 
 from oddbeat.functions.numbers import all_finite
 from oddbeat.functions.sql_text import identifier, number
 from oddbeat.models.detector import Detector, Input, signature_of
 from oddbeat.models.network import Network
+from oddbeat.models.params import NamedSettings, positive_count, setting
 from oddbeat.models.training import Training, example_blocks
 from oddbeat.operators.frames import computed_once
 from oddbeat.operators.series import window_columns
@@ -122,29 +123,28 @@ class AutoencoderFit:
         }
 
 
-class Autoencoder(Estimator):
+class Autoencoder(NamedSettings, Estimator):
     """Fits an :class:`AutoencoderModel` from random weights. Settings are given by name."""
 
-    features = Param(Params._dummy(), "features", "input columns", TypeConverters.toListString)
-    hidden = Param(Params._dummy(), "hidden", "inner layer widths", TypeConverters.toListInt)
-    linear_output = Param(Params._dummy(), "linear_output", "leave out the last ReLU")
-    scaling = Param(Params._dummy(), "scaling", "how to standardise the inputs, if at all")
-    epochs = Param(Params._dummy(), "epochs", "number of full-batch steps", TypeConverters.toInt)
-    learning_rate = Param(Params._dummy(), "learning_rate", "Adam's step size")
-    seed = Param(Params._dummy(), "seed", "seed of the starting weights", TypeConverters.toInt)
+    features = setting("features", "input columns", TypeConverters.toListString)
+    hidden = setting("hidden", "widths of the inner layers", TypeConverters.toListInt)
+    linear_output = setting("linear_output", "leave out the last ReLU", TypeConverters.toBoolean)
+    scaling = setting("scaling", "how to standardise the inputs, if at all")
+    epochs = setting("epochs", "number of full-batch steps", positive_count)
+    learning_rate = setting("learning_rate", "Adam's step size", TypeConverters.toFloat)
+    seed = setting("seed", "seed of the starting weights", TypeConverters.toInt)
 
     def __init__(self, **settings):
-        super().__init__()
-        self._setDefault(
-            features=window_columns(),
-            hidden=(5, 2, 5),
-            linear_output=False,
-            scaling=None,
-            epochs=100,
-            learning_rate=0.001,
-            seed=42,
-        )
-        self._set(**settings)
+        defaults = {
+            "features": window_columns(),
+            "hidden": (5, 2, 5),
+            "linear_output": False,
+            "scaling": None,
+            "epochs": 100,
+            "learning_rate": 0.001,
+            "seed": 42,
+        }
+        super().__init__(defaults, settings)
 
     def train(self, rows: DataFrame) -> AutoencoderFit:
         """As ``fit``, with the loss curve. ``rows`` is read twice and should be cheap to scan."""

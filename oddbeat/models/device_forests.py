@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddbeat.functions.draws import as_fraction, enough_for
-from oddbeat.functions.numbers import all_finite, exact_decimal
+from oddbeat.functions.numbers import all_finite, exact_share
 from oddbeat.functions.sql_text import identifier
 from oddbeat.models.detector import prediction_from
 from oddbeat.models.forest import ForestParams, pool_matrix
@@ -56,7 +56,7 @@ class PerDeviceForest(ForestParams):
         forests = materialize(self._grow(rows))
         unset = forests.selectExpr("*", "double(NULL) AS threshold")
         scored = materialize(_scored(rows, unset, features, id_col).drop("threshold"))
-        fraction = 1 - exact_decimal(self.getOrDefault("contamination"))
+        fraction = 1 - exact_share(self.getOrDefault("contamination"))
         cuts = materialize(quantiles_by_group(scored, _DEVICE, "score", {"threshold": fraction}))
         table, judged = (
             attach_to_groups(frame, cuts, _DEVICE).drop("group_size") for frame in (forests, scored)

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddbeat.errors import TooFewRowsError
+from oddbeat.errors import SettingError, TooFewRowsError
 from oddbeat.functions.draws import draw, enough_for
-from oddbeat.functions.numbers import all_finite, exact_decimal
+from oddbeat.functions.numbers import all_finite, exact_share
 from oddbeat.functions.sql_text import identifier
 from oddbeat.models.detector import Detector, Input, ScoreFunction, batch_score, signature_of
+from oddbeat.models.params import NamedSettings, positive_count, setting, share
 from oddbeat.models.trees import NODE_COLUMNS, NODE_SCHEMA, ForestScorer, grow_trees
 from oddbeat.operators.quantiles import Distribution
 from oddbeat.readings import FEATURES
@@ -68,35 +69,30 @@ def score_cutoffs(
     scored: DataFrame, contaminations: Sequence[float], score: str = "score"
 ) -> list[float | None]:
     """For each contamination, the exact forest score that this share of the rows lies above."""
-    fractions = [1 - exact_decimal(share) for share in contaminations]
+    fractions = [1 - exact_share(share) for share in contaminations]
     return Distribution(scored, score, SCORE_RANGE).quantiles(fractions)
 
 
-class ForestParams(Params):
+class ForestParams(NamedSettings):
     """The settings of an isolation forest, given to the constructor by name."""
 
-    features = Param(Params._dummy(), "features", "input columns", TypeConverters.toListString)
-    id_col = Param(Params._dummy(), "id_col", "unique id that sampling goes by")
-    trees = Param(Params._dummy(), "trees", "number of trees", TypeConverters.toInt)
-    tree_rows = Param(Params._dummy(), "tree_rows", "rows per tree", TypeConverters.toInt)
-    contamination = Param(Params._dummy(), "contamination", "share of training rows to flag")
-    seed = Param(Params._dummy(), "seed", "seed of all random draws", TypeConverters.toInt)
+    features = setting("features", "input columns", TypeConverters.toListString)
+    id_col = setting("id_col", "unique id that sampling goes by", TypeConverters.toString)
+    trees = setting("trees", "number of trees", positive_count)
+    tree_rows = setting("tree_rows", "rows that each tree draws", positive_count)
+    contamination = setting("contamination", "share of the training rows to flag", share)
+    seed = setting("seed", "seed of all random draws", TypeConverters.toInt)
 
     def __init__(self, **settings):
-        super().__init__()
-        self._setDefault(
-            features=FEATURES,
-            id_col="reading_id",
-            trees=1000,
-            tree_rows=256,
-            contamination=0.005,
-            seed=42,
-        )
-        self._set(**settings)
-
-    def settings(self) -> dict[str, object]:
-        """Every setting by name, to be recorded with a run."""
-        return {param.name: value for param, value in self.extractParamMap().items()}
+        defaults = {
+            "features": FEATURES,
+            "id_col": "reading_id",
+            "trees": 1000,
+            "tree_rows": 256,
+            "contamination": 0.005,
+            "seed": 42,
+        }
+        super().__init__(defaults, settings)
 
     def _candidates(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The rows that trees may draw, each as a ``point`` with a random ``draw``."""
@@ -170,15 +166,14 @@ class IsolationForest(ForestParams, Estimator):
         """
         (kept, tree_rows), trees = stored.size(), self.getOrDefault("trees")
         if kept >= trees:
-            raise ValueError(f"cannot grow a forest of {kept} trees to {trees}")
+            raise SettingError(f"cannot grow a forest of {kept} trees to {trees}")
         like_stored = self.copy({self.features: stored.inputs, self.tree_rows: tree_rows})
         added = like_stored.grow(rows, first_tree=kept)
         if added.size() != (trees - kept, tree_rows):
             raise TooFewRowsError(f"new trees need at least {tree_rows} usable rows")
         usable = rows.where(all_finite(*stored.inputs))
         both = added.with_score(stored.with_score(usable, "old_score"), "added_score")
-        share = kept / trees
-        combined = F.pow("old_score", share) * F.pow("added_score", 1 - share)
+        combined = F.pow("old_score", kept / trees) * F.pow("added_score", 1 - kept / trees)
         scored = materialize(both.withColumn("score", combined))
         grown = ForestModel(stored.nodes.unionByName(added.nodes), stored.signature)
         grown = self._calibrated(grown, scored)

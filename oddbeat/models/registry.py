@@ -11,12 +11,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddbeat.errors import ModelNotFoundError
+from oddbeat.errors import ModelNotFoundError, SettingError
 from oddbeat.models.autoencoder import AutoencoderModel
 from oddbeat.models.detector import Detector, Input
 from oddbeat.models.forest import ForestModel
@@ -56,11 +56,6 @@ class Run:
     model_id: int = 0
     options: Mapping[str, object] = field(default_factory=dict)
 
-    @classmethod
-    def from_dict(cls, saved: Mapping) -> Self:
-        """A run as it was read from JSON."""
-        return cls(**{**saved, "signature": tuple(Input(*entry) for entry in saved["signature"])})
-
     def needs_only(self, columns: Sequence[str]) -> bool:
         """Whether all of the model's inputs are among ``columns``."""
         return all(entry.name in columns for entry in self.signature)
@@ -85,7 +80,7 @@ class Registry(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = files.absolute(spark, folder)
         self._loaded: dict[str, Detector] = {}
 
     @abstractmethod
@@ -99,7 +94,8 @@ class Registry(ABC):
         if not matching:
             known = {version.number: version.stage for version in named}
             raise ModelNotFoundError(
-                f"no version of {name!r} in {stage or 'any stage'}; its versions are {known}"
+                f"no version of {name!r} in {stage or 'any stage'}; "
+                f"its versions in {self.folder} are {known or 'none'}"
             )
         return max(matching, key=lambda version: version.number)
 
@@ -165,13 +161,13 @@ class FolderRegistry(Registry):
         return self._latest_list()[1]
 
     def find_run(self, run_id: str) -> Run:
-        if files.exists(self.spark, f"{self.folder}/runs/{run_id}/run.json"):
-            return Run.from_dict(self.record_of(run_id)["run"])
+        if files.exists(self.spark, f"{self._run_folder(run_id)}/run.json"):
+            return self._run_from(self.record_of(run_id)["run"])
         return super().find_run(run_id)
 
     def record_of(self, run_id: str) -> dict:
         """The ``params`` and ``metrics`` that were saved with a run."""
-        return json.loads(files.read_text(self.spark, f"{self.folder}/runs/{run_id}/run.json"))
+        return json.loads(files.read_text(self.spark, f"{self._run_folder(run_id)}/run.json"))
 
     def save_run(
         self,
@@ -182,7 +178,7 @@ class FolderRegistry(Registry):
     ) -> Run:
         """Save a model under a new run id, with any reports as Parquet ``tables`` beside it."""
         run_id = uuid.uuid4().hex
-        folder = f"{self.folder}/runs/{run_id}"
+        folder = self._run_folder(run_id)
         flavor, options, parts = _model_parts(self.spark, model)
         writes = (
             partial(table.write.parquet, f"{folder}/{name}.parquet")
@@ -190,7 +186,7 @@ class FolderRegistry(Registry):
         )
         side_by_side(self.spark, *writes)
         run = Run(run_id, flavor, model.signature, model.threshold, folder, options=options)
-        record = {"run": asdict(run), "params": params or {}, "metrics": metrics or {}}
+        record = {"run": self._run_as_dict(run), "params": params or {}, "metrics": metrics or {}}
         # Written last: a run exists only once all of it is there.
         files.write_text(self.spark, folder, "run.json", json.dumps(record, indent=2))
         return run
@@ -206,7 +202,7 @@ class FolderRegistry(Registry):
     def move(self, version: Version, stage: str, archive_others: bool = False) -> Version:
         """Put a version in a stage, optionally archiving that name's other versions in it."""
         if stage.capitalize() not in STAGES:
-            raise ValueError(f"{stage!r} is not one of the stages {STAGES}")
+            raise SettingError(f"{stage!r} is not one of the stages {STAGES}")
         moved = replace(version, stage=stage.capitalize())
 
         def afterwards(other: Version) -> Version:
@@ -231,17 +227,31 @@ class FolderRegistry(Registry):
         if self._latest_list()[0] == 0:
             self._write_list(1, versions)
 
+    def _run_folder(self, run_id: str) -> str:
+        return f"{self.folder}/runs/{run_id}"
+
+    def _run_as_dict(self, run: Run) -> dict:
+        """The folder of an own run is left out, so that the registry can be moved."""
+        is_own = run.folder == self._run_folder(run.run_id)
+        return asdict(run) | {"folder": None if is_own else run.folder}
+
+    def _run_from(self, saved: dict) -> Run:
+        folder = saved["folder"] or self._run_folder(saved["run_id"])
+        signature = tuple(Input(*entry) for entry in saved["signature"])
+        return Run(**saved | {"folder": folder, "signature": signature})
+
     def _latest_list(self) -> tuple[int, list[Version]]:
         names = files.visible_names(self.spark, f"{self.folder}/versions")
         if not names:
             return 0, []
         saved = json.loads(files.read_text(self.spark, f"{self.folder}/versions/{names[-1]}"))
-        versions = [Version(**{**entry, "run": Run.from_dict(entry["run"])}) for entry in saved]
+        versions = [Version(**{**entry, "run": self._run_from(entry["run"])}) for entry in saved]
         return int(names[-1].removesuffix(".json")), versions
 
     def _write_list(self, change_no: int, versions: Sequence[Version]) -> None:
         """Fails if someone else has made this change first."""
-        text = json.dumps([asdict(version) for version in versions], indent=2)
+        entries = [asdict(each) | {"run": self._run_as_dict(each.run)} for each in versions]
+        text = json.dumps(entries, indent=2)
         files.write_text(self.spark, f"{self.folder}/versions", f"{change_no:08}.json", text)
 
 

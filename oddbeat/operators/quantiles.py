@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddbeat.functions.numbers import exact_decimal
+from oddbeat.functions.numbers import exact_share
 from oddbeat.functions.sql_text import identifier, number
 from oddbeat.operators.frames import aggregate
 from oddbeat.operators.ordering import with_position
@@ -67,7 +67,7 @@ class Distribution:
         """Quantiles interpolated at rank ``fraction * (size - 1)``; None without values."""
         if self.size == 0:
             return [None] * len(fractions)
-        ranks = [exact_decimal(fraction) * (self.size - 1) for fraction in fractions]
+        ranks = [exact_share(fraction) * (self.size - 1) for fraction in fractions]
         values = self.at_ranks(end(rank) for rank in ranks for end in (math.floor, math.ceil))
         pairs = [(values[math.floor(rank)], values[math.ceil(rank)]) for rank in ranks]
         return [low + (high - low) * float(rank % 1) for rank, (low, high) in zip(ranks, pairs)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddbeat.functions.draws import DRAW_RANGE, as_fraction, draw, enough_for
-from oddbeat.functions.numbers import exact_decimal
+from oddbeat.functions.numbers import exact_share
 from oddbeat.operators.frames import aggregate
 from oddbeat.operators.groups import attach_to_groups, group_sizes
 from oddbeat.operators.ordering import with_position
@@ -28,7 +28,7 @@ def with_split(
     """
     drawn = draw("split", seed, id_col)
     draws = Distribution(rows.selectExpr(f"{drawn} AS drawn"), "drawn", DRAW_RANGE)
-    last = math.ceil(exact_decimal(test_share) * draws.size) - 1
+    last = math.ceil(exact_share(test_share) * draws.size) - 1
     in_test = f"{drawn} <= {draws.at_ranks([last])[last]}L" if last >= 0 else "false"
     return rows.selectExpr("*", f"if({in_test}, 'test', 'train') AS subset")
 
@@ -42,7 +42,7 @@ def with_picks(
     are ranked. That gives one cut per group, and the rows themselves are not shuffled.
     """
     drawn = draw("pick", seed, id_col)
-    quota = f"floor(_rows * {exact_decimal(share):f}BD)"
+    quota = f"floor(_rows * {exact_share(share):f}BD)"
     ids = rows.select(*keys, F.expr(f"{drawn} AS _drawn"))
     in_the_running = (
         attach_to_groups(ids, group_sizes(ids, keys), keys)

@@ -54,7 +54,7 @@ def overridden_settings(spark: SparkSession, settings: Mapping[str, object]) ->
             spark.conf.set(key, str(value))
         yield
     finally:
-        for key, value in previous.items():
+        for key, value in reversed(previous.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

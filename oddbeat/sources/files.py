@@ -19,6 +19,12 @@ def _pending_path(folder: str) -> str:
     return f"{folder}/_pending-{uuid.uuid4().hex}"
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same in any other application."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, located = _locate(spark, path)

@@ -5,20 +5,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddbeat.errors import OddbeatError
+from oddbeat.errors import SettingError
+from oddbeat.sources import files
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise OddbeatError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="oddbeat-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return files.absolute(spark, root)
+    if not context.master.startswith("local"):
+        raise SettingError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="oddbeat-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
@@ -28,5 +28,8 @@ def work_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a checkpoint in the shared folder, which outlives any executor."""
-    shared_root(rows.sparkSession)
+    root, context = shared_root(rows.sparkSession), rows.sparkSession.sparkContext
+    # Spark itself takes the folder from the setting only when the application starts.
+    if not f"{context.getCheckpointDir()}/".startswith(f"{root}/"):
+        context.setCheckpointDir(root)
     return rows.checkpoint()

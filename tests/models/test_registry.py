@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from oddbeat.errors import ModelNotFoundError
@@ -48,12 +50,14 @@ def test_saved_models_of_both_kinds_reload_unchanged(spark, tmp_path):
         IsolationForest(features=["wave", "reading_id"], trees=10).fit(rows),
         AutoencoderModel(network, [Input("wave"), Input("reading_id")], 0.3, Scaling(1.5, 90.0)),
     ]
-    registry = FolderRegistry(spark, str(tmp_path))
+    registry = FolderRegistry(spark, f"{tmp_path}/registry")
     for number, model in enumerate(models, start=1):
         run = registry.save_run(model, {"size": 1}, {"f1": 0.5})
         assert registry.promote(registry.register("waves", run)).number == number
         assert registry.record_of(run.run_id)["metrics"] == {"f1": 0.5}
-        elsewhere = open_registry(spark, str(tmp_path))
+        moved = shutil.copytree(tmp_path / "registry", tmp_path / f"moved{number}")
+        elsewhere = open_registry(spark, str(moved))
+        assert str(moved) in elsewhere.find("waves").run.folder
         for loaded in (registry.load_run(run.run_id), elsewhere.load("waves")):
             assert (loaded.signature, loaded.threshold) == (model.signature, model.threshold)
             assert loaded.transform(rows).collect() == model.transform(rows).collect()

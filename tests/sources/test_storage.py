@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from oddbeat.errors import OddbeatError
+from oddbeat.session import overridden_settings
 from oddbeat.sources import commits, json_lines, small
 from oddbeat.sources.commits import AppendTable, KeyedTable, publish_table, read_published
 from oddbeat.sources.tables import SCHEMAS, read_table
-from oddbeat.sources.workspace import shared_root, work_folder
+from oddbeat.sources.workspace import materialize, shared_root, work_folder
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -63,8 +64,15 @@ def test_plain_files_go_by_their_own_names(spark, tmp_path):
     assert {line.source_file for line in lines} == {"one.json.gz"}
 
 
-def test_work_goes_to_the_shared_folder(spark):
-    assert work_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_work_and_checkpoints_follow_the_shared_folder_setting(spark, tmp_path):
+    settings = {
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": False,
+        "spark.checkpoint.dir": tmp_path,
+    }
+    with overridden_settings(spark, settings):
+        assert work_folder(spark, None, "job").startswith(f"file:{tmp_path}/")
+        stored = materialize(spark.range(3))
+    assert stored.count() == 3 and list(tmp_path.glob("*/rdd-*/part-*"))
 
 
 def test_a_cluster_must_name_a_shared_folder():

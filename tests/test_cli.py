@@ -24,12 +24,20 @@ def test_a_job_takes_options_and_writes_its_result(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("option", "message"),
-    [("model=('nope','Staging')", "no version of 'nope'"), ("colour=red", "unexpected keyword")],
+    ("job", "option", "message"),
+    [
+        ("prediction_review", "--set=model=('nope','Staging')", "no version of 'nope'"),
+        ("prediction_review", "--set=colour=red", "unexpected keyword"),
+        ("fit_forest_scores", "--set=tress=5", "'tress' is not one of the settings"),
+        ("fit_forest_scores", "--set=trees=0", "trees: 0 is not a positive"),
+        ("fit_forest_scores", "--set=contamination=5", "contamination: a share must"),
+        ("split_train_test", "--set=test_share=25", "a share must lie between 0 and 1"),
+        ("split_train_test", "--data=/nowhere", "Path does not exist"),
+    ],
 )
-def test_mistakes_end_with_a_message(small_dir, option, message):
+def test_mistakes_end_with_a_message(small_dir, job, option, message):
     with pytest.raises(SystemExit, match=message):
-        cli.main(["run", "prediction_review", "--data", small_dir, "--set", option])
+        cli.main(["run", job, "--data", small_dir, option])
 
 
 def test_watching_scores_each_uploaded_file_once(spark, small_dir, tmp_path):
