@@ -14,7 +14,7 @@ class SettingError(OddbeatError, ValueError):
 
 
 class SignatureError(OddbeatError, ValueError):
-    """The rows lack an input that the model needs."""
+    """The rows lack a column that a model is to be fitted on or to reconstruct."""
 
 
 class TooFewRowsError(OddbeatError, ValueError):

@@ -1,6 +1,7 @@
 """What all detectors have in common: named inputs, a score and a threshold."""
 
 import copy
+import warnings
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
@@ -43,7 +44,7 @@ class Detector(Model):
     """A fitted model of any kind. ``transform`` adds ``score`` and ``prediction``.
 
     It works alike on batches and streams, and never shuffles. Inputs are matched by name. A row
-    with a null, NaN or infinite input is *unscored*: both columns are null.
+    with a missing, null, NaN or infinite input is *unscored*: both columns are null.
     """
 
     def __init__(self, signature: Sequence[Input], threshold: float | None):
@@ -64,7 +65,9 @@ class Detector(Model):
 
     def with_score(self, rows: DataFrame, score: str = "score") -> DataFrame:
         """Add the column ``score``. Higher is more anomalous."""
-        signature_of(rows, self.inputs)
+        if missing := sorted(set(self.inputs) - set(rows.columns)):
+            warnings.warn(f"all rows stay unscored: they lack the inputs {missing}", stacklevel=2)
+            return rows.withColumn(score, F.lit(None).cast("double"))
         return self._with_score(rows, score)
 
     def with_prediction(

@@ -80,8 +80,8 @@ class ForestScorer:
     def __init__(self, nodes: pa.Table, width: int):
         tree, node, feature, cut, size = (nodes[name].to_numpy() for name in NODE_COLUMNS)
         key, depth = tree.astype(np.int64) << 32 | node, np.frexp(node)[1] - 1
-        length = (depth + expected_path_length(size)) / expected_path_length(size.max())
-        trees = np.count_nonzero(node == 1)
+        trees, tree_rows = np.count_nonzero(node == 1), size[node == 1].max()
+        length = (depth + expected_path_length(size)) / expected_path_length(tree_rows)
         units = 2.0 ** np.floor(52 - np.log2(trees * length.max()))
         self._typical_total = trees * units
         order = np.argsort(key, kind="stable")

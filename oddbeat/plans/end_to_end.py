@@ -8,6 +8,7 @@ from oddbeat.operators.reports import hourly_activity
 from oddbeat.plans.ingest.labelled import export_readings, label_files, read_labelled_files
 from oddbeat.plans.inputs import READING_FOREST
 from oddbeat.plans.training.forests import train_and_save
+from oddbeat.session import side_by_side
 from oddbeat.sources import json_lines
 from oddbeat.sources.tables import SCHEMAS
 from oddbeat.sources.workspace import work_folder
@@ -35,13 +36,21 @@ def raw_files_to_hourly_report(
 
     registry = FolderRegistry(spark, f"{work_dir}/registry")
     readings = with_features(read_labelled_files(spark, labelled))
-    trained = train_and_save(readings, registry, **settings)
+    trained, landing = side_by_side(
+        spark,
+        lambda: train_and_save(readings, registry, **settings),
+        lambda: _land(spark, labelled, f"{work_dir}/landing"),
+    )
     version = registry.promote(registry.register(model_name, trained.run))
 
-    lines = json_lines.read_lines(spark, labelled)
-    landing = json_lines.write_lines(lines, f"{work_dir}/landing", json_lines.part_size(lines))
     arriving = json_lines.stream_records(spark, landing, SCHEMAS["labelled_readings"])
     scored = registry.load(model_name, PRODUCTION).transform(with_features(arriving))
     table = ResultTable(spark, f"{work_dir}/results/{version.run.run_id}")
     run_until_caught_up(spark, table.appending(scored))
     return hourly_activity(table.snapshot(), more_than).orderBy("hour", "device_id")
+
+
+def _land(spark: SparkSession, folder: str, path: str) -> str:
+    """Copy a folder of JSON files, on the executors, into a new landing folder at ``path``."""
+    lines = json_lines.read_lines(spark, folder)
+    return json_lines.write_lines(lines, path, json_lines.volume_of(lines).part_rows)

@@ -47,7 +47,7 @@ def export_readings(spark: SparkSession, data_dir: str, table: str, path: str) -
     """Write a table of readings out as the JSON files that it archives. Returns their folder."""
     readings = read_table(spark, data_dir, table)
     by_file = json_lines.gathered_by_file(readings, "reading_id")
-    return json_lines.write_records(by_file, path, json_lines.part_size(readings))
+    return json_lines.write_records(by_file, path, json_lines.volume_of(readings).part_rows)
 
 
 def label_files(
@@ -55,16 +55,15 @@ def label_files(
 ) -> str:
     """Label a folder of raw JSON files, check that no row was lost, and return the new folder."""
     raw = json_lines.read_records(spark, raw_folder, SCHEMAS["raw_readings"])
-    labelled, part_rows, expected = side_by_side(
+    labelled, volume = side_by_side(
         spark,
         lambda: plant_outliers(as_signals(raw), outlier_share, seed=seed),
-        lambda: json_lines.part_size(raw),
-        raw.count,
+        lambda: json_lines.volume_of(raw),
     )
-    folder = json_lines.write_records(labelled, path, part_rows)
+    folder = json_lines.write_records(labelled, path, volume.part_rows)
     readable = read_labelled_files(spark, folder).where("anomaly IS NOT NULL").count()
-    if readable != expected:
-        raise VerificationError(f"labelled {expected:,} readings, but read back {readable:,}")
+    if readable != volume.rows:
+        raise VerificationError(f"labelled {volume.rows:,} readings, but read back {readable:,}")
     return folder
 
 

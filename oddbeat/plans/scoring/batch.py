@@ -44,10 +44,10 @@ def score_landed_batch(
     """
     detector = load_model(spark, data_dir, model)
     if landing_dir is None:
-        archived = read_table(spark, data_dir, "landing_lines")
+        lines = read_table(spark, data_dir, "landing_lines")
         path = f"{work_folder(spark, work_dir, 'scoring')}/restored_files"
-        by_file = json_lines.gathered_by_file(archived, "line_id")
-        landing_dir = json_lines.write_lines(by_file, path, json_lines.part_size(archived))
+        by_file = json_lines.gathered_by_file(lines, "line_id")
+        landing_dir = json_lines.write_lines(by_file, path, json_lines.volume_of(lines).part_rows)
     scored = score_lines(json_lines.read_lines(spark, landing_dir), detector)
     return scored.select("source_file", *FEATURES, "prediction")
 

@@ -4,13 +4,16 @@ Gzip cannot be split, so a large source file is stored as several parts that are
 The readers also take folders of plain files, as devices upload them. Those go by their own names.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from oddbeat.sources import files
 from oddbeat.sources.commits import CommitFolder
 
-_PART_ROWS_RANGE = (5_000, 1_000_000)
+_MIN_PART_ROWS = 5_000
+_MAX_PART_ROWS = 1_000_000
 
 
 def gathered_by_file(rows: DataFrame, id_col: str) -> DataFrame:
@@ -18,24 +21,31 @@ def gathered_by_file(rows: DataFrame, id_col: str) -> DataFrame:
     return rows.repartitionByRange("source_file", id_col)
 
 
-def part_size(rows: DataFrame) -> int:
-    """How many of these rows to write to one part: as many as an average file has.
+class Volume(NamedTuple):
+    """How many rows there are, and how many of them to write to one part."""
+
+    rows: int
+    part_rows: int
+
+
+def volume_of(rows: DataFrame) -> Volume:
+    """Count the rows, and size a part like an average file.
 
     Spark packs the largest parts of a folder into the same task. If those of a huge file were much
     larger than the rest, one task would read most of it.
     """
     total, names = rows.selectExpr("count(*)", "approx_count_distinct(source_file, 0.1)").first()
     parts = max(names, rows.sparkSession.sparkContext.defaultParallelism)
-    return min(max(total // parts, _PART_ROWS_RANGE[0]), _PART_ROWS_RANGE[1])
+    return Volume(total, min(max(total // parts, _MIN_PART_ROWS), _MAX_PART_ROWS))
 
 
-def write_records(rows: DataFrame, path: str, part_rows: int = _PART_ROWS_RANGE[1]) -> str:
+def write_records(rows: DataFrame, path: str, part_rows: int = _MAX_PART_ROWS) -> str:
     """Write rows as JSON objects, as the next commit at ``path``. Returns the commit's folder."""
     writer = _writer(rows, part_rows).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return CommitFolder(rows.sparkSession, path).commit(writer.json)
 
 
-def write_lines(lines: DataFrame, path: str, part_rows: int = _PART_ROWS_RANGE[1]) -> str:
+def write_lines(lines: DataFrame, path: str, part_rows: int = _MAX_PART_ROWS) -> str:
     """As :func:`write_records`, for each ``line_text`` unchanged, valid JSON or not."""
     writer = _writer(lines.select("source_file", "line_text"), part_rows)
     return CommitFolder(lines.sparkSession, path).commit(writer.text)

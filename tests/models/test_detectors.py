@@ -67,7 +67,9 @@ def test_clear_failures(spark, rows):
     estimator = IsolationForest(**SETTINGS)
     forest = estimator.grow(rows)
     with pytest.raises(SignatureError, match="'b'"):
-        forest.transform(rows.drop("b"))
+        estimator.fit(rows.drop("b"))
+    with pytest.warns(UserWarning, match="unscored.*'b'"):
+        assert {row.prediction for row in forest.transform(rows.drop("b")).collect()} == {None}
     with overridden_settings(spark, {MAX_FOREST_NODES.key: 10}), pytest.raises(SizeLimitError):
         forest.transform(rows)
     with pytest.raises(TooFewRowsError):
