@@ -19,7 +19,7 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per group, or one in all without ``keys``, with aggregates given as SQL text."""
     named = (F.expr(f"{text} AS {identifier(name)}") for name, text in aggregates.items())
     return rows.groupBy(*keys).agg(*named)
