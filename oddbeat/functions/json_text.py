@@ -18,6 +18,9 @@ _INTEGER = r"-?(?:[1-9]\d*|0)"
 _NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][-+]?\d+)?"
 # Invalid UTF-8 reaches a pattern as U+FFFD.
 _PLAIN_TEXT = r'[^"\\\x00-\x1f\x{FFFD}]*'
+_STRING = rf'"{_PLAIN_TEXT}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN_TEXT})*+"'
+_AFTER_MEMBER = r'(?:, ?(?=")|(?=\}))'
+_ORDINARY_DEPTH = 3
 _IN_BRACES = string(r"(?s)\A\s*\{(.*)\}\s*\z")
 _TRIMMED = string(r"(?s)\S(?:.*\S)?")
 _NOTHING = "(?!)"
@@ -60,23 +63,41 @@ FITS = {
 }
 
 
-def flat_tokens(line: str, fields: Mapping[str, Fit]) -> str:
-    """Read a *flat* object, one without nesting or escapes as nearly every line is, in one match.
+def _any_value(depth: int) -> str:
+    """A pattern for a valid value that nests at most so deep."""
+    scalar = f"{_NUMBER}|{_STRING}|true|false|null"
+    if depth == 0:
+        return scalar
+    inner = _any_value(depth - 1)
+    array = rf"\[(?:(?:{inner})(?:, ?+(?!\])|(?=\])))*+\]"
+    return rf"{scalar}|{array}|\{{(?:{_STRING}: ?(?:{inner}){_AFTER_MEMBER})*+\}}"
 
-    Gives an array: the token of each field, the token of some value that fits no field, and then
-    "{" if the line is a flat object at all. What is absent is empty.
+
+def ordinary_tokens(line: str, fields: Mapping[str, Fit]) -> str:
+    """Read an *ordinary* object, which nearly every line is, in one match.
+
+    Such an object has plain keys, little white space and shallow nesting, and its fields hold no
+    escapes or nested values. Gives an array: the token of each field, something if there is a value
+    that fits no field, and then "{" if the line is ordinary at all. What is absent is empty.
     """
-    keyed = [*((_key_pattern(key), fit) for key, fit in fields.items()), (r"\w*", ANY_VALUE)]
-    member = "|".join(f'{key}": ?(?:{fit.bare}|{fit.quoted})' for key, fit in keyed)
-    pattern = rf'\A(\{{)(?:"(?:{member}|\w*": ?null)(?:, ?(?=")|(?=\}})))*+\}}\z|(?s:.+)'
-    groups = "\n".join(f"${2 * at + 2}${2 * at + 3}" for at in range(len(keyed))) + "\n$1"
+    keys = [_key_pattern(key) for key in fields]
+    simple = [
+        f'{key}": ?(?:{fit.bare}|{fit.quoted})'
+        for key, fit in zip([*keys, r"\w*"], [*fields.values(), ANY_VALUE])
+    ]
+    unknown = rf'(?!(?:{"|".join([*keys, _NOTHING])})")\w*"(:) ?(?:{_any_value(_ORDINARY_DEPTH)})'
+    member = "|".join([*simple, r'\w*": ?null', unknown])
+    pattern = rf'\A(\{{)(?:"(?:{member}){_AFTER_MEMBER})*+\}}\z|(?s:.+)'
+    pairs = "\n".join(f"${2 * at + 2}${2 * at + 3}" for at in range(len(simple)))
+    groups = f"{pairs}${2 * len(simple) + 2}\n$1"
     return f"split(regexp_replace({line}, {string(pattern)}, {string(groups)}), '\\n')"
 
 
-def flat_members(line: str) -> str:
-    """As :func:`members`, but ten times faster and only for a flat object."""
-    member = string(r'"([^"]*)": ?(?:null|("[^"]*|[^,}]*)"?)')
-    return keyed_tokens(*(f"regexp_extract_all({line}, {member}, {group})" for group in (1, 2)))
+def ordinary_members(line: str) -> str:
+    """As :func:`members`, but much faster and only for an ordinary object."""
+    member = string(rf'"([^"]*)": ?({_any_value(_ORDINARY_DEPTH)})')
+    keys, values = (f"regexp_extract_all({line}, {member}, {group})" for group in (1, 2))
+    return keyed_tokens(keys, f"transform({values}, written -> {_token('written')})")
 
 
 def keyed_tokens(keys: str, tokens: str) -> str:
@@ -118,10 +139,14 @@ def members(line: str) -> str:
         seen -> transform(
             array_repeat(0, int((size(seen.cuts) - 1) / 2)),
             (unused, i) -> array({_after_cut(line, "2 * i")}, {_after_cut(line, "2 * i + 1")})))"""
-    return f"""transform({as_written}, pair -> named_struct(
-        'key', string(try_parse_json(pair[0])),
-        'token', CASE WHEN startswith(pair[1], '"') THEN '"' || string(try_parse_json(pair[1]))
-                      WHEN pair[1] = 'null' THEN '' ELSE pair[1] END))"""
+    key, token = "string(try_parse_json(pair[0]))", _token("pair[1]")
+    return f"transform({as_written}, pair -> named_struct('key', {key}, 'token', {token}))"
+
+
+def _token(written: str) -> str:
+    return f"""CASE WHEN NOT startswith({written}, '"') THEN if({written} = 'null', '', {written})
+                    WHEN contains({written}, '\\\\') THEN '"' || string(try_parse_json({written}))
+                    ELSE substring_index({written}, '"', 2) END"""
 
 
 def _after_cut(line: str, cut_no: str) -> str:

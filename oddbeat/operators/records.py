@@ -104,17 +104,17 @@ def _fit(field: T.StructField) -> json_text.Fit:
 def _taken_apart(lines: DataFrame, fits: Mapping[str, json_text.Fit]) -> DataFrame:
     """Add ``_tokens``, the values that fit, which is null unless the line is one object.
 
-    For the few objects that are not flat, ``_members`` lists all values.
+    For the few objects that are not ordinary, ``_members`` lists all values.
     """
-    is_flat = f"get(_flat, {len(fits) + 1}) <=> '{{'"
-    flat = json_text.flat_tokens("line_text", fits)
-    is_nested = f"NOT {is_flat} AND {json_text.is_one_object('line_text')}"
-    listed = lines.selectExpr("*", f"{flat} AS _flat").selectExpr(
-        "*", f"if({is_nested}, {json_text.members('line_text')}, NULL) AS _members"
+    is_ordinary = f"get(_matched, {len(fits) + 1}) <=> '{{'"
+    matched = json_text.ordinary_tokens("line_text", fits)
+    is_unusual = f"NOT {is_ordinary} AND {json_text.is_one_object('line_text')}"
+    listed = lines.selectExpr("*", f"{matched} AS _matched").selectExpr(
+        "*", f"if({is_unusual}, {json_text.members('line_text')}, NULL) AS _members"
     )
     looked_up = json_text.fitting_tokens("_members", fits)
-    tokens = f"CASE WHEN {is_flat} THEN _flat WHEN _members IS NOT NULL THEN {looked_up} END"
-    return computed_once(listed, {"_tokens": tokens, "_members": "_members"}).drop("_flat")
+    tokens = f"if({is_ordinary}, _matched, if(_members IS NULL, NULL, {looked_up}))"
+    return computed_once(listed, {"_tokens": tokens, "_members": "_members"}).drop("_matched")
 
 
 def _has_others(keys: Sequence[str]) -> str:
@@ -125,7 +125,7 @@ def _all_members(keys: Sequence[str]) -> str:
     known = json_text.keyed_tokens(
         f"array({', '.join(map(string, keys))})", f"slice(_tokens, 1, {len(keys)})"
     )
-    listed = f"coalesce(_members, {json_text.flat_members('line_text')})"
+    listed = f"coalesce(_members, {json_text.ordinary_members('line_text')})"
     return f"if({_has_others(keys)}, {listed}, {known})"
 
 

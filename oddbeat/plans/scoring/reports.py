@@ -8,7 +8,7 @@ from oddbeat.models.registry import Staged
 from oddbeat.operators import reports
 from oddbeat.operators.features import IS_COMPLETE
 from oddbeat.plans.inputs import PRODUCTION_FOREST, scored_landed
-from oddbeat.sources.tables import read_table
+from oddbeat.sources.tables import read_spread
 
 USUAL_RANGE = {"p005": 0.005, "p500": 0.5, "p995": 0.995}
 
@@ -46,4 +46,4 @@ def device_signal_ranges_approx(
     spark: SparkSession, data_dir: str, *, fractions: Mapping[str, float] = USUAL_RANGE
 ) -> DataFrame:
     """Estimate each device's usual range of every signal, as a yardstick for flagged values."""
-    return reports.signal_ranges(read_table(spark, data_dir, "labelled_readings"), fractions)
+    return reports.signal_ranges(read_spread(spark, data_dir, "labelled_readings"), fractions)

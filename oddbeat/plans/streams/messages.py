@@ -10,7 +10,7 @@ from oddbeat.operators.reports import DEVICE_HOUR
 from oddbeat.plans.inputs import PRODUCTION_AUTOENCODER, PRODUCTION_FOREST, load_model
 from oddbeat.readings import SIGNALS
 from oddbeat.sources.commits import KeyedTable
-from oddbeat.sources.tables import read_spread, read_table
+from oddbeat.sources.tables import read_spread
 from oddbeat.sources.workspace import work_folder
 from oddbeat.streaming import bus
 from oddbeat.streaming.alerts import WindowAlerts
@@ -71,7 +71,7 @@ def stream_window_alerts(
 ) -> DataFrame:
     """Score sensor series as their points arrive, with an alert per badly reconstructed window."""
     work_dir = work_folder(spark, work_dir, "stream")
-    archive = read_table(spark, data_dir, "series_points")
+    archive = read_spread(spark, data_dir, "series_points")
     replay = Replay.by_time(archive, work_dir, "received_at", deliveries)
     alerts = WindowAlerts(spark, work_dir, load_model(spark, data_dir, model))
     replay.play(lambda: run_until_caught_up(spark, alerts.watching(replay.stream())))

@@ -28,9 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table of readings ahead of costly per-row work.
+    """Scan an input table ahead of costly per-row work.
 
-    A table with too few splits to keep the cores busy is dealt out by its id. A large table has
+    A table with too few splits to keep the cores busy is dealt out to them. A large table has
     enough splits and is not shuffled.
     """
     scan = read_table(spark, data_dir, name)
@@ -58,4 +58,6 @@ def _leaves_cores_idle(scan: DataFrame) -> bool:
 
 
 def _over_all_cores(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+    # Dealing rows out by a unique id, where there is one, spares Spark a local sort.
+    ids = [name for name in rows.columns if name in ("reading_id", "line_id")]
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *ids)

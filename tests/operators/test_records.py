@@ -23,6 +23,8 @@ VALUES = (
     *("true", "false", "null", "nul", "'a'", '""', '" 1"', '"1 "', '"12"', '"1e2"', '"0x10"'),
     *('"1d"', '"\\u0031"', '"null"', '"a\\"b\\\\"', '"\\q"', '"tab\there"', '"},{:"', '"$1 ${x}"'),
     *('"同期 🔋"', '" "', "[]", "{}", "[1 , 2.50]", '{"z":1, "a":{"b":"]"}}', "[1,]", "[1"),
+    *('{"a":[1, "\\n", {"b":null}]}', "[[[[[1]]]]]", "[1, ]", "[,1]", '{"a":1,}', '{"a"}', "[01]"),
+    *('"\\u12"', '"\\ud83d\\udd0b\\/"', '"�"', "[1}", '{"a":1]', "[1 2]", "{1:2}"),
 )
 KEYS = (*by_hand.FIELDS, "Signal_1", "note", "", "a b", 'q\\"', "é")
 ENDINGS = ("", "", "", "", " ", "\t", ",", "]", "}", " x", "{}", ",1", ',"k":1')
