@@ -1,4 +1,7 @@
-"""Jobs that look at the landed JSON files before any model does."""
+"""Jobs that look at the landed JSON files before any model does.
+
+Those that take ``landing_dir`` read the files in that folder instead of the table of landed lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,16 +11,18 @@ from oddbeat.operators import audits
 from oddbeat.operators.features import with_features
 from oddbeat.operators.records import IS_RECORD, parse_records, schema_of_kinds
 from oddbeat.plans.inputs import landed_lines
-from oddbeat.sources import small
+from oddbeat.sources import json_lines, small
 from oddbeat.sources.commits import publish_table, read_published
 from oddbeat.sources.schemas import MAX_FIELDS
 from oddbeat.sources.tables import read_table
 from oddbeat.sources.workspace import work_folder
 
 
-def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_audit(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """Show which files have landed, how large they are and how many lines can be read."""
-    return audits.file_audit(landed_lines(spark, data_dir))
+    return audits.file_audit(_lines(spark, data_dir, landing_dir))
 
 
 def infer_landing_schema(
@@ -44,14 +49,18 @@ def rescue_drifted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr("line_id", "inline(rescued)")
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """Show which fields drift from the schema, since when, and on how many files and devices."""
-    return audits.drift_report(landed_lines(spark, data_dir))
+    return audits.drift_report(_lines(spark, data_dir, landing_dir))
 
 
-def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per file how long readings took to land, which limits how soon they are judged."""
-    return audits.arrival_delays(landed_lines(spark, data_dir))
+def arrival_delay_report(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
+    """Measure per file how long readings took to land, which limits how soon they are scored."""
+    return audits.arrival_delays(_lines(spark, data_dir, landing_dir))
 
 
 def quarantine_incomplete_records(
@@ -76,3 +85,9 @@ def quarantine_incomplete_records(
         raise VerificationError(f"{landed:,} records landed, but the tables hold {written}")
     quarantine = stored.where("verdict = 'quarantined'")
     return quarantine.select("line_id", "source_file", "reason", "line_text")
+
+
+def _lines(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    if landing_dir:
+        return json_lines.read_lines(spark, landing_dir)
+    return landed_lines(spark, data_dir)

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from oddbeat import plans
 from oddbeat.errors import OddbeatError
 from oddbeat.session import overridden_settings
 from oddbeat.sources import commits, json_lines, small
@@ -62,6 +63,8 @@ def test_plain_files_go_by_their_own_names(spark, tmp_path):
     lines = json_lines.read_lines(spark, str(tmp_path)).collect()
     assert [line.line_text for line in lines] == ['{"device_id":1}', "", "not json"]
     assert {line.source_file for line in lines} == {"one.json.gz"}
+    [audit] = plans.landing_file_audit(spark, "", landing_dir=str(tmp_path)).collect()
+    assert (audit.readable_records, audit.blank_lines, audit.corrupt_lines) == (1, 1, 1)
 
 
 def test_work_and_checkpoints_follow_the_shared_folder_setting(spark, tmp_path):
