@@ -39,10 +39,10 @@ def windows_of(data_dir):
     return np.array([row["window_values"] for row in rows])
 
 
-def test_train_and_register_forest(spark, medium_dir, work):
+def test_train_and_register_forest(spark, data_dir, work):
     options, registry = work
-    result = rows_of(plans.train_and_register_forest(spark, medium_dir, **options))
-    found, size = {row.pop("evaluation"): row for row in result}, len(sql_rows(medium_dir, USABLE))
+    result = rows_of(plans.train_and_register_forest(spark, data_dir, **options))
+    found, size = {row.pop("evaluation"): row for row in result}, len(sql_rows(data_dir, USABLE))
     train, test = found["train"], found["test"]
     assert test == found["test_by_run"] == found["test_by_stage"]
     assert (test["records"], train["records"] + test["records"]) == (math.ceil(size / 4), size)
@@ -73,6 +73,22 @@ def test_only_a_better_candidate_is_promoted(spark, medium_dir, work, contaminat
     assert registry.find("reading_forest", "Production").number == winner.model_version
 
 
+def test_both_contenders_are_counted_on_the_same_held_out_rows(spark, hostile_dir, work):
+    options, registry = work
+    result = plans.retrain_and_promote_forest(spark, hostile_dir, trees=50, **options).collect()
+    runs = {each.number: each.run for each in registry.versions() if each.name == "reading_forest"}
+    listed = spark.read.parquet(f"{runs[max(runs)].folder}/training_predictions.parquet")
+    trained_on = [row.reading_id for row in listed.collect()]
+    held_out = sql_rows(hostile_dir, f"{USABLE} AND reading_id NOT IN {trained_on}")
+    for row in result:
+        model = registry.model_of(runs[row.model_version])
+        points = [[reading[name] for name in model.inputs] for reading in held_out]
+        scores = by_hand.forest_scores(rows_of(model.nodes), points)
+        labels = [each["anomaly"] for each, s in zip(held_out, scores) if s > model.threshold]
+        assert row.test_records == len(held_out)
+        assert (row.tp, row.fp) == (labels.count(-1), labels.count(1))
+
+
 def test_fit_forest_nodes(spark, data_dir):
     rows = plans.fit_forest_nodes(spark, data_dir).collect()
     nodes = {(row.tree_no, row.node_no): row for row in rows}
@@ -88,21 +104,21 @@ def test_fit_forest_nodes(spark, data_dir):
             assert (len(children), sum(children)) == (2, node.node_size)
 
 
-def test_fit_forest_scores(spark, medium_dir):
-    rows = with_readings(plans.fit_forest_scores(spark, medium_dir), medium_dir)
+def test_fit_forest_scores(spark, data_dir):
+    rows = with_readings(plans.fit_forest_scores(spark, data_dir), data_dir)
     assert all((row["score"] is not None) == row["is_complete"] for row in rows)
     scored = [row for row in rows if row["is_complete"]]
     assert_top_half_percent_flagged(scored)
     assert by_hand.roc_auc(scored) > 0.9
-    redrawn = plans.fit_forest_scores(spark, medium_dir, seed=1)
+    redrawn = plans.fit_forest_scores(spark, data_dir, seed=1)
     other = dict(redrawn.select("reading_id", "score").collect())
     assert 0 < max(abs(row["score"] - other[row["reading_id"]]) for row in scored) < 0.04
 
 
-def test_grow_stored_forest(spark, medium_dir, work):
+def test_grow_stored_forest(spark, data_dir, work):
     options, registry = work
-    rows = with_readings(plans.grow_stored_forest(spark, medium_dir, **options), medium_dir)
-    stored = sql_rows(medium_dir, "FROM labelled_scored_by_staging WHERE score IS NOT NULL")
+    rows = with_readings(plans.grow_stored_forest(spark, data_dir, **options), data_dir)
+    stored = sql_rows(data_dir, "FROM labelled_scored_by_staging WHERE score IS NOT NULL")
     assert {row["reading_id"]: row["old_score"] for row in rows} == pytest.approx(
         {row["reading_id"]: row["score"] for row in stored}
     )
@@ -116,9 +132,9 @@ def test_grow_stored_forest(spark, medium_dir, work):
     )
 
 
-def test_fit_forest_per_device(spark, medium_dir, tmp_path):
-    result = plans.fit_forest_per_device(spark, medium_dir, work_dir=str(tmp_path))
-    rows = with_readings(result, medium_dir)
+def test_fit_forest_per_device(spark, data_dir, tmp_path):
+    result = plans.fit_forest_per_device(spark, data_dir, work_dir=str(tmp_path))
+    rows = with_readings(result, data_dir)
     devices = {row["device_id"] for row in rows}
     for device in devices:
         assert_top_half_percent_flagged([row for row in rows if row["device_id"] == device])
@@ -137,9 +153,9 @@ def test_forest_parameter_search(spark, data_dir):
             assert strict.threshold >= lax.threshold and strict.tp <= lax.tp and strict.fp <= lax.fp
 
 
-def test_forest_feature_comparison(spark, medium_dir):
-    rows = plans.forest_feature_comparison(spark, medium_dir).collect()
-    size = len(sql_rows(medium_dir, f"{USABLE} AND signal_3 != 0"))
+def test_forest_feature_comparison(spark, data_dir):
+    rows = plans.forest_feature_comparison(spark, data_dir).collect()
+    size = len(sql_rows(data_dir, f"{USABLE} AND signal_3 != 0"))
     assert sorted(row.feature_set for row in rows) == ["all", "ratios", "signals"]
     for row in rows:
         assert row.test_records == math.ceil(size / 4) == size - row.train_records
@@ -195,7 +211,7 @@ def test_autoencoder_loss_curve(spark, hostile_dir):
     assert [row.loss for row in curve] == pytest.approx(losses[9::10], rel=1e-10)
 
 
-def test_finetuning_survives_a_crash_after_the_halfway_stop(spark, small_dir, work, monkeypatch):
+def test_finetuning_survives_a_crash_after_the_halfway_stop(spark, hostile_dir, work, monkeypatch):
     options, registry = work
     run, resumed_at = Training.run, []
 
@@ -207,12 +223,12 @@ def test_finetuning_survives_a_crash_after_the_halfway_stop(spark, small_dir, wo
 
     monkeypatch.setattr(Training, "run", crash_once_in_second_half)
     with pytest.raises(OSError, match="power cut"):
-        plans.finetune_autoencoder_weights(spark, small_dir, **options)
-    rows = plans.finetune_autoencoder_weights(spark, small_dir, **options).collect()
+        plans.finetune_autoencoder_weights(spark, hostile_dir, **options)
+    rows = plans.finetune_autoencoder_weights(spark, hostile_dir, **options).collect()
     assert resumed_at == [0, 50, 50] and len({row[:3] for row in rows}) == 142
 
     start = registry.load("window_autoencoder").network.layers()
-    layers, _ = by_hand.adam(start, windows_of(small_dir), epochs=100)
+    layers, _ = by_hand.adam(start, windows_of(hostile_dir), epochs=100)
     for layer_no, output_no, input_no, *weights in rows:
         expected = [np.column_stack(net[layer_no])[output_no, input_no] for net in (start, layers)]
         assert weights == pytest.approx(expected, abs=1e-10)
