@@ -6,9 +6,15 @@ import numpy as np
 import pytest
 
 from oddbeat import plans
+from oddbeat.models.forest import IsolationForest
 from oddbeat.models.network import Network
 from oddbeat.models.registry import FolderRegistry, TableRegistry
 from oddbeat.models.training import Training
+from oddbeat.operators.features import with_step_ratios
+from oddbeat.operators.sampling import IS_TEST, IS_TRAIN
+from oddbeat.plans.inputs import labelled_features
+from oddbeat.plans.training.forests import with_holdout
+from oddbeat.plans.training.tuning import FEATURE_SETS
 from oddbeat.sources.commits import read_published
 from tests.support import by_hand
 from tests.support.compare import rows_of, sql_rows
@@ -156,10 +162,15 @@ def test_forest_parameter_search(spark, data_dir):
 def test_forest_feature_comparison(spark, data_dir):
     rows = plans.forest_feature_comparison(spark, data_dir).collect()
     size = len(sql_rows(data_dir, f"{USABLE} AND signal_3 != 0"))
+    walked = labelled_features(spark, data_dir).where("signal_3 != 0")
+    split = with_step_ratios(with_holdout(walked))
     assert sorted(row.feature_set for row in rows) == ["all", "ratios", "signals"]
     for row in rows:
         assert row.test_records == math.ceil(size / 4) == size - row.train_records
-        assert row.test_outliers >= 20 and row.roc_auc > 0.9
+        forest = IsolationForest(features=FEATURE_SETS[row.feature_set]).grow(split.where(IS_TRAIN))
+        held_out = rows_of(forest.with_score(split.where(IS_TEST)))
+        assert row.test_outliers == sum(reading["anomaly"] == -1 for reading in held_out)
+        assert row.roc_auc == pytest.approx(by_hand.roc_auc(held_out)) and row.roc_auc > 0.9
 
 
 def assert_judged_by(model, rows, windows):
