@@ -79,18 +79,26 @@ def ordinary_tokens(line: str, fields: Mapping[str, Fit]) -> str:
     Such an object has plain keys, little white space and shallow nesting, and its fields hold no
     escapes or nested values. Gives an array: the token of each field, something if there is a value
     that fits no field, and then "{" if the line is ordinary at all. What is absent is empty.
+
+    With a number field ``a`` and a string field ``b``, the line ``{"b":"x","c":true,"a":"12"}``
+    gives ``12``, ``"x``, ``true`` and ``{``.
     """
     keys = [_key_pattern(key) for key in fields]
+    # One way for a member to match per field, then one for any other simple value. Each has two
+    # groups, for a bare and a quoted value. The member's opening quote is matched ahead of them.
     simple = [
         f'{key}": ?(?:{fit.bare}|{fit.quoted})'
         for key, fit in zip([*keys, r"\w*"], [*fields.values(), ANY_VALUE])
     ]
-    unknown = rf'(?!(?:{"|".join([*keys, _NOTHING])})")\w*"(:) ?(?:{_any_value(_ORDINARY_DEPTH)})'
-    member = "|".join([*simple, r'\w*": ?null', unknown])
+    is_no_field = f'(?!(?:{"|".join([*keys, _NOTHING])})")'
+    nested_or_escaped = rf'{is_no_field}\w*"(:) ?(?:{_any_value(_ORDINARY_DEPTH)})'
+    member = "|".join([*simple, r'\w*": ?null', nested_or_escaped])
+    # The last alternative swallows any other line, and leaves all groups empty.
     pattern = rf'\A(\{{)(?:"(?:{member}){_AFTER_MEMBER})*+\}}\z|(?s:.+)'
-    pairs = "\n".join(f"${2 * at + 2}${2 * at + 3}" for at in range(len(simple)))
-    groups = f"{pairs}${2 * len(simple) + 2}\n$1"
-    return f"split(regexp_replace({line}, {string(pattern)}, {string(groups)}), '\\n')"
+    # The line is replaced by its groups with line breaks between, which no token can hold.
+    tokens = "\n".join(f"${2 * at + 2}${2 * at + 3}" for at in range(len(simple)))
+    replacement = f"{tokens}${2 * len(simple) + 2}\n$1"
+    return f"split(regexp_replace({line}, {string(pattern)}, {string(replacement)}), '\\n')"
 
 
 def ordinary_members(line: str) -> str:

@@ -17,7 +17,8 @@ from oddbeat.functions.numbers import all_finite, exact_share
 from oddbeat.functions.sql_text import identifier
 from oddbeat.models.detector import prediction_from
 from oddbeat.models.forest import ForestParams, pool_matrix
-from oddbeat.models.trees import ForestScorer, grow_trees
+from oddbeat.models.leaf_index import ForestScorer
+from oddbeat.models.trees import grow_trees
 from oddbeat.operators.groups import attach_to_groups, group_sizes
 from oddbeat.operators.quantiles import quantiles_by_group
 from oddbeat.settings import MAX_GROUP_ROWS

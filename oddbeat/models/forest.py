@@ -15,8 +15,9 @@ from oddbeat.functions.draws import draw, enough_for
 from oddbeat.functions.numbers import all_finite, exact_share
 from oddbeat.functions.sql_text import identifier
 from oddbeat.models.detector import Detector, Input, ScoreFunction, batch_score, signature_of
+from oddbeat.models.leaf_index import ForestScorer
 from oddbeat.models.params import NamedSettings, positive_count, setting, share
-from oddbeat.models.trees import NODE_COLUMNS, NODE_SCHEMA, ForestScorer, grow_trees
+from oddbeat.models.trees import NODE_COLUMNS, NODE_SCHEMA, grow_trees
 from oddbeat.operators.quantiles import Distribution
 from oddbeat.readings import FEATURES
 from oddbeat.settings import MAX_FOREST_NODES

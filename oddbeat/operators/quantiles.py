@@ -76,7 +76,8 @@ class Distribution:
         inside = [f"value >= {number(p.low)} AND value <= {number(p.high)}" for p in parents]
 
         def per_parent(results: Iterable[object]) -> str:
-            return f"CASE {' '.join(f'WHEN {a} THEN {b}' for a, b in zip(inside, results))} END"
+            cases = (f"WHEN {test} THEN {result}" for test, result in zip(inside, results))
+            return f"CASE {' '.join(cases)} END"
 
         parts = [parent.part_of("value") for parent in parents]
         keyed = self._values.where(" OR ".join(inside)).selectExpr(
@@ -88,10 +89,10 @@ class Distribution:
         summary = aggregate(
             keyed, ["parent", "part", "exact"], low="min(value)", high="max(value)", size="count(*)"
         )
+        # Bounded: each parent gives at most one row more than BINS_PER_PASS.
+        found = summary.select("low", "high", "size", "parent").collect()
         next_rank, bins = [parent.first_rank for parent in parents], []
-        for low, high, size, parent in sorted(
-            summary.select("low", "high", "size", "parent").collect()
-        ):
+        for low, high, size, parent in sorted(found):
             bins.append(_Bin(next_rank[parent], size, low, high))
             next_rank[parent] += size
         return bins

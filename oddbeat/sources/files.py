@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _path(spark: SparkSession, path: str):
@@ -19,6 +20,14 @@ def _pending_path(folder: str) -> str:
     return f"{folder}/_pending-{uuid.uuid4().hex}"
 
 
+def stream_reader(spark: SparkSession, **options) -> DataStreamReader:
+    """A reader for file streams that takes every new file, however old its modification time.
+
+    By default, Spark silently skips files that are a week older than the newest it has seen.
+    """
+    return spark.readStream.options(**{"maxFileAge": "36500d"} | options)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in a form that means the same in any other application."""
     file_system, located = _locate(spark, path)

@@ -58,7 +58,7 @@ def read_records(spark: SparkSession, folder: str, schema: str | None = None) ->
 
 def stream_records(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
     """As :func:`read_records`, as a stream that picks up new files."""
-    return _with_source_file(spark.readStream.options(**options).json(folder, schema))
+    return _with_source_file(files.stream_reader(spark, **options).json(folder, schema))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """As :func:`read_lines`, as a stream that picks up new files."""
-    return _as_lines(spark.readStream.options(**options).text(folder))
+    return _as_lines(files.stream_reader(spark, **options).text(folder))
 
 
 def _writer(rows: DataFrame, part_rows: int) -> DataFrameWriter:

@@ -39,19 +39,22 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in place as a stream. Files that are added to it later are picked up."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
-    # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-    is_folder = files.is_folder(spark, f"{data_dir}/{name}.parquet")
-    stream = reader.parquet(f"{data_dir}/{name if is_folder else '{' + name + '}'}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if not files.is_folder(spark, path):
+        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+        path = f"{data_dir}/{{{name}}}.parquet"
+    reader = files.stream_reader(spark, maxBytesPerTrigger=MAX_BATCH_BYTES.of(spark))
+    stream = reader.schema(SCHEMAS[name]).parquet(path)
     is_uneven = _leaves_cores_idle(read_table(spark, data_dir, name))
     return _over_all_cores(stream) if is_uneven else stream
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    if not cores / 2 < splits <= 2 * cores:
-        return splits < cores
+    if splits <= cores / 2:
+        return True
+    if splits > 2 * cores:
+        return False
     # A split without a row group is empty. Counting rows reads only the files' footers.
     sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes, default=0) * cores > 2 * sum(sizes)

@@ -77,5 +77,5 @@ class Replay:
 
     def stream(self, **options) -> DataFrame:
         """The landing folder as a stream."""
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+        reader = files.stream_reader(self.spark, **options).schema(self.schema)
         return reader.parquet(self.landing, recursiveFileLookup=True)

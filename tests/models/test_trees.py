@@ -2,8 +2,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from oddbeat.models import trees
-from oddbeat.models.trees import ForestScorer, expected_path_length, grow_trees
+from oddbeat.models import leaf_index, trees
+from oddbeat.models.leaf_index import ForestScorer
+from oddbeat.models.trees import expected_path_length, grow_trees
 from tests.support import by_hand
 
 
@@ -25,7 +26,7 @@ def test_a_value_at_the_cut_goes_left():
 @pytest.mark.parametrize("part_nodes", [50, 1000, 200_000])
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_scores_equal_those_of_walking_the_trees(monkeypatch, width, part_nodes):
-    monkeypatch.setattr(trees, "_PART_NODES", part_nodes)
+    monkeypatch.setattr(leaf_index, "_PART_NODES", part_nodes)
     rng = np.random.default_rng(width)
     nodes = grown(rng.normal(size=(400, width)).round(1)).to_pylist()
     # Prune some nodes, move some cuts out of their node's range, and shuffle the table.

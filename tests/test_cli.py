@@ -1,5 +1,6 @@
 import gzip
 import json
+import os
 
 import pytest
 
@@ -48,6 +49,9 @@ def test_watching_scores_each_uploaded_file_once(spark, small_dir, tmp_path):
         signals = {"signal_1": calories, "signal_2": miles, "signal_3": steps}
         line = json.dumps({"timestamp": "2025-03-08 10:00:00.5", "firmware": 2, **signals})
         (landing / name).write_bytes(gzip.compress(line.encode()))
+        if name == "b.gz":
+            # A late upload that has kept its old modification time.
+            os.utime(landing / name, (1e9, 1e9))
         folders = [f"--landing={landing}", f"--registry={small_dir}", f"--table={table}"]
         cli.main(["watch", "--once", *folders])
     snapshot = ResultTable(spark, table).snapshot()
