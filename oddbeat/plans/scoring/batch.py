@@ -136,8 +136,9 @@ def promote_and_rescore_table(
     The first run fills the table with the outgoing version. Running the job again changes nothing.
     """
     work_dir = work_folder(spark, work_dir, "promotion")
-    registry = TableRegistry(spark, data_dir).copy_to(f"{work_dir}/registry")
-    outgoing = registry.find(model_name, PRODUCTION)
+    original = TableRegistry(spark, data_dir)
+    registry = original.copy_to(f"{work_dir}/registry")
+    outgoing, incoming = registry.find(model_name, PRODUCTION), original.find(model_name, STAGING)
     first = score_lines(landed_lines(spark, data_dir), registry.model_of(outgoing.run)).selectExpr(
         "line_id",
         "timestamp",
@@ -150,9 +151,7 @@ def promote_and_rescore_table(
     )
     table = SnapshotTable(spark, f"{work_dir}/versioned_results", first.schema.toDDL())
     table.write(first, commit_no=0)
-    for waiting in registry.in_stage(STAGING):
-        if waiting.name == model_name:
-            registry.promote(waiting)
+    registry.promote(incoming)
     rescore(table, registry, Staged(model_name))
     return table.read().select("line_id", "timestamp", "device_id", *_VERDICTS)
 

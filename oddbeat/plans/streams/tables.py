@@ -17,7 +17,7 @@ from oddbeat.operators.scoring import score_lines
 from oddbeat.plans.inputs import PRODUCTION_FOREST, landed_lines, load_model, scored_stream
 from oddbeat.readings import IS_FLAGGED, RECORD_SCHEMA, SIGNALS
 from oddbeat.sources.schemas import keep_schema
-from oddbeat.sources.workspace import materialize, work_folder
+from oddbeat.sources.workspace import materialize, shared_root, work_folder
 from oddbeat.streaming.lifecycle import StreamGroup, run_until_caught_up
 from oddbeat.streaming.replay import Replay
 from oddbeat.streaming.sinks import ResultTable
@@ -80,8 +80,11 @@ def stream_outliers_to_named_table(
 ) -> DataFrame:
     """Stream only the flagged readings into a catalog table, for alerting and dashboards.
 
-    The table is created if it is absent. Its default name is tied to ``work_dir``.
+    The table is created if it is absent. A table must keep the progress it was begun with, so its
+    name and ``work_dir`` belong together: whichever is left out follows from the other.
     """
+    if table_name and not work_dir:
+        work_dir = f"{shared_root(spark)}/oddbeat/table-{table_name}"
     work_dir = work_folder(spark, work_dir, "stream")
     table_name = table_name or f"outlier_readings_{uuid.uuid5(uuid.NAMESPACE_URL, work_dir).hex}"
     outliers = scored_stream(spark, data_dir, model).where(IS_FLAGGED)

@@ -125,7 +125,7 @@ def test_a_table_folder_is_followed_in_place(spark, hostile_dir, tmp_path):
     for name, part in {"early": lines[:400], "late": lines[400:]}.items():
         pq.write_table(part, data_dir / "landing_lines.parquet" / f"{name}.parquet")
         outliers = plans.stream_outliers_to_named_table(
-            spark, str(data_dir), work_dir=f"{tmp_path}/work", table_name="followed_outliers"
+            spark, str(data_dir), table_name="followed_outliers"
         )
     assert_matches_sql(outliers, "stream_outliers_to_named_table", hostile_dir)
     assert spark.sql("SELECT * FROM followed_outliers").count() == outliers.count()
