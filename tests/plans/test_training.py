@@ -15,6 +15,7 @@ from oddbeat.operators.sampling import IS_TEST, IS_TRAIN
 from oddbeat.plans.inputs import labelled_features
 from oddbeat.plans.training.forests import with_holdout
 from oddbeat.plans.training.tuning import FEATURE_SETS
+from oddbeat.readings import FEATURES
 from oddbeat.sources.commits import read_published
 from tests.support import by_hand
 from tests.support.compare import rows_of, sql_rows
@@ -119,6 +120,9 @@ def test_fit_forest_scores(spark, data_dir):
     redrawn = plans.fit_forest_scores(spark, data_dir, seed=1)
     other = dict(redrawn.select("reading_id", "score").collect())
     assert 0 < max(abs(row["score"] - other[row["reading_id"]]) for row in scored) < 0.04
+    points = np.array([[row[name] for name in FEATURES] for row in scored], float)
+    gaps = np.abs(by_hand.isolation_scores(points) - [row["score"] for row in scored])
+    assert gaps.max() < 0.04 and gaps.mean() < 0.01
 
 
 def test_grow_stored_forest(spark, data_dir, work):

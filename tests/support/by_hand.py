@@ -55,12 +55,32 @@ def _fitting(name: str, written: str, text: str):
     return value
 
 
-def forest_scores(nodes: Iterable[dict], rows: Iterable[Sequence[float]]) -> list[float]:
-    """Walk every tree for every row."""
+def unbuilt_depth(n: int) -> float:
+    return n - 1 if n <= 2 else 2 * (math.log(n - 1) + 0.5772156649015329) - 2 * (n - 1) / n
+
+
+def isolation_scores(points: np.ndarray, trees: int = 1000) -> np.ndarray:
+    """Grow a forest of its own by recursion, on 256 points per tree, and score all points."""
+    rng, lengths = np.random.default_rng(0), np.zeros(len(points))
 
-    def unbuilt_depth(n: int) -> float:
-        return n - 1 if n <= 2 else 2 * (math.log(n - 1) + 0.5772156649015329) - 2 * (n - 1) / n
+    def descend(sample: np.ndarray, arrived: np.ndarray, depth: int) -> None:
+        varying = np.flatnonzero(np.ptp(sample, axis=0))
+        if depth == 8 or len(varying) == 0:
+            lengths[arrived] += depth + unbuilt_depth(len(sample))
+            return
+        feature = rng.choice(varying)
+        cut = rng.uniform(sample[:, feature].min(), sample[:, feature].max())
+        for side in (np.less_equal, np.greater):
+            taken = side(points[arrived, feature], cut)
+            descend(sample[side(sample[:, feature], cut)], arrived[taken], depth + 1)
 
+    for _ in range(trees):
+        descend(rng.choice(points, 256, replace=False), np.arange(len(points)), 0)
+    return 2 ** (-lengths / trees / unbuilt_depth(256))
+
+
+def forest_scores(nodes: Iterable[dict], rows: Iterable[Sequence[float]]) -> list[float]:
+    """Walk every tree for every row."""
     trees = defaultdict(dict)
     for node in nodes:
         trees[node["tree_no"]][node["node_no"]] = node
