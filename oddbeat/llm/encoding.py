@@ -79,10 +79,12 @@ class Encoder:
         cut = np.zeros(len(texts.units) + 1, bool)
         if self._is_byte_level:
             kinds = _BYTE_KINDS.take(texts.units)
-            left, right = kinds[:-1], kinds[1:]
-            line_start = (left == _LINE_BREAK) & (right >= _ALPHANUMERIC)
-            cut[:-2] = line_start | (left == _SPACE) & (right >= _ALPHANUMERIC)
-            cut[1:-1] |= line_start | (left == _ALPHANUMERIC) & (right == _PUNCTUATION)
+            following = np.append(kinds, np.uint8(_UNSURE))
+            following[texts.bounds] = _UNSURE
+            is_before_visible = following[1:] >= _ALPHANUMERIC
+            line_start = (kinds == _LINE_BREAK) & is_before_visible
+            cut[:-1] = line_start | (kinds == _SPACE) & is_before_visible
+            cut[1:] |= line_start | (kinds == _ALPHANUMERIC) & (following[1:] == _PUNCTUATION)
             for special in self._specials:
                 for found in re.finditer(re.escape(special), texts.units.data):
                     cut[max(found.start() - 1, 0) : found.end()] = False
