@@ -57,4 +57,4 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def _without_each_other(totals: np.ndarray, kind: Edges, sent: np.ndarray) -> list[np.ndarray]:
     """What both ends of each edge believe, apart from what they have told each other."""
-    return [softmax(totals.take(nodes, axis=1) - got) for nodes, got in zip(kind, sent, strict=True)]
+    return [softmax(totals.take(ends, axis=1) - got) for ends, got in zip(kind, sent, strict=True)]

@@ -34,9 +34,11 @@ def find_personal_data(
         texts = chunk.to_pylist()
         known = [pattern_spans(text) for text in texts]
         spans = [a + b for a, b in zip(known, model.value.tag(chunk, known), strict=True)]
-        return {"pii_spans": spans, "masked_text": list(map(masked, texts, spans)) if mask else None}
+        masked_texts = list(map(masked, texts, spans)) if mask else None
+        return {"pii_spans": spans, "masked_text": masked_texts}
 
-    return with_text_results(docs, text_col, f"{_SPANS}, masked_text STRING" if mask else _SPANS, find)
+    schema = f"{_SPANS}, masked_text STRING" if mask else _SPANS
+    return with_text_results(docs, text_col, schema, find)
 
 
 def fit_tagger(

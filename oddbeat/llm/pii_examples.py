@@ -5,6 +5,7 @@ that never get a cue stand in the same sentences, so only a skip edge can tell t
 """
 
 import random
+import re
 import string
 from collections.abc import Iterator
 
@@ -17,7 +18,6 @@ _CUES = {
         "~ Madame {} ~.", "~ Monsieur {} ~.", "~ Señor {} ~.", "~ Señora {} ~.", "Dear {},\n~.",
         "My name is {}.", "Mein Name ist {}.", "Je m'appelle {}.", "Me llamo {}.", "Name: {}\n",
         "Author: {}\n", "Regards,\n{}\n", "Sincerely, {}.", "~ signed by {} ~.", "~ contact {} ~.",
-        "~, {} wrote: ~.",
     ),
     "secret": tuple(
         f"~ {key}{assignment} ~."
@@ -29,13 +29,18 @@ _CUES = {
         "SSN: {}\n", "~ SSN {} ~.", "~ account number {} ~.", "~ passport number {} ~.",
     ),
 }
-_PLAIN = ("{} ~.", "~ {} ~.", "~ {} ~.", "~ {}.", "~, {}, ~.", "~ ({}) ~.", "{}\n", "~: {} ~.")
-_COMMON_WORDS = "the of and to a in is that it was for on as with by at from this de la der und"
+_PLAIN = [
+    f"{before}{{}}{after}"
+    for before in ("", "", "", "~ ", "~ ", "~ ", "~, ", "~,\n", "~: ", "~ (", '~ "', '~ = "', "~=")
+    for after in (" ~.", " ~.", " ~.", ".", ", ~.", "\n", ") ~.", '" ~.')
+]
+# These include the last words of cues, which mean nothing on their own.
+_COMMON_WORDS = "the of and to a in that was for with de la der und is ist by at number"
 _NUMBER_FORMS = ("###-###-####", "### ### ####", "###.###.####", "###-##-####", "#########")
-_OTHER_NUMBER_FORMS = ("####", "##", "#.#", "####-##-##", "###", "#" * 16, "###.###.###.###")
+_OTHER_NUMBER_FORMS = ("####", "##", "#.#", "####-##-##", "v# x##", "#" * 16, "###.###.###.###")
 
 
-def seed_examples(count: int = 1500, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+def seed_examples(count: int = 2000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Texts and the spans of their names, secrets and numbers."""
     writer = _Writer(seed)
     for _ in range(count):
@@ -46,13 +51,13 @@ class _Writer(random.Random):
     """Fills templates: ``~`` with a few words, and ``{}`` with a value."""
 
     def example(self) -> tuple[str, list[Span]]:
-        mentions = [(self.choice(_PLAIN), self._look_alike(), None) for _ in range(5)]
+        mentions = [(self.choice(_PLAIN), self._look_alike(), None) for _ in range(4)]
         kind = self.choices(list(_CUES), [len(cues) for cues in _CUES.values()])[0]
         value = self._value(kind)
         mentions.append((self.choice(_CUES[kind]), value, kind))
-        for _ in range(self.choice((0, 0, 1, 2))):
-            forms = (value, value.upper(), *value.split()) if kind == "name" else (value,)
-            mentions.append((self.choice(_PLAIN), self.choice(forms), kind))
+        shorter = {"name": (value.upper(), *value.split()), "number": re.split(r"\D", value)[-1:]}
+        again = self.choices((value, *shorter.get(kind, ())), k=self.choice((0, 0, 1, 2)))
+        mentions += [(self.choice(_PLAIN), form, kind) for form in again]
         self.shuffle(mentions)
 
         text, spans = "", []
@@ -74,8 +79,9 @@ class _Writer(random.Random):
 
     def _look_alike(self) -> str:
         name, heading = self._value("name"), " ".join(self._word() for _ in range(3))
-        others = self._value("secret"), self._digits(self.choice(_OTHER_NUMBER_FORMS))
-        return self.choice((name, name, name.upper(), heading.title(), heading.upper(), *others))
+        numbers = (self._digits(form) for form in self.sample(_OTHER_NUMBER_FORMS, 2))
+        words = name, name, name.upper(), heading.title(), heading.upper(), name[0]
+        return self.choice((*words, self._value("secret"), *numbers))
 
     def _filled(self, template: str) -> str:
         first, *rest = template.split("~")

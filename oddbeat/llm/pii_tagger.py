@@ -3,7 +3,8 @@
 It tags *names*, *secrets* such as keys and passwords, and identifying *numbers*. Only tokens with a
 capital or a digit can be tagged, so only those are nodes. Chain edges join neighbours. Skip edges
 join all occurrences of a token in a text, whatever their case, to the one with the strongest
-evidence. So "Dr. Okafor" in the first line also exposes a bare "OKAFOR" pages later.
+evidence. So "Dr. Okafor" in the first line also exposes a bare "OKAFOR" pages later. Edges are laid
+only where there is some evidence, because agreement alone would otherwise tag any long list.
 """
 
 from collections.abc import Sequence
@@ -34,6 +35,7 @@ _CERTAIN = 50
 _SMALL, _CAPITAL, _DIGIT = 1, 2, 4
 # What may stand between two tokens of one span. Each group is a kind of chain edge.
 _JOINERS = (" ", "-./'’")
+_CHAIN_REACH = 3
 _SHORTEST_SKIP_WORD, _SHORTEST_SKIP_NUMBER = 3, 4
 
 
@@ -50,7 +52,8 @@ class _Graph:
         self.text_starts, self.text = texts.bounds, owners(bounds)[nodes]
         self.starts, self.ends = starts[nodes], ends[nodes]
         words, lengths = span_hashes(lowered, starts, ends), ends - starts
-        form = mixture + 8 * classes[starts]
+        # Letters mixed with digits are one form, whatever their case and order.
+        form = np.where(mixture > _DIGIT, 0, mixture + 8 * classes[starts])
         # The exact length tells much about a number, and little about anything else.
         size = np.where(mixture == _DIGIT, np.minimum(lengths, 12), np.digitize(lengths, (2, 8)))
         shapes = combine(form, np.where(mixture & _DIGIT, size, lengths > 1))
@@ -64,12 +67,15 @@ class _Graph:
 
         before, after = gap(nearby(ends, -1), self.starts), gap(self.ends, nearby(starts, 1))
         shape, cue = shapes[nodes], combine(before, nearby(words, -1))
-        left, right = combine(before, nearby(shapes, -1)), combine(after, nearby(shapes, 1))
+        # Neighbouring numbers make a pattern. Neighbouring words count only by what they say.
+        numbers = shapes * (mixture == _DIGIT)
+        left, right = combine(before, nearby(numbers, -1)), combine(after, nearby(numbers, 1))
         templates = [
+            [np.zeros_like(shape)],
             [shape],
+            [words[nodes]],
             [form[nodes], cue],
             [form[nodes], cue, nearby(words, -2)],
-            [form[nodes], after, nearby(words, 1)],
             [shape, left],
             [shape, right],
             [shape, left, right],
@@ -81,11 +87,31 @@ class _Graph:
         joined = [np.flatnonzero(touching & np.isin(between, [*map(ord, by)])) for by in _JOINERS]
         self.chains = [Edges(first, first + 1) for first in joined]
         shortest = np.where(mixture == _DIGIT, _SHORTEST_SKIP_NUMBER, _SHORTEST_SKIP_WORD)
-        self._may_skip, self._identity = (lengths >= shortest)[nodes], combine(self.text, words[nodes])
-
-    def skips(self, scores: np.ndarray) -> Edges:
+        self._may_skip = (lengths >= shortest)[nodes]
+        self._identity = combine(self.text, words[nodes])
+
+    def edges(self, scores: np.ndarray, potentials: np.ndarray, is_free: np.ndarray) -> list[Edges]:
+        """Each kind of chain edge between free nodes, and then the skip edges.
+
+        The evidence for skip edges comes from a first inference along the chains alone.
+        """
+        likely = softmax(scores)[0] < 0.5
+        along_chains = propagate(scores, self._chains_near(likely, is_free), potentials[:-1])
+        skips = self._skips(along_chains.nodes[0])
+        likely[skips.second] = True
+        return [*self._chains_near(likely, is_free), skips]
+
+    def _chains_near(self, likely: np.ndarray, is_free: np.ndarray) -> list[Edges]:
+        near = likely.copy()
+        for _ in range(_CHAIN_REACH):
+            kept = [(near[a] | near[b]) & is_free[a] & is_free[b] for a, b in self.chains]
+            chains = [Edges(a[by], b[by]) for (a, b), by in zip(self.chains, kept, strict=True)]
+            for first, second in chains:
+                near[first] = near[second] = True
+        return chains
+
+    def _skips(self, outside: np.ndarray) -> Edges:
         """Edges from the surest occurrence of a token to its others, if it is likely tagged."""
-        outside = softmax(scores)[0]
         likely = np.flatnonzero(self._may_skip & (outside < 0.5))
         likely = likely[np.argsort(outside[likely], kind="stable")]
         identities, surest = np.unique(self._identity[likely], return_index=True)
@@ -106,28 +132,30 @@ class _Graph:
 class Tagger:
     """The model fitted to ``texts`` and their ``spans``, by gradient ascent on the likelihood."""
 
-    def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 60):
+    def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 50):
         graph = _Graph(pa.array(texts, pa.large_string()))
         fixed = graph.labels([pattern_spans(text) for text in texts])
         truth = np.eye(len(_LABELS))[:, np.where(fixed >= 0, fixed, graph.labels(spans).clip(0))]
         keys, counts = np.unique(graph.features, return_counts=True)
         # The last key stands for all features that were seen too rarely. Its weights stay zero.
-        self._keys = np.append(keys[counts >= 3], np.uint64(2**64 - 1))
+        self._keys = np.append(keys[counts >= 5], np.uint64(2**64 - 1))
         self._weights = np.zeros((len(_LABELS), len(self._keys)))
         self._potentials = np.zeros((len(_JOINERS) + 1, len(_LABELS), len(_LABELS)))
 
         columns = self._columns(graph)
-        climbers = _AdaGrad(self._weights), _AdaGrad(self._potentials)
-        for _ in range(steps):
+        # Nearly all tokens are outside. Starting from that keeps the first graphs small.
+        self._weights[0, columns[0, :1]] = 4
+        climbers = _Adam(self._weights), _Adam(self._potentials)
+        for rate in np.linspace(0.6, 0.05, steps):
             scores = self._scores(columns, fixed)
-            edges = self._edges(graph, scores, fixed)
+            edges = graph.edges(scores, self._potentials, fixed < 0)
             beliefs = propagate(scores, edges, self._potentials)
             errors = np.tile(truth - beliefs.nodes, len(columns))
             slope = np.array([np.bincount(columns.ravel(), row, len(self._keys)) for row in errors])
             slope[:, -1] = 0
-            climbers[0].step(slope)
+            climbers[0].step(slope, rate)
             seen = np.array([truth[:, kind.first] @ truth[:, kind.second].T for kind in edges])
-            climbers[1].step(seen - beliefs.pair_counts)
+            climbers[1].step(seen - beliefs.pair_counts, rate)
 
     def tag(
         self, chunk: pa.Array, known: Sequence[Sequence[Span]], use_skips: bool = True
@@ -136,8 +164,8 @@ class Tagger:
         graph = _Graph(chunk)
         fixed = graph.labels(known)
         scores = self._scores(self._columns(graph), fixed)
-        kinds = len(_JOINERS) + use_skips
-        beliefs = propagate(scores, self._edges(graph, scores, fixed)[:kinds], self._potentials[:kinds])
+        edges = graph.edges(scores, self._potentials, fixed < 0)[: len(_JOINERS) + use_skips]
+        beliefs = propagate(scores, edges, self._potentials[: len(edges)])
         labels = np.where(fixed >= 0, 0, beliefs.nodes.argmax(axis=0))
 
         continues = np.zeros(len(labels) + 1, bool)
@@ -161,25 +189,19 @@ class Tagger:
         scores[fixed[fixed >= 0], np.flatnonzero(fixed >= 0)] += _CERTAIN
         return scores
 
-    @staticmethod
-    def _edges(graph: _Graph, scores: np.ndarray, fixed: np.ndarray) -> list[Edges]:
-        """Chain edges and then skip edges. A pattern's span is whole, so no chain leads out of it."""
-        free = [(fixed[first] < 0) & (fixed[second] < 0) for first, second in graph.chains]
-        chains = [Edges(a[kept], b[kept]) for (a, b), kept in zip(graph.chains, free, strict=True)]
-        return [*chains, graph.skips(scores)]
-
 
-class _AdaGrad:
-    """Moves parameters uphill in place, each at a rate of its own and with a slight pull to zero."""
+class _Adam:
+    """Moves parameters uphill in place, each at its own rate and with a slight pull to zero."""
 
-    def __init__(self, parameters: np.ndarray, rate: float = 1.0, decay: float = 0.01):
-        self._parameters, self._rate, self._decay = parameters, rate, decay
-        self._squares = np.full_like(parameters, 0.1)
+    def __init__(self, parameters: np.ndarray, decay: float = 0.05):
+        self._parameters, self._decay = parameters, decay
+        self._mean, self._square = np.zeros((2, *parameters.shape))
 
-    def step(self, slope: np.ndarray) -> None:
+    def step(self, slope: np.ndarray, rate: float) -> None:
         slope = slope - self._decay * self._parameters
-        self._squares += slope * slope
-        self._parameters += self._rate * slope / np.sqrt(self._squares)
+        self._mean += 0.3 * (slope - self._mean)
+        self._square += 0.1 * (slope * slope - self._square)
+        self._parameters += rate * self._mean / np.sqrt(self._square + 0.1)
 
 
 def _character_class(character: str) -> np.uint8:
