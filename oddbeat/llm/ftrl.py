@@ -30,7 +30,8 @@ class Ftrl(NamedTuple):
         weights = self.weights(z_before, n_before)
         gradient = (sigmoid(weights @ values) - label) * values
         n[slots] = n_after = n_before + gradient * gradient
-        z[slots] = z_before + gradient - (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha * weights
+        sigma = (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha
+        z[slots] = z_before + gradient - sigma * weights
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -64,9 +64,11 @@ class ToxicityModel:
         with its other columns; one named ``toxicity`` is replaced. No rows give no rows.
         """
         model = Shared(docs.sparkSession, self)
-        return with_text_results(
-            docs, text_col, "toxicity DOUBLE", lambda chunk: {"toxicity": model.value._scores(chunk)}
-        )
+
+        def rate(chunk: pa.Array) -> dict:
+            return {"toxicity": model.value._scores(chunk)}
+
+        return with_text_results(docs, text_col, "toxicity DOUBLE", rate)
 
     def _scores(self, chunk: pa.Array) -> np.ndarray:
         if self._dense is None:
@@ -94,15 +96,12 @@ def fit_toxicity(
     near zero. The model does not depend on how the input is partitioned.
     """
     marked = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
-    known = aggregate(marked.where("id IS NOT NULL AND label IN (0, 1)"), ["id"], label="max(label)")
+    known = aggregate(marked.dropna().where("label IN (0, 1)"), ["id"], label="max(label)")
     drawn = known.withColumn("draw", F.xxhash64("id")).orderBy("draw").limit(max_rows)
     texts = docs.select(column(id_col).alias("id"), valid_text(text_col).alias("text"))
     with scratch_folder(docs.sparkSession) as scratch:
         drawn = stored(drawn, scratch)
-        rows, toxic = drawn.selectExpr("count(*)", "sum(label)").first()
-        if not toxic:
-            return ToxicityModel(np.array([_BIAS_SLOT]), np.array([-30.0]))
-        shards = ceil(rows / shard_rows)
+        shards = max(ceil(drawn.count() / shard_rows), 1)
         dealt = (
             texts.join(lookup(drawn), "id")
             .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
@@ -110,6 +109,8 @@ def fit_toxicity(
         )
         once = aggregate(dealt, ["shard", "draw", "label"], text="max(text)")
         sample = materialize(once.sortWithinPartitions("shard", "draw"))
+    if sample.where("label = 1").isEmpty():
+        return ToxicityModel(np.array([_BIAS_SLOT]), np.array([-30.0]))
 
     state = np.empty(0, np.int64), np.empty(0), np.empty(0)
     for _ in range(epochs):
