@@ -2,8 +2,8 @@
 
 The method follows Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
 Contractions" (2018). Every node merges into its neighbour of the lowest hash, which shrinks the
-graph by a constant share per step and removes a clique at once. Nothing reaches the session's own
-process, and a task gets more than a share of the links only after they have been counted.
+graph by a constant share per step and removes a clique at once. Nothing is collected. One task
+finishes the graph once a count has shown that what is left of it is small.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, scratch: str, step: int = 0) -> DataF
     A component is named by one of its nodes.
     """
     if links.count() <= MAX_GROUP_ROWS.of(links.sparkSession):
-        return stored(links.coalesce(1).mapInArrow(_in_memory, "node long, component long"), scratch)
+        solved = links.coalesce(1).mapInArrow(_in_memory, "node long, component long")
+        return stored(solved, scratch)
 
     both_ways = "inline(array((a AS node, b AS other), (b AS node, a AS other)))"
     ranked = [f"struct(xxhash64({end}, {step}) AS draw, {end} AS id)" for end in ("node", "other")]

@@ -120,7 +120,7 @@ class LanguageModel:
     def identify(
         self, docs: DataFrame, *, switch_nats: int = 25, text_col: str = "text"
     ) -> DataFrame:
-        """Add the languages of each whole text. Nothing but the text is used, or shuffled.
+        """Add the languages of each whole text. Only the text is used, and nothing is shuffled.
 
         ``language_spans`` are its stretches in one language, in code points, end exclusive. A
         switch costs ``switch_nats`` of log-likelihood. ``language`` is the one with the most
@@ -132,16 +132,19 @@ class LanguageModel:
         named like a result are replaced. An empty table gives an empty table.
         """
         model, penalty = Shared(docs.sparkSession, self), switch_nats * _UNITS
+
+        def label(chunk: pa.Array) -> dict:
+            return model.value._labelled(chunk, penalty)
+
+        # A chunk's scores have a column per language, so many languages call for smaller chunks.
         chunk_bytes = CHUNK_BYTES * 16 // max(len(self.languages), 16)
-        return with_text_results(
-            docs, text_col, _RESULT, lambda chunk: model.value._labelled(chunk, penalty), chunk_bytes
-        )
+        return with_text_results(docs, text_col, _RESULT, label, chunk_bytes)
 
     def _labelled(self, chunk: pa.Array, penalty: int) -> dict:
         words, names = _Words.of(chunk), pa.array([*self.languages, UNDETERMINED])
         firsts, labels = best_spans(self._word_scores(words), words.bounds, penalty)
-        span_bounds, word_bounds = np.searchsorted(firsts, words.bounds), [*firsts, len(words.ends)]
-        word_bounds, text = np.array(word_bounds), owners(span_bounds)
+        span_bounds = np.searchsorted(firsts, words.bounds)
+        word_bounds, text = np.append(firsts, len(words.ends)), owners(span_bounds)
 
         lengths = words.ends - words.starts
         counted = lengths * self._writes.any(axis=1)[words.scripts]
@@ -200,10 +203,11 @@ def fit_languages(
         .dropDuplicates(["lang", "draw"])
     )
     place = F.row_number().over(Window.partitionBy("lang", "shard").orderBy("draw"))
-    sample = drawn.withColumn("place", place).where(f"place <= {ceil(max_rows_per_language / _SHARDS)}")
+    placed = drawn.select("lang", "shard", "text", place.alias("place"))
+    sample = placed.where(F.col("place") <= ceil(max_rows_per_language / _SHARDS))
 
     schema = "lang STRING, counts BINARY"
-    shards = sample.select("lang", "shard", "text").groupBy("lang", "shard").applyInArrow(_count, schema)
+    shards = sample.groupBy("lang", "shard").applyInArrow(_count, schema)
     counts = dict(shards.groupBy("lang").applyInArrow(_add_up, schema).collect())
     ranked = listed.sort_by([("count", "descending"), ("lang", "ascending")])["lang"].to_pylist()
     languages = [name for name in ranked if name in counts]
@@ -211,7 +215,7 @@ def fit_languages(
     return LanguageModel(languages, table.reshape(-1, _SLOTS + len(_SCRIPTS)))
 
 
-def _count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SLOTS + len(_SCRIPTS))
     for batch in batches:
         for words in map(_Words.of, chunks(batch["text"])):

@@ -36,7 +36,7 @@ SENTENCES = {
     "bsd-binary": " redistributions in binary form must reproduce ",
     "bsd-advertising": " all advertising materials mentioning features or use ",
     "bsd-endorsement": " be used to endorse or promote products derived from ",
-    "isc-grant": " permission to use copy modify and (or )?distribute this software for any purpose ",
+    "isc-grant": " permission to use copy modify and (or )?distribute this software for any ",
     "isc-notice": " copyright notice and this permission notice appear in all copies ",
     "zlib-grant": " permission is granted to anyone to use this software for any purpose ",
     "zlib-origin": " origin of this software must not be misrepresented ",

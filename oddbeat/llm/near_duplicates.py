@@ -49,7 +49,8 @@ def jaccard_components(
         join = SetJoin(stored(sets.dropDuplicates(["set_id"]), scratch), exact, scratch)
 
         placed = with_component(members, join.components(boundary), "set_id")
-        groups = aggregate(placed.where("size > 0"), ["component"], first="min(doc_id)", n="count(*)")
+        worded = placed.where("size > 0")
+        groups = aggregate(worded, ["component"], first="min(doc_id)", n="count(*)")
         named = placed.join(lookup(stored(groups.where("n > 1"), scratch)), "component", "left")
         return stored(
             named.selectExpr(
@@ -98,6 +99,6 @@ def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
     postings = members.selectExpr("set_id", "explode(shingles) AS shingle")
     holders = aggregate(postings, ["shingle"], set_id="min(set_id)", last="max(set_id)")
     lone = aggregate(holders.where("set_id = last"), ["set_id"], lone="count(*)")
-    sets = aggregate(members.where("size > 0"), ["set_id"], size="min(size)", row_key="min(row_key)")
-    may_link = f"size - coalesce(lone, 0) >= {least_overlap('size', threshold)}"
+    sets = aggregate(members, ["set_id"], size="min(size)", row_key="min(row_key)")
+    may_link = f"size > 0 AND size - coalesce(lone, 0) >= {least_overlap('size', threshold)}"
     return sets.join(lone, "set_id", "left").where(may_link).select("row_key")

@@ -1,5 +1,7 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,16 +107,16 @@ def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = No
         warc.normalise_archives(spark, scratch, folder)
     records = warc.read_records(warc.read_index(spark, folder))
 
-    record_type = warc.header_field("warc_header", "WARC-Type")
+    field = partial(warc.header_field, "warc_header")
     stated_bytes = warc.header_field("http_header", "Content-Length").cast("long")
-    stated_digest = F.substring_index(warc.header_field("warc_header", "WARC-Payload-Digest"), ":", -1)
-    is_revisit = record_type == "revisit"
+    stated_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+    is_revisit = field("WARC-Type") == "revisit"
     return records.select(
-        warc.header_field("warc_header", warc.PAGE_ID).cast("long").alias("page_id"),
+        field(warc.PAGE_ID).cast("long").alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
-        record_type.alias("record_type"),
-        warc.header_field("warc_header", warc.REFERRED_PAGE_ID).cast("long").alias("refers_to"),
+        field("WARC-Type").alias("record_type"),
+        field(warc.REFERRED_PAGE_ID).cast("long").alias("refers_to"),
     )
 
 

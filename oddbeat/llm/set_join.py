@@ -49,7 +49,8 @@ class SetJoin:
         ``boundary`` overrides the largest size that counts as light. It never changes the result.
         """
         prefixes = self.prefixes()
-        entries = self._entries(prefixes, cheapest_boundary(prefixes) if boundary is None else boundary)
+        boundary = cheapest_boundary(prefixes) if boundary is None else boundary
+        entries = self._entries(prefixes, boundary)
         placed, links, probes = entries.withColumn("component", F.col("set_id")), [], _FIRST_PROBES
         while True:
             lists = self._open_lists(placed)
@@ -76,11 +77,9 @@ class SetJoin:
             rarest="sort_array(collect_list(struct(count, shingle)))",
         )
         spare = f"size(rarest) - {least_overlap('size', self._threshold)}"
-        return self._stored(
-            ordered.where(f"{spare} >= 0").selectExpr(
-                "set_id", "size", "size(rarest) AS shared", f"slice(rarest, 1, {spare} + 2) AS prefix"
-            )
-        )
+        prefix = f"slice(rarest, 1, {spare} + 2) AS prefix"
+        linkable = ordered.where(f"{spare} >= 0")
+        return self._stored(linkable.selectExpr("set_id", "size", "size(rarest) AS shared", prefix))
 
     def _entries(self, prefixes: DataFrame, boundary: int) -> DataFrame:
         """A row per set and list. ``reach`` bounds the overlap of sets that first meet there."""
@@ -90,15 +89,16 @@ class SetJoin:
             (one, at) -> (one.shingle AS key, shared - at AS reach))"""
         subsets = """flatten(transform(prefix, (second, at) -> transform(
             slice(prefix, 1, at),
-            first -> (xxhash64(first.shingle, second.shingle) AS key, shared - at + 1 AS reach))))"""
+            one -> (xxhash64(one.shingle, second.shingle) AS key, shared - at + 1 AS reach))))"""
         # A light set also needs inverted lists to meet a heavy one, or if one element is enough.
-        is_scanned = f"size >= {least_overlap(f'{boundary + 1}L', self._threshold)} OR {overlap} < 2"
+        smallest_partner = least_overlap(f"{boundary + 1}L", self._threshold)
+        is_scanned = f"size >= {smallest_partner} OR {overlap} < 2"
         listed = f"""concat(
             if(size <= {boundary}, {subsets}, array()), if({is_scanned}, {singles}, array()))"""
         return prefixes.selectExpr("set_id", "size", f"inline({listed})")
 
     def _open_lists(self, placed: DataFrame) -> DataFrame:
-        """The lists that have ``outsiders``: members beyond their ``main``, or largest, component."""
+        """The lists with ``outsiders``: members beyond their ``main``, or largest, component."""
         parts = aggregate(
             placed,
             ["key", "component"],
@@ -118,10 +118,11 @@ class SetJoin:
 
     def _with_probes(self, placed: DataFrame, lists: DataFrame, probes: int) -> DataFrame:
         """The members that could still link. The most central and some outsiders are probes."""
-        is_drawn = f"shiftrightunsigned(xxhash64(set_id, {probes}), 11) / {2**53} * outsiders < {probes}"
-        is_probe = f"""(component != main AND {is_drawn})
+        draw = f"shiftrightunsigned(xxhash64(set_id, {probes}), 24) / {2**40}"
+        is_probe = f"""(component != main AND {draw} * outsiders < {probes})
             OR (outsiders > {probes} AND {_CENTRALITY} = central) AS is_probe"""
-        members = placed.join(lookup(lists), "key").where(self._may_link("reach", "size + smallest"))
+        could_link = self._may_link("reach", "size + smallest")
+        members = placed.join(lookup(lists), "key").where(could_link)
         return self._stored(members.selectExpr(*placed.columns, is_probe))
 
     def _candidates(self, members: DataFrame) -> DataFrame:
@@ -164,7 +165,8 @@ class SetJoin:
             linked = pa.array((_are_similar(sets[a], sets[b], threshold) for a, b in ids), "bool")
             return pairs.select(["a", "b"]).filter(linked)
 
-        tiles = candidates.selectExpr(tile, "a", "b").groupBy("tile").cogroup(copies.groupBy("tile"))
+        tiled = candidates.selectExpr(tile, "a", "b")
+        tiles = tiled.groupBy("tile").cogroup(copies.groupBy("tile"))
         return self._stored(tiles.applyInArrow(compare, "a long, b long"))
 
     def _may_link(self, overlap: str, sizes: str) -> str:
@@ -195,4 +197,5 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
 
 def _are_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
     common = int(np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second))
-    return threshold.denominator * common >= threshold.numerator * (len(first) + len(second) - common)
+    either = len(first) + len(second) - common
+    return threshold.denominator * common >= threshold.numerator * either

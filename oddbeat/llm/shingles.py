@@ -38,7 +38,8 @@ def with_shingles(docs: DataFrame, text_col: str, width: int, share: float = 1)
             "shingles": lists(np.searchsorted(listed, bounds), shingles[listed]),
         }
 
-    return with_text_results(docs, text_col, "size long, set_id long, shingles array<long>", describe)
+    schema = "size BIGINT, set_id BIGINT, shingles ARRAY<BIGINT>"
+    return with_text_results(docs, text_col, schema, describe)
 
 
 def shingle_sets(chunk: pa.Array, width: int) -> Texts:

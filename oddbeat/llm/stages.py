@@ -60,7 +60,8 @@ def run_stages(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs, folder = read_corpus_table(spark, data_dir, "documents"), work_folder(spark, work_dir, "corpus")
+    folder = work_folder(spark, work_dir, "corpus")
+    docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in stages:
         docs = stored(stage(spark, docs, data_dir), f"{folder}/{name}")
     return docs

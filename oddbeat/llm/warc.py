@@ -28,9 +28,9 @@ _BATCH_BYTES = 2**23
 _STRETCH_BYTES = 2**20
 _TASK_BYTES = 2**26
 _SUMMARY = pa.schema(
-    {"source": "string", "archive": "string", "records": "int64", "bytes": "int64", "error": "string"}
+    {"source": "utf8", "archive": "utf8", "records": "int64", "bytes": "int64", "error": "utf8"}
 )
-_RECORD = pa.schema({"warc_header": "string", "http_header": "string", "payload": "binary"})
+_RECORD = pa.schema({"warc_header": "utf8", "http_header": "utf8", "payload": "binary"})
 
 
 def write_archives(
@@ -96,7 +96,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per normalised record: ``archive``, ``offset``, ``length``, ``record_type``, ``url``."""
+    """A row per record: ``archive``, ``offset``, ``length``, ``record_type``, ``url``."""
     reader = spark.read.schema("offset BIGINT, length BIGINT, record_type STRING, url STRING")
     entries = reader.json(folder, pathGlobFilter=f"*{warc_files.INDEX_SUFFIX}", mode="FAILFAST")
     sidecar = F.col("_metadata.file_path")
@@ -115,8 +115,8 @@ def read_records(index: DataFrame) -> DataFrame:
         found, size = [], 0
         for uri, members in groupby(wanted, itemgetter("archive")):
             with warc_files.open_file(uri) as archive:
-                for member in members:
-                    found.append(warc_files.read_member(archive, member["offset"], member["length"]))
+                for place in map(itemgetter("offset", "length"), members):
+                    found.append(warc_files.read_member(archive, *place))
                     size += sum(len(part or "") for part in found[-1].values())
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(found, _RECORD)
