@@ -17,13 +17,17 @@ from oddbeat.functions.sql_text import string
 _INTEGER = r"-?(?:[1-9]\d*|0)"
 _NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][-+]?\d+)?"
 # Invalid UTF-8 reaches a pattern as U+FFFD.
-_PLAIN_TEXT = r'[^"\\\x00-\x1f\x{FFFD}]*'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f\x{FFFD}]*+'
 _STRING = rf'"{_PLAIN_TEXT}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN_TEXT})*+"'
-_AFTER_MEMBER = r'(?:, ?(?=")|(?=\}))'
+_GAP = r"[ \t\r\n]*+"
+_COLON = f"{_GAP}:{_GAP}"
+_AFTER_MEMBER = rf'{_GAP}(?:,{_GAP}(?=")|(?=\}}))'
 _ORDINARY_DEPTH = 3
 _IN_BRACES = string(r"(?s)\A\s*\{(.*)\}\s*\z")
 _TRIMMED = string(r"(?s)\S(?:.*\S)?")
 _NOTHING = "(?!)"
+# The remainder leaves every finite number as it is, and turns an infinity into NaN.
+_FINITE_DOUBLE = "nanvl(try_cast({} AS DOUBLE) % double('inf'), NULL)"
 # A stretch of JSON text up to and including the next bracket, comma or colon outside a string.
 _UP_TO_PUNCTUATION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:]++)*+[{}\[\],:]'
 
@@ -43,6 +47,15 @@ class Fit(NamedTuple):
         """The field's value. It is null for an empty token, or for a number out of range."""
         return f"if({token} != '', {self.conversion.format(token)}, NULL)"
 
+    def kept(self, token: str) -> str:
+        """What is kept of a member's token. It is empty unless the value fits."""
+        whole = rf"(?s)\A{self.token}\z"
+        return f"regexp_extract({token}, {string(whole)}, 1)"
+
+    def value_of(self, token: str) -> str:
+        """The field's value for a member's token, or null if that does not fit."""
+        return self.convert(self.kept(token))
+
 
 def _number(pattern: str, conversion: str) -> Fit:
     return Fit(f"({pattern})", f'"({pattern})"', f'"?({pattern})', conversion)
@@ -58,7 +71,7 @@ FITS = {
     T.StringType(): Fit(f"({_NOTHING})", ANY_VALUE.quoted, '(".*)', "substring({}, 2)"),
     T.BooleanType(): Fit("(true|false)", f"({_NOTHING})", "(true|false)", "{} = 'true'"),
     T.LongType(): _number(_INTEGER, "try_cast({} AS BIGINT)"),
-    T.DoubleType(): _number(_NUMBER, "try_cast({} AS DOUBLE)"),
+    T.DoubleType(): _number(_NUMBER, _FINITE_DOUBLE),
     T.IntegerType(): _number(_NUMBER, "try_cast(try_cast({} AS DOUBLE) AS INT)"),
 }
 
@@ -69,16 +82,16 @@ def _any_value(depth: int) -> str:
     if depth == 0:
         return scalar
     inner = _any_value(depth - 1)
-    array = rf"\[(?:(?:{inner})(?:, ?+(?!\])|(?=\])))*+\]"
-    return rf"{scalar}|{array}|\{{(?:{_STRING}: ?(?:{inner}){_AFTER_MEMBER})*+\}}"
+    array = rf"\[{_GAP}(?:(?:{inner}){_GAP}(?:,{_GAP}(?!\])|(?=\])))*+\]"
+    return rf"{scalar}|{array}|\{{{_GAP}(?:{_STRING}{_COLON}(?:{inner}){_AFTER_MEMBER})*+\}}"
 
 
 def ordinary_tokens(line: str, fields: Mapping[str, Fit]) -> str:
     """Read an *ordinary* object, which nearly every line is, in one match.
 
-    Such an object has plain keys, little white space and shallow nesting, and its fields hold no
-    escapes or nested values. Gives an array: the token of each field, something if there is a value
-    that fits no field, and then "{" if the line is ordinary at all. What is absent is empty.
+    Such an object has no escapes in its keys and shallow nesting, and its fields hold no escapes
+    or nested values. Gives an array: the token of each field, something if there is a value that
+    fits no field, and then "{" if the line is ordinary at all. What is absent is empty.
 
     With a number field ``a`` and a string field ``b``, the line ``{"b":"x","c":true,"a":"12"}``
     gives ``12``, ``"x``, ``true`` and ``{``.
@@ -87,14 +100,14 @@ def ordinary_tokens(line: str, fields: Mapping[str, Fit]) -> str:
     # One way for a member to match per field, then one for any other simple value. Each has two
     # groups, for a bare and a quoted value. The member's opening quote is matched ahead of them.
     simple = [
-        f'{key}": ?(?:{fit.bare}|{fit.quoted})'
-        for key, fit in zip([*keys, r"\w*"], [*fields.values(), ANY_VALUE])
+        f'{key}"{_COLON}(?:{fit.bare}|{fit.quoted})'
+        for key, fit in zip([*keys, _PLAIN_TEXT], [*fields.values(), ANY_VALUE])
     ]
     is_no_field = f'(?!(?:{"|".join([*keys, _NOTHING])})")'
-    nested_or_escaped = rf'{is_no_field}\w*"(:) ?(?:{_any_value(_ORDINARY_DEPTH)})'
-    member = "|".join([*simple, r'\w*": ?null', nested_or_escaped])
+    nested_or_escaped = rf'{is_no_field}{_PLAIN_TEXT}("){_COLON}(?:{_any_value(_ORDINARY_DEPTH)})'
+    member = "|".join([*simple, f'{_PLAIN_TEXT}"{_COLON}null', nested_or_escaped])
     # The last alternative swallows any other line, and leaves all groups empty.
-    pattern = rf'\A(\{{)(?:"(?:{member}){_AFTER_MEMBER})*+\}}\z|(?s:.+)'
+    pattern = rf'\A{_GAP}(\{{){_GAP}(?:"(?:{member}){_AFTER_MEMBER})*+\}}{_GAP}\z|(?s:.+)'
     # The line is replaced by its groups with line breaks between, which no token can hold.
     tokens = "\n".join(f"${2 * at + 2}${2 * at + 3}" for at in range(len(simple)))
     replacement = f"{tokens}${2 * len(simple) + 2}\n$1"
@@ -103,7 +116,7 @@ def ordinary_tokens(line: str, fields: Mapping[str, Fit]) -> str:
 
 def ordinary_members(line: str) -> str:
     """As :func:`members`, but much faster and only for an ordinary object."""
-    member = string(rf'"([^"]*)": ?({_any_value(_ORDINARY_DEPTH)})')
+    member = string(rf'"([^"]*)"{_COLON}({_any_value(_ORDINARY_DEPTH)})')
     keys, values = (f"regexp_extract_all({line}, {member}, {group})" for group in (1, 2))
     return keyed_tokens(keys, f"transform({values}, written -> {_token('written')})")
 
@@ -164,13 +177,11 @@ def _after_cut(line: str, cut_no: str) -> str:
 
 def fitting_tokens(found: str, fields: Mapping[str, Fit]) -> str:
     """The token of each field among the :func:`members` that were ``found``, if it fits."""
-
-    def fitting(key: str, fit: Fit) -> str:
-        token = f"get(filter({found}, m -> m.key = {string(key)}), 0).token"
-        whole = rf"(?s)\A{fit.token}\z"
-        return f"regexp_extract({token}, {string(whole)}, 1)"
-
-    return f"array({', '.join(fitting(key, fit) for key, fit in fields.items())})"
+    tokens = (
+        fit.kept(f"get(filter({found}, m -> m.key = {string(key)}), 0).token")
+        for key, fit in fields.items()
+    )
+    return f"array({', '.join(tokens)})"
 
 
 def kind(token: str) -> str:

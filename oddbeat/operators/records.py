@@ -6,6 +6,7 @@ field is a *misfit*; both are *rescued*. A JSON null counts as an absent key, an
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oddbeat.functions import json_text
-from oddbeat.functions.numbers import finite_or_null
 from oddbeat.functions.sql_text import identifier, string
 from oddbeat.operators.frames import computed_once, with_expressions
 from oddbeat.readings import RECORD_SCHEMA
@@ -23,7 +23,11 @@ CORRUPT_FIELD = "_corrupt_record"
 # Whether line_text holds anything but spaces and tabs. The first test spares most lines the second.
 IS_RECORD = r"coalesce(startswith(line_text, '{') OR line_text RLIKE '[^ \t]', false)"
 
+# One pattern with a branch per field is the fastest way up to about this many.
+_MAX_MATCHED_FIELDS = 24
 _KIND_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
+_WHOLE_LINE = f"""named_struct(
+    'field', '{CORRUPT_FIELD}', 'reason', 'corrupt', 'raw_value', make_valid_utf8(line_text))"""
 _OWN_COLUMNS = {"line_id", "source_file", "landed_at", "line_text", "is_corrupt", "rescued"}
 
 
@@ -42,15 +46,16 @@ def parse_lines(
     With ``rescue``, also add ``rescued``: an array of ``(field, reason, raw_value)`` that is null
     or empty if everything fits. A corrupt record is rescued whole.
     """
+    if len(schema) > _MAX_MATCHED_FIELDS:
+        return _parsed_by_member(lines, schema, rescue)
     fits = {json_key(field): _fit(field) for field in schema}
     values = {
         field.name: _fit(field).convert(f"get(_tokens, {at})") for at, field in enumerate(schema)
     }
-    doubles = [field.name for field in schema if field.dataType == T.DoubleType()]
     records = with_expressions(
         _taken_apart(lines, fits),
         values | {"is_corrupt": f"_tokens IS NULL AND {IS_RECORD}"},
-    ).withColumns({name: finite_or_null(name) for name in doubles})
+    )
     if rescue:
         records = computed_once(records, {"rescued": _rescued(schema)})
     return records.drop("_tokens", "_members")
@@ -95,12 +100,43 @@ def json_key(field: T.StructField) -> str:
     return field.metadata.get("json_key", field.name)
 
 
+def text_by_key(schema: T.StructType) -> T.StructType:
+    """The same fields in the same order, named by their JSON keys and typed as text."""
+    return T.StructType([T.StructField(json_key(field), T.StringType()) for field in schema])
+
+
 def _fit(field: T.StructField) -> json_text.Fit:
     if field.dataType not in json_text.FITS:
         raise TypeError(f"field {field.name!r}: {field.dataType.simpleString()} is not supported")
     return json_text.ANY_VALUE if field.metadata.get("any_kind") else json_text.FITS[field.dataType]
 
 
+def _parsed_by_member(lines: DataFrame, schema: T.StructType, rescue: bool) -> DataFrame:
+    """As :func:`parse_lines`, with a plan and a cost per value that no schema's width changes."""
+    keys_by_fit = defaultdict(list)
+    for field in schema:
+        keys_by_fit[_fit(field)].append(string(json_key(field)))
+    known = " ".join(
+        f"WHEN m.key IN ({', '.join(keys)}) THEN array(string({fit.value_of('m.token')}))"
+        for fit, keys in keys_by_fit.items()
+    )
+    members = f"""transform(
+        filter({_all_members([])}, m -> m.token != ''),
+        m -> named_struct('key', m.key, 'token', m.token, 'known', CASE {known} END))"""
+    judged = computed_once(_taken_apart(lines, {}), {"_members": members})
+
+    as_json = F.expr(json_text.object_of_strings("_members", "key", "known[0]"))
+    typed = F.from_json(as_json, text_by_key(schema)).cast(schema)
+    lost = f"""transform(filter(_members, m -> m.known[0] IS NULL), m -> named_struct(
+        'field', m.key,
+        'reason', nvl2(m.known, 'misfit', 'unknown'),
+        'raw_value', {json_text.ANY_VALUE.convert("m.token")}))"""
+    verdicts = [f"_tokens IS NULL AND {IS_RECORD} AS is_corrupt"]
+    verdicts += [f"if(is_corrupt, array({_WHOLE_LINE}), {lost}) AS rescued"] if rescue else []
+    records = judged.selectExpr("*", *verdicts).select("*", F.inline(F.array(typed)))
+    return records.drop("_tokens", "_members")
+
+
 def _taken_apart(lines: DataFrame, fits: Mapping[str, json_text.Fit]) -> DataFrame:
     """Add ``_tokens``, the values that fit, which is null unless the line is one object.
 
@@ -141,8 +177,6 @@ def _rescued(schema: T.StructType) -> str:
         'field', m.key,
         'reason', CASE WHEN m.token = '' THEN NULL {known_cases} ELSE 'unknown' END,
         'raw_value', {json_text.ANY_VALUE.convert("m.token")}))"""
-    whole_line = f"""named_struct(
-        'field', '{CORRUPT_FIELD}', 'reason', 'corrupt', 'raw_value', make_valid_utf8(line_text))"""
-    return f"""CASE WHEN is_corrupt THEN array({whole_line})
+    return f"""CASE WHEN is_corrupt THEN array({_WHOLE_LINE})
                     WHEN {" OR ".join([_has_others(keys), *out_of_range])}
                     THEN filter({judged}, entry -> entry.reason IS NOT NULL) END"""

@@ -4,6 +4,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from oddbeat.functions import json_text
+from oddbeat.operators import records
 from oddbeat.operators.features import with_features
 from oddbeat.operators.records import (
     json_key,
@@ -57,7 +59,9 @@ def assert_parsed_as_by_hand(spark, lines):
 
 def test_every_value_in_every_field_on_both_paths(spark):
     members = [f'"{key}":{value}' for key in KEYS for value in VALUES]
-    lines = [f"{{{gap}{member}}}" for member in members for gap in ("", "\t")]
+    # An escape in a key takes a line off the fast path.
+    starts = ("", "\t", '"\\u0078":null,')
+    lines = [f"{{{start}{member}}}" for member in members for start in starts]
     assert_parsed_as_by_hand(spark, [*lines, *hostile.ODD_LINES, '{"signal_\\u0031":2}'])
 
 
@@ -67,6 +71,18 @@ def test_generated_lines(spark, lines):
     assert_parsed_as_by_hand(spark, lines)
 
 
+def test_padding_and_unusual_keys_stay_on_the_fast_path(spark):
+    lines = [' { "fw-version" :\t[ 1 , { "a b" : 2 } ] , "é" : "x" } \r', '{"a":1} ']
+    matched = frame_of(spark, lines).selectExpr(json_text.ordinary_tokens("line_text", {}))
+    assert [tokens[-1] for (tokens,) in matched.collect()] == ["{", "{"]
+
+
+def test_wide_schemas_are_read_alike(spark, monkeypatch):
+    monkeypatch.setattr(records, "_MAX_MATCHED_FIELDS", 0)
+    lines = [f'{{"{key}":{value}}}' for key in KEYS for value in VALUES]
+    assert_parsed_as_by_hand(spark, [*lines, *hostile.ODD_LINES])
+
+
 def test_long_values_are_kept_whole(spark):
     values = ["x" * 200_000, 'é\\"' * 30_000, list(range(20_000))]
     wide = json.dumps({f"k{at}": at for at in range(3000)})
