@@ -26,6 +26,10 @@ class Input(NamedTuple):
     dtype: str = "double"
 
 
+# What every kind of model gives.
+OUTPUTS = (Input("score"), Input("prediction"))
+
+
 def signature_of(rows: DataFrame, names: Sequence[str]) -> tuple[Input, ...]:
     """The signature of a model that is fitted on the named columns of ``rows``."""
     types = dict(rows.dtypes)
@@ -92,12 +96,22 @@ class Detector(Model):
 
 
 class FunctionDetector(Detector):
-    """A model from any other library, given as a function from a matrix of rows to their scores."""
+    """A model from any other library, given as a function from a matrix of rows to their scores.
+
+    A row whose score is not finite stays unscored. To be saved, the function must be importable.
+    """
 
-    def __init__(self, inputs: Sequence[str], threshold: float, function: ScoreFunction):
+    def __init__(self, inputs: Sequence[str], threshold: float | None, function: ScoreFunction):
         super().__init__([Input(name) for name in inputs], threshold)
         self.function = function
 
+    def scores_like(self, other: Detector) -> bool:
+        """Whether ``other`` is the same function of the same inputs, with the same threshold."""
+        return isinstance(other, FunctionDetector) and all(
+            getattr(self, part) == getattr(other, part)
+            for part in ("function", "signature", "threshold")
+        )
+
     def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
         return rows.withColumn(score, batch_score(self.function, self.inputs))
 
@@ -111,8 +125,12 @@ def batch_score(function: ScoreFunction, inputs: Sequence[str]) -> Column:
         usable, scores = np.isfinite(rows).all(axis=1), np.zeros(len(rows))
         if usable.any():
             scores[usable] = function(rows[usable])
-        return pa.array(scores, mask=~usable)
+        return pa.array(scores, mask=~(usable & np.isfinite(scores)))
 
-    doubles = [F.expr(f"try_cast({identifier(name)} AS DOUBLE)") for name in inputs]
     # Without the marker, a filter on the prediction makes Spark score every row twice.
-    return anomaly_score.asNondeterministic()(*doubles)
+    return anomaly_score.asNondeterministic()(*as_doubles(inputs))
+
+
+def as_doubles(inputs: Sequence[str]) -> list[Column]:
+    """The named columns as a model takes them."""
+    return [F.expr(f"try_cast({identifier(name)} AS DOUBLE)") for name in inputs]

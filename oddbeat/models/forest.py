@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml import Estimator
 from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame
@@ -14,7 +15,15 @@ from oddbeat.errors import SettingError, TooFewRowsError
 from oddbeat.functions.draws import draw, enough_for
 from oddbeat.functions.numbers import all_finite, exact_share
 from oddbeat.functions.sql_text import identifier
-from oddbeat.models.detector import Detector, Input, ScoreFunction, batch_score, signature_of
+from oddbeat.models.attribution import IsolationCredit
+from oddbeat.models.detector import (
+    Detector,
+    Input,
+    ScoreFunction,
+    as_doubles,
+    batch_score,
+    signature_of,
+)
 from oddbeat.models.leaf_index import ForestScorer
 from oddbeat.models.params import NamedSettings, positive_count, setting, share
 from oddbeat.models.trees import NODE_COLUMNS, NODE_SCHEMA, grow_trees
@@ -44,18 +53,35 @@ class ForestModel(Detector):
         roots = self.nodes.where("node_no = 1")
         return tuple(roots.selectExpr("count(*)", "max(node_size)").first())
 
+    def with_credits(self, rows: DataFrame) -> DataFrame:
+        """Add ``credits`` to complete rows: per input, the bits of isolation that are its work."""
+        shared = _broadcast_nodes(self.nodes)
+
+        @F.arrow_udf("array<double>")
+        def credits(*columns: pa.Array) -> pa.Array:
+            if "credit" not in shared.value:
+                shared.value["credit"] = IsolationCredit(shared.value["nodes"])
+            bits = shared.value["credit"](np.column_stack(columns))
+            return pa.ListArray.from_arrays(range(0, bits.size + 1, len(columns)), bits.ravel())
+
+        return rows.withColumn("credits", credits.asNondeterministic()(*as_doubles(self.inputs)))
+
     def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
         if self._score_function is None:
             self._score_function = _broadcast_scorer(self.nodes, len(self.signature))
         return rows.withColumn(score, batch_score(self._score_function, self.inputs))
 
 
-def _broadcast_scorer(nodes: DataFrame, width: int) -> ScoreFunction:
+def _broadcast_nodes(nodes: DataFrame) -> Broadcast:
     spark = nodes.sparkSession
     table = small.fetch(nodes, MAX_FOREST_NODES.of(spark), "nodes in one forest")
     if table["node_size"].to_numpy().max(initial=0) < 2:
         raise TooFewRowsError("a forest cannot score unless it was grown on at least two rows")
-    shared = spark.sparkContext.broadcast({"nodes": table.combine_chunks()})
+    return spark.sparkContext.broadcast({"nodes": table.combine_chunks()})
+
+
+def _broadcast_scorer(nodes: DataFrame, width: int) -> ScoreFunction:
+    shared = _broadcast_nodes(nodes)
 
     def scores(rows: np.ndarray) -> np.ndarray:
         # A Python worker keeps a broadcast value between tasks, and the index along with it.

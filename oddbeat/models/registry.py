@@ -2,10 +2,12 @@
 
 A *run* is one saved model with what was recorded about its training; it never changes. A *version*
 gives a run a number under a model name and is in one stage. Callers of ``load`` need to know
-neither the kind of model nor where it is stored.
+neither the kind of model nor where it is stored. A function model is saved as the name of its
+function, and loading it imports that, so a registry deserves the same trust as code.
 """
 
 import json
+import pkgutil
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from oddbeat.errors import ModelNotFoundError, SettingError
 from oddbeat.models.autoencoder import AutoencoderModel
-from oddbeat.models.detector import Detector, Input
+from oddbeat.models.detector import OUTPUTS, Detector, FunctionDetector, Input, ScoreFunction
 from oddbeat.models.forest import ForestModel
 from oddbeat.models.network import Network
 from oddbeat.models.trees import NODE_SCHEMA
@@ -46,7 +48,10 @@ class Staged(NamedTuple):
 
 @dataclass(frozen=True)
 class Run:
-    """A saved model. Its trees or layers are the rows with ``model_id`` under ``folder``."""
+    """A saved model. Its trees or layers are the rows with ``model_id`` under ``folder``.
+
+    ``signature`` and ``outputs`` give the names and types of what it takes and gives.
+    """
 
     run_id: str
     flavor: str
@@ -55,6 +60,7 @@ class Run:
     folder: str
     model_id: int = 0
     options: Mapping[str, object] = field(default_factory=dict)
+    outputs: tuple[Input, ...] = OUTPUTS
 
     def needs_only(self, columns: Sequence[str]) -> bool:
         """Whether all of the model's inputs are among ``columns``."""
@@ -238,7 +244,8 @@ class FolderRegistry(Registry):
     def _run_from(self, saved: dict) -> Run:
         folder = saved["folder"] or self._run_folder(saved["run_id"])
         signature = tuple(Input(*entry) for entry in saved["signature"])
-        return Run(**saved | {"folder": folder, "signature": signature})
+        outputs = tuple(Input(*entry) for entry in saved.get("outputs", OUTPUTS))
+        return Run(**saved | {"folder": folder, "signature": signature, "outputs": outputs})
 
     def _latest_list(self) -> tuple[int, list[Version]]:
         names = files.visible_names(self.spark, f"{self.folder}/versions")
@@ -272,9 +279,25 @@ def _model_parts(spark: SparkSession, model: Detector) -> tuple[str, dict, dict[
         ]
         options = {"linear_output": model.network.linear_output, "scaling": model.scaling}
         return "autoencoder", options, {"dense_layers": small.frame(spark, layers, _LAYER_SCHEMA)}
+    if isinstance(model, FunctionDetector):
+        return "function", {"function": _importable_name(model.function)}, {}
     raise TypeError(f"cannot save a {type(model).__name__}")
 
 
+def _importable_name(function: ScoreFunction) -> str:
+    module, name = function.__module__, getattr(function, "__qualname__", "<unnamed>")
+    if module == "__main__" or "<" in name or _imported(f"{module}:{name}") != function:
+        raise SettingError(f"cannot save {function!r}: define it at the top level of a module")
+    return f"{module}:{name}"
+
+
+def _imported(name: str) -> ScoreFunction:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise ModelNotFoundError(f"cannot import the model function {name}: {error}") from error
+
+
 def _read_model(spark: SparkSession, run: Run) -> Detector:
     own_rows = f"model_id = {run.model_id}"
     if run.flavor == "forest":
@@ -289,6 +312,9 @@ def _read_model(spark: SparkSession, run: Run) -> Detector:
         network = Network.of_layers(layers, run.options.get("linear_output", False))
         scaling = Scaling(*run.options["scaling"]) if run.options.get("scaling") else None
         return AutoencoderModel(network, run.signature, run.threshold, scaling)
+    if run.flavor == "function":
+        inputs = [entry.name for entry in run.signature]
+        return FunctionDetector(inputs, run.threshold, _imported(run.options["function"]))
     raise ModelNotFoundError(f"run {run.run_id!r} has the unknown flavor {run.flavor!r}")
 
 
