@@ -3,7 +3,9 @@
 import argparse
 import ast
 import inspect
+import json
 from collections.abc import Sequence
+from threading import Event
 
 from pyspark.errors import AnalysisException
 
@@ -11,11 +13,11 @@ from oddbeat import plans
 from oddbeat.errors import OddbeatError
 from oddbeat.models.registry import PRODUCTION, open_registry
 from oddbeat.plans.inputs import READING_FOREST
-from oddbeat.plans.streams.tables import scoring_into
 from oddbeat.session import build_session
-from oddbeat.sources.json_lines import stream_lines
-from oddbeat.streaming.lifecycle import StreamGroup, run_until_caught_up
-from oddbeat.streaming.sinks import ResultTable
+from oddbeat.streaming.landing import LandingMonitor
+from oddbeat.streaming.lifecycle import StreamGroup
+
+_REPORT_SECONDS = 2
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,14 +52,19 @@ def _run_job(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     spark = build_session(args.local)
     detector = open_registry(spark, args.registry).load(args.model, args.stage)
-    options = {"maxFilesPerTrigger": args.files_per_batch, "ignoreCorruptFiles": args.skip_damaged}
-    lines = stream_lines(spark, args.landing, **options)
-    writer = scoring_into(ResultTable(spark, args.table), lines, detector)
-    if args.once:
-        run_until_caught_up(spark, writer)
-        return
+    options = {name: vars(args)[name] for name in ("every", "files_per_batch", "skip_damaged")}
     with StreamGroup(spark) as streams:
-        streams.start(writer.trigger(processingTime=args.every)).awaitTermination()
+        monitor = LandingMonitor(streams, args.landing, args.table, detector, **options)
+        shown = None
+        while not (args.once and shown):
+            if args.once:
+                streams.catch_up()
+            else:
+                streams.run_until(Event(), _REPORT_SECONDS)
+            counts = json.dumps(monitor.totals().first().asDict())
+            if counts != shown:
+                print(counts, flush=True)
+            shown = counts
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -92,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         help="a keyword of the job, such as work_dir=/shared/run or more_than=0",
     )
 
-    watch = commands.add_parser("watch", parents=[session], help="score JSON files as they land")
+    watch = commands.add_parser("watch", parents=[session], help="score and count landing files")
     watch.set_defaults(command=_watch)
     watch.add_argument("--landing", required=True, help="the folder that files arrive in")
     watch.add_argument("--registry", required=True, help="a registry folder or a data folder")
@@ -105,6 +112,6 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument(
         "--skip-damaged",
         action="store_true",
-        help="read a cut-off gzip file as far as it goes, instead of failing",
+        help="read a cut-off gzip file as far as it goes and list it in damaged_files",
     )
     return parser

@@ -3,12 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddbeat.functions.numbers import all_finite
 from oddbeat.functions.sql_text import number, rows_of, string
 from oddbeat.functions.times import hour_start, utc_date
-from oddbeat.operators.frames import aggregate
-from oddbeat.readings import IS_FLAGGED, SIGNALS
+from oddbeat.operators.frames import aggregate, join_on_keys
+from oddbeat.readings import IS_FLAGGED, NORMAL, SIGNALS
+from oddbeat.settings import MAX_BROADCAST_GROUPS
+from oddbeat.sources.workspace import materialize
 
 DEVICE_HOUR = ("device_id", "hour")
 TOTALS = {"total_records": "count(*)", "count_anomalies": f"count_if({IS_FLAGGED})"}
@@ -27,6 +30,18 @@ def class_counts(scored: DataFrame) -> DataFrame:
     return aggregate(scored, ["prediction"], count_records="count(*)")
 
 
+def totals_of_classes(counts: DataFrame) -> DataFrame:
+    """One row from :func:`class_counts`: the totals, and the normal and unscored records."""
+    classes = {
+        "total_records": "true",
+        "count_anomalies": IS_FLAGGED,
+        "normal_records": f"prediction = {NORMAL}",
+        "unscored_records": "prediction IS NULL",
+    }
+    sums = {name: f"sum(count_records) FILTER (WHERE {is_in})" for name, is_in in classes.items()}
+    return aggregate(counts, [], **sums).fillna(0)
+
+
 def confusion_table(scored: DataFrame) -> DataFrame:
     """The number of rows and their mean score for each pair of label and prediction."""
     return aggregate(
@@ -51,14 +66,16 @@ def hourly_anomalies(scored: DataFrame, more_than: int = 2) -> DataFrame:
 
 
 def hourly_activity(scored: DataFrame, more_than: int = 2) -> DataFrame:
-    """As :func:`hourly_anomalies`, with ``reading_count``, the number of all event times."""
-    instants = aggregate(
-        with_hour(scored), [*DEVICE_HOUR, "timestamp"], is_flagged=f"bool_or({IS_FLAGGED})"
-    )
-    counts = aggregate(
-        instants, DEVICE_HOUR, reading_count="count(*)", anomaly_count="count_if(is_flagged)"
-    )
-    return counts.where(f"anomaly_count > {more_than}")
+    """As :func:`hourly_anomalies`, with ``reading_count``, the number of all event times.
+
+    If the reported hours are few enough to broadcast, only their readings are shuffled.
+    """
+    reported, readings = materialize(hourly_anomalies(scored, more_than)), with_hour(scored)
+    if reported.count() <= MAX_BROADCAST_GROUPS.of(scored.sparkSession):
+        reported = F.broadcast(reported)
+        readings = join_on_keys(readings, reported, DEVICE_HOUR, "left_semi")
+    counts = aggregate(readings, DEVICE_HOUR, reading_count="count(DISTINCT timestamp)")
+    return join_on_keys(counts, reported, DEVICE_HOUR)
 
 
 def series_per_device(hourly: DataFrame) -> DataFrame:

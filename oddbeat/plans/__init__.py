@@ -39,6 +39,7 @@ from oddbeat.plans.ingest.landing import (
 from oddbeat.plans.scoring.batch import (
     backfill_raw_history,
     custom_model_scoring,
+    explain_flagged_readings,
     promote_and_rescore_table,
     score_landed_batch,
     score_with_any_flavor,
@@ -73,6 +74,7 @@ from oddbeat.plans.streams.monitors import (
     stream_quality_monitor,
     stream_running_totals,
 )
+from oddbeat.plans.streams.own_model import register_and_serve_own_model
 from oddbeat.plans.streams.restarts import (
     stream_model_swap_on_restart,
     stream_restart_with_late_files,
@@ -80,12 +82,14 @@ from oddbeat.plans.streams.restarts import (
 )
 from oddbeat.plans.streams.tables import (
     hourly_device_report,
+    recover_rescued_fields,
     snapshot_while_streaming,
     stream_detection_latency,
     stream_from_result_table,
     stream_outliers_to_named_table,
     stream_score_to_table,
 )
+from oddbeat.plans.streams.watch import watch_landing_folder
 from oddbeat.plans.training.autoencoders import (
     autoencoder_loss_curve,
     device_signal_autoencoder,
@@ -97,6 +101,7 @@ from oddbeat.plans.training.forests import (
     fit_forest_per_device,
     fit_forest_scores,
     grow_stored_forest,
+    label_and_train_from_folder,
     retrain_and_promote_forest,
     train_and_register_forest,
 )
@@ -117,6 +122,7 @@ __all__ = [
     "device_hourly_series",
     "device_signal_autoencoder",
     "device_signal_ranges_approx",
+    "explain_flagged_readings",
     "finetune_autoencoder_weights",
     "fit_forest_nodes",
     "fit_forest_per_device",
@@ -127,6 +133,7 @@ __all__ = [
     "hourly_device_report",
     "infer_landing_schema",
     "inject_series_spikes",
+    "label_and_train_from_folder",
     "landing_file_audit",
     "loss_histogram",
     "loss_threshold",
@@ -139,7 +146,9 @@ __all__ = [
     "quarantine_incomplete_records",
     "raw_files_to_hourly_report",
     "reconstruct_latest_window",
+    "recover_rescued_fields",
     "refresh_hourly_report",
+    "register_and_serve_own_model",
     "rescue_drifted_fields",
     "retrain_and_promote_forest",
     "scheduled_batch_scoring",
@@ -173,5 +182,6 @@ __all__ = [
     "train_and_register_forest",
     "train_autoencoder_and_flag",
     "validate_labelled_files",
+    "watch_landing_folder",
     "window_reconstruction_loss",
 ]

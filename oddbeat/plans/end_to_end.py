@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from oddbeat.models.registry import PRODUCTION, FolderRegistry
 from oddbeat.operators.features import with_features
 from oddbeat.operators.reports import hourly_activity
-from oddbeat.plans.ingest.labelled import export_readings, label_files, read_labelled_files
+from oddbeat.plans.ingest.labelled import label_into, raw_signals
 from oddbeat.plans.inputs import READING_FOREST
 from oddbeat.plans.training.forests import train_and_save
-from oddbeat.session import side_by_side
 from oddbeat.sources import json_lines
 from oddbeat.sources.tables import SCHEMAS
 from oddbeat.sources.workspace import work_folder
@@ -21,26 +20,23 @@ def raw_files_to_hourly_report(
     data_dir: str,
     *,
     work_dir: str | None = None,
+    raw_dir: str | None = None,
     model_name: str = READING_FOREST,
     more_than: int = 0,
     **settings,
 ) -> DataFrame:
     """Label the raw files, train and promote a forest, score them as a stream, and report by hour.
 
-    Each step hands over through ``work_dir``. A rerun trains the next version and scores into a
-    result table of its own. ``settings`` go to :class:`IsolationForest`.
+    The raw files are those in ``raw_dir``, or else the archived ones. Each step hands over through
+    ``work_dir``, whose labelled folder is the stream's landing folder. A rerun trains the next
+    version and scores into a result table of its own. ``settings`` go to :class:`IsolationForest`.
     """
     work_dir = work_folder(spark, work_dir, "end-to-end")
-    raw = export_readings(spark, data_dir, "raw_readings", f"{work_dir}/raw")
-    labelled = label_files(spark, raw, f"{work_dir}/labelled")
+    landing = f"{work_dir}/labelled"
+    labelled = label_into(landing, raw_signals(spark, data_dir, work_dir, raw_dir))
 
     registry = FolderRegistry(spark, f"{work_dir}/registry")
-    readings = with_features(read_labelled_files(spark, labelled))
-    trained, landing = side_by_side(
-        spark,
-        lambda: train_and_save(readings, registry, **settings),
-        lambda: _land(spark, labelled, f"{work_dir}/landing"),
-    )
+    trained = train_and_save(with_features(labelled), registry, **settings)
     version = registry.promote(registry.register(model_name, trained.run))
 
     arriving = json_lines.stream_records(spark, landing, SCHEMAS["labelled_readings"])
@@ -48,9 +44,3 @@ def raw_files_to_hourly_report(
     table = ResultTable(spark, f"{work_dir}/results/{version.run.run_id}")
     run_until_caught_up(spark, table.appending(scored))
     return hourly_activity(table.snapshot(), more_than).orderBy("hour", "device_id")
-
-
-def _land(spark: SparkSession, folder: str, path: str) -> str:
-    """Copy a folder of JSON files, on the executors, into a new landing folder at ``path``."""
-    lines = json_lines.read_lines(spark, folder)
-    return json_lines.write_lines(lines, path, json_lines.volume_of(lines).part_rows)

@@ -178,6 +178,31 @@ TERMS = {
         UNION ALL
         SELECT line_id, '_corrupt_record', 'corrupt', line_text
         FROM landed_records WHERE is_corrupt""",
+    "offered_values": """
+        SELECT line_id, field, raw_value,
+               if(lower(field) IN ('firmware', 'battery'), field, lower(field)) AS target,
+               try_cast(regexp_extract(raw_value, '^-?(0|[1-9][0-9]*)$') AS BIGINT) AS whole,
+               regexp_extract(raw_value, '^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?$') AS n,
+               try_cast(n AS DOUBLE) AS number, try_cast(trunc(number) AS INTEGER) AS steps
+        FROM rescued_fields""",
+    "taken_values": """
+        SELECT o.* FROM offered_values AS o JOIN landed_records USING (line_id)
+        WHERE CASE target WHEN 'device_id' THEN device_id IS NULL AND whole IS NOT NULL
+                          WHEN 'signal_1' THEN signal_1 IS NULL AND isfinite(number)
+                          WHEN 'signal_2' THEN signal_2 IS NULL AND isfinite(number)
+                          WHEN 'signal_3' THEN signal_3 IS NULL AND steps IS NOT NULL
+                          WHEN 'battery' THEN isfinite(number) WHEN 'firmware' THEN true END
+        QUALIFY field = min(field) OVER (PARTITION BY line_id, target)""",
+    "recovered_records": """
+        SELECT line_id, max(epoch) AS epoch,
+               max(if(target = 'device_id', whole, r.device_id)) AS device_id,
+               max(if(target = 'signal_1', number, r.signal_1)) AS signal_1,
+               max(if(target = 'signal_2', number, r.signal_2)) AS signal_2,
+               max(if(target = 'signal_3', steps, r.signal_3)) AS signal_3,
+               max(raw_value) FILTER (target = 'firmware') AS firmware,
+               max(number) FILTER (target = 'battery') AS battery
+        FROM landed_records AS r LEFT JOIN taken_values USING (line_id) GROUP BY line_id""",
+    "recovered_scored": _scored("recovered_records", "line_id", "production_forest"),
     "landed_scored": _scored("landed_records", "line_id", "production_forest"),
     "landed_scored_by_staging": _scored("landed_records", "line_id", "staging_forest"),
     "landed_hourly": _hourly("landed_scored"),

@@ -8,13 +8,14 @@ from oddbeat.operators.audits import labelled_file_checks
 from oddbeat.operators.features import IS_COMPLETE, as_signals
 from oddbeat.operators.labelling import plant_outliers
 from oddbeat.operators.sampling import with_split
+from oddbeat.operators.uploads import uploaded_readings
 from oddbeat.plans.inputs import labelled_features
-from oddbeat.readings import FEATURES, SIGNALS
+from oddbeat.readings import FEATURES, RAW_SIGNALS, SIGNALS
 from oddbeat.session import side_by_side
 from oddbeat.sources import json_lines
 from oddbeat.sources.commits import publish_table
 from oddbeat.sources.tables import SCHEMAS, read_table
-from oddbeat.sources.workspace import work_folder
+from oddbeat.sources.workspace import stored, work_folder
 
 
 def prepare_labelled_files(
@@ -22,17 +23,18 @@ def prepare_labelled_files(
     data_dir: str,
     *,
     work_dir: str | None = None,
+    raw_dir: str | None = None,
     outlier_share: float = 0.005,
     seed: int = 42,
 ) -> DataFrame:
     """Turn raw device files into labelled JSON files by planting outliers in each of them.
 
-    Returns the written readings as they are read back. A rerun supersedes the earlier output.
+    Returns the readings as they are read back from ``labelled`` in ``work_dir``. A rerun replaces
+    that folder's content. See :func:`raw_signals` for ``raw_dir``.
     """
     work_dir = work_folder(spark, work_dir, "labelling")
-    raw_folder = export_readings(spark, data_dir, "raw_readings", f"{work_dir}/raw")
-    folder = label_files(spark, raw_folder, f"{work_dir}/labelled", outlier_share, seed)
-    return read_labelled_files(spark, folder).selectExpr(
+    raw = raw_signals(spark, data_dir, work_dir, raw_dir)
+    return label_into(f"{work_dir}/labelled", raw, outlier_share, seed).selectExpr(
         "reading_id",
         "source_file",
         "timestamp",
@@ -43,33 +45,42 @@ def prepare_labelled_files(
     )
 
 
-def export_readings(spark: SparkSession, data_dir: str, table: str, path: str) -> str:
-    """Write a table of readings out as the JSON files that it archives. Returns their folder."""
+def export_readings(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
+    """Write a table of readings out as the JSON files that it archives, and read those."""
     readings = read_table(spark, data_dir, table)
     by_file = json_lines.gathered_by_file(readings, "reading_id")
-    return json_lines.write_records(by_file, path, json_lines.volume_of(readings).part_rows)
+    json_lines.write_records(by_file, folder, json_lines.volume_of(readings).part_rows)
+    return json_lines.read_records(spark, folder, SCHEMAS[table])
 
 
-def label_files(
-    spark: SparkSession, raw_folder: str, path: str, outlier_share: float = 0.005, seed: int = 42
-) -> str:
-    """Label a folder of raw JSON files, check that no row was lost, and return the new folder."""
-    raw = json_lines.read_records(spark, raw_folder, SCHEMAS["raw_readings"])
+def raw_signals(
+    spark: SparkSession, data_dir: str, work_dir: str, raw_dir: str | None
+) -> DataFrame:
+    """The readings of the JSON files in ``raw_dir``, or of those that the data folder archives.
+
+    The JSON is parsed once, into a narrow table that all further passes read.
+    """
+    if raw_dir:
+        return uploaded_readings(json_lines.read_lines(spark, raw_dir), list(RAW_SIGNALS))
+    return stored(as_signals(export_readings(spark, data_dir, "raw_readings", f"{work_dir}/raw")))
+
+
+def label_into(
+    folder: str, readings: DataFrame, outlier_share: float = 0.005, seed: int = 42
+) -> DataFrame:
+    """Write stored readings as labelled JSON files, and return what reads back if none is lost."""
+    spark = readings.sparkSession
     labelled, volume = side_by_side(
         spark,
-        lambda: plant_outliers(as_signals(raw), outlier_share, seed=seed),
-        lambda: json_lines.volume_of(raw),
+        lambda: plant_outliers(readings, outlier_share, seed=seed),
+        lambda: json_lines.volume_of(readings),
     )
-    folder = json_lines.write_records(labelled, path, volume.part_rows)
-    readable = read_labelled_files(spark, folder).where("anomaly IS NOT NULL").count()
-    if readable != volume.rows:
-        raise VerificationError(f"labelled {volume.rows:,} readings, but read back {readable:,}")
-    return folder
-
-
-def read_labelled_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings in a folder of labelled JSON files."""
-    return json_lines.read_records(spark, folder, SCHEMAS["labelled_readings"])
+    json_lines.write_records(labelled, folder, volume.part_rows)
+    written = json_lines.read_records(spark, folder, SCHEMAS["labelled_readings"])
+    readable = stored(written.where("anomaly IS NOT NULL"))
+    if (size := readable.count()) != volume.rows:
+        raise VerificationError(f"labelled {volume.rows:,} readings, but read back {size:,}")
+    return readable
 
 
 def validate_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:

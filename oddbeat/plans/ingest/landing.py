@@ -11,9 +11,9 @@ from oddbeat.operators import audits
 from oddbeat.operators.features import with_features
 from oddbeat.operators.records import IS_RECORD, parse_records, schema_of_kinds
 from oddbeat.plans.inputs import landed_lines
+from oddbeat.settings import MAX_FIELDS
 from oddbeat.sources import json_lines, small
-from oddbeat.sources.commits import publish_table, read_published
-from oddbeat.sources.schemas import MAX_FIELDS
+from oddbeat.sources.commits import publish_table
 from oddbeat.sources.tables import read_table
 from oddbeat.sources.workspace import work_folder
 
@@ -38,8 +38,8 @@ def infer_landing_schema(
 
 def load_landing_schema(spark: SparkSession, work_dir: str) -> StructType:
     """The schema that :func:`infer_landing_schema` last stored in ``work_dir``."""
-    fields = read_published(spark, f"{work_dir}/landing_fields")
-    stored = small.fetch(fields, MAX_FIELDS, "fields").to_pylist()
+    fields = spark.read.parquet(f"{work_dir}/landing_fields")
+    stored = small.fetch(fields, MAX_FIELDS.of(spark), "fields").to_pylist()
     return schema_of_kinds({row["field"]: row["inferred_type"] for row in stored})
 
 

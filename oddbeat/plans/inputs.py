@@ -7,6 +7,8 @@ from oddbeat.models.registry import PRODUCTION, STAGING, Staged, TableRegistry
 from oddbeat.operators.features import with_features
 from oddbeat.operators.scoring import score_lines
 from oddbeat.operators.series import only_points
+from oddbeat.sources import files
+from oddbeat.sources.json_lines import lines_writer, stream_lines
 from oddbeat.sources.tables import read_spread, read_table, stream_table
 
 READING_FOREST = "reading_forest"
@@ -28,14 +30,32 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "landing_lines")
 
 
+def restored_files(spark: SparkSession, data_dir: str, work_dir: str) -> str:
+    """Write the landed lines out as the gzip files that they came in, and return that folder."""
+    writer = lines_writer(read_table(spark, data_dir, "landing_lines"))
+    return files.replace(spark, f"{work_dir}/restored_files", writer.save)
+
+
 def scored_landed(spark: SparkSession, data_dir: str, model: Staged) -> DataFrame:
     """Every landed record with its fields, features, score and prediction."""
     return score_lines(landed_lines(spark, data_dir), load_model(spark, data_dir, model))
 
 
-def scored_stream(spark: SparkSession, data_dir: str, model: Staged) -> DataFrame:
-    """As :func:`scored_landed`, as a stream that also takes the lines that are added later."""
-    lines = stream_table(spark, data_dir, "landing_lines")
+def arriving_lines(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    """The landed lines as a stream, read in place: those of ``landing_dir``, or else the table's.
+
+    Lines of a folder have no ``line_id``.
+    """
+    if landing_dir:
+        return stream_lines(spark, landing_dir).selectExpr("bigint(NULL) AS line_id", "*")
+    return stream_table(spark, data_dir, "landing_lines")
+
+
+def scored_stream(
+    spark: SparkSession, data_dir: str, model: Staged, landing_dir: str | None = None
+) -> DataFrame:
+    """As :func:`scored_landed`, for the stream of :func:`arriving_lines`."""
+    lines = arriving_lines(spark, data_dir, landing_dir)
     return score_lines(lines, load_model(spark, data_dir, model))
 
 

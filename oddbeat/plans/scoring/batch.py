@@ -3,13 +3,23 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from oddbeat.functions.sql_text import literal, rows_of
+from oddbeat.errors import SettingError
+from oddbeat.functions.sql_text import identifier, literal, rows_of
 from oddbeat.functions.times import utc_date
 from oddbeat.models.detector import Detector, FunctionDetector
-from oddbeat.models.registry import PRODUCTION, STAGING, Registry, Staged, TableRegistry
+from oddbeat.models.forest import ForestModel
+from oddbeat.models.registry import (
+    PRODUCTION,
+    STAGING,
+    Registry,
+    Staged,
+    TableRegistry,
+    open_registry,
+)
 from oddbeat.operators.evaluation import with_outcome
 from oddbeat.operators.features import as_signals, with_features
 from oddbeat.operators.frames import with_expressions
+from oddbeat.operators.records import IS_RECORD
 from oddbeat.operators.scoring import score_lines
 from oddbeat.plans.inputs import (
     PRODUCTION_FOREST,
@@ -17,10 +27,11 @@ from oddbeat.plans.inputs import (
     labelled_features,
     landed_lines,
     load_model,
+    restored_files,
 )
-from oddbeat.readings import FEATURES, SIGNALS
-from oddbeat.sources import json_lines, small
-from oddbeat.sources.commits import SnapshotTable, publish_table
+from oddbeat.readings import FEATURES, IS_FLAGGED, SIGNALS
+from oddbeat.sources import files, json_lines, small
+from oddbeat.sources.commits import publish_table
 from oddbeat.sources.tables import read_spread, read_table
 from oddbeat.sources.workspace import work_folder
 
@@ -43,20 +54,46 @@ def score_landed_batch(
     Without ``landing_dir``, the archived lines are first restored as gzip files.
     """
     detector = load_model(spark, data_dir, model)
-    if landing_dir is None:
-        lines = read_table(spark, data_dir, "landing_lines")
-        path = f"{work_folder(spark, work_dir, 'scoring')}/restored_files"
-        by_file = json_lines.gathered_by_file(lines, "line_id")
-        landing_dir = json_lines.write_lines(by_file, path, json_lines.volume_of(lines).part_rows)
-    scored = score_lines(json_lines.read_lines(spark, landing_dir), detector)
+    folder = landing_dir or restored_files(spark, data_dir, work_folder(spark, work_dir, "scoring"))
+    scored = score_lines(json_lines.read_lines(spark, folder), detector)
     return scored.select("source_file", *FEATURES, "prediction")
 
 
+def explain_flagged_readings(
+    spark: SparkSession, data_dir: str, *, model: Staged = PRODUCTION_FOREST
+) -> DataFrame:
+    """Tell for every flagged reading how much each input did to isolate it in the forest.
+
+    ``is_main`` marks the input with the most bits to nine decimals, and of those the first.
+    """
+    forest = load_model(spark, data_dir, model)
+    if not isinstance(forest, ForestModel):
+        raise SettingError(f"only a forest can be explained, and {model} is none")
+    flagged = score_lines(landed_lines(spark, data_dir), forest).where(IS_FLAGGED)
+    rounded = "transform(credits, bits -> round(bits, 9))"
+    main = f"array_position({rounded}, array_max({rounded})) - 1 AS main"
+    per_input = rows_of(
+        {
+            "input_no": literal(at),
+            "input_name": literal(name),
+            "input_value": f"double({identifier(name)})",
+            "score": "score",
+            "isolation_bits": f"credits[{at}]",
+            "is_main": f"main = {at}",
+        }
+        for at, name in enumerate(forest.inputs)
+    )
+    return forest.with_credits(flagged).selectExpr("*", main).selectExpr("line_id", per_input)
+
+
 def score_with_any_flavor(
-    spark: SparkSession, data_dir: str, *, stage: str = PRODUCTION
+    spark: SparkSession, data_dir: str, *, stage: str = PRODUCTION, registry_dir: str | None = None
 ) -> DataFrame:
-    """Score the labelled readings with every model in a stage that takes them, of any kind."""
-    registry = TableRegistry(spark, data_dir)
+    """Score the labelled readings with every model in a stage that takes them, of any kind.
+
+    The models are those of ``registry_dir``, or else of the data folder.
+    """
+    registry = open_registry(spark, registry_dir or data_dir)
     versions = [version for version in registry.in_stage(stage) if version.run.needs_only(FEATURES)]
     if not versions:
         return small.frame(spark, [], _ANY_FLAVOR_SCHEMA)
@@ -107,7 +144,7 @@ def backfill_raw_history(
 ) -> DataFrame:
     """Score the whole archive of raw readings into a table that is partitioned by event date.
 
-    A rerun supersedes the earlier rows.
+    The table is ``scored_history`` in ``work_dir``, and a rerun replaces its rows.
     """
     readings = with_features(as_signals(read_spread(spark, data_dir, "raw_readings")))
     history = load_model(spark, data_dir, model).transform(readings)
@@ -133,32 +170,41 @@ def promote_and_rescore_table(
 ) -> DataFrame:
     """Promote the Staging version, and bring the result table's predictions up to date with it.
 
-    The first run fills the table with the outgoing version. Running the job again changes nothing.
+    Records that the table lacks are first added with the outgoing version. Without new records,
+    running the job again changes nothing.
     """
     work_dir = work_folder(spark, work_dir, "promotion")
-    original = TableRegistry(spark, data_dir)
+    original, path = TableRegistry(spark, data_dir), f"{work_dir}/versioned_results"
     registry = original.copy_to(f"{work_dir}/registry")
-    outgoing, incoming = registry.find(model_name, PRODUCTION), original.find(model_name, STAGING)
-    first = score_lines(landed_lines(spark, data_dir), registry.model_of(outgoing.run)).selectExpr(
-        "line_id",
-        "timestamp",
-        "device_id",
-        *FEATURES,
-        f"{outgoing.number} AS previous_version",
-        "prediction AS previous_prediction",
-        f"{outgoing.number} AS model_version",
-        "prediction",
-    )
-    table = SnapshotTable(spark, f"{work_dir}/versioned_results", first.schema.toDDL())
-    table.write(first, commit_no=0)
-    registry.promote(incoming)
-    rescore(table, registry, Staged(model_name))
-    return table.read().select("line_id", "timestamp", "device_id", *_VERDICTS)
-
-
-def rescore(table: SnapshotTable, registry: Registry, model: Staged) -> None:
+    outgoing, lines = original.find(model_name, PRODUCTION), landed_lines(spark, data_dir)
+
+    def first_scored(new_lines: DataFrame) -> DataFrame:
+        return score_lines(new_lines, registry.model_of(outgoing.run)).selectExpr(
+            "line_id",
+            "timestamp",
+            "device_id",
+            *FEATURES,
+            f"{outgoing.number} AS previous_version",
+            "prediction AS previous_prediction",
+            f"{outgoing.number} AS model_version",
+            "prediction",
+        )
+
+    if not files.exists(spark, path):
+        publish_table(first_scored(lines), path)
+    else:
+        stored = spark.read.parquet(path)
+        added = lines.where(IS_RECORD).join(stored, "line_id", "left_anti")
+        if not added.isEmpty():
+            publish_table(stored.unionByName(first_scored(added)), path)
+    registry.promote(original.find(model_name, STAGING))
+    rescore(path, registry, Staged(model_name))
+    return spark.read.parquet(path).select("line_id", "timestamp", "device_id", *_VERDICTS)
+
+
+def rescore(path: str, registry: Registry, model: Staged) -> None:
     """Update the rows that another version scored, from their stored features, without a join."""
-    version, stored = registry.find(*model), table.read()
+    version, stored = registry.find(*model), registry.spark.read.parquet(path)
     stale = stored.where(f"model_version != {version.number}")
     if stale.isEmpty():
         return
@@ -171,4 +217,4 @@ def rescore(table: SnapshotTable, registry: Registry, model: Staged) -> None:
         },
     )
     rescored = registry.model_of(version.run).transform(superseded).select(*stored.columns)
-    table.write(rescored.unionByName(stored.where(f"model_version = {version.number}")))
+    publish_table(rescored.unionByName(stored.where(f"model_version = {version.number}")), path)

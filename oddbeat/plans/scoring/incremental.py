@@ -19,19 +19,20 @@ from oddbeat.sources.commits import AppendTable, KeyedTable
 from oddbeat.sources.workspace import materialize, work_folder
 
 _CLAIM_SCHEMA = "source_file STRING, landed_at TIMESTAMP, line_count BIGINT"
+_RUN_DATE = f"{utc_date('landed_at')} AS run_date"
 _RESULT_COLUMNS = ("line_id", "source_file", "timestamp", "device_id", *SIGNALS, "prediction")
 _RESULT_SCHEMA = (
     "line_id BIGINT, source_file STRING, timestamp TIMESTAMP, device_id BIGINT, "
-    "signal_1 DOUBLE, signal_2 DOUBLE, signal_3 INT, prediction DOUBLE"
+    "signal_1 DOUBLE, signal_2 DOUBLE, signal_3 INT, prediction DOUBLE, run_date DATE"
 )
 _REPORT_SCHEMA = "device_id BIGINT, hour TIMESTAMP, anomaly_count BIGINT"
 
 
 class IncrementalScoring:
-    """A result table that numbered runs add to, each file exactly once.
+    """A result table that runs add to, each file exactly once.
 
     A run first *claims* the files that no earlier run has, and then scores what it claimed. Both
-    are commits under the run's number, so a run that is repeated or cut short does no harm.
+    are commits under the next free number, so a run that is repeated or cut short does no harm.
     """
 
     def __init__(
@@ -43,12 +44,14 @@ class IncrementalScoring:
         self.claims = AppendTable(spark, f"{folder}/claimed_files", _CLAIM_SCHEMA)
         self.results = AppendTable(spark, f"{folder}/results", _RESULT_SCHEMA, partition_by)
 
-    def run(self, run_no: int, files: DataFrame, lines: DataFrame) -> None:
+    def run(self, files: DataFrame, lines: DataFrame) -> None:
         """Score the ``lines`` of the new :func:`landed_files`, and finish any earlier runs."""
-        self.claims.write(files.join(self.claims.read(), "source_file", "left_anti"), run_no)
+        unclaimed = files.join(self.claims.read(), "source_file", "left_anti")
+        if not unclaimed.isEmpty():
+            self.claims.write(unclaimed)
         for unfinished in sorted(set(self.claims.commits()) - set(self.results.commits())):
             scored = self._scored(self.claims.read_commits([unfinished]), lines)
-            self.results.write(scored.select(*_RESULT_COLUMNS), unfinished)
+            self.results.write(scored.selectExpr(*_RESULT_COLUMNS, _RUN_DATE), unfinished)
 
     def _scored(self, claimed: DataFrame, lines: DataFrame) -> DataFrame:
         sizes = claimed.selectExpr("source_file", "line_count AS group_size")
@@ -93,33 +96,25 @@ def scheduled_batch_scoring(
 ) -> DataFrame:
     """Make the end-of-day scoring run for every date on which files landed, and list the runs.
 
-    Runs that ``work_dir`` already holds are not repeated. A run's number is its date's.
+    All days that are due are scored in one pass, and a file counts under the date of its landing.
+    Files that ``work_dir`` already holds are not scored again.
     """
     folder = f"{work_folder(spark, work_dir, 'scoring')}/daily_scoring"
-    scoring = IncrementalScoring(folder, TableRegistry(spark, data_dir), model)
+    scoring = IncrementalScoring(folder, TableRegistry(spark, data_dir), model, ["run_date"])
     lines = landed_lines(spark, data_dir)
-    files, day = materialize(landed_files(lines)), f"unix_date({utc_date('landed_at')})"
-    for (run_no,) in sorted(files.selectExpr(day).distinct().collect()):
-        scoring.run(run_no, files.where(f"{day} <= {run_no}"), lines)
+    scoring.run(materialize(landed_files(lines)), lines)
 
     added = aggregate(
         scoring.results.read(),
-        ["commit_no"],
+        ["run_date"],
         records="count(*)",
         anomalies=f"count_if({IS_FLAGGED})",
         unscored="count_if(prediction IS NULL)",
     )
-    runs = aggregate(scoring.claims.read(), ["commit_no"], files="count(*)")
+    runs = aggregate(scoring.claims.read().selectExpr(_RUN_DATE), ["run_date"], files="count(*)")
     # The window sees one row per day.
-    return (
-        runs.join(added, "commit_no", "left")
-        .fillna(0)
-        .selectExpr(
-            "date_from_unix_date(int(commit_no)) AS run_date",
-            "* EXCEPT (commit_no)",
-            "sum(records) OVER (ORDER BY commit_no) AS table_records",
-        )
-    )
+    table_records = "sum(records) OVER (ORDER BY run_date) AS table_records"
+    return runs.join(added, "run_date", "left").fillna(0).selectExpr("*", table_records)
 
 
 def refresh_hourly_report(
@@ -132,7 +127,8 @@ def refresh_hourly_report(
 ) -> DataFrame:
     """Store the hourly report for the earlier half of the files, then refresh it with the rest.
 
-    Returns the stored report, telling for each row what the refresh did to it.
+    Every later run refreshes it with the files that have landed since. Returns the stored report,
+    telling for each row what the latest refresh did to it.
     """
     folder = f"{work_folder(spark, work_dir, 'report')}/refreshed_report"
     # With the results partitioned by prediction, a refresh reads only the flagged ones.
@@ -140,14 +136,17 @@ def refresh_hourly_report(
     report = StoredHourlyReport(f"{folder}/report", scoring.results, more_than)
     lines = landed_lines(spark, data_dir)
     files = materialize(landed_files(lines))
-    earlier_half = with_position(files, [], LANDING_ORDER).where("2 * pos < group_size")
-    for run_no, landed in enumerate([earlier_half.select(*files.columns), files]):
-        scoring.run(run_no, landed, lines)
+    if not report.table.commits():
+        earlier_half = with_position(files, [], LANDING_ORDER).where("2 * pos < group_size")
+        scoring.run(earlier_half.select(*files.columns), lines)
         report.refresh()
+    scoring.run(files, lines)
+    report.refresh()
 
-    first = report.table.read(before=1).withColumnRenamed("anomaly_count", "previous_count")
+    earlier = report.table.read(before=max([1, *report.table.commits()]))
+    previous = earlier.withColumnRenamed("anomaly_count", "previous_count")
     change_kind = """CASE WHEN previous_count IS NULL THEN 'inserted'
                           WHEN anomaly_count > previous_count THEN 'updated'
                           ELSE 'unchanged' END AS change_kind"""
-    compared = join_on_keys(report.table.read(), first, DEVICE_HOUR, "left")
+    compared = join_on_keys(report.table.read(), previous, DEVICE_HOUR, "left")
     return compared.selectExpr("*", change_kind)

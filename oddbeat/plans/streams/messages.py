@@ -1,7 +1,4 @@
-"""Jobs on streams of single messages and points.
-
-Each replays its archive in order of arrival, and is stopped and resumed between deliveries.
-"""
+"""Jobs on streams of single messages and points. Each follows its table in place."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +7,11 @@ from oddbeat.operators.reports import DEVICE_HOUR
 from oddbeat.plans.inputs import PRODUCTION_AUTOENCODER, PRODUCTION_FOREST, load_model
 from oddbeat.readings import SIGNALS
 from oddbeat.sources.commits import KeyedTable
-from oddbeat.sources.tables import read_spread
+from oddbeat.sources.tables import read_table, stream_table
 from oddbeat.sources.workspace import work_folder
 from oddbeat.streaming import bus
 from oddbeat.streaming.alerts import WindowAlerts
 from oddbeat.streaming.lifecycle import MANY_KEYS, run_until_caught_up
-from oddbeat.streaming.replay import Replay
 from oddbeat.streaming.sinks import ResultTable, committing
 
 
@@ -25,18 +21,14 @@ def stream_bus_scoring(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
-    deliveries: int = 2,
 ) -> DataFrame:
     """Score readings from the message bus, storing each message once despite redelivery."""
-    work_dir = work_folder(spark, work_dir, "stream")
-    archive = read_spread(spark, data_dir, "bus_messages")
-    replay = Replay.by_time(archive, work_dir, "enqueued_at", deliveries)
-    messages = bus.without_redeliveries(replay.stream())
+    messages = bus.without_redeliveries(stream_table(spark, data_dir, "bus_messages"))
     scored = bus.score_messages(messages, load_model(spark, data_dir, model)).select(
         *bus.ENVELOPE, "is_corrupt", "timestamp", "device_id", *SIGNALS, "prediction"
     )
-    table = ResultTable(spark, f"{work_dir}/results")
-    replay.play(lambda: run_until_caught_up(spark, table.appending(scored), MANY_KEYS))
+    table = ResultTable(spark, f"{work_folder(spark, work_dir, 'stream')}/results")
+    run_until_caught_up(spark, table.appending(scored), MANY_KEYS)
     return table.snapshot()
 
 
@@ -47,17 +39,14 @@ def stream_hourly_report(
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
     more_than: int = 2,
-    deliveries: int = 2,
 ) -> DataFrame:
     """Keep the hourly anomaly report up to date while readings arrive on the message bus."""
-    work_dir = work_folder(spark, work_dir, "stream")
-    archive = read_spread(spark, data_dir, "bus_messages")
-    replay = Replay.by_time(archive, work_dir, "enqueued_at", deliveries)
-    scored = bus.score_messages(replay.stream(), load_model(spark, data_dir, model))
+    folder = f"{work_folder(spark, work_dir, 'stream')}/report"
+    messages = stream_table(spark, data_dir, "bus_messages")
+    scored = bus.score_messages(messages, load_model(spark, data_dir, model))
     changes = bus.live_hourly_anomalies(scored, more_than)
-    report = KeyedTable(spark, f"{work_dir}/report", changes.schema.toDDL(), DEVICE_HOUR)
-    upserting = committing(changes, report, "update")
-    replay.play(lambda: run_until_caught_up(spark, upserting, MANY_KEYS))
+    report = KeyedTable(spark, folder, changes.schema.toDDL(), DEVICE_HOUR)
+    run_until_caught_up(spark, committing(changes, report, "update"), MANY_KEYS)
     return report.read()
 
 
@@ -67,12 +56,13 @@ def stream_window_alerts(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_AUTOENCODER,
-    deliveries: int = 2,
 ) -> DataFrame:
-    """Score sensor series as their points arrive, with an alert per badly reconstructed window."""
-    work_dir = work_folder(spark, work_dir, "stream")
-    archive = read_spread(spark, data_dir, "series_points")
-    replay = Replay.by_time(archive, work_dir, "received_at", deliveries)
-    alerts = WindowAlerts(spark, work_dir, load_model(spark, data_dir, model))
-    replay.play(lambda: run_until_caught_up(spark, alerts.watching(replay.stream())))
+    """Score sensor series as their points arrive, with an alert per badly reconstructed window.
+
+    The table's files may come in any order. Series that were mixed up by that are judged anew.
+    """
+    folder = work_folder(spark, work_dir, "stream")
+    alerts = WindowAlerts(spark, folder, load_model(spark, data_dir, model))
+    run_until_caught_up(spark, alerts.watching(stream_table(spark, data_dir, "series_points")))
+    alerts.repair(read_table(spark, data_dir, "series_points"))
     return alerts.read()

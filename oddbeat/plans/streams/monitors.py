@@ -1,30 +1,26 @@
-"""Jobs that keep live counts over a scored stream."""
+"""Jobs that keep live counts over a scored stream. A rerun counts on from where the last stopped.
 
-from collections.abc import Callable
+Those that take ``landing_dir`` follow the JSON files in that folder instead of the table of lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddbeat.functions.sql_text import string
 from oddbeat.models.registry import Staged
 from oddbeat.operators import reports
-from oddbeat.operators.arrivals import with_delivery
 from oddbeat.operators.features import with_features
 from oddbeat.operators.frames import aggregate, union_all
-from oddbeat.operators.scoring import score_lines
-from oddbeat.plans.inputs import PRODUCTION_FOREST, landed_lines, load_model, scored_stream
+from oddbeat.plans.inputs import PRODUCTION_FOREST, load_model, scored_stream
 from oddbeat.plans.streams.tables import READING_COLUMNS
-from oddbeat.readings import IS_FLAGGED
-from oddbeat.sources.json_lines import gathered_by_file
-from oddbeat.sources.tables import read_spread, read_table
+from oddbeat.sources.json_lines import stream_lines
+from oddbeat.sources.tables import stream_table
 from oddbeat.sources.workspace import work_folder
+from oddbeat.streaming.landing import SCORED_VIEW
 from oddbeat.streaming.lifecycle import FEW_KEYS, StreamGroup, run_until_caught_up
 from oddbeat.streaming.monitors import LiveCounts
 from oddbeat.streaming.progress import ProgressLog
-from oddbeat.streaming.replay import Replay
 from oddbeat.streaming.sinks import ResultTable
 
-SCORED_VIEW = "scored_readings"
-
 
 def stream_running_totals(
     spark: SparkSession,
@@ -32,12 +28,13 @@ def stream_running_totals(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
+    landing_dir: str | None = None,
     view: str = SCORED_VIEW,
-    deliveries: int = 2,
 ) -> DataFrame:
     """Keep a live count of all records and of the flagged ones. SQL sees the stream as ``view``."""
-    counts = _count_landing(reports.totals, spark, data_dir, work_dir, model, view, deliveries)
-    return _summed(counts)
+    scored = scored_stream(spark, data_dir, model, landing_dir)
+    scored.createOrReplaceTempView(view)
+    return _summed(_caught_up(reports.totals(scored), work_dir))
 
 
 def stream_class_counts(
@@ -46,11 +43,13 @@ def stream_class_counts(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
+    landing_dir: str | None = None,
     view: str = SCORED_VIEW,
-    deliveries: int = 2,
 ) -> DataFrame:
     """Keep a live count of records per prediction. SQL sees the stream as ``view``."""
-    return _count_landing(reports.class_counts, spark, data_dir, work_dir, model, view, deliveries)
+    scored = scored_stream(spark, data_dir, model, landing_dir)
+    scored.createOrReplaceTempView(view)
+    return _caught_up(reports.class_counts(scored), work_dir)
 
 
 def stream_quality_monitor(
@@ -59,15 +58,11 @@ def stream_quality_monitor(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
-    deliveries: int = 2,
 ) -> DataFrame:
     """Score labelled readings as their files are appended, and keep a live confusion table."""
-    work_dir = work_folder(spark, work_dir, "stream")
-    labelled = read_spread(spark, data_dir, "labelled_readings")
-    delivery = f"pmod(xxhash64(source_file), {deliveries}) AS delivery"
-    replay = Replay(labelled.selectExpr("*", delivery), work_dir)
-    scored = load_model(spark, data_dir, model).transform(with_features(replay.stream()))
-    return _kept_current(LiveCounts(reports.confusion_table(scored), f"{work_dir}/counts"), replay)
+    readings = with_features(stream_table(spark, data_dir, "labelled_readings"))
+    scored = load_model(spark, data_dir, model).transform(readings)
+    return _caught_up(reports.confusion_table(scored), work_dir)
 
 
 def stream_fanout_consumers(
@@ -76,6 +71,7 @@ def stream_fanout_consumers(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Run the result table, both live counts and a downstream copy side by side, then stop them.
 
@@ -85,22 +81,19 @@ def stream_fanout_consumers(
     work_dir = work_folder(spark, work_dir, "stream")
     results = ResultTable(spark, f"{work_dir}/results")
     downstream = ResultTable(spark, f"{work_dir}/downstream")
-    scored = scored_stream(spark, data_dir, model).select(*READING_COLUMNS, "prediction")
+    scored = scored_stream(spark, data_dir, model, landing_dir)
     with StreamGroup(spark) as streams:
-        streams.start(results.appending(scored))
+        streams.start(results.appending(scored.select(*READING_COLUMNS, "prediction")))
         totals = LiveCounts(reports.totals(results.stream()), f"{work_dir}/totals")
         classes = LiveCounts(reports.class_counts(results.stream()), f"{work_dir}/class_counts")
         streams.start(totals.refreshing(), FEW_KEYS)
         streams.start(classes.refreshing(), FEW_KEYS)
         streams.start(downstream.appending(results.stream()))
         streams.catch_up()
-    by_class = classes.read().selectExpr(
-        "count_records AS total_records", f"if({IS_FLAGGED}, count_records, 0) AS count_anomalies"
-    )
     seen = {
         "result_table": reports.totals(results.snapshot()),
         "running_totals": _summed(totals.read()),
-        "class_counts": _summed(by_class),
+        "class_counts": reports.totals_of_classes(classes.read()).select(*reports.TOTALS),
         "downstream": reports.totals(downstream.snapshot()),
     }
     return union_all(
@@ -114,46 +107,24 @@ def stream_backlog_progress(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
-    files_per_batch: int | None = None,
+    landing_dir: str | None = None,
+    files_per_round: int = 1000,
 ) -> DataFrame:
-    """Work through waiting files in landing order, and log how the totals grow file by file.
-
-    A batch takes at most ``files_per_batch`` files, by default one per core. A large file is stored
-    in several parts, each of which counts.
-    """
-    work_dir = work_folder(spark, work_dir, "stream")
-    lines = with_delivery(read_table(spark, data_dir, "landing_lines"), "place")
-    replay = Replay(gathered_by_file(lines, "line_id"), work_dir)
-    replay.land_as_backlog()
-    cores = spark.sparkContext.defaultParallelism
-    backlog = replay.stream(maxFilesPerTrigger=files_per_batch or cores)
-    # A few files of uneven size would leave most cores idle.
-    backlog = backlog.repartition(cores, "line_id")
-    log = ProgressLog(spark, f"{work_dir}/progress_log")
+    """Work through waiting files in rounds, and log how the totals grow in landing order."""
+    folder = f"{work_folder(spark, work_dir, 'stream')}/progress_log"
+    log = ProgressLog(spark, folder, files_per_round)
+    if landing_dir:
+        backlog = stream_lines(spark, landing_dir, maxFilesPerTrigger=files_per_round)
+    else:
+        backlog = stream_table(spark, data_dir, "landing_lines")
     run_until_caught_up(spark, log.following(backlog, load_model(spark, data_dir, model)))
     return log.read()
 
 
-def _count_landing(
-    count: Callable[[DataFrame], DataFrame],
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None,
-    model: Staged,
-    view: str,
-    deliveries: int,
-) -> DataFrame:
-    work_dir = work_folder(spark, work_dir, "stream")
-    replay = Replay.by_time(landed_lines(spark, data_dir), work_dir, "landed_at", deliveries)
-    scored = score_lines(replay.stream(), load_model(spark, data_dir, model))
-    scored.createOrReplaceTempView(view)
-    return _kept_current(LiveCounts(count(scored), f"{work_dir}/counts"), replay)
-
-
-def _kept_current(live: LiveCounts, replay: Replay) -> DataFrame:
-    with StreamGroup(replay.spark) as streams:
-        streams.start(live.refreshing(), FEW_KEYS)
-        replay.play(streams.catch_up)
+def _caught_up(counts: DataFrame, work_dir: str | None) -> DataFrame:
+    spark = counts.sparkSession
+    live = LiveCounts(counts, f"{work_folder(spark, work_dir, 'stream')}/counts")
+    run_until_caught_up(spark, live.refreshing(), FEW_KEYS)
     return live.read()
 
 

@@ -1,17 +1,22 @@
-"""Drills that stop the scoring stream and resume it, to show what holds across a restart."""
+"""Drills that stop the scoring stream and resume it, to show what holds across a restart.
+
+A rerun in the same ``work_dir`` repeats the drill with the lines that are new since the last.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddbeat.functions.sql_text import identifier, string
+from oddbeat.functions.sql_text import identifier
 from oddbeat.models.registry import PRODUCTION, STAGING, Staged, TableRegistry
 from oddbeat.operators.arrivals import equal_parts
 from oddbeat.operators.frames import aggregate
-from oddbeat.operators.records import json_key, parse_records, schema_of_kinds, value_kinds
+from oddbeat.operators.records import parse_records, schema_of_kinds, text_by_key, value_kinds
 from oddbeat.operators.scoring import score_lines
 from oddbeat.plans.inputs import PRODUCTION_FOREST, READING_FOREST, landed_lines, load_model
+from oddbeat.settings import MAX_FIELDS
 from oddbeat.sources import small
-from oddbeat.sources.schemas import MAX_FIELDS, keep_schema
+from oddbeat.sources.schemas import keep_schema
 from oddbeat.sources.workspace import work_folder
 from oddbeat.streaming.lifecycle import StreamGroup, run_until_caught_up
 from oddbeat.streaming.replay import Replay
@@ -30,7 +35,7 @@ def stream_restart_with_late_files(
     A third run finds nothing new. ``run_no`` tells which run wrote each row.
     """
     work_dir = work_folder(spark, work_dir, "stream")
-    replay = Replay.of_files(landed_lines(spark, data_dir), work_dir, "place % 2", ["source_file"])
+    replay = Replay(landed_lines(spark, data_dir), work_dir, "place % 2", ["source_file"])
     table = ResultTable(spark, f"{work_dir}/results")
     scored = score_lines(replay.stream(), load_model(spark, data_dir, model))
     for run_no in (1, 2, 3):
@@ -53,7 +58,7 @@ def stream_model_swap_on_restart(
     work_dir = work_folder(spark, work_dir, "stream")
     original = TableRegistry(spark, data_dir)
     registry = original.copy_to(f"{work_dir}/registry")
-    replay = Replay.of_files(landed_lines(spark, data_dir), work_dir, equal_parts(2))
+    replay = Replay(landed_lines(spark, data_dir), work_dir, equal_parts(2))
     table = ResultTable(spark, f"{work_dir}/results")
 
     def scored_by_production() -> DataFrame:
@@ -80,7 +85,7 @@ def stream_schema_kept_on_restart(
     Returns, for each key, how many values were stored in a column and how many were rescued.
     """
     work_dir = work_folder(spark, work_dir, "stream")
-    replay = Replay.of_files(landed_lines(spark, data_dir), work_dir, "least(place, 1)")
+    replay = Replay(landed_lines(spark, data_dir), work_dir, "least(place, 1)")
     table = ResultTable(spark, f"{work_dir}/records")
     for delivery in (0, 1):
         replay.land(delivery)
@@ -91,15 +96,15 @@ def stream_schema_kept_on_restart(
 
 
 def _text_schema(lines: DataFrame) -> StructType:
-    keys = small.fetch(value_kinds(lines).select("field").distinct(), MAX_FIELDS, "fields")
+    fields = value_kinds(lines).select("field").distinct()
+    keys = small.fetch(fields, MAX_FIELDS.of(lines.sparkSession), "fields")
     return schema_of_kinds(dict.fromkeys(keys["field"].to_pylist(), "string"))
 
 
 def _values_per_key(records: DataFrame, schema: StructType) -> DataFrame:
-    filled = (
-        f"nvl2({identifier(field.name)}, {string(json_key(field))}, NULL)" for field in schema
-    )
-    in_columns = records.selectExpr(f"explode(array({', '.join(filled)}))", "true")
+    by_key = F.expr(f"struct({', '.join(map(identifier, schema.names))})").cast(text_by_key(schema))
+    filled = F.json_object_keys(F.to_json(by_key, {"ignoreNullFields": "true"}))
+    in_columns = records.select(F.explode(filled), F.lit(True))
     rescued = records.where("NOT is_corrupt").selectExpr("explode(rescued.field)", "false")
     values = rescued.union(in_columns).toDF("field", "in_schema").where("field IS NOT NULL")
     return aggregate(

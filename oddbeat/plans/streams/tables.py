@@ -1,38 +1,44 @@
-"""Jobs that score landing files into a result table, and that read this table."""
+"""Jobs that score landing files into a result table, and that read this table.
+
+Those that take ``landing_dir`` follow the JSON files in that folder instead of the table of lines.
+"""
 
-import time
 import uuid
+from collections.abc import Mapping
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from oddbeat.functions.sql_text import number
+from oddbeat.functions.sql_text import identifier, number
 from oddbeat.models.detector import Detector
 from oddbeat.models.registry import Staged
-from oddbeat.operators.arrivals import equal_parts, with_delivery
+from oddbeat.operators.arrivals import LANDING_ORDER, equal_parts
 from oddbeat.operators.frames import aggregate, union_all
 from oddbeat.operators.records import IS_RECORD
+from oddbeat.operators.recovery import recover_fields
 from oddbeat.operators.reports import hourly_anomalies
 from oddbeat.operators.scoring import score_lines
-from oddbeat.plans.inputs import PRODUCTION_FOREST, landed_lines, load_model, scored_stream
-from oddbeat.readings import IS_FLAGGED, RECORD_SCHEMA, SIGNALS
-from oddbeat.sources.schemas import keep_schema
+from oddbeat.plans.inputs import (
+    PRODUCTION_FOREST,
+    arriving_lines,
+    landed_lines,
+    load_model,
+    scored_stream,
+)
+from oddbeat.readings import IS_FLAGGED, SIGNALS
+from oddbeat.sources.commits import publish_table
 from oddbeat.sources.workspace import materialize, shared_root, work_folder
+from oddbeat.streaming.landing import scoring_into
 from oddbeat.streaming.lifecycle import StreamGroup, run_until_caught_up
+from oddbeat.streaming.progress import TimedTable
 from oddbeat.streaming.replay import Replay
 from oddbeat.streaming.sinks import ResultTable
 
 READING_COLUMNS = ("line_id", "timestamp", "device_id", *SIGNALS)
-_FILE_COUNTS = {"records": "count(*)", "anomalies": f"count_if({IS_FLAGGED})"}
-
-
-def scoring_into(table: ResultTable, lines: DataFrame, detector: Detector) -> DataStreamWriter:
-    """The scoring stream: every record with its rescued data and its verdict, into ``table``.
+# The fields that newer devices send, and their types.
+NEW_COLUMNS = {"firmware": "string", "battery": "double"}
 
-    The record schema is stored at the first start and holds from then on.
-    """
-    schema = keep_schema(table.spark, f"{table.folder}/input", lambda: RECORD_SCHEMA)
-    return table.appending(score_lines(lines, detector, schema, rescue=True))
+_FILE_COUNTS = {"records": "count(*)", "anomalies": f"count_if({IS_FLAGGED})"}
 
 
 def stream_score_to_table(
@@ -41,32 +47,69 @@ def stream_score_to_table(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
-    deliveries: int = 2,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Score files as they land, keep what drifts from the schema, and append it all to a table."""
-    work_dir = work_folder(spark, work_dir, "stream")
-    replay = Replay.by_time(landed_lines(spark, data_dir), work_dir, "landed_at", deliveries)
-    table = ResultTable(spark, f"{work_dir}/results")
-    with StreamGroup(spark) as streams:
-        streams.start(scoring_into(table, replay.stream(), load_model(spark, data_dir, model)))
-        replay.play(streams.catch_up)
-    return table.snapshot().select(
-        *READING_COLUMNS, "anomaly", "_rescued_data", "epoch", "prediction"
+    work_dir, detector = work_folder(spark, work_dir, "stream"), load_model(spark, data_dir, model)
+    results = _caught_up(work_dir, arriving_lines(spark, data_dir, landing_dir), detector)
+    return results.select(*READING_COLUMNS, "anomaly", "_rescued_data", "epoch", "prediction")
+
+
+def recover_rescued_fields(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    model: Staged = PRODUCTION_FOREST,
+    landing_dir: str | None = None,
+    new_columns: Mapping[str, str] = NEW_COLUMNS,
+) -> DataFrame:
+    """Repair the result table from its rescued data: restore fields, adopt new ones and rescore.
+
+    The result table is brought up to date first. The repaired one is ``repaired`` in ``work_dir``.
+    """
+    work_dir, detector = work_folder(spark, work_dir, "stream"), load_model(spark, data_dir, model)
+    results = _caught_up(work_dir, arriving_lines(spark, data_dir, landing_dir), detector)
+    table = publish_table(repaired(results, detector, new_columns), f"{work_dir}/repaired")
+    return table.selectExpr(
+        "line_id",
+        "device_id",
+        *SIGNALS,
+        *map(identifier, new_columns),
+        "previous_prediction",
+        "prediction",
+        "coalesce(json_object_keys(_rescued_data), array()) AS still_rescued",
     )
 
 
+def repaired(results: DataFrame, detector: Detector, new_columns: Mapping[str, str]) -> DataFrame:
+    """Stored results after :func:`recover_fields`. Only the unscored rows are scored again."""
+    if "previous_prediction" not in results.columns:
+        results = results.selectExpr("*", "prediction AS previous_prediction")
+    rows = recover_fields(results, new_columns)
+    rescored = detector.transform(rows.where("prediction IS NULL"))
+    return rows.where("prediction IS NOT NULL").unionByName(rescored)
+
+
+def _caught_up(work_dir: str, lines: DataFrame, detector: Detector) -> DataFrame:
+    table = ResultTable(lines.sparkSession, f"{work_dir}/results")
+    run_until_caught_up(table.spark, scoring_into(table, lines, detector))
+    return table.snapshot()
+
+
 def hourly_device_report(
     spark: SparkSession,
     data_dir: str,
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
+    landing_dir: str | None = None,
     more_than: int = 2,
 ) -> DataFrame:
     """Bring the result table up to date, and report which devices had anomalies in which hours."""
     table = ResultTable(spark, f"{work_folder(spark, work_dir, 'stream')}/results")
-    scored = scored_stream(spark, data_dir, model).select(*READING_COLUMNS, "prediction")
-    run_until_caught_up(spark, table.appending(scored))
+    scored = scored_stream(spark, data_dir, model, landing_dir)
+    run_until_caught_up(spark, table.appending(scored.select(*READING_COLUMNS, "prediction")))
     return hourly_anomalies(table.snapshot(), more_than).orderBy("hour", "device_id")
 
 
@@ -76,6 +119,7 @@ def stream_outliers_to_named_table(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
+    landing_dir: str | None = None,
     table_name: str | None = None,
 ) -> DataFrame:
     """Stream only the flagged readings into a catalog table, for alerting and dashboards.
@@ -87,7 +131,7 @@ def stream_outliers_to_named_table(
         work_dir = f"{shared_root(spark)}/oddbeat/table-{table_name}"
     work_dir = work_folder(spark, work_dir, "stream")
     table_name = table_name or f"outlier_readings_{uuid.uuid5(uuid.NAMESPACE_URL, work_dir).hex}"
-    outliers = scored_stream(spark, data_dir, model).where(IS_FLAGGED)
+    outliers = scored_stream(spark, data_dir, model, landing_dir).where(IS_FLAGGED)
     writer = ResultTable(spark, f"{work_dir}/outliers").appending(
         outliers.select(*READING_COLUMNS, "score")
     )
@@ -108,7 +152,7 @@ def stream_from_result_table(
     It joins when half of the files are stored, and gets both those rows and the later ones.
     """
     work_dir = work_folder(spark, work_dir, "stream")
-    replay = Replay.of_files(landed_lines(spark, data_dir), work_dir, equal_parts(2))
+    replay = Replay(landed_lines(spark, data_dir), work_dir, equal_parts(2))
     results = ResultTable(spark, f"{work_dir}/results")
     delivered = ResultTable(spark, f"{work_dir}/downstream")
     scored = score_lines(replay.stream(), load_model(spark, data_dir, model))
@@ -136,9 +180,11 @@ def snapshot_while_streaming(
     """
     work_dir = work_folder(spark, work_dir, "stream")
     records = landed_lines(spark, data_dir).where(IS_RECORD)
-    replay = Replay.of_files(records, work_dir, equal_parts(deliveries))
+    replay = Replay(records, work_dir, equal_parts(deliveries))
     table, snapshots = ResultTable(spark, f"{work_dir}/results"), []
-    scored = score_lines(replay.stream(), load_model(spark, data_dir, model))
+    # The delivery limits the batch. A limit in bytes could cut a file in two.
+    lines = replay.stream(maxBytesPerTrigger=2**62)
+    scored = score_lines(lines, load_model(spark, data_dir, model))
     with StreamGroup(spark) as streams:
         replay.land(0)
         streams.start(table.appending(scored.select(*READING_COLUMNS, "source_file", "prediction")))
@@ -156,30 +202,22 @@ def stream_detection_latency(
     *,
     work_dir: str | None = None,
     model: Staged = PRODUCTION_FOREST,
-    deliveries: int = 4,
+    landing_dir: str | None = None,
     goal_seconds: float = 10.0,
+    until: Event | None = None,
 ) -> DataFrame:
-    """Measure how many seconds pass from a file's landing until its verdicts can be read.
+    """Measure per file how many seconds pass from its landing until its verdicts can be read.
 
-    The files land in ``deliveries`` groups on a running stream. Gives one row per file that holds
-    a record. Use a new ``work_dir``: files that an earlier run has scored take no time.
+    The stream runs until ``until`` is set, or else until it has caught up. Gives one row per file
+    that holds a record, as :meth:`TimedTable.latencies` describes it.
     """
-    work_dir = work_folder(spark, work_dir, "stream")
-    lines = with_delivery(landed_lines(spark, data_dir), equal_parts(deliveries))
-    replay = Replay(lines.selectExpr("*", "int(delivery) AS delivery_no"), work_dir)
-    table, latencies = ResultTable(spark, f"{work_dir}/results"), []
-    scored = score_lines(replay.stream(), load_model(spark, data_dir, model))
-    stored = scored.select(*READING_COLUMNS, "source_file", "delivery_no", "prediction")
+    scored = scored_stream(spark, data_dir, model, landing_dir)
+    rows = scored.select(*READING_COLUMNS, *LANDING_ORDER, "prediction")
+    table = TimedTable(rows, f"{work_folder(spark, work_dir, 'stream')}/timed_results")
     with StreamGroup(spark) as streams:
-        streams.start(table.appending(stored))
+        streams.start(table.appending())
+        if until:
+            streams.run_until(until)
         streams.catch_up()
-        for delivery in range(deliveries):
-            landing_began = time.monotonic()
-            replay.land(delivery)
-            streams.catch_up()
-            latencies.append(number(time.monotonic() - landing_began))
-    return aggregate(table.snapshot(), ["source_file", "delivery_no"], **_FILE_COUNTS).selectExpr(
-        "*",
-        f"array({', '.join(latencies)})[delivery_no] AS latency_seconds",
-        f"latency_seconds <= {number(goal_seconds)} AS within_goal",
-    )
+    within_goal = f"latency_seconds <= {number(goal_seconds)} AS within_goal"
+    return table.latencies().selectExpr("*", within_goal)

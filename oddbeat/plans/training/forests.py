@@ -1,6 +1,6 @@
 """Jobs that fit isolation forests and save them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,18 @@ from oddbeat.operators.evaluation import (
 )
 from oddbeat.operators.features import IS_COMPLETE, with_features
 from oddbeat.operators.sampling import IS_TEST, IS_TRAIN, with_split
-from oddbeat.plans.ingest.labelled import export_readings, read_labelled_files
-from oddbeat.plans.inputs import READING_FOREST, STAGING_FOREST, labelled_features
-from oddbeat.readings import FEATURES, IS_LABELLED
+from oddbeat.operators.uploads import uploaded_readings
+from oddbeat.plans.ingest.labelled import export_readings, label_into
+from oddbeat.plans.inputs import READING_FOREST, STAGING_FOREST, labelled_features, restored_files
+from oddbeat.readings import FEATURES, IS_LABELLED, SIGNALS
 from oddbeat.sources import small
 from oddbeat.sources.commits import publish_table
+from oddbeat.sources.json_lines import read_lines
 from oddbeat.sources.workspace import materialize, work_folder
 
+_IS_USABLE = f"({IS_COMPLETE} AND {IS_LABELLED})"
+_UNSCORED = ("double(NULL) AS score", "double(NULL) AS prediction")
+
 
 @dataclass(frozen=True)
 class TrainedForest:
@@ -37,16 +42,21 @@ class TrainedForest:
     quality: Mapping[str, Mapping[str, float]]
 
 
-def with_holdout(readings: DataFrame) -> DataFrame:
+def with_holdout(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The complete, labelled readings, with a random quarter held out as the 'test' subset."""
-    usable = readings.where(f"{IS_COMPLETE} AND {IS_LABELLED}")
-    return with_split(materialize(usable.select("reading_id", *FEATURES, "anomaly")))
+    usable = readings.where(_IS_USABLE)
+    return with_split(materialize(usable.select("reading_id", *FEATURES, "anomaly", *keep)))
+
 
+def train_and_save(
+    readings: DataFrame, registry: FolderRegistry, keep: Sequence[str] = (), **settings
+) -> TrainedForest:
+    """Fit a forest on the training subset, and save it with its evaluation on both subsets.
 
-def train_and_save(readings: DataFrame, registry: FolderRegistry, **settings) -> TrainedForest:
-    """Fit a forest on the training subset, and save it with its evaluation on both subsets."""
+    The scored rows have the id, the features, the label and the columns named in ``keep``.
+    """
     estimator = IsolationForest(**settings)
-    forest, scored = estimator.fit_and_score(with_holdout(readings), train_on=IS_TRAIN)
+    forest, scored = estimator.fit_and_score(with_holdout(readings, keep), train_on=IS_TRAIN)
     quality = {row.subset: row.asDict() for row in detection_quality(scored, ["subset"]).collect()}
     reports = {
         "classification_report": classification_report(scored, ["subset"]),
@@ -61,19 +71,23 @@ def train_and_register_forest(
     data_dir: str,
     *,
     work_dir: str | None = None,
+    labelled_dir: str | None = None,
     model_name: str = READING_FOREST,
     **settings,
 ) -> DataFrame:
     """Train a forest on the labelled files, register it in Staging, and evaluate it four times.
 
-    The evaluations are on the training rows, on the test rows, and on the test rows again with the
-    model reloaded by its run and by its stage. ``settings`` go to :class:`IsolationForest`.
+    The files are those in ``labelled_dir``, or else the archived ones. The evaluations are on the
+    training rows, on the test rows, and on the test rows again with the model reloaded by its run
+    and by its stage. ``settings`` go to :class:`IsolationForest`.
     """
     work_dir = work_folder(spark, work_dir, "training")
     registry = FolderRegistry(spark, f"{work_dir}/registry")
-    folder = export_readings(spark, data_dir, "labelled_readings", f"{work_dir}/training_files")
-    readings = with_features(read_labelled_files(spark, folder))
-    trained = train_and_save(readings, registry, **settings)
+    if labelled_dir:
+        labelled = uploaded_readings(read_lines(spark, labelled_dir))
+    else:
+        labelled = export_readings(spark, data_dir, "labelled_readings", f"{work_dir}/exported")
+    trained = train_and_save(with_features(labelled), registry, **settings)
     registry.move(registry.register(model_name, trained.run), STAGING)
 
     by_run = registry.load_run(trained.run.run_id)
@@ -92,6 +106,52 @@ def train_and_register_forest(
     )
 
 
+def label_and_train_from_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    raw_dir: str | None = None,
+    measures: Sequence[str] = SIGNALS,
+    labelled_dir: str | None = None,
+    model_name: str = READING_FOREST,
+    **settings,
+) -> DataFrame:
+    """Plant outliers in a folder of JSON files, then train, evaluate and register a forest.
+
+    The files are those in ``raw_dir``, or else the archived landing files, and ``measures`` are
+    the keys of their three signals. With ``labelled_dir``, that folder's own labels are used and
+    nothing is planted. Broken lines are passed over. Returns every reading with its subset and
+    verdict. With fewer than two training rows there is no forest, and all stay unscored.
+    """
+    work_dir = work_folder(spark, work_dir, "training")
+    folder = labelled_dir or raw_dir or restored_files(spark, data_dir, work_dir)
+    uploaded = uploaded_readings(read_lines(spark, folder), measures)
+    labelled = uploaded if labelled_dir else label_into(f"{work_dir}/labelled", uploaded)
+
+    readings, registry = with_features(labelled), FolderRegistry(spark, f"{work_dir}/registry")
+    try:
+        trained = train_and_save(readings, registry, ["source_file"], **settings)
+    except TooFewRowsError:
+        used, threshold = with_holdout(readings, ["source_file"]), None
+    else:
+        registry.register(model_name, trained.run)
+        used, threshold = trained.scored, trained.run.threshold
+    unused = readings.where(f"NOT {_IS_USABLE}").selectExpr("*", "'unused' AS subset", *_UNSCORED)
+    return used.unionByName(unused, allowMissingColumns=True).selectExpr(
+        "source_file",
+        "signal_1",
+        "signal_2",
+        "int(signal_3) AS signal_3",
+        "epoch",
+        "anomaly",
+        "subset",
+        "score",
+        f"{number(threshold)} AS threshold",
+        "prediction",
+    )
+
+
 def retrain_and_promote_forest(
     spark: SparkSession,
     data_dir: str,

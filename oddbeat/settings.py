@@ -22,5 +22,9 @@ MAX_GROUP_ROWS = Limit("spark.oddbeat.maxGroupRows", 200_000)
 MAX_BROADCAST_GROUPS = Limit("spark.oddbeat.maxBroadcastGroups", 100_000)
 # The largest forest that is broadcast for scoring. 1,000 trees of 256 rows have up to 511,000.
 MAX_FOREST_NODES = Limit("spark.oddbeat.maxForestNodes", 2_000_000)
-# A stream over a stored table reads at most this much before it saves its progress.
+# A stream over files reads at most this much before it saves its progress.
 MAX_BATCH_BYTES = Limit("spark.oddbeat.maxBatchBytes", 256 * 2**30)
+# The lines of a larger uploaded file are dealt out to many tasks before they are parsed.
+MAX_FILE_BYTES = Limit("spark.oddbeat.maxFileBytes", 2 * 2**20)
+# A learned schema has to fit in the memory of one process, so more fields than this are refused.
+MAX_FIELDS = Limit("spark.oddbeat.maxFields", 10_000_000)

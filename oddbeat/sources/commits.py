@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddbeat.functions.sql_text import identifier
 from oddbeat.operators.frames import aggregate
 from oddbeat.sources import files, small
 
@@ -133,16 +134,8 @@ class KeyedTable(ParquetTable):
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the content of the :class:`SnapshotTable` at ``path`` and read it back."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition_by)
-    table.write(rows)
-    return table.read().select(*rows.columns)
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`publish_table` last wrote to ``path``."""
-    folder = CommitFolder(spark, path)
-    commits = folder.commits()
-    if not commits:
-        raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.parquet(folder.folder_of(commits[-1]))
+    """Make ``rows`` the whole content of a plain Parquet folder, and read it back."""
+    spark = rows.sparkSession
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+    files.replace(spark, path, writer.parquet)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(identifier, rows.columns))

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from oddbeat.settings import MAX_BATCH_BYTES
+
 
 def _path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,9 +25,13 @@ def _pending_path(folder: str) -> str:
 def stream_reader(spark: SparkSession, **options) -> DataStreamReader:
     """A reader for file streams that takes every new file, however old its modification time.
 
-    By default, Spark silently skips files that are a week older than the newest it has seen.
+    By default, Spark silently skips files that are a week older than the newest it has seen. A
+    batch is limited in bytes unless it is limited in files. Options that are None are left out.
     """
-    return spark.readStream.options(**{"maxFileAge": "36500d"} | options)
+    chosen = {name: value for name, value in options.items() if value is not None}
+    if "maxFilesPerTrigger" not in chosen:
+        chosen.setdefault("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
+    return spark.readStream.options(**{"maxFileAge": "36500d"} | chosen)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -86,10 +92,21 @@ def create_once(spark: SparkSession, folder: str, name: str, write: Callable[[st
     return target
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, by which file streams order their input."""
-    file_system, located = _locate(spark, path)
-    file_system.setTimes(located, epoch_millis, -1)
+def replace(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a hidden path, which then takes the place of ``folder``. Returns that.
+
+    ``write`` may read the old content, and if it fails that stays. Nothing is deleted: the old
+    content is kept beside the folder as ``_superseded/<name>/<number>``.
+    """
+    parent, _, name = absolute(spark, folder).rpartition("/")
+    pending, history = _pending_path(parent), f"{parent}/_superseded/{name}"
+    write(pending)
+    if exists(spark, folder):
+        make_folder(spark, history)
+        number = max(map(int, visible_names(spark, history)), default=0) + 1
+        publish(spark, folder, f"{history}/{number}")
+    publish(spark, pending, folder)
+    return folder
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:

@@ -4,16 +4,23 @@ Gzip cannot be split, so a large source file is stored as several parts that are
 The readers also take folders of plain files, as devices upload them. Those go by their own names.
 """
 
+import gzip
+import io
+import zlib
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from oddbeat.settings import MAX_FILE_BYTES
 from oddbeat.sources import files
-from oddbeat.sources.commits import CommitFolder
 
 _MIN_PART_ROWS = 5_000
 _MAX_PART_ROWS = 1_000_000
+# What Spark calls the subfolder of an empty name.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_IS_PART = "_metadata.file_path LIKE '%/source_file=%'"
 
 
 def gathered_by_file(rows: DataFrame, id_col: str) -> DataFrame:
@@ -39,16 +46,19 @@ def volume_of(rows: DataFrame) -> Volume:
     return Volume(total, min(max(total // parts, _MIN_PART_ROWS), _MAX_PART_ROWS))
 
 
-def write_records(rows: DataFrame, path: str, part_rows: int = _MAX_PART_ROWS) -> str:
-    """Write rows as JSON objects, as the next commit at ``path``. Returns the commit's folder."""
+def write_records(rows: DataFrame, folder: str, part_rows: int = _MAX_PART_ROWS) -> str:
+    """Write rows as JSON objects in place of what ``folder`` held, and return the folder."""
     writer = _writer(rows, part_rows).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return CommitFolder(rows.sparkSession, path).commit(writer.json)
+    return files.replace(rows.sparkSession, folder, writer.json)
 
 
-def write_lines(lines: DataFrame, path: str, part_rows: int = _MAX_PART_ROWS) -> str:
-    """As :func:`write_records`, for each ``line_text`` unchanged, valid JSON or not."""
-    writer = _writer(lines.select("source_file", "line_text"), part_rows)
-    return CommitFolder(lines.sparkSession, path).commit(writer.text)
+def lines_writer(lines: DataFrame, *outer_partitions: str) -> DataFrameWriter:
+    """A writer that restores archived lines as files of their ``line_text``, valid JSON or not."""
+    # Readers drop a byte-order mark that begins a part, so a blank line goes before each.
+    text = r"if(startswith(line_text, '\ufeff'), '\n' || line_text, line_text)"
+    by_file = gathered_by_file(lines, "line_id").selectExpr(*outer_partitions, "source_file", text)
+    named = by_file.toDF(*outer_partitions, "source_file", "value")
+    return _writer(named, volume_of(lines).part_rows, *outer_partitions).format("text")
 
 
 def read_records(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
@@ -62,31 +72,69 @@ def stream_records(spark: SparkSession, folder: str, schema: str, **options) ->
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read any text as ``source_file``, ``landed_at`` and ``line_text``."""
+    """Read any text as ``source_file``, ``landed_at`` and ``line_text``.
+
+    One task has to inflate a large uploaded file, but its lines are then dealt out to many.
+    """
     # With a declared type, a subfolder name such as 007 is not taken for a number.
-    has_subfolders = files.any_match(spark, f"{folder}/source_file=*")
-    schema = "value STRING, source_file STRING" if has_subfolders else "value STRING"
-    return _as_lines(spark.read.schema(schema).text(folder))
+    if files.any_match(spark, f"{folder}/source_file=*"):
+        return _as_lines(spark.read.schema("value STRING, source_file STRING").text(folder))
+    return _as_spread_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """As :func:`read_lines`, as a stream that picks up new files."""
-    return _as_lines(files.stream_reader(spark, **options).text(folder))
+    reader = files.stream_reader(spark, **options)
+    return _as_spread_lines(reader.text(folder, recursiveFileLookup=True))
+
+
+def stream_damaged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``error`` of each arriving gzip file that cannot be read to its end."""
+
+    @F.arrow_udf("string")
+    def gzip_error(contents: pa.Array) -> pa.Array:
+        return pa.array([_gzip_error(content.as_py()) for content in contents], pa.string())
 
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    reader = files.stream_reader(spark, pathGlobFilter="*.gz", recursiveFileLookup=True)
+    error = gzip_error.asNondeterministic()("content").alias("error")
+    return reader.load(folder, "binaryFile", schema).select("path", error).dropna()
 
-def _writer(rows: DataFrame, part_rows: int) -> DataFrameWriter:
-    by_file = rows.write.partitionBy("source_file")
+
+def _gzip_error(content: bytes) -> str | None:
+    try:
+        with gzip.open(io.BytesIO(content)) as inflated:
+            inflated.seek(0, io.SEEK_END)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        return str(damage)
+    return None
+
+
+def _writer(rows: DataFrame, part_rows: int, *outer_partitions: str) -> DataFrameWriter:
+    by_file = rows.write.partitionBy(*outer_partitions, "source_file")
     return by_file.options(compression="gzip", maxRecordsPerFile=part_rows)
 
 
+def _as_spread_lines(scan: DataFrame) -> DataFrame:
+    # A filter on file metadata prunes whole files, so each is still read only once.
+    spark = scan.sparkSession
+    is_large = F.expr(f"_metadata.file_size > {MAX_FILE_BYTES.of(spark)} AND NOT {_IS_PART}")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _as_lines(scan.where(is_large)).repartition(tasks)
+    return _as_lines(scan.where(~is_large)).union(dealt)
+
+
 def _as_lines(scan: DataFrame) -> DataFrame:
     dated = scan.selectExpr("*", "_metadata.file_modification_time AS landed_at")
     return _with_source_file(dated).selectExpr("source_file", "landed_at", "value AS line_text")
 
 
 def _with_source_file(scan: DataFrame) -> DataFrame:
-    # Spark reads the subfolder of an empty name back as null.
-    name = "if(_metadata.file_path LIKE '%/source_file=%', '', _metadata.file_name)"
+    # A subfolder's name is escaped once as a partition value, and again as part of a URI.
+    subfolder = f"regexp_extract(_metadata.file_path, '/source_file=(?:{_EMPTY_NAME}|([^/]*))/')"
+    for _ in range(2):
+        subfolder = f"url_decode(replace({subfolder}, '+', '%2B'))"
+    name = f"if({_IS_PART}, {subfolder}, _metadata.file_name)"
     if "source_file" in scan.columns:
         name = f"coalesce(string(source_file), {name})"
     return scan.withColumn("source_file", F.expr(name))

@@ -8,9 +8,6 @@ from pyspark.sql.types import StructType
 
 from oddbeat.sources import files
 
-# A schema with more fields than this is a sign of data in the keys, and is refused.
-MAX_FIELDS = 10_000
-
 _FILE_NAME = "_schema.json"
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddbeat.settings import MAX_BATCH_BYTES
 from oddbeat.sources import files
 
 SCHEMAS = {
@@ -43,8 +42,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    reader = files.stream_reader(spark, maxBytesPerTrigger=MAX_BATCH_BYTES.of(spark))
-    stream = reader.schema(SCHEMAS[name]).parquet(path)
+    stream = files.stream_reader(spark).schema(SCHEMAS[name]).parquet(path)
     is_uneven = _leaves_cores_idle(read_table(spark, data_dir, name))
     return _over_all_cores(stream) if is_uneven else stream
 

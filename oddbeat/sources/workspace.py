@@ -33,3 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     if not f"{context.getCheckpointDir()}/".startswith(f"{root}/"):
         context.setCheckpointDir(root)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table under ``folder`` or the shared folder.
+
+    Unlike a checkpoint, it is read column by column, which pays if there are many narrow passes.
+    """
+    path = f"{work_folder(rows.sparkSession, folder, 'table')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,26 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddbeat.models.autoencoder import AutoencoderModel
-from oddbeat.operators.frames import aggregate
-from oddbeat.operators.groups import attach_to_groups, group_sizes
+from oddbeat.operators.frames import aggregate, with_expressions
+from oddbeat.operators.groups import attach_to_groups
 from oddbeat.operators.series import only_points, with_windows
 from oddbeat.sources.commits import AppendTable, KeyedTable
 from oddbeat.sources.workspace import materialize
 
 _SERIES = ["series_id"]
-_ARRIVAL_ORDER = ("carried_no", "received_at", "measured_at", "value")
+_ARRIVAL_ORDER = ("received_at", "measured_at", "value")
 _ALERT_SCHEMA = (
     "series_id BIGINT, arrival_no BIGINT, measured_at TIMESTAMP, value DOUBLE, loss DOUBLE"
 )
-# The values that are too new to start a full window, and how many points came before them.
-_TAIL_SCHEMA = "series_id BIGINT, tail ARRAY<DOUBLE>, before_tail BIGINT"
+# The tail is the values that are too new to start a full window. Alerts of commits before
+# valid_from have been superseded by a repair.
+_STATE_SCHEMA = (
+    "series_id BIGINT, tail ARRAY<DOUBLE>, before_tail BIGINT, "
+    "latest STRUCT<received_at: TIMESTAMP, measured_at: TIMESTAMP, value: DOUBLE>, "
+    "is_disordered BOOLEAN, valid_from BIGINT"
+)
 
 
 class WindowAlerts:
     """Scores the window that each arriving point completes, and stores those above the threshold.
 
-    A series is taken in arrival order, so late and repeated points take their place as they come.
-    Within a batch that order is by ``received_at``; batches must follow each other in it too.
+    A series is taken in order of ``received_at``, so late and repeated points take their place as
+    they come. If a batch brings a point that belongs before one already taken, its series is
+    marked, and :meth:`repair` puts its alerts right. Batches make even commits and repairs odd.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: AutoencoderModel):
@@ -36,7 +42,7 @@ class WindowAlerts:
         self.model = model
         self.width = len(model.inputs)
         self._alerts = AppendTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
-        self._tails = KeyedTable(spark, f"{folder}/tails", _TAIL_SCHEMA, _SERIES)
+        self._states = KeyedTable(spark, f"{folder}/series", _STATE_SCHEMA, _SERIES)
 
     def watching(self, rows: DataFrame) -> DataStreamWriter:
         """A query, yet to be started, that raises alerts for a stream of series rows."""
@@ -45,43 +51,72 @@ class WindowAlerts:
 
     def read(self) -> DataFrame:
         """The alerts so far, each named by the point that completed its window."""
-        return self._alerts.read().drop("commit_no")
+        alerts = self._alerts.read()
+        if any(commit_no % 2 for commit_no in self._alerts.commits()):
+            current = alerts.join(self._states.read(), _SERIES).where("commit_no >= valid_from")
+            alerts = current.select(*alerts.columns)
+        return alerts.drop("commit_no")
 
     def take_batch(self, points: DataFrame, batch_no: int) -> None:
         """Handle one batch of points. Repeating a batch after a failure adds nothing."""
+        known = _extents(points).join(self._states.read(before=2 * batch_no), _SERIES, "left")
+        is_disordered = "coalesce(is_disordered OR first <= latest, false)"
+        active = with_expressions(known, {"is_disordered": is_disordered})
+        self._advance(points, materialize(active.fillna(0)), 2 * batch_no)
+
+    def repair(self, all_rows: DataFrame) -> None:
+        """Judge the marked series anew from the stream's whole source, while it is stopped."""
+        marked = self._states.read().where("is_disordered")
+        if marked.isEmpty():
+            return
+        points, commit_no = only_points(all_rows), self._states.commits()[-1] + 1
+        afresh = _extents(points).join(marked, _SERIES, "left_semi")
         active = materialize(
-            group_sizes(points, _SERIES)
-            .join(self._tails.read(before=batch_no), _SERIES, "left")
-            .fillna({"before_tail": 0})
+            afresh.selectExpr(
+                "*",
+                "CAST(NULL AS ARRAY<DOUBLE>) AS tail",
+                "0L AS before_tail",
+                "false AS is_disordered",
+                f"{commit_no}L AS valid_from",
+            )
         )
+        own = attach_to_groups(points, active.select(*_SERIES, "group_size"), _SERIES)
+        self._advance(own.drop("group_size"), active, commit_no)
+
+    def _advance(self, points: DataFrame, active: DataFrame, commit_no: int) -> None:
         judged = materialize(self._judged(points, active).where("is_anomaly OR NOT is_window"))
 
-        alerts = attach_to_groups(
-            judged.where("is_anomaly"), active.drop("tail"), _SERIES
-        ).selectExpr(
+        offsets = active.select(*_SERIES, "group_size", "before_tail")
+        alerts = attach_to_groups(judged.where("is_anomaly"), offsets, _SERIES).selectExpr(
             "series_id",
             f"before_tail + pos + {self.width - 1} AS arrival_no",
             "end_time AS measured_at",
             "end_value AS value",
             "loss",
         )
-        self._alerts.write(alerts, batch_no)
+        self._alerts.write(alerts, commit_no)
 
         newest = aggregate(
             judged.where("NOT is_window"),
             _SERIES,
             newest="sort_array(collect_list(struct(pos, value)))",
         )
-        tails = newest.join(active, _SERIES).selectExpr(
-            "series_id", "newest.value AS tail", "before_tail + newest[0].pos AS before_tail"
+        states = newest.join(active, _SERIES).selectExpr(
+            "series_id",
+            "newest.value AS tail",
+            "before_tail + newest[0].pos AS before_tail",
+            "last AS latest",
+            "is_disordered",
+            "valid_from",
         )
-        self._tails.write(tails, batch_no)
+        self._states.write(states, commit_no)
 
     def _judged(self, points: DataFrame, active: DataFrame) -> DataFrame:
         carried = active.selectExpr("series_id", "posexplode(tail) AS (carried_no, value)")
         arrived = points.selectExpr("*", f"{self.width} AS carried_no")
         in_view = arrived.unionByName(carried, allowMissingColumns=True)
-        windows = with_windows(in_view, self.width, _ARRIVAL_ORDER, include_last=True)
+        order = ("carried_no", *_ARRIVAL_ORDER)
+        windows = with_windows(in_view, self.width, order, include_last=True)
         return self.model.flag(self.model.with_score(windows, "loss")).selectExpr(
             *_SERIES,
             "pos",
@@ -92,3 +127,10 @@ class WindowAlerts:
             "is_window",
             "is_anomaly",
         )
+
+
+def _extents(points: DataFrame) -> DataFrame:
+    arrival = f"struct({', '.join(_ARRIVAL_ORDER)})"
+    return aggregate(
+        points, _SERIES, group_size="count(*)", first=f"min({arrival})", last=f"max({arrival})"
+    )

@@ -1,6 +1,8 @@
 """Starting, awaiting and stopping streaming queries."""
 
+import math
 import threading
+import time
 from collections.abc import Mapping
 from contextlib import ExitStack
 from typing import Self
@@ -25,6 +27,7 @@ MANY_KEYS = {
 
 # A query copies the session's settings as it starts, so threads take turns at changing them.
 _STARTING = threading.Lock()
+_POLL_SECONDS = 0.2
 
 
 class StreamGroup:
@@ -62,6 +65,12 @@ class StreamGroup:
             query.processAllAvailable()
             query.processAllAvailable()
 
+    def run_until(self, stop: threading.Event, seconds: float = math.inf) -> None:
+        """Let the queries run until ``stop`` is set or time is up. Raises if one fails."""
+        deadline = time.monotonic() + seconds
+        while not stop.wait(_POLL_SECONDS) and time.monotonic() < deadline:
+            self._raise_failures()
+
     def _raise_failures(self) -> None:
         for query in self.queries:
             if failure := query.exception():

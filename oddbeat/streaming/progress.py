@@ -1,51 +1,116 @@
-"""A log of the files that a stream has worked through."""
+"""Logs of the files that a stream has worked through, and of how long they took."""
+
+import time
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddbeat.errors import SettingError
+from oddbeat.functions.times import seconds_between
 from oddbeat.operators.arrivals import LANDING_ORDER
 from oddbeat.operators.features import with_features
 from oddbeat.operators.frames import aggregate
-from oddbeat.operators.ordering import with_running_totals
+from oddbeat.operators.ordering import with_position, with_running_totals
 from oddbeat.operators.records import IS_RECORD, parse_lines
 from oddbeat.readings import IS_FLAGGED
+from oddbeat.sources import files, small
 from oddbeat.sources.commits import AppendTable
+from oddbeat.sources.workspace import materialize
 
 _ENTRY_SCHEMA = "landed_at TIMESTAMP, source_file STRING, records BIGINT, anomalies BIGINT"
+# The parts of a large file may come in several batches.
+_PER_FILE = {
+    "records": "sum(records)",
+    "anomalies": "sum(anomalies)",
+    "landed_at": "min(landed_at)",
+}
 
 
 class ProgressLog:
-    """Each batch adds an entry for every file that it read, even one with only blank lines."""
+    """An entry for every file that a stream has scored, even one with only blank lines."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files_per_round: int):
+        if files_per_round < 1:
+            raise SettingError("a round must take at least one file")
         self.entries = AppendTable(spark, folder, _ENTRY_SCHEMA)
+        self.files_per_round = files_per_round
 
     def following(self, lines: DataFrame, model: Transformer) -> DataStreamWriter:
         """A query, yet to be started, that scores the stream ``lines`` and extends the log."""
         parsed = parse_lines(lines).selectExpr("*", f"{IS_RECORD} AS is_record")
         scored = model.transform(with_features(parsed))
-
-        def extend(batch: DataFrame, batch_no: int) -> None:
-            counts = {"records": "count_if(is_record)", "anomalies": f"count_if({IS_FLAGGED})"}
-            self.entries.write(aggregate(batch, LANDING_ORDER, **counts), batch_no)
-
         writer = scored.select(*LANDING_ORDER, "is_record", "prediction").writeStream
         progress = f"{self.entries.path}/_progress"
-        return writer.foreachBatch(extend).option("checkpointLocation", progress)
+        return writer.foreachBatch(self._extend).option("checkpointLocation", progress)
 
     def read(self) -> DataFrame:
-        """One row per file, in the order they were taken, with the totals up to and with it."""
-        # The parts of a large file may have come in several batches.
+        """One row per file, numbered in landing order, with the totals up to and with it."""
+        per_file = aggregate(self.entries.read(), ["source_file"], **_PER_FILE)
+        totals = {"file_no": "1L", "total_records": "records", "count_anomalies": "anomalies"}
+        return with_running_totals(per_file, [], LANDING_ORDER, totals).select(
+            "source_file", "file_no", "records", "anomalies", "total_records", "count_anomalies"
+        )
+
+    def _extend(self, batch: DataFrame, batch_no: int) -> None:
+        """Score a batch in one pass, and commit its files round by round in landing order.
+
+        One part of an archive table can hold many files. A commit's number tells the batch and how
+        many of its files are done, so a repeated batch goes on where it broke off.
+        """
+        counts = {"records": "count_if(is_record)", "anomalies": f"count_if({IS_FLAGGED})"}
+        found = materialize(aggregate(batch, LANDING_ORDER, **counts))
+        placed, size, base = with_position(found, [], LANDING_ORDER), found.count(), batch_no << 32
+        for start in range(max([base, *self.entries.commits()]) - base, size, self.files_per_round):
+            end = min(start + self.files_per_round, size)
+            taken = placed.where(f"pos >= {start} AND pos < {end}")
+            self.entries.write(taken.select(*found.columns), base + end)
+
+
+class TimedTable:
+    """A table of scored records that notes when the rows of each batch became visible."""
+
+    def __init__(self, scored: DataFrame, folder: str):
+        spark = scored.sparkSession
+        self._scored, self._folder = scored, folder
+        self.rows = AppendTable(spark, f"{folder}/rows", scored.schema.toNullable().toDDL())
+        self._times = AppendTable(spark, f"{folder}/commit_times", "micros BIGINT")
+        if not files.exists(spark, f"{folder}/first_start"):
+            files.write_text(spark, folder, "first_start", str(_micros_now()))
+        self._first_start = f"timestamp_micros({files.read_text(spark, f'{folder}/first_start')}L)"
+
+    def appending(self) -> DataStreamWriter:
+        """The query, yet to be started, that fills the table."""
+
+        def commit(batch: DataFrame, batch_no: int) -> None:
+            self.rows.write(batch, batch_no)
+            now = small.frame(batch.sparkSession, [[_micros_now()]], self._times.schema)
+            self._times.write(now, batch_no)
+
+        writer = self._scored.writeStream.foreachBatch(commit)
+        return writer.option("checkpointLocation", f"{self._folder}/progress")
+
+    def latencies(self) -> DataFrame:
+        """Per file, the time from ``landed_at`` until its last record was stored, in two parts.
+
+        ``backlog_seconds`` passed before the stream's very first start. ``latency_seconds`` is the
+        rest, which includes any time that the stream was stopped.
+        """
+        counts = {"records": "count(*)", "anomalies": f"count_if({IS_FLAGGED})"}
+        parts = aggregate(self.rows.read(), ["commit_no", *LANDING_ORDER], **counts)
         per_file = aggregate(
-            self.entries.read(),
+            parts.join(self._times.read(), "commit_no"),
             ["source_file"],
-            batch_no="min(commit_no)",
-            landed_at="min(landed_at)",
-            records="sum(records)",
-            anomalies="sum(anomalies)",
+            **_PER_FILE,
+            stored_at="timestamp_micros(max(micros))",
         )
-        totals = {"file_no": "1L", "total_records": "records", "count_anomalies": "anomalies"}
-        return with_running_totals(per_file, [], ["batch_no", *LANDING_ORDER], totals).select(
-            "source_file", "file_no", "records", "anomalies", "total_records", "count_anomalies"
+        due = f"greatest(landed_at, {self._first_start})"
+        return per_file.selectExpr(
+            "*",
+            f"{seconds_between('landed_at', due)} AS backlog_seconds",
+            f"{seconds_between(due, 'stored_at')} AS latency_seconds",
         )
+
+
+def _micros_now() -> int:
+    return time.time_ns() // 1000

@@ -1,81 +1,62 @@
-"""Feeding archived rows to a stream in a chosen order, for backfills and restart drills.
+"""Scripted arrivals for drills, which need files to land at chosen moments.
 
-The rows are written once, by Spark, into numbered *deliveries*. Landing a delivery is one rename,
-so the stream sees it whole or not at all.
+Jobs that only have to keep up with their source read it in place and do not come here.
 """
 
-import time
-from collections.abc import Callable, Sequence
-from typing import Self
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from oddbeat.functions.sql_text import identifier
 from oddbeat.operators.arrivals import LANDING_ORDER, with_delivery
-from oddbeat.sources import files
+from oddbeat.sources import files, json_lines
+from oddbeat.sources.commits import CommitFolder
 
 
 class Replay:
-    """A landing folder, and the rows that wait to land there, by their ``delivery`` column."""
-
-    def __init__(self, rows: DataFrame, folder: str):
-        self.spark = rows.sparkSession
-        self.schema = rows.drop("delivery").schema
+    """Archived lines that wait to land, as whole files in the deliveries of :func:`with_delivery`.
+
+    A delivery lands by one rename, so a stream sees it whole or not at all. In a folder that has
+    been used before, only the lines that are new since then wait. With ``as_text`` they land as
+    gzip JSON Lines files, and otherwise as Parquet with all their columns.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        folder: str,
+        rule: str,
+        order: Sequence[str] = LANDING_ORDER,
+        as_text: bool = False,
+    ):
+        self.spark, self.schema = lines.sparkSession, lines.schema
         self.landing = f"{folder}/landing"
-        staging = rows.write.partitionBy("delivery").parquet
-        self._waiting = files.create_once(self.spark, folder, "waiting", staging)
+        self._staged = CommitFolder(self.spark, f"{folder}/staged")
+        if ledgers := [f"{self._staged.folder_of(run)}/line_ids" for run in self._staged.commits()]:
+            lines = lines.join(self.spark.read.parquet(*ledgers), "line_id", "left_anti")
+
+        def stage(path: str) -> None:
+            waiting = with_delivery(lines, rule, order)
+            if as_text:
+                json_lines.lines_writer(waiting, "delivery").save(f"{path}/waiting")
+            else:
+                waiting.write.partitionBy("delivery").parquet(f"{path}/waiting")
+            lines.select("line_id").write.parquet(f"{path}/line_ids")
+
+        self._staged.commit(stage)
         files.make_folder(self.spark, self.landing)
 
-    @classmethod
-    def of_files(
-        cls, lines: DataFrame, folder: str, delivery: str, order: Sequence[str] = LANDING_ORDER
-    ) -> Self:
-        """Deliver whole source files, divided as :func:`with_delivery` describes."""
-        return cls(with_delivery(lines, delivery, order), folder)
-
-    @classmethod
-    def by_time(cls, rows: DataFrame, folder: str, arrival: str, deliveries: int) -> Self:
-        """Deliver in order of the column ``arrival``, in parts of about equal size.
-
-        Rows that arrived at the same instant stay together.
-        """
-        second = f"unix_seconds({identifier(arrival)})"
-        fractions = [part / deliveries for part in range(1, deliveries)]
-        bounds = rows.selectExpr(f"{second} AS second").approxQuantile("second", fractions, 0.01)
-        delivery = " + ".join(["0", *(f"int({second} > {bound}D)" for bound in bounds)])
-        return cls(rows.selectExpr("*", f"{delivery} AS delivery"), folder)
-
-    def waiting(self) -> list[int]:
-        """The deliveries that have not landed, in order."""
-        names = files.visible_names(self.spark, self._waiting)
-        return sorted(int(name.removeprefix("delivery=")) for name in names)
-
     def land(self, delivery: int) -> None:
         """Move a delivery into the landing folder, unless it is empty or has landed."""
-        staged = f"{self._waiting}/delivery={delivery}"
-        if files.exists(self.spark, staged):
-            files.publish(self.spark, staged, f"{self.landing}/{delivery}")
-
-    def play(self, catch_up: Callable[[], None]) -> None:
-        """Land the waiting deliveries, calling ``catch_up`` after each and at least once."""
-        for delivery in self.waiting() or [0]:
-            self.land(delivery)
-            catch_up()
-
-    def land_as_backlog(self) -> None:
-        """Land everything, with modification times that make a stream take it in order."""
-        now = time.time_ns() // 1_000_000
-        for delivery in self.waiting():
-            staged = f"{self._waiting}/delivery={delivery}"
-            for name in files.visible_names(self.spark, staged):
-                files.set_modified(self.spark, f"{staged}/{name}", now + delivery)
-            self.land(delivery)
+        for run in self._staged.commits():
+            waiting = f"{self._staged.folder_of(run)}/waiting/delivery={delivery}"
+            if files.exists(self.spark, waiting):
+                files.publish(self.spark, waiting, f"{self.landing}/{run}-{delivery}")
 
     def landed(self) -> DataFrame:
-        """The rows that have landed so far."""
+        """The Parquet rows that have landed so far."""
         return self.spark.read.schema(self.schema).parquet(self.landing, recursiveFileLookup=True)
 
     def stream(self, **options) -> DataFrame:
-        """The landing folder as a stream."""
+        """The landing Parquet rows as a stream."""
         reader = files.stream_reader(self.spark, **options).schema(self.schema)
         return reader.parquet(self.landing, recursiveFileLookup=True)

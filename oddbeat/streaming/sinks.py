@@ -44,7 +44,7 @@ class ResultTable:
     def stream(self) -> DataFrame:
         """All rows, those stored already and those to come, as a stream."""
         schema = load_schema(self.spark, self.folder)
-        return self.spark.readStream.load(self.path, self.file_format, schema)
+        return files.stream_reader(self.spark).load(self.path, self.file_format, schema)
 
 
 def committing(rows: DataFrame, table: ParquetTable, output_mode: str) -> DataStreamWriter:

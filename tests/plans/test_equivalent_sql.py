@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from oddbeat import plans
+from oddbeat.errors import TooFewRowsError
 from oddbeat.plans.equivalent_sql import equivalent_sql, job_statements
 from oddbeat.session import overridden_settings
 from tests.support.compare import assert_same_rows, database_over, rows_of, sql_rows
@@ -32,6 +33,9 @@ def running_jobs(request, spark):
 @pytest.mark.parametrize("job", sorted(STATEMENTS))
 def test_job(running_jobs, empty_dir, job):
     data_dir, results = running_jobs
+    if (job, data_dir) == ("register_and_serve_own_model", empty_dir):
+        assert isinstance(results[job].exception(), TooFewRowsError)
+        return
     expected = sql_rows(data_dir, STATEMENTS[job])
     assert expected or data_dir == empty_dir
     assert_same_rows(results[job].result(), expected)

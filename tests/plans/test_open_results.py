@@ -116,7 +116,7 @@ def test_daily_anomaly_reach_approx(spark, data_dir):
 
 
 def test_stream_score_to_table(spark, data_dir):
-    stored = rows_of(plans.stream_score_to_table(spark, data_dir, deliveries=3))
+    stored = rows_of(plans.stream_score_to_table(spark, data_dir))
     texts = {row["line_id"]: row["line_text"] for row in table_rows(data_dir, "landing_lines")}
     for row in stored:
         _, rescued = by_hand.record(texts[row["line_id"]])

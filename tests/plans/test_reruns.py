@@ -1,5 +1,7 @@
 """Jobs that are run again in the same folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from oddbeat import plans
@@ -11,24 +13,83 @@ from oddbeat.plans.ingest.landing import load_landing_schema
 from oddbeat.plans.inputs import PRODUCTION_FOREST, landed_lines
 from oddbeat.plans.scoring.incremental import IncrementalScoring, StoredHourlyReport
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.growing import GrowingTable
+from tests.support.hostile import FILE_NAMES
+
+STATEMENTS = job_statements()
+# The second delivery has a file of the same day as one in the first.
+DELIVERIES = (FILE_NAMES[1:2], FILE_NAMES[2:4], (FILE_NAMES[0], *FILE_NAMES[4:], "only blank"))
+EVERY_RECORD = "SELECT line_id FROM landed_records"
+RECORDS_PER_FILE = "SELECT source_file, count(*) AS records FROM landed_records GROUP BY ALL"
+
+# Each job, the table that grows under it, and what it must give once that is whole.
+FOLLOWERS = {
+    job: (source, STATEMENTS.get(expected or job, expected))
+    for job, source, expected in [
+        ("hourly_device_report", "landing_lines", None),
+        ("promote_and_rescore_table", "landing_lines", None),
+        ("quarantine_incomplete_records", "landing_lines", None),
+        ("recover_rescued_fields", "landing_lines", None),
+        ("register_and_serve_own_model", "landing_lines", None),
+        ("scheduled_batch_scoring", "landing_lines", None),
+        ("stream_backlog_progress", "landing_lines", None),
+        ("stream_class_counts", "landing_lines", None),
+        ("stream_from_result_table", "landing_lines", None),
+        ("stream_outliers_to_named_table", "landing_lines", None),
+        ("stream_running_totals", "landing_lines", None),
+        ("stream_schema_kept_on_restart", "landing_lines", None),
+        ("refresh_hourly_report", "landing_lines", "hourly_device_report"),
+        ("stream_detection_latency", "landing_lines", RECORDS_PER_FILE),
+        ("stream_model_swap_on_restart", "landing_lines", EVERY_RECORD),
+        ("stream_restart_with_late_files", "landing_lines", EVERY_RECORD),
+        ("stream_score_to_table", "landing_lines", "SELECT line_id, prediction FROM landed_scored"),
+        ("backfill_raw_history", "raw_readings", None),
+        ("stream_quality_monitor", "labelled_readings", None),
+        ("stream_bus_scoring", "bus_messages", None),
+        ("stream_hourly_report", "bus_messages", None),
+        ("stream_window_alerts", "series_points", None),
+    ]
+}
+
+
+@pytest.fixture(scope="module")
+def regrown(request, spark, hostile_dir, tmp_path_factory):
+    """The future result of each job that is run after every delivery, and once more for nothing."""
+
+    def run(job, folder):
+        table = GrowingTable(hostile_dir, folder / "data", FOLLOWERS[job][0])
+        for at, names in enumerate(DELIVERIES):
+            if "source_file" in table.rows.column_names:
+                table.add_files(*names)
+            else:
+                table.add(table.rows[at :: len(DELIVERIES)])
+            getattr(plans, job)(spark, table.data_dir, work_dir=f"{folder}/work")
+        return getattr(plans, job)(spark, table.data_dir, work_dir=f"{folder}/work")
+
+    selected = {item.name for item in request.session.items}
+    jobs = [job for job in FOLLOWERS if f"test_reruns_take_each_new_row_once[{job}]" in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job)) for job in jobs}
+
+
+@pytest.mark.parametrize("job", FOLLOWERS)
+def test_reruns_take_each_new_row_once(regrown, hostile_dir, job):
+    expected = sql_rows(hostile_dir, FOLLOWERS[job][1])
+    assert_same_rows(regrown[job].result().select(*expected[0]), expected)
 
 
 @pytest.mark.parametrize(
-    "job",
+    "job, folder, file_format",
     [
-        "backfill_raw_history",
-        "hourly_device_report",
-        "promote_and_rescore_table",
-        "quarantine_incomplete_records",
-        "scheduled_batch_scoring",
-        "stream_model_swap_on_restart",
-        "stream_outliers_to_named_table",
+        (plans.backfill_raw_history, "scored_history", "parquet"),
+        (plans.build_feature_table, "features", "parquet"),
+        (plans.prepare_labelled_files, "labelled", "json"),
+        (plans.promote_and_rescore_table, "versioned_results", "parquet"),
     ],
 )
-def test_a_second_run_gives_the_same_table(spark, hostile_dir, tmp_path, job):
-    for _ in range(2):
-        result = getattr(plans, job)(spark, hostile_dir, work_dir=str(tmp_path))
-    assert_same_rows(result, sql_rows(hostile_dir, job_statements()[job]))
+def test_a_plain_read_sees_the_last_run(spark, hostile_dir, tmp_path, job, folder, file_format):
+    sizes = [job(spark, hostile_dir, work_dir=str(tmp_path)).count() for _ in range(2)]
+    assert sizes == [spark.read.load(f"{tmp_path}/{folder}", file_format).count()] * 2
 
 
 def test_the_next_run_finishes_one_that_was_cut_short(spark, hostile_dir, tmp_path):
@@ -37,15 +98,15 @@ def test_the_next_run_finishes_one_that_was_cut_short(spark, hostile_dir, tmp_pa
     report = StoredHourlyReport(f"{tmp_path}/report", scoring.results)
     lines = landed_lines(spark, hostile_dir)
     scoring.claims.write(landed_files(lines).where("source_file = 'hot.json.gz'"), 1)
-    for run_no in (2, 3):
-        scoring.run(run_no, landed_files(lines), lines)
+    for _ in range(2):
+        scoring.run(landed_files(lines), lines)
         report.refresh()
         assert_same_rows(
             scoring.results.read().select("line_id", "prediction"),
             sql_rows(hostile_dir, "SELECT line_id, prediction FROM landed_scored"),
         )
         assert_same_rows(
-            report.table.read(), sql_rows(hostile_dir, job_statements()["hourly_device_report"])
+            report.table.read(), sql_rows(hostile_dir, STATEMENTS["hourly_device_report"])
         )
 
 

@@ -16,7 +16,6 @@ from oddbeat.plans.inputs import labelled_features
 from oddbeat.plans.training.forests import with_holdout
 from oddbeat.plans.training.tuning import FEATURE_SETS
 from oddbeat.readings import FEATURES
-from oddbeat.sources.commits import read_published
 from tests.support import by_hand
 from tests.support.compare import rows_of, sql_rows
 
@@ -149,7 +148,7 @@ def test_fit_forest_per_device(spark, data_dir, tmp_path):
     for device in devices:
         assert_top_half_percent_flagged([row for row in rows if row["device_id"] == device])
     assert by_hand.roc_auc(rows) > 0.85
-    assert read_published(spark, f"{tmp_path}/device_forests").count() == len(devices)
+    assert spark.read.parquet(f"{tmp_path}/device_forests").count() == len(devices)
 
 
 def test_forest_parameter_search(spark, data_dir):

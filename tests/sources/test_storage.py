@@ -7,7 +7,7 @@ from oddbeat import plans
 from oddbeat.errors import OddbeatError
 from oddbeat.session import overridden_settings
 from oddbeat.sources import commits, json_lines, small
-from oddbeat.sources.commits import AppendTable, KeyedTable, publish_table, read_published
+from oddbeat.sources.commits import AppendTable, KeyedTable, publish_table
 from oddbeat.sources.tables import SCHEMAS, read_table
 from oddbeat.sources.workspace import materialize, shared_root, work_folder
 from tests.support.compare import assert_same_rows, rows_of
@@ -28,10 +28,14 @@ def test_a_failed_write_shows_nothing_and_a_repeated_one_adds_nothing(spark, tmp
     assert sorted(map(tuple, table.read().collect())) == [(0, 7), (1, 7)]
 
 
-def test_publishing_replaces_the_content_but_not_a_running_reader(spark, tmp_path):
-    first = publish_table(spark.range(3), str(tmp_path))
-    publish_table(spark.range(5), str(tmp_path))
-    assert (first.count(), read_published(spark, str(tmp_path)).count()) == (3, 5)
+def test_publishing_replaces_the_content_only_on_success_and_keeps_the_old(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    first = publish_table(spark.range(3), path)
+    publish_table(first.union(first), path)
+    with pytest.raises(Exception, match="broken"):
+        publish_table(spark.range(9).where("if(id = 8, raise_error('broken'), true)"), path)
+    assert spark.read.parquet(path).count() == 6
+    assert spark.read.parquet(f"{tmp_path}/_superseded/table/1").count() == 3
 
 
 def test_upserts_through_full_rewrites(spark, tmp_path, monkeypatch):
@@ -52,7 +56,7 @@ def test_upserts_through_full_rewrites(spark, tmp_path, monkeypatch):
 def test_json_files_keep_every_value(spark, hostile_dir, tmp_path):
     raw = read_table(spark, hostile_dir, "raw_readings")
     raw = raw.unionByName(raw.limit(1).replace(raw.first().source_file, ""))
-    folder = json_lines.write_records(raw, str(tmp_path))
+    folder = json_lines.write_records(raw, f"{tmp_path}/raw")
     read_back = json_lines.read_records(spark, folder, SCHEMAS["raw_readings"])
     assert_same_rows(read_back.select(raw.columns), rows_of(raw))
     assert sorted(json_lines.read_records(spark, folder).columns) == sorted(raw.columns)

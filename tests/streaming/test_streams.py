@@ -1,8 +1,7 @@
 """Streams under arrivals, failures and restarts."""
 
-import shutil
+import json
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,18 +9,45 @@ from oddbeat import plans
 from oddbeat.operators import reports
 from oddbeat.operators.groups import distinct_stream
 from oddbeat.plans.equivalent_sql import job_statements
-from oddbeat.sources import small
+from oddbeat.session import overridden_settings
+from oddbeat.settings import MAX_BATCH_BYTES
+from oddbeat.sources import files, small
 from oddbeat.sources.commits import KeyedTable
 from oddbeat.streaming import bus
 from oddbeat.streaming.lifecycle import FEW_KEYS, MANY_KEYS, StreamGroup, run_until_caught_up
 from oddbeat.streaming.monitors import LiveCounts
-from oddbeat.streaming.replay import Replay
 from oddbeat.streaming.sinks import ResultTable
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.growing import GrowingTable
 
 
-def replay_of(spark, tmp_path, rows, schema):
-    return Replay(small.frame(spark, rows, f"delivery INT, {schema}"), str(tmp_path))
+class Inbox:
+    """A folder that a test lets rows land in."""
+
+    def __init__(self, spark, tmp_path, schema):
+        self.spark, self.folder, self.schema = spark, f"{tmp_path}/inbox", schema
+        files.make_folder(spark, self.folder)
+
+    def land(self, *rows):
+        name = str(len(files.visible_names(self.spark, self.folder)))
+        writer = small.frame(self.spark, rows, self.schema).write
+        files.create_once(self.spark, self.folder, name, writer.parquet)
+
+    def stream(self):
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
+
+
+@pytest.fixture
+def one_file_per_batch(spark):
+    with overridden_settings(spark, {MAX_BATCH_BYTES.key: 1}):
+        yield
+
+
+def write_lines(spark, folder, texts):
+    lines = small.frame(spark, texts, "line_id BIGINT, source_file STRING, line_text STRING")
+    landed = lines.selectExpr("*", "timestamp_seconds(0) AS landed_at")
+    landed.write.parquet(f"{folder}/landing_lines.parquet")
 
 
 def assert_matches_sql(result, job, data_dir):
@@ -29,15 +55,14 @@ def assert_matches_sql(result, job, data_dir):
 
 
 def test_live_counts_grow_as_files_arrive(spark, tmp_path):
-    rows = [(0, 1), (0, -1), (1, None), (2, -1)]
-    replay = replay_of(spark, tmp_path, rows, "prediction DOUBLE")
-    live, seen = LiveCounts(reports.totals(replay.stream()), f"{tmp_path}/totals"), []
+    inbox = Inbox(spark, tmp_path, "prediction DOUBLE")
+    live, seen = LiveCounts(reports.totals(inbox.stream()), f"{tmp_path}/totals"), []
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     with StreamGroup(spark) as streams:
         streams.start(live.refreshing(), FEW_KEYS)
         assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
-        for delivery in replay.waiting():
-            replay.land(delivery)
+        for predictions in ([1, -1], [None], [-1]):
+            inbox.land(*zip(predictions))
             streams.catch_up()
             seen.append(tuple(live.read().first()))
     assert seen == [(2, 1), (3, 1), (4, 2)]
@@ -51,12 +76,12 @@ def test_sql_users_can_query_the_scored_stream(spark, hostile_dir, tmp_path):
 
 
 def test_a_failure_reaches_the_caller_and_stops_only_the_group(spark, tmp_path):
-    replay = replay_of(spark, tmp_path, [(0, 1)], "id INT")
-    replay.land(0)
+    inbox = Inbox(spark, tmp_path, "id INT")
+    inbox.land([1])
 
     def into(name, column):
         table = ResultTable(spark, f"{tmp_path}/{name}")
-        return table.appending(replay.stream().selectExpr(column))
+        return table.appending(inbox.stream().selectExpr(column))
 
     with StreamGroup(spark) as others:
         bystander = others.start(into("bystander", "id"))
@@ -69,20 +94,19 @@ def test_a_failure_reaches_the_caller_and_stops_only_the_group(spark, tmp_path):
 
 def test_a_snapshot_ignores_files_of_an_unfinished_batch(spark, tmp_path):
     table = ResultTable(spark, f"{tmp_path}/table")
-    table.appending(replay_of(spark, tmp_path, [], "id BIGINT").stream())
+    table.appending(Inbox(spark, tmp_path, "id BIGINT").stream())
     spark.range(5).write.mode("append").parquet(table.path)
     assert table.snapshot().count() == 0
 
 
 def test_a_redelivery_after_a_restart_is_not_stored_again(spark, tmp_path):
-    rows = [(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 0, 0), (1, 0, 0)]
-    replay = replay_of(spark, tmp_path, rows, "partition INT, offset BIGINT")
-    records = replay.stream().selectExpr(
+    inbox = Inbox(spark, tmp_path, "partition INT, offset BIGINT")
+    records = inbox.stream().selectExpr(
         "*", "timestamp_seconds(offset) AS timestamp", "binary('{}') AS value"
     )
     table = ResultTable(spark, f"{tmp_path}/table")
-    for delivery in replay.waiting():
-        replay.land(delivery)
+    for delivery in ([(0, 1), (1, 1)], [(0, 1), (0, 0), (0, 0)]):
+        inbox.land(*delivery)
         messages = bus.without_redeliveries(bus.from_kafka(records))
         run_until_caught_up(spark, table.appending(messages), MANY_KEYS)
     stored = table.snapshot().select("shard", "sequence_no").collect()
@@ -90,42 +114,63 @@ def test_a_redelivery_after_a_restart_is_not_stored_again(spark, tmp_path):
 
 
 @pytest.mark.parametrize("has_written", [False, True])
-@pytest.mark.parametrize("job", ["stream_hourly_report", "stream_window_alerts"])
+@pytest.mark.parametrize(
+    "job, source",
+    [("stream_hourly_report", "bus_messages"), ("stream_window_alerts", "series_points")],
+)
 def test_a_crash_inside_a_batch_loses_and_repeats_nothing(
-    spark, hostile_dir, tmp_path, monkeypatch, job, has_written
+    spark, hostile_dir, tmp_path, monkeypatch, job, source, has_written
 ):
-    write = KeyedTable.write
+    write, table = KeyedTable.write, GrowingTable(hostile_dir, tmp_path / "data", source)
+    in_order = table.rows.sort_by("received_at" if source == "series_points" else "enqueued_at")
+
+    def crash(keyed, rows, commit_no):
+        if has_written:
+            write(keyed, rows, commit_no)
+        raise OSError("power cut")
 
-    def crash_in_second_batch(table, rows, commit_no):
-        if commit_no != 1 or has_written:
-            write(table, rows, commit_no)
-        if commit_no == 1:
-            raise OSError("power cut")
+    def run_with(rows):
+        table.add(rows)
+        return getattr(plans, job)(spark, table.data_dir, work_dir=f"{tmp_path}/work")
 
-    options = {"work_dir": str(tmp_path), "deliveries": 3}
+    run_with(in_order[:300])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(KeyedTable, "write", crash_in_second_batch)
-        getattr(plans, job)(spark, hostile_dir, **options)
-    assert_matches_sql(getattr(plans, job)(spark, hostile_dir, **options), job, hostile_dir)
+        patch.setattr(KeyedTable, "write", crash)
+        run_with(in_order[300:600])
+    assert_matches_sql(run_with(in_order[600:]), job, hostile_dir)
 
 
-def test_a_backlog_can_be_taken_one_file_at_a_time(spark, hostile_dir, tmp_path):
-    options = {"work_dir": str(tmp_path), "files_per_batch": 1}
+@pytest.mark.parametrize("is_mixed", [False, True])
+def test_alerts_follow_arrival_order_however_files_come(
+    spark, hostile_dir, tmp_path, one_file_per_batch, is_mixed
+):
+    table = GrowingTable(hostile_dir, tmp_path / "data", "series_points")
+    seconds = table.rows["received_at"].to_numpy().astype("datetime64[s]").astype(int)
+    third = ((seconds - seconds.min()) // 15).clip(max=2)
+    for part in (1, 0, 2) if is_mixed else (0, 1, 2):
+        table.add(table.rows.filter(third == part))
+    alerts = plans.stream_window_alerts(spark, table.data_dir, work_dir=f"{tmp_path}/work")
+    assert_matches_sql(alerts, "stream_window_alerts", hostile_dir)
+    assert len(list(tmp_path.glob("work/alerts/commit_no=*"))) == 3 + is_mixed
+
+
+@pytest.mark.parametrize("files_per_round, rounds", [(1, [1] * 7), (3, [3, 3, 1]), (1000, [7])])
+def test_the_backlog_log_is_the_same_for_any_round_size(
+    spark, hostile_dir, tmp_path, files_per_round, rounds
+):
+    options = {"work_dir": str(tmp_path), "files_per_round": files_per_round}
     log = plans.stream_backlog_progress(spark, hostile_dir, **options)
     assert_matches_sql(log, "stream_backlog_progress", hostile_dir)
     entries = spark.read.parquet(f"{tmp_path}/progress_log").groupBy("commit_no").count().collect()
-    assert len(entries) >= 7 and {count for _, count in entries} == {1}
+    assert [count for _, count in sorted(entries)] == rounds
 
 
 def test_a_table_folder_is_followed_in_place(spark, hostile_dir, tmp_path):
-    lines = pq.read_table(f"{hostile_dir}/landing_lines.parquet")
-    data_dir = tmp_path / "data"
-    shutil.copytree(hostile_dir, data_dir, ignore=shutil.ignore_patterns("landing_lines.*"))
-    (data_dir / "landing_lines.parquet").mkdir()
-    for name, part in {"early": lines[:400], "late": lines[400:]}.items():
-        pq.write_table(part, data_dir / "landing_lines.parquet" / f"{name}.parquet")
+    table = GrowingTable(hostile_dir, tmp_path, "landing_lines")
+    for part in (table.rows[:400], table.rows[400:]):
+        table.add(part)
         outliers = plans.stream_outliers_to_named_table(
-            spark, str(data_dir), table_name="followed_outliers"
+            spark, table.data_dir, table_name="followed_outliers"
         )
     assert_matches_sql(outliers, "stream_outliers_to_named_table", hostile_dir)
     assert spark.sql("SELECT * FROM followed_outliers").count() == outliers.count()
@@ -133,19 +178,26 @@ def test_a_table_folder_is_followed_in_place(spark, hostile_dir, tmp_path):
 
 def test_a_first_file_without_any_object_gives_an_empty_schema(spark, tmp_path):
     texts = [(1, "a", "not json"), (2, "b", '{"x":1,"y":null}'), (3, "b", '{"x":[2]}')]
-    lines = small.frame(spark, texts, "line_id BIGINT, source_file STRING, line_text STRING")
-    landed = lines.selectExpr("*", "timestamp_seconds(0) AS landed_at")
-    landed.write.parquet(f"{tmp_path}/landing_lines.parquet")
+    write_lines(spark, tmp_path, texts)
     [row] = plans.stream_schema_kept_on_restart(spark, str(tmp_path)).collect()
     assert tuple(row) == ("x", False, 0, 2)
 
 
+def test_a_first_file_with_over_ten_thousand_keys(spark, tmp_path):
+    keys = [f"k{at}" for at in range(10_001)]
+    first = [(at, "a", json.dumps({key: at})) for at, key in enumerate(keys)]
+    write_lines(spark, tmp_path, [*first, (-1, "b", '{"k0":"","K0":1,"k1":null}')])
+    counts = plans.stream_schema_kept_on_restart(spark, str(tmp_path)).collect()
+    wanted = {(key, True, 1 + (key == "k0"), 0) for key in keys}
+    assert set(map(tuple, counts)) == wanted | {("K0", False, 0, 1)}
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
-    flood = spark.range(30_000).selectExpr("if(id < 5, id, NULL) AS key", "0 AS delivery")
-    replay, table = Replay(flood, str(tmp_path)), ResultTable(spark, f"{tmp_path}/table")
+    inbox, table = Inbox(spark, tmp_path, "key INT"), ResultTable(spark, f"{tmp_path}/table")
+    inbox.land(*([at if at < 5 else None] for at in range(30_000)))
     with StreamGroup(spark) as streams:
-        query = streams.start(table.appending(distinct_stream(replay.stream(), ["key"])))
-        replay.play(streams.catch_up)
+        query = streams.start(table.appending(distinct_stream(inbox.stream(), ["key"])))
+        streams.catch_up()
     [state] = next(batch for batch in query.recentProgress if batch.numInputRows).stateOperators
     assert table.snapshot().count() == 6
     assert state.customMetrics["numDroppedDuplicateRows"] < 10

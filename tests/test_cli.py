@@ -6,6 +6,7 @@ import pytest
 
 from oddbeat import cli, plans
 from oddbeat.streaming.sinks import ResultTable
+from tests.support.growing import ABSURD, WALK, upload
 
 
 @pytest.fixture(autouse=True)
@@ -60,3 +61,15 @@ def test_watching_scores_each_uploaded_file_once(spark, small_dir, tmp_path):
         ("a.gz", 1, '{"firmware":"2"}'),
         ("b.gz", -1, '{"firmware":"2"}'),
     ]
+
+
+def test_watching_prints_counts_and_lists_damaged_files(spark, small_dir, tmp_path, capsys):
+    upload(tmp_path / "landing", "whole.gz", WALK, ABSURD)
+    # Cut off on purpose, before its first record.
+    cut = upload(tmp_path / "landing", "cut.gz", WALK)
+    cut.write_bytes(cut.read_bytes()[:11])
+    folders = [f"--landing={cut.parent}", f"--registry={small_dir}", f"--table={tmp_path}/table"]
+    cli.main(["watch", "--once", "--skip-damaged", *folders])
+    assert list(json.loads(capsys.readouterr().out).values()) == [2, 1, 1, 0]
+    [damaged] = ResultTable(spark, f"{tmp_path}/table/damaged_files").snapshot().collect()
+    assert damaged.path.endswith("cut.gz")
