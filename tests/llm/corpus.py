@@ -23,7 +23,7 @@ AWKWARD = [
     (6, PLAIN_TEXT.upper()),
     (None, PLAIN_TEXT),
     (None, None),
-    (7, "Straße    naïve 漢字 😀\x00 <|endoftext|>\r\n\r\nend"),
+    (7, "Straße  \u00a0\u2003naïve 漢字 😀\x00 <|endoftext|>\r\n\r\nend"),
     (8, "x" * 5000),
     (9, "!"),
 ]

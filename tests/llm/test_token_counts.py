@@ -12,7 +12,7 @@ from oddbeat.sources.small import frame
 from tests.llm.corpus import DOCS, added_to, chunk_of
 from tests.support.compare import plan_of, rows_of
 
-FRAGMENTS = [*" \n\t\r'.,!sdt1é漢  　\x85\x1c", "  ", "\n\n", "'ll", "the"]
+FRAGMENTS = [*" \n\t\r'.,!sdt1é漢\u00a0\u2003\u3000\x85\x1c", "  ", "\n\n", "'ll", "the"]
 TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join)
 
 
