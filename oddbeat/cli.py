@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from threading import Event
 
 from pyspark.errors import AnalysisException
@@ -17,12 +17,14 @@ from oddbeat.session import build_session
 from oddbeat.streaming.landing import LandingMonitor
 from oddbeat.streaming.lifecycle import StreamGroup
 
+JOBS = {name: getattr(plans, name) for name in plans.__all__}
+
 _REPORT_SECONDS = 2
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the command that ``argv`` names."""
-    args = _parser().parse_args(argv)
+    args = _parser(jobs).parse_args(argv)
     try:
         args.command(args)
     except OddbeatError as error:
@@ -32,12 +34,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
-    for name in plans.__all__:
-        print(f"{name:32} {inspect.getdoc(getattr(plans, name)).splitlines()[0]}")
+    for name, job in args.jobs.items():
+        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    job, options = getattr(plans, args.job), dict(args.set)
+    job, options = args.jobs[args.job], dict(args.set)
     try:
         inspect.signature(job).bind(None, args.data, **options)
     except TypeError as error:
@@ -77,8 +79,9 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="oddbeat", description=__doc__)
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
@@ -87,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[session], help="run one job on a data folder")
     run.set_defaults(command=_run_job)
-    run.add_argument("job", choices=plans.__all__, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the input tables")
     run.add_argument("--output", help="write the result to this new folder instead of showing it")
     run.add_argument(
