@@ -16,7 +16,7 @@ from oddbeat.llm.encoding import Encoder
 from oddbeat.llm.packing_plan import Plan
 from oddbeat.llm.tables import stored
 from oddbeat.llm.tasks import Shared, column, with_text_results
-from oddbeat.llm.texts import bounds_of, lists, owners, ranges, structs
+from oddbeat.llm.texts import bounds_of, lists, ranges, structs
 
 _PIECE = "piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 
@@ -33,9 +33,9 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize the documents and place them in as few sequences of ``capacity`` tokens as it can.
 
-    A document is its token ids and then ``end_id``. A longer one is cut into full pieces and a
-    shorter last one. Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the
-    document's ids before it), ``length``, ``ids_crc32`` (over little-endian 32-bit ids),
+    A document is its token ids and then ``end_id``. A longer one is cut into pieces that are all
+    full but for the first. Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start``
+    (the document's ids before it), ``length``, ``ids_crc32`` (over little-endian 32-bit ids),
     ``sequence_id`` and ``offset`` (gapless from 0). With ``keep_ids`` it also has ``ids``, for
     :func:`assemble_sequences`.
 
@@ -52,11 +52,12 @@ def pack_documents(
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // capacity)
         piece = ranges(0, counts)
-        lengths = np.minimum(sizes[owners(bounds_of(counts))] - piece * capacity, capacity)
+        ends = np.repeat((sizes - 1) % capacity + 1, counts) + piece * capacity
+        lengths = np.minimum(ends, capacity)
         cuts = bounds_of(lengths)
         fields = {
             "piece": piece,
-            "start": piece * capacity,
+            "start": ends - lengths,
             "length": lengths,
             "ids_crc32": np.array([zlib.crc32(part) for part in np.split(ids, cuts[1:-1])]),
         } | ({"ids": lists(cuts, ids)} if keep_ids else {})

@@ -97,8 +97,9 @@ def check_packing(pieces, docs, token_ids, capacity):
     wanted = Counter()
     for doc_id, text in docs:
         ids = [*token_ids(text), 0]
-        for piece, start in enumerate(range(0, len(ids), capacity)):
-            part = ids[start : start + capacity]
+        for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
+            start = max(end - capacity, 0)
+            part = ids[start:end]
             digest = zlib.crc32(b"".join(token.to_bytes(4, "little") for token in part))
             wanted[doc_id, piece, start, len(part), digest] += 1
     assert Counter(tuple(row.values())[:5] for row in pieces) == wanted
