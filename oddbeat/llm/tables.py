@@ -1,6 +1,5 @@
 """The corpus tables, and intermediate tables on the storage that the cluster shares."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 
 from oddbeat.session import overridden_settings
 from oddbeat.settings import Limit
-from oddbeat.sources.workspace import work_folder
+from oddbeat.sources import workspace
 
 # A lookup table of a few numbers per row is broadcast up to this many rows, and else joined.
 MAX_BROADCAST_ROWS = Limit("spark.oddbeat.maxBroadcastRows", 300_000)
 
-# Once a result is in a table, the shuffle files that led to it are of no more use.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -31,21 +29,15 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a new Parquet table under ``folder`` or the shared folder.
-
-    The table outlives any executor, and unlike a checkpoint it is read column by column.
-    """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, folder, 'table')}/{uuid.uuid4().hex}"
-    with overridden_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """As :func:`workspace.stored`, and the executors' disks are freed of its shuffles at once."""
+    with overridden_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return workspace.stored(rows, folder)
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder under the shared folder, which is removed at the end of the block."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(work_folder(spark, None, "scratch"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(workspace.work_folder(spark, None, "scratch"))
     try:
         yield path.toString()
     finally:
