@@ -54,7 +54,7 @@ def count_tokens(
 
 def _frequent_lengths(column: DataFrame, tokenizer: str | None, sample_rows: int) -> HashTable:
     short = column.toDF("text").where(F.octet_length("text") <= _SAMPLED_TEXT_BYTES)
-    sample = short.limit(sample_rows).toArrow()["text"].combine_chunks()
+    sample = pa.array([row.text for row in short.take(sample_rows)], pa.large_string())
     table, encoder = HashTable(_TABLE_SLOTS, np.uint8), Encoder(tokenizer)
     for texts in map(utf8, chunks(sample, sample_rows * _SAMPLED_TEXT_BYTES)):
         starts, ends, _ = encoder.pieces(texts)
