@@ -23,12 +23,13 @@ def stream_bus_scoring(
     model: Staged = PRODUCTION_FOREST,
 ) -> DataFrame:
     """Score readings from the message bus, storing each message once despite redelivery."""
-    messages = bus.without_redeliveries(stream_table(spark, data_dir, "bus_messages"))
+    messages = stream_table(spark, data_dir, "bus_messages")
     scored = bus.score_messages(messages, load_model(spark, data_dir, model)).select(
         *bus.ENVELOPE, "is_corrupt", "timestamp", "device_id", *SIGNALS, "prediction"
     )
     table = ResultTable(spark, f"{work_folder(spark, work_dir, 'stream')}/results")
-    run_until_caught_up(spark, table.appending(scored), MANY_KEYS)
+    # Scoring the few redeliveries costs less than shuffling every body to find them first.
+    run_until_caught_up(spark, table.appending(bus.without_redeliveries(scored)), MANY_KEYS)
     return table.snapshot()
 
 
