@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from oddbeat.functions.numbers import finite_or_null
 from oddbeat.functions.sql_text import identifier, number
 from oddbeat.operators.frames import with_expressions
-from oddbeat.operators.sampling import with_picks
+from oddbeat.operators.sampling import Census, with_picks
 from oddbeat.readings import NORMAL, OUTLIER
 
 # A planted outlier burns twice the calories over half the distance.
@@ -19,12 +19,13 @@ def plant_outliers(
     share: float = 0.005,
     factors: Mapping[str, float] = OUTLIER_FACTORS,
     seed: int = 42,
+    census: Census | None = None,
 ) -> DataFrame:
     """Scale the signals of exactly ``share`` of each file's rows and add the label ``anomaly``.
 
     JSON has no NaN or infinity, so in the scaled columns those become null.
     """
-    chosen = with_picks(readings, ["source_file"], share, "reading_id", seed)
+    chosen = with_picks(readings, ["source_file"], share, "reading_id", seed, census)
     scaled = {
         name: f"{identifier(name)} * if(picked, {number(factor)}, 1)"
         for name, factor in factors.items()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +34,33 @@ def with_split(
     return rows.selectExpr("*", f"if({in_test}, 'test', 'train') AS subset")
 
 
+class Census(NamedTuple):
+    """A stand-in for rows that are costly to scan: their keys and ids, and their group sizes."""
+
+    ids: DataFrame
+    sizes: DataFrame
+
+
 def with_picks(
-    rows: DataFrame, keys: Sequence[str], share: float, id_col: str, seed: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    share: float,
+    id_col: str,
+    seed: int,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add ``picked``: true for exactly ``floor(share * n)`` random rows of each group of n.
 
     A group's picks are its lowest draws. Only the ids whose draw is low enough to be in the running
-    are ranked. That gives one cut per group, and the rows themselves are not shuffled.
+    are ranked. That gives one cut per group, and the rows themselves are not shuffled. With a
+    ``census`` they are also scanned only once.
     """
+    census = census or Census(rows, group_sizes(rows, keys))
     drawn = draw("pick", seed, id_col)
     quota = f"floor(_rows * {exact_share(share):f}BD)"
-    ids = rows.select(*keys, F.expr(f"{drawn} AS _drawn"))
+    ids = census.ids.select(*keys, F.expr(f"{drawn} AS _drawn"))
     in_the_running = (
-        attach_to_groups(ids, group_sizes(ids, keys), keys)
+        attach_to_groups(ids, census.sizes, keys)
         .withColumnRenamed("group_size", "_rows")
         .where(f"{as_fraction('_drawn')} * _rows <= {enough_for(quota)}")
     )

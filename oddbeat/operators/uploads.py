@@ -28,4 +28,4 @@ def uploaded_readings(lines: DataFrame, measures: Sequence[str] = SIGNALS) -> Da
     hashed = stored(readings.selectExpr("*", "xxhash64(to_json(struct(*))) AS content"))
     numbered = with_position(hashed, ["content"], ["source_file"])
     identified = numbered.selectExpr("xxhash64(content, pos) AS reading_id", *readings.columns)
-    return stored(gathered_by_file(identified, "reading_id"))
+    return stored(gathered_by_file(identified))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddbeat.models.registry import PRODUCTION, FolderRegistry
 from oddbeat.operators.features import with_features
 from oddbeat.operators.reports import hourly_activity
-from oddbeat.plans.ingest.labelled import label_into, raw_signals
+from oddbeat.plans.ingest.labelled import label_into, raw_files
 from oddbeat.plans.inputs import READING_FOREST
 from oddbeat.plans.training.forests import train_and_save
 from oddbeat.sources import json_lines
@@ -33,7 +33,7 @@ def raw_files_to_hourly_report(
     """
     work_dir = work_folder(spark, work_dir, "end-to-end")
     landing = f"{work_dir}/labelled"
-    labelled = label_into(landing, raw_signals(spark, data_dir, work_dir, raw_dir))
+    labelled = label_into(landing, raw_files(spark, data_dir, work_dir, raw_dir))
 
     registry = FolderRegistry(spark, f"{work_dir}/registry")
     trained = train_and_save(with_features(labelled), registry, **settings)

@@ -1,5 +1,8 @@
 """Jobs that make labelled readings and get them ready for training."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddbeat.errors import VerificationError
@@ -7,7 +10,7 @@ from oddbeat.functions.times import event_time
 from oddbeat.operators.audits import labelled_file_checks
 from oddbeat.operators.features import IS_COMPLETE, as_signals
 from oddbeat.operators.labelling import plant_outliers
-from oddbeat.operators.sampling import with_split
+from oddbeat.operators.sampling import Census, with_split
 from oddbeat.operators.uploads import uploaded_readings
 from oddbeat.plans.inputs import labelled_features
 from oddbeat.readings import FEATURES, RAW_SIGNALS, SIGNALS
@@ -15,7 +18,15 @@ from oddbeat.session import side_by_side
 from oddbeat.sources import json_lines
 from oddbeat.sources.commits import publish_table
 from oddbeat.sources.tables import SCHEMAS, read_table
-from oddbeat.sources.workspace import stored, work_folder
+from oddbeat.sources.workspace import work_folder
+
+
+class Files(NamedTuple):
+    """The readings of JSON files, and a table of their ids that spares parsing them again."""
+
+    readings: DataFrame
+    ids: DataFrame
+    volume: json_lines.Volume
 
 
 def prepare_labelled_files(
@@ -30,10 +41,10 @@ def prepare_labelled_files(
     """Turn raw device files into labelled JSON files by planting outliers in each of them.
 
     Returns the readings as they are read back from ``labelled`` in ``work_dir``. A rerun replaces
-    that folder's content. See :func:`raw_signals` for ``raw_dir``.
+    that folder's content. See :func:`raw_files` for ``raw_dir``.
     """
     work_dir = work_folder(spark, work_dir, "labelling")
-    raw = raw_signals(spark, data_dir, work_dir, raw_dir)
+    raw = raw_files(spark, data_dir, work_dir, raw_dir)
     return label_into(f"{work_dir}/labelled", raw, outlier_share, seed).selectExpr(
         "reading_id",
         "source_file",
@@ -45,42 +56,37 @@ def prepare_labelled_files(
     )
 
 
-def export_readings(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
-    """Write a table of readings out as the JSON files that it archives, and read those."""
-    readings = read_table(spark, data_dir, table)
-    by_file = json_lines.gathered_by_file(readings, "reading_id")
-    json_lines.write_records(by_file, folder, json_lines.volume_of(readings).part_rows)
-    return json_lines.read_records(spark, folder, SCHEMAS[table])
-
-
-def raw_signals(
-    spark: SparkSession, data_dir: str, work_dir: str, raw_dir: str | None
-) -> DataFrame:
-    """The readings of the JSON files in ``raw_dir``, or of those that the data folder archives.
-
-    The JSON is parsed once, into a narrow table that all further passes read.
-    """
+def raw_files(spark: SparkSession, data_dir: str, work_dir: str, raw_dir: str | None) -> Files:
+    """The JSON files in ``raw_dir``, or else those that the data folder archives."""
     if raw_dir:
-        return uploaded_readings(json_lines.read_lines(spark, raw_dir), list(RAW_SIGNALS))
-    return stored(as_signals(export_readings(spark, data_dir, "raw_readings", f"{work_dir}/raw")))
-
-
-def label_into(
-    folder: str, readings: DataFrame, outlier_share: float = 0.005, seed: int = 42
-) -> DataFrame:
-    """Write stored readings as labelled JSON files, and return what reads back if none is lost."""
-    spark = readings.sparkSession
-    labelled, volume = side_by_side(
-        spark,
-        lambda: plant_outliers(readings, outlier_share, seed=seed),
-        lambda: json_lines.volume_of(readings),
-    )
-    json_lines.write_records(labelled, folder, volume.part_rows)
-    written = json_lines.read_records(spark, folder, SCHEMAS["labelled_readings"])
-    readable = stored(written.where("anomaly IS NOT NULL"))
-    if (size := readable.count()) != volume.rows:
-        raise VerificationError(f"labelled {volume.rows:,} readings, but read back {size:,}")
-    return readable
+        return uploaded_files(spark, raw_dir, list(RAW_SIGNALS))
+    exported = export_table(spark, data_dir, "raw_readings", f"{work_dir}/raw")
+    return exported._replace(readings=as_signals(exported.readings))
+
+
+def uploaded_files(spark: SparkSession, folder: str, measures: Sequence[str] = SIGNALS) -> Files:
+    """A user's own JSON files, as :func:`uploaded_readings` takes them."""
+    readings = uploaded_readings(json_lines.read_lines(spark, folder), measures)
+    return Files(readings, readings, json_lines.volume_of(readings))
+
+
+def export_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> Files:
+    """Write a table of readings out as the JSON files that it archives."""
+    table = read_table(spark, data_dir, name)
+    volume = json_lines.volume_of(table)
+    json_lines.write_records(json_lines.gathered_by_file(table), folder, volume.part_rows)
+    return Files(json_lines.read_records(spark, folder, SCHEMAS[name]), table, volume)
+
+
+def label_into(folder: str, raw: Files, outlier_share: float = 0.005, seed: int = 42) -> DataFrame:
+    """Write labelled JSON files, check that no row was lost, and return them as they read back."""
+    census = Census(raw.ids, raw.volume.file_sizes)
+    labelled = plant_outliers(raw.readings, outlier_share, seed=seed, census=census)
+    json_lines.write_records(labelled, folder, raw.volume.part_rows)
+    written = json_lines.read_records(labelled.sparkSession, folder, SCHEMAS["labelled_readings"])
+    if (size := written.where("anomaly IS NOT NULL").count()) != raw.volume.rows:
+        raise VerificationError(f"labelled {raw.volume.rows:,} readings, but read back {size:,}")
+    return written
 
 
 def validate_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,11 @@ from oddbeat.operators.evaluation import (
 )
 from oddbeat.operators.features import IS_COMPLETE, with_features
 from oddbeat.operators.sampling import IS_TEST, IS_TRAIN, with_split
-from oddbeat.operators.uploads import uploaded_readings
-from oddbeat.plans.ingest.labelled import export_readings, label_into
+from oddbeat.plans.ingest.labelled import export_table, label_into, uploaded_files
 from oddbeat.plans.inputs import READING_FOREST, STAGING_FOREST, labelled_features, restored_files
 from oddbeat.readings import FEATURES, IS_LABELLED, SIGNALS
 from oddbeat.sources import small
 from oddbeat.sources.commits import publish_table
-from oddbeat.sources.json_lines import read_lines
 from oddbeat.sources.workspace import materialize, work_folder
 
 _IS_USABLE = f"({IS_COMPLETE} AND {IS_LABELLED})"
@@ -84,10 +82,10 @@ def train_and_register_forest(
     work_dir = work_folder(spark, work_dir, "training")
     registry = FolderRegistry(spark, f"{work_dir}/registry")
     if labelled_dir:
-        labelled = uploaded_readings(read_lines(spark, labelled_dir))
+        labelled = uploaded_files(spark, labelled_dir)
     else:
-        labelled = export_readings(spark, data_dir, "labelled_readings", f"{work_dir}/exported")
-    trained = train_and_save(with_features(labelled), registry, **settings)
+        labelled = export_table(spark, data_dir, "labelled_readings", f"{work_dir}/exported")
+    trained = train_and_save(with_features(labelled.readings), registry, **settings)
     registry.move(registry.register(model_name, trained.run), STAGING)
 
     by_run = registry.load_run(trained.run.run_id)
@@ -126,8 +124,8 @@ def label_and_train_from_folder(
     """
     work_dir = work_folder(spark, work_dir, "training")
     folder = labelled_dir or raw_dir or restored_files(spark, data_dir, work_dir)
-    uploaded = uploaded_readings(read_lines(spark, folder), measures)
-    labelled = uploaded if labelled_dir else label_into(f"{work_dir}/labelled", uploaded)
+    uploaded = uploaded_files(spark, folder, measures)
+    labelled = uploaded.readings if labelled_dir else label_into(f"{work_dir}/labelled", uploaded)
 
     readings, registry = with_features(labelled), FolderRegistry(spark, f"{work_dir}/registry")
     try:

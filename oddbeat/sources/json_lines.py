@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from oddbeat.operators.groups import group_sizes
 from oddbeat.settings import MAX_FILE_BYTES
 from oddbeat.sources import files
+from oddbeat.sources.workspace import materialize
 
 _MIN_PART_ROWS = 5_000
 _MAX_PART_ROWS = 1_000_000
@@ -23,27 +25,29 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _IS_PART = "_metadata.file_path LIKE '%/source_file=%'"
 
 
-def gathered_by_file(rows: DataFrame, id_col: str) -> DataFrame:
+def gathered_by_file(rows: DataFrame) -> DataFrame:
     """Even partitions that keep each source file's rows together as far as its size allows."""
-    return rows.repartitionByRange("source_file", id_col)
+    return rows.hint("rebalance", "source_file")
 
 
 class Volume(NamedTuple):
-    """How many rows there are, and how many of them to write to one part."""
+    """How many rows there are, how many of them to write to one part, and each file's size."""
 
     rows: int
     part_rows: int
+    file_sizes: DataFrame
 
 
 def volume_of(rows: DataFrame) -> Volume:
-    """Count the rows, and size a part like an average file.
+    """Count the rows of each file in one pass, and size a part like an average file.
 
     Spark packs the largest parts of a folder into the same task. If those of a huge file were much
     larger than the rest, one task would read most of it.
     """
-    total, names = rows.selectExpr("count(*)", "approx_count_distinct(source_file, 0.1)").first()
+    sizes = materialize(group_sizes(rows, ["source_file"]))
+    total, names = sizes.selectExpr("coalesce(sum(group_size), 0)", "count(*)").first()
     parts = max(names, rows.sparkSession.sparkContext.defaultParallelism)
-    return Volume(total, min(max(total // parts, _MIN_PART_ROWS), _MAX_PART_ROWS))
+    return Volume(total, min(max(total // parts, _MIN_PART_ROWS), _MAX_PART_ROWS), sizes)
 
 
 def write_records(rows: DataFrame, folder: str, part_rows: int = _MAX_PART_ROWS) -> str:
@@ -56,7 +60,7 @@ def lines_writer(lines: DataFrame, *outer_partitions: str) -> DataFrameWriter:
     """A writer that restores archived lines as files of their ``line_text``, valid JSON or not."""
     # Readers drop a byte-order mark that begins a part, so a blank line goes before each.
     text = r"if(startswith(line_text, '\ufeff'), '\n' || line_text, line_text)"
-    by_file = gathered_by_file(lines, "line_id").selectExpr(*outer_partitions, "source_file", text)
+    by_file = gathered_by_file(lines).selectExpr(*outer_partitions, "source_file", text)
     named = by_file.toDF(*outer_partitions, "source_file", "value")
     return _writer(named, volume_of(lines).part_rows, *outer_partitions).format("text")
 

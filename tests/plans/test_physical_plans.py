@@ -56,7 +56,7 @@ def test_a_line_is_matched_and_scored_once_under_a_filter(spark, small_dir):
 
 def test_a_huge_source_file_is_read_back_by_several_tasks(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("id", "string(if(id < 40000, 99, id % 7)) AS source_file")
-    by_file = json_lines.gathered_by_file(rows, "id")
+    by_file = json_lines.gathered_by_file(rows)
     part_rows = json_lines.volume_of(rows).part_rows
     folder = json_lines.write_records(by_file, f"{tmp_path}/files", part_rows)
     lines = json_lines.read_lines(spark, folder).withColumn("task", F.spark_partition_id())
