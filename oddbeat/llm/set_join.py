@@ -13,7 +13,6 @@ each, and no link between components is lost.
 
 from fractions import Fraction
 from itertools import accumulate
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -126,32 +125,28 @@ class SetJoin:
         return self._stored(members.selectExpr(*placed.columns, is_probe))
 
     def _candidates(self, members: DataFrame) -> DataFrame:
+        """Pairs of a member ``a`` and a probe ``b`` that no bound rules out."""
         probes = members.where("is_probe").selectExpr(
             "key", "struct(set_id, size, reach, component) AS probe"
         )
-        could_link = self._may_link("least(reach, probe.reach)", "size + probe.size")
-        pairs = members.join(lookup(probes), "key").where("component != probe.component")
-        return self._stored(
-            pairs.where(could_link)
-            .selectExpr(
-                "least(set_id, probe.set_id) AS a",
-                "greatest(set_id, probe.set_id) AS b",
-                "size + probe.size AS elements",
-            )
-            .distinct()
+        pairs = (
+            members.join(lookup(probes), "key")
+            .where("component != probe.component AND (NOT is_probe OR set_id < probe.set_id)")
+            .where(self._may_link("least(reach, probe.reach)", "size + probe.size"))
+            .selectExpr("set_id AS a", "probe.set_id AS b", "size + probe.size AS elements")
         )
+        return self._stored(pairs.distinct())
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that link, compared in the tiles of a square grid.
+        """The candidates that link, compared in tiles of a bounded number of elements.
 
-        A pair's tile follows from its two ids. That spreads the pairs of a popular set over a row
-        of tiles, and sends the set once to each tile and not once per pair.
+        A pair's tile follows from its member. That spreads the pairs of a popular probe over all
+        tiles, and sends a set once to each tile that needs it and not once per pair.
         """
         threshold, spark = self._threshold, candidates.sparkSession
         elements = candidates.select(F.sum("elements")).first()[0] or 0
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        side = isqrt(max(elements // _TILE_ELEMENTS, 4 * tasks)) + 1
-        tile = f"pmod(a, {side}) * {side} + pmod(b, {side}) AS tile"
+        tile = f"pmod(a, {max(elements // _TILE_ELEMENTS, 4 * tasks)}) AS tile"
         ends = candidates.selectExpr(tile, "explode(array(a, b)) AS set_id")
         wanted = aggregate(ends, ["set_id"], tiles="collect_set(tile)")
         copies = self._sets.join(wanted, "set_id").selectExpr(

@@ -11,7 +11,9 @@ from oddbeat.llm.set_join import SetJoin, cheapest_boundary
 from oddbeat.llm.tables import MAX_BROADCAST_ROWS, scratch_folder
 from oddbeat.session import overridden_settings
 from oddbeat.settings import MAX_GROUP_ROWS
+from oddbeat.sources import files
 from oddbeat.sources.small import frame
+from oddbeat.sources.workspace import shared_root
 from tests.llm import by_hand
 from tests.llm.corpus import AWKWARD, DOCS, LONG_TEXT
 from tests.support.compare import rows_of
@@ -60,6 +62,11 @@ def test_awkward_rows_and_the_exact_threshold_without_broadcasts(spark):
     assert found[21, 17, 20] == found[22, 16, 22] == 1
 
 
+def test_no_rows_give_no_rows_and_leave_no_scratch_tables(spark):
+    assert jaccard_components(frame(spark, [], DOCS)).isEmpty()
+    assert not files.any_match(spark, f"{shared_root(spark)}/oddbeat/scratch-*")
+
+
 def test_a_mass_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     compared, verify = [], SetJoin._verified
 
