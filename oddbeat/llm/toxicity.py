@@ -102,13 +102,9 @@ def fit_toxicity(
     with scratch_folder(docs.sparkSession) as scratch:
         drawn = stored(drawn, scratch)
         shards = max(ceil(drawn.count() / shard_rows), 1)
-        dealt = (
-            texts.join(lookup(drawn), "id")
-            .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-            .repartitionById(shards, "shard")
-        )
-        once = aggregate(dealt, ["shard", "draw", "label"], text="max(text)")
-        sample = materialize(once.sortWithinPartitions("shard", "draw"))
+        once = aggregate(texts.join(lookup(drawn), "id"), ["draw", "label"], text="max(text)")
+        dealt = once.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+        sample = materialize(dealt.sortWithinPartitions("draw"))
     if sample.where("label = 1").isEmpty():
         return ToxicityModel(np.array([_BIAS_SLOT]), np.array([-30.0]))
 
