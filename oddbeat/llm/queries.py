@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddbeat.errors import VerificationError
 from oddbeat.llm import warc
 from oddbeat.llm.decontamination import find_contamination
 from oddbeat.llm.language_id import fit_languages
@@ -17,6 +18,7 @@ from oddbeat.llm.search import quantize, top_k
 from oddbeat.llm.tables import read_corpus_table, scratch_folder, spread
 from oddbeat.llm.token_counts import count_tokens
 from oddbeat.llm.toxicity import ToxicityModel, fit_toxicity
+from oddbeat.sources import files
 from oddbeat.sources.workspace import work_folder
 
 TOXIC_FROM = 0.5
@@ -100,11 +102,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Archive all pages as seekable WARC files in ``work_dir``, and list what reads back."""
-    folder = work_folder(spark, work_dir, "archives")
-    with scratch_folder(spark) as scratch:
-        warc.write_archives(spread(read_corpus_table(spark, data_dir, "pages")), scratch)
-        warc.normalise_archives(spark, scratch, folder)
+    """Archive all pages as seekable WARC files, and list what reads back.
+
+    The files are in ``archives`` under ``work_dir``, and a rerun replaces them.
+    """
+
+    def archive(target: str) -> None:
+        with scratch_folder(spark) as scratch:
+            warc.write_archives(spread(read_corpus_table(spark, data_dir, "pages")), scratch)
+            if damaged := warc.normalise_archives(spark, scratch, target).dropna().first():
+                raise VerificationError(f"{damaged.source} does not read back: {damaged.error}")
+
+    folder = files.replace(spark, f"{work_folder(spark, work_dir, 'pages')}/archives", archive)
     records = warc.read_records(warc.read_index(spark, folder))
 
     field = partial(warc.header_field, "warc_header")
