@@ -12,7 +12,7 @@ from oddbeat.session import overridden_settings
 from oddbeat.settings import MAX_FILE_BYTES
 from oddbeat.sources import json_lines
 from oddbeat.streaming.landing import LandingMonitor
-from oddbeat.streaming.lifecycle import StreamGroup, run_until_caught_up
+from oddbeat.streaming.lifecycle import StreamGroup
 from oddbeat.streaming.sinks import ResultTable
 from tests.support.growing import ABSURD, WALK, upload
 
@@ -55,7 +55,10 @@ def test_one_huge_gzip_file_is_parsed_by_several_tasks(spark, tmp_path):
             read(spark, str(landing)).withColumn("task", F.spark_partition_id())
             for read in (json_lines.read_lines, json_lines.stream_lines)
         )
-    run_until_caught_up(spark, table.appending(stream))
+    with StreamGroup(spark) as streams:
+        query = streams.start(table.appending(stream))
+        streams.catch_up()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 4001
     for lines in (batch, table.snapshot()):
         sizes = [size for _, size in lines.groupBy("task").count().collect()]
         assert sum(sizes) == 4001 and max(sizes) == 1000
