@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from oddbeat.functions.sql_text import identifier
 from oddbeat.llm.texts import CHUNK_BYTES, chunks
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Shared[T]:
     """A broadcast object. A Python worker unpacks it once and keeps it from task to task."""
@@ -29,6 +31,16 @@ class Shared[T]:
         return box["value"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few chunks, unless the session has a limit of its own.
+
+    Spark's default fills them with 64 MB of text, of which both the JVM and Python hold copies.
+    The setting is read when a plan runs, so it has to stay in place.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * CHUNK_BYTES)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, dots and all."""
     return F.col(identifier(name))
@@ -62,6 +74,7 @@ def with_text_results(
     Only the text travels to Python, and nothing is shuffled. A null text is passed as an empty
     one. Columns of ``docs`` that have the name of a result are replaced.
     """
+    use_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -1,6 +1,6 @@
 """Whole-array work on the texts of one task: splitting into words and hashing them.
 
-An Arrow batch is taken in *chunks* of about a megabyte, so that working memory follows the chunk,
+An Arrow batch is taken in *chunks* of half a megabyte, so that working memory follows the chunk,
 or the longest text, and not the batch.
 """
 
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)

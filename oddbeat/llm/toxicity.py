@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oddbeat.llm.ftrl import Ftrl, sigmoid
 from oddbeat.llm.tables import lookup, scratch_folder, stored
-from oddbeat.llm.tasks import Shared, column, valid_text, with_text_results
+from oddbeat.llm.tasks import Shared, column, use_small_batches, valid_text, with_text_results
 from oddbeat.llm.texts import (
     by_character,
     chunks,
@@ -117,6 +117,7 @@ def fit_toxicity(
 
 def _epoch(sample: DataFrame, shards: int, learner: Ftrl, state: tuple) -> tuple:
     """Let each shard learn on from ``state``: slots and their two sums. Returns the mean state."""
+    use_small_batches(sample.sparkSession)
     start = Shared(sample.sparkSession, state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
