@@ -1,10 +1,7 @@
 """A skip-chain CRF for personal data that only its context gives away.
 
-It tags *names*, *secrets* such as keys and passwords, and identifying *numbers*. Only tokens with a
-capital or a digit can be tagged, so only those are nodes. Chain edges join neighbours. Skip edges
-join all occurrences of a token in a text, whatever their case, to the one with the strongest
-evidence. So "Dr. Okafor" in the first line also exposes a bare "OKAFOR" pages later. Edges are laid
-only where there is some evidence, because agreement alone would otherwise tag any long list.
+It tags *names*, *secrets* such as keys and passwords, and identifying *numbers*. Through its skip
+edges, "Dr. Okafor" in the first line also exposes a bare "OKAFOR" pages later.
 """
 
 from collections.abc import Sequence
@@ -12,135 +9,31 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from oddbeat.llm.crf import Edges, propagate, softmax
+from oddbeat.llm.crf import propagate
+from oddbeat.llm.pii_graph import JOINERS, TokenGraph
 from oddbeat.llm.pii_patterns import Span, pattern_spans
-from oddbeat.llm.texts import (
-    by_character,
-    code_points,
-    combine,
-    lower_case,
-    owners,
-    runs,
-    span_hashes,
-)
 
 TAGGED_KINDS = ("name", "secret", "number")
 
 _LABELS = ("outside", *TAGGED_KINDS)
 # Tokens within a pattern's span have a known label, which they pass on along their skip edges.
-_LABEL_OF_KIND = {"email": 0, "ip": 0, "card": 3, "phone": 3} | {
-    kind: _LABELS.index(kind) for kind in TAGGED_KINDS
-}
+_KNOWN_LABELS = {"email": "outside", "ip": "outside", "card": "number", "phone": "number"}
 _CERTAIN = 50
-_SMALL, _CAPITAL, _DIGIT = 1, 2, 4
-# What may stand between two tokens of one span. Each group is a kind of chain edge.
-_JOINERS = (" ", "-./'’")
-_CHAIN_REACH = 3
-_SHORTEST_SKIP_WORD, _SHORTEST_SKIP_NUMBER = 3, 4
-
-
-class _Graph:
-    """The nodes of a chunk of texts, with their features and chain edges."""
-
-    def __init__(self, chunk: pa.Array):
-        texts = code_points(chunk)
-        classes, lowered = by_character(texts.units, _character_class, lower_case)
-        starts, ends, bounds = runs(texts, classes > 0)
-        mixture = np.bitwise_or.reduceat(classes, starts)
-        nodes = np.flatnonzero(mixture > _SMALL)
-
-        self.text_starts, self.text = texts.bounds, owners(bounds)[nodes]
-        self.starts, self.ends = starts[nodes], ends[nodes]
-        words, lengths = span_hashes(lowered, starts, ends), ends - starts
-        # Letters mixed with digits are one form, whatever their case and order.
-        form = np.where(mixture > _DIGIT, 0, mixture + 8 * classes[starts])
-        # The exact length tells much about a number, and little about anything else.
-        size = np.where(mixture == _DIGIT, np.minimum(lengths, 12), np.digitize(lengths, (2, 8)))
-        shapes = combine(form, np.where(mixture & _DIGIT, size, lengths > 1))
-
-        def nearby(values: np.ndarray, step: int) -> np.ndarray:
-            exists = (bounds[self.text] <= nodes + step) & (nodes + step < bounds[self.text + 1])
-            return values.take(nodes + step, mode="clip") * exists
-
-        def gap(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return span_hashes(lowered, left, np.where((left > 0) & (right > 0), right, left))
-
-        before, after = gap(nearby(ends, -1), self.starts), gap(self.ends, nearby(starts, 1))
-        shape, cue = shapes[nodes], combine(before, nearby(words, -1))
-        # Neighbouring numbers make a pattern. Neighbouring words count only by what they say.
-        numbers = shapes * (mixture == _DIGIT)
-        left, right = combine(before, nearby(numbers, -1)), combine(after, nearby(numbers, 1))
-        templates = [
-            [np.zeros_like(shape)],
-            [shape],
-            [words[nodes]],
-            [form[nodes], cue],
-            [form[nodes], cue, nearby(words, -2)],
-            [shape, left],
-            [shape, right],
-            [shape, left, right],
-        ]
-        self.features = np.array([combine(*parts, at) for at, parts in enumerate(templates)])
-
-        touching = (self.starts[1:] - self.ends[:-1] == 1) & (self.text[1:] == self.text[:-1])
-        between = texts.units[self.ends[:-1]]
-        joined = [np.flatnonzero(touching & np.isin(between, [*map(ord, by)])) for by in _JOINERS]
-        self.chains = [Edges(first, first + 1) for first in joined]
-        shortest = np.where(mixture == _DIGIT, _SHORTEST_SKIP_NUMBER, _SHORTEST_SKIP_WORD)
-        self._may_skip = (lengths >= shortest)[nodes]
-        self._identity = combine(self.text, words[nodes])
-
-    def edges(self, scores: np.ndarray, potentials: np.ndarray, is_free: np.ndarray) -> list[Edges]:
-        """Each kind of chain edge between free nodes, and then the skip edges.
-
-        The evidence for skip edges comes from a first inference along the chains alone.
-        """
-        likely = softmax(scores)[0] < 0.5
-        along_chains = propagate(scores, self._chains_near(likely, is_free), potentials[:-1])
-        skips = self._skips(along_chains.nodes[0])
-        likely[skips.second] = True
-        return [*self._chains_near(likely, is_free), skips]
-
-    def _chains_near(self, likely: np.ndarray, is_free: np.ndarray) -> list[Edges]:
-        near = likely.copy()
-        for _ in range(_CHAIN_REACH):
-            kept = [(near[a] | near[b]) & is_free[a] & is_free[b] for a, b in self.chains]
-            chains = [Edges(a[by], b[by]) for (a, b), by in zip(self.chains, kept, strict=True)]
-            for first, second in chains:
-                near[first] = near[second] = True
-        return chains
-
-    def _skips(self, outside: np.ndarray) -> Edges:
-        """Edges from the surest occurrence of a token to its others, if it is likely tagged."""
-        likely = np.flatnonzero(self._may_skip & (outside < 0.5))
-        likely = likely[np.argsort(outside[likely], kind="stable")]
-        identities, surest = np.unique(self._identity[likely], return_index=True)
-        repeats = np.flatnonzero(np.isin(self._identity, identities))
-        anchors = likely[surest[np.searchsorted(identities, self._identity[repeats])]]
-        return Edges(anchors[anchors != repeats], repeats[anchors != repeats])
-
-    def labels(self, spans_by_text: Sequence[Sequence[Span]]) -> np.ndarray:
-        """The label of each node that a span touches, and -1 for the others."""
-        labels = np.full(len(self.starts), -1)
-        for origin, spans in zip(self.text_starts[:-1], spans_by_text, strict=True):
-            for kind, start, end in spans:
-                first = self.ends.searchsorted(origin + start, "right")
-                labels[first : self.starts.searchsorted(origin + end)] = _LABEL_OF_KIND[kind]
-        return labels
+_MIN_FEATURE_COUNT = 5
 
 
 class Tagger:
     """The model fitted to ``texts`` and their ``spans``, by gradient ascent on the likelihood."""
 
     def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 50):
-        graph = _Graph(pa.array(texts, pa.large_string()))
-        fixed = graph.labels([pattern_spans(text) for text in texts])
-        truth = np.eye(len(_LABELS))[:, np.where(fixed >= 0, fixed, graph.labels(spans).clip(0))]
+        graph = TokenGraph(pa.array(texts, pa.large_string()))
+        fixed = _labels(graph, [pattern_spans(text) for text in texts])
+        truth = np.eye(len(_LABELS))[:, np.where(fixed >= 0, fixed, _labels(graph, spans).clip(0))]
         keys, counts = np.unique(graph.features, return_counts=True)
         # The last key stands for all features that were seen too rarely. Its weights stay zero.
-        self._keys = np.append(keys[counts >= 5], np.uint64(2**64 - 1))
+        self._keys = np.append(keys[counts >= _MIN_FEATURE_COUNT], np.uint64(2**64 - 1))
         self._weights = np.zeros((len(_LABELS), len(self._keys)))
-        self._potentials = np.zeros((len(_JOINERS) + 1, len(_LABELS), len(_LABELS)))
+        self._potentials = np.zeros((len(JOINERS) + 1, len(_LABELS), len(_LABELS)))
 
         columns = self._columns(graph)
         # Nearly all tokens are outside. Starting from that keeps the first graphs small.
@@ -161,10 +54,10 @@ class Tagger:
         self, chunk: pa.Array, known: Sequence[Sequence[Span]], use_skips: bool = True
     ) -> list[list[Span]]:
         """The spans of each text beyond its ``known`` pattern spans, by kind and then by start."""
-        graph = _Graph(chunk)
-        fixed = graph.labels(known)
+        graph = TokenGraph(chunk)
+        fixed = _labels(graph, known)
         scores = self._scores(self._columns(graph), fixed)
-        edges = graph.edges(scores, self._potentials, fixed < 0)[: len(_JOINERS) + use_skips]
+        edges = graph.edges(scores, self._potentials, fixed < 0)[: len(JOINERS) + use_skips]
         beliefs = propagate(scores, edges, self._potentials[: len(edges)])
         labels = np.where(fixed >= 0, 0, beliefs.nodes.argmax(axis=0))
 
@@ -180,7 +73,7 @@ class Tagger:
             found[text].append(Span(_LABELS[labels[first]], int(start), int(end)))
         return found
 
-    def _columns(self, graph: _Graph) -> np.ndarray:
+    def _columns(self, graph: TokenGraph) -> np.ndarray:
         columns = np.searchsorted(self._keys, graph.features)
         return np.where(self._keys[columns] == graph.features, columns, len(self._keys) - 1)
 
@@ -204,9 +97,12 @@ class _Adam:
         self._parameters += rate * self._mean / np.sqrt(self._square + 0.1)
 
 
-def _character_class(character: str) -> np.uint8:
-    if character.isdigit():
-        return np.uint8(_DIGIT)
-    if character.isupper():
-        return np.uint8(_CAPITAL)
-    return np.uint8(_SMALL if character.isalpha() or character == "_" else 0)
+def _labels(graph: TokenGraph, spans_by_text: Sequence[Sequence[Span]]) -> np.ndarray:
+    """The label of each node that a span touches, and -1 for the others."""
+    labels = np.full(len(graph.starts), -1)
+    for origin, spans in zip(graph.text_starts[:-1], spans_by_text, strict=True):
+        for kind, start, end in spans:
+            first = graph.ends.searchsorted(origin + start, "right")
+            touched = slice(first, graph.starts.searchsorted(origin + end))
+            labels[touched] = _LABELS.index(_KNOWN_LABELS.get(kind, kind))
+    return labels

@@ -17,6 +17,7 @@ from oddbeat.llm.tasks import column
 from oddbeat.operators.frames import aggregate
 
 _QUERIES_AT_ONCE = 2048
+_MAX_TASKS = 200_000
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -82,7 +83,7 @@ def top_k(
             found.append(pa.table([own[hits[0]], ids[hits], scores[hits]], _HITS))
         return pa.concat_tables(found)
 
-    tasks, cell = groups * shards, ("group", "shard")
+    tasks, cell = min(groups * shards, _MAX_TASKS), ("group", "shard")
     sides = [side.repartition(tasks, *cell).groupBy(*cell) for side in (asked, offered)]
     hits = sides[0].cogroup(sides[1]).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
