@@ -1,6 +1,7 @@
 """Groups of near-duplicate documents, by the exact Jaccard similarity of their word shingles."""
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,17 @@ from oddbeat.operators.frames import aggregate, join_on_keys
 _SCREEN_MARGIN = 1.5
 
 
+class Links(NamedTuple):
+    """A join's result: who stands for which document, and which of those link.
+
+    ``members`` has ``doc_id``, ``n_shingles`` and ``representative_id``, the smallest id with the
+    same set. ``pairs`` has ``left_id``, ``right_id`` and ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def jaccard_components(
     docs: DataFrame,
     *,
@@ -37,25 +49,36 @@ def jaccard_components(
     repeats or is null; a null id never names a component that has another. Other columns are
     ignored. An empty table gives an empty table.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise SettingError("width must be at least 1, and threshold above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(*_identity(id_col, text_col), column(text_col).alias("text"))
     with scratch_folder(docs.sparkSession) as scratch:
-        screened = with_shingles(texts, "text", width, _SCREEN_MARGIN * (1 - threshold))
-        members = stored(screened.drop("text"), scratch)
-        chosen = texts.join(lookup(stored(_linkable(members, exact), scratch)), "row_key", "semi")
-        sets = with_shingles(chosen, "text", width).select("set_id", "size", "shingles")
-        join = SetJoin(stored(sets.dropDuplicates(["set_id"]), scratch), exact, scratch)
-
-        placed = with_component(members, join.components(boundary), "set_id")
-        worded = placed.where("size > 0")
-        groups = aggregate(worded, ["component"], first="min(doc_id)", n="count(*)")
-        named = placed.join(lookup(stored(groups.where("n > 1"), scratch)), "component", "left")
-        return stored(
-            named.selectExpr(
-                "doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS component_id", "row_key"
-            )
+        members, join = _prepared(docs, width, threshold, boundary, id_col, text_col, scratch)
+        return _named(with_component(members, join.components(), "set_id"), "component", scratch)
+
+
+def jaccard_links(
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.8,
+    boundary: int | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> Links:
+    """All the links that :func:`jaccard_components` goes by, with the same rules for odd rows.
+
+    Documents with equal sets are not paired, but share a representative. Near copies are paired,
+    so the result grows with the square of their groups.
+    """
+    with scratch_folder(docs.sparkSession) as scratch:
+        members, join = _prepared(docs, width, threshold, boundary, id_col, text_col, scratch)
+        names = stored(aggregate(members, ["set_id"], first="min(doc_id)"), scratch)
+        pairs = join.links()
+        for end, name in (("a", "left"), ("b", "right")):
+            pairs = pairs.join(lookup(names.toDF(end, name)), end)
+        ids = F.array_sort(F.array("left", "right"))
+        copies = _named(members, "set_id", scratch).drop("row_key")
+        return Links(
+            copies.withColumnRenamed("component_id", "representative_id"),
+            stored(pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")),
         )
 
 
@@ -90,6 +113,35 @@ def _identity(id_col: str, text_col: str) -> tuple[Column, Column]:
     return column(id_col).alias("doc_id"), row_key.alias("row_key")
 
 
+def _prepared(
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    boundary: int | None,
+    id_col: str,
+    text_col: str,
+    scratch: str,
+) -> tuple[DataFrame, SetJoin]:
+    """Every document's ``set_id`` and ``size``, and the join of the sets that may link."""
+    if width < 1 or not 0 < threshold <= 1:
+        raise SettingError("width must be at least 1, and threshold above 0 and at most 1")
+    exact = Fraction(threshold).limit_denominator(10**6)
+    texts = docs.select(*_identity(id_col, text_col), column(text_col).alias("text"))
+    screened = with_shingles(texts, "text", width, _SCREEN_MARGIN * (1 - threshold))
+    members = stored(screened.drop("text"), scratch)
+    chosen = texts.join(lookup(stored(_linkable(members, exact), scratch)), "row_key", "semi")
+    sets = with_shingles(chosen, "text", width).select("set_id", "size", "shingles")
+    distinct = stored(sets.dropDuplicates(["set_id"]), scratch)
+    return members, SetJoin(distinct, exact, scratch, boundary)
+
+
+def _named(members: DataFrame, group_col: str, scratch: str) -> DataFrame:
+    groups = aggregate(members.where("size > 0"), [group_col], first="min(doc_id)", n="count(*)")
+    named = members.join(lookup(stored(groups.where("n > 1"), scratch)), group_col, "left")
+    component_id = "coalesce(first, doc_id) AS component_id"
+    return stored(named.selectExpr("doc_id", "size AS n_shingles", component_id, "row_key"))
+
+
 def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``row_key`` of one document for each distinct set that may link with another.
 

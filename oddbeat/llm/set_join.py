@@ -1,4 +1,4 @@
-"""A size-aware join of sets by Jaccard similarity, which finds their connected components.
+"""A size-aware join of sets by Jaccard similarity, giving their links or connected components.
 
 The method follows Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees"
 (2018). With the rarest elements first, similar sets share two elements of a short prefix. *Light*
@@ -6,9 +6,9 @@ sets are listed under every two-element subset of that prefix, which makes many
 *Heavy* sets go into the inverted list of each single element. The size that divides them is the one
 with the lowest estimated cost.
 
-A list is never expanded into all its pairs. A few *probes* are compared with its other members,
-and it is closed once its members are connected. So a mass of near copies costs a few comparisons
-each, and no link between components is lost.
+For components, a list is not expanded into all its pairs. A few *probes* are compared with its
+other members, and it is closed once its members are connected. So a mass of near copies costs a few
+comparisons each, and no link between components is lost.
 """
 
 from fractions import Fraction
@@ -36,21 +36,30 @@ _CENTRALITY = "shiftleft(size - reach, 32) + (set_id & 4294967295)"
 class SetJoin:
     """The join of stored ``sets``: unique ``set_id``, ``size`` and sorted ``shingles``.
 
-    Intermediate tables go to the folder ``scratch``.
+    Intermediate tables go to the folder ``scratch``. ``boundary`` overrides the largest size that
+    counts as light, which never changes a result.
     """
 
-    def __init__(self, sets: DataFrame, threshold: Fraction, scratch: str):
+    def __init__(
+        self, sets: DataFrame, threshold: Fraction, scratch: str, boundary: int | None = None
+    ):
         self._sets, self._threshold, self._scratch = sets, threshold, scratch
+        prefixes = self._prefixes()
+        self.boundary = cheapest_boundary(prefixes) if boundary is None else boundary
+        self._entries = self._list_entries(prefixes)
 
-    def components(self, boundary: int | None = None) -> DataFrame:
+    def links(self) -> DataFrame:
+        """Every linked pair of set ids ``a`` and ``b``, once, with its ``similarity``."""
+        alone = self._entries.selectExpr("*", "set_id AS component", "true AS is_probe")
+        return self._verified(self._candidates(self._stored(alone)))
+
+    def components(self) -> DataFrame:
         """The ``component`` of every ``node``, a set id, that has a link.
 
-        ``boundary`` overrides the largest size that counts as light. It never changes the result.
+        Each pass uses more probes per list than the last, until no list has a member left to try.
         """
-        prefixes = self.prefixes()
-        boundary = cheapest_boundary(prefixes) if boundary is None else boundary
-        entries = self._entries(prefixes, boundary)
-        placed, links, probes = entries.withColumn("component", F.col("set_id")), [], _FIRST_PROBES
+        placed = self._entries.selectExpr("*", "set_id AS component")
+        links, probes = [], _FIRST_PROBES
         while True:
             lists = self._open_lists(placed)
             most_outsiders = lists.select(F.max("outsiders")).first()[0] or 0
@@ -60,10 +69,10 @@ class SetJoin:
                 components = connected_components(union_all(links), self._scratch)
             if most_outsiders <= probes:
                 return components
-            waiting = members.where("NOT is_probe").select(*entries.columns)
+            waiting = members.where("NOT is_probe").select(*self._entries.columns)
             placed, probes = with_component(waiting, components, "set_id"), probes * _PROBE_GROWTH
 
-    def prefixes(self) -> DataFrame:
+    def _prefixes(self) -> DataFrame:
         """Per set, how many elements it ``shared`` and the ``prefix`` of those, with their counts.
 
         Elements that no other set has come first in the order, so they only shorten the prefix.
@@ -80,9 +89,9 @@ class SetJoin:
         linkable = ordered.where(f"{spare} >= 0")
         return self._stored(linkable.selectExpr("set_id", "size", "size(rarest) AS shared", prefix))
 
-    def _entries(self, prefixes: DataFrame, boundary: int) -> DataFrame:
+    def _list_entries(self, prefixes: DataFrame) -> DataFrame:
         """A row per set and list. ``reach`` bounds the overlap of sets that first meet there."""
-        overlap = least_overlap("size", self._threshold)
+        overlap, boundary = least_overlap("size", self._threshold), self.boundary
         singles = f"""transform(
             slice(prefix, 1, shared - {overlap} + 1),
             (one, at) -> (one.shingle AS key, shared - at AS reach))"""
@@ -157,12 +166,13 @@ class SetJoin:
             arrays = held["shingles"].to_numpy()
             sets = dict(zip(held["set_id"].to_pylist(), arrays, strict=True))
             ids = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)
-            linked = pa.array((_are_similar(sets[a], sets[b], threshold) for a, b in ids), "bool")
-            return pairs.select(["a", "b"]).filter(linked)
+            common = np.array([_common(sets[a], sets[b]) for a, b in ids], np.int64)
+            either = pairs["elements"].to_numpy() - common
+            compared = pairs.select(["a", "b"]).append_column("similarity", [common / either])
+            return compared.filter(threshold.denominator * common >= threshold.numerator * either)
 
-        tiled = candidates.selectExpr(tile, "a", "b")
-        tiles = tiled.groupBy("tile").cogroup(copies.groupBy("tile"))
-        return self._stored(tiles.applyInArrow(compare, "a long, b long"))
+        tiles = candidates.selectExpr(tile, "*").groupBy("tile").cogroup(copies.groupBy("tile"))
+        return self._stored(tiles.applyInArrow(compare, "a long, b long, similarity double"))
 
     def _may_link(self, overlap: str, sizes: str) -> str:
         above, below = self._threshold.as_integer_ratio()
@@ -190,7 +200,5 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     return min([(0, 0), *zip(totals, (row.size for row in by_size), strict=True)])[1]
 
 
-def _are_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
-    common = int(np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second))
-    either = len(first) + len(second) - common
-    return threshold.denominator * common >= threshold.numerator * either
+def _common(first: np.ndarray, second: np.ndarray) -> int:
+    return np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from oddbeat.llm import queries
 from oddbeat.llm.components import connected_components
-from oddbeat.llm.near_duplicates import jaccard_components
+from oddbeat.llm.near_duplicates import jaccard_components, jaccard_links
 from oddbeat.llm.set_join import SetJoin, cheapest_boundary
 from oddbeat.llm.tables import MAX_BROADCAST_ROWS, scratch_folder
 from oddbeat.session import overridden_settings
@@ -49,6 +50,19 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, boundary):
     assert counted(found) == Counter(by_hand.components(docs, width, threshold))
 
 
+def test_links_equal_those_of_all_pairs(spark):
+    docs = sorted(drifting_families(0))
+    sets = {doc_id: frozenset(by_hand.shingle_set(text, 2)) for doc_id, text in docs}
+    firsts = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+    members, pairs = jaccard_links(frame(spark, docs, DOCS), width=2, threshold=0.75, boundary=20)
+    assert counted(members) == Counter((at, len(s), firsts.get(s, at)) for at, s in sets.items())
+    assert counted(pairs) == Counter(
+        (a, b, similarity)
+        for a, b in combinations(sorted(firsts.values()), 2)
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.75
+    )
+
+
 def test_awkward_rows_and_the_exact_threshold_without_broadcasts(spark):
     words = [f"t{number}" for number in range(24)]
     docs = [*AWKWARD, (10, f"{LONG_TEXT} more"), (6, "another text under a used id")]
