@@ -4,6 +4,7 @@ import copy
 import warnings
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -105,12 +106,10 @@ class FunctionDetector(Detector):
         super().__init__([Input(name) for name in inputs], threshold)
         self.function = function
 
-    def scores_like(self, other: Detector) -> bool:
+    def scores_like(self, other: Self) -> bool:
         """Whether ``other`` is the same function of the same inputs, with the same threshold."""
-        return isinstance(other, FunctionDetector) and all(
-            getattr(self, part) == getattr(other, part)
-            for part in ("function", "signature", "threshold")
-        )
+        parts = attrgetter("function", "signature", "threshold")
+        return parts(self) == parts(other)
 
     def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
         return rows.withColumn(score, batch_score(self.function, self.inputs))

@@ -14,7 +14,6 @@ from oddbeat.operators.sampling import Census, with_split
 from oddbeat.operators.uploads import uploaded_readings
 from oddbeat.plans.inputs import labelled_features
 from oddbeat.readings import FEATURES, RAW_SIGNALS, SIGNALS
-from oddbeat.session import side_by_side
 from oddbeat.sources import json_lines
 from oddbeat.sources.commits import publish_table
 from oddbeat.sources.tables import SCHEMAS, read_table

@@ -60,7 +60,7 @@ def stream_window_alerts(
 ) -> DataFrame:
     """Score sensor series as their points arrive, with an alert per badly reconstructed window.
 
-    The table's files may come in any order. Series that were mixed up by that are judged anew.
+    The table's files may come in any order. Series that were mixed up by that are scored anew.
     """
     folder = work_folder(spark, work_dir, "stream")
     alerts = WindowAlerts(spark, folder, load_model(spark, data_dir, model))

@@ -49,7 +49,8 @@ def register_and_serve_own_model(
 
     registry = TableRegistry(spark, data_dir).copy_to(f"{work_dir}/registry")
     serving = [each.run for each in registry.in_stage(PRODUCTION) if each.name == model_name]
-    if not any(detector.scores_like(registry.model_of(run)) for run in serving):
+    functions = [registry.model_of(run) for run in serving if run.flavor == "function"]
+    if not any(map(detector.scores_like, functions)):
         run = registry.save_run(detector, {"contamination": contamination})
         registry.promote(registry.register(model_name, run))
 

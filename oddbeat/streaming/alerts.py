@@ -65,7 +65,7 @@ class WindowAlerts:
         self._advance(points, materialize(active.fillna(0)), 2 * batch_no)
 
     def repair(self, all_rows: DataFrame) -> None:
-        """Judge the marked series anew from the stream's whole source, while it is stopped."""
+        """Score the marked series anew from the stream's whole source, while it is stopped."""
         marked = self._states.read().where("is_disordered")
         if marked.isEmpty():
             return

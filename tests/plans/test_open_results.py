@@ -145,6 +145,7 @@ def test_stream_detection_latency(spark, data_dir):
     "job",
     [
         plans.prepare_labelled_files,
+        plans.label_and_train_from_folder,
         plans.split_train_test,
         plans.fit_forest_nodes,
         plans.fit_forest_scores,
@@ -153,6 +154,7 @@ def test_stream_detection_latency(spark, data_dir):
         plans.device_signal_autoencoder,
         plans.autoencoder_loss_curve,
         plans.stream_score_to_table,
+        plans.stream_detection_latency,
         plans.snapshot_while_streaming,
     ],
 )

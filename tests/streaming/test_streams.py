@@ -185,7 +185,7 @@ def test_a_first_file_without_any_object_gives_an_empty_schema(spark, tmp_path):
 
 def test_a_first_file_with_over_ten_thousand_keys(spark, tmp_path):
     keys = [f"k{at}" for at in range(10_001)]
-    first = [(at, "a", json.dumps({key: at})) for at, key in enumerate(keys)]
+    first = [(at, "a", json.dumps(dict.fromkeys(keys[at::50], at))) for at in range(50)]
     write_lines(spark, tmp_path, [*first, (-1, "b", '{"k0":"","K0":1,"k1":null}')])
     counts = plans.stream_schema_kept_on_restart(spark, str(tmp_path)).collect()
     wanted = {(key, True, 1 + (key == "k0"), 0) for key in keys}
