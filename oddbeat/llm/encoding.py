@@ -22,8 +22,8 @@ from oddbeat.llm.texts import Spans, Texts, bounds_of, ranges, span_hashes, stri
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CACHE_SLOTS = 2**21
-_CACHE_IDS = 2**23
+_CACHE_SLOTS = 2**20
+_CACHE_IDS = 2**22
 
 _UNSURE, _SPACE, _LINE_BREAK, _ALPHANUMERIC, _PUNCTUATION, _OTHER_VISIBLE = range(6)
 _BYTE_KINDS = np.full(256, _UNSURE, np.uint8)

@@ -1,5 +1,7 @@
 """Running chunk-wise code over the text column of a DataFrame."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
@@ -84,8 +86,16 @@ def with_text_results(
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for batch in batches:
             parts = map(results_of, chunks(batch, chunk_bytes))
             yield pa.concat_arrays([pa.array([], pa.struct(fields)), *parts])
 
     return with_fields(docs, F.arrow_udf(over_batches, struct)(valid_text(text_col)))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, so that a reused worker does not keep the peak of every stage."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
