@@ -3,7 +3,7 @@
 from oddbeat.cli import main
 from oddbeat.llm import queries
 
-JOBS = (
+_QUERIES = (
     queries.archived_pages,
     queries.benchmark_overlap,
     queries.document_languages,
@@ -15,6 +15,7 @@ JOBS = (
     queries.personal_data_spans,
     queries.toxicity_scores,
 )
+JOBS = {job.__name__: job for job in _QUERIES}
 
 if __name__ == "__main__":
-    main(jobs={job.__name__: job for job in JOBS})
+    main(jobs=JOBS)
