@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from oddbeat.errors import SettingError
-from oddbeat.operators.ordering import with_position
+from oddbeat.operators.groups import group_sizes
 from oddbeat.operators.records import parse_records
 from oddbeat.readings import RECORD_SCHEMA, SIGNALS
-from oddbeat.sources.json_lines import gathered_by_file
+from oddbeat.settings import MAX_GROUP_ROWS
 from oddbeat.sources.workspace import stored
 
 
@@ -24,8 +24,13 @@ def uploaded_readings(lines: DataFrame, measures: Sequence[str] = SIGNALS) -> Da
     keys = {signal: {"json_key": key} for signal, key in zip(SIGNALS, measures, strict=True)}
     fields = [StructField(f.name, f.dataType, metadata=keys.get(f.name)) for f in RECORD_SCHEMA]
     records = parse_records(lines, StructType(fields)).where("NOT is_corrupt")
-    readings = records.select("source_file", *RECORD_SCHEMA.names)
-    hashed = stored(readings.selectExpr("*", "xxhash64(to_json(struct(*))) AS content"))
-    numbered = with_position(hashed, ["content"], ["source_file"])
-    identified = numbered.selectExpr("xxhash64(content, pos) AS reading_id", *readings.columns)
-    return stored(gathered_by_file(identified))
+    columns = ["source_file", *RECORD_SCHEMA.names]
+    repeats = group_sizes(records, columns)
+
+    # Repeats are counted and then unfolded again, a mass of them in blocks that go to many tasks.
+    size = MAX_GROUP_ROWS.of(lines.sparkSession)
+    blocks = repeats.selectExpr("*", f"explode(sequence(1L, group_size, {size}L)) AS block")
+    numbered = blocks.hint("rebalance", "source_file", "block").selectExpr(
+        *columns, f"explode(sequence(block, least(block + {size - 1}, group_size))) AS repeat_no"
+    )
+    return stored(numbered.selectExpr("xxhash64(to_json(struct(*))) AS reading_id", *columns))

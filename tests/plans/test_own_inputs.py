@@ -14,10 +14,12 @@ from oddbeat.plans.inputs import PRODUCTION_FOREST, load_model
 from oddbeat.plans.scoring.batch import EFFORT_RULE
 from oddbeat.plans.streams.tables import NEW_COLUMNS, repaired
 from oddbeat.readings import RAW_SIGNALS
+from oddbeat.session import overridden_settings
 from oddbeat.sources import json_lines, small
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.growing import WALK, upload
+from tests.support.hostile import TIGHT_LIMITS
 
 
 def test_label_and_train_from_the_archived_files(spark, medium_dir, tmp_path):
@@ -50,7 +52,8 @@ def test_own_raw_and_labelled_folders(spark, tmp_path):
     own = {"raw_dir": str(raw), "measures": list(RAW_SIGNALS)}
     first = rows_of(plans.label_and_train_from_folder(spark, "", **own, **options))
     assert Counter(row["anomaly"] for row in first) == {1: 398, -1: 2}
-    assert_same_rows(plans.label_and_train_from_folder(spark, "", **own, **options), first)
+    with overridden_settings(spark, TIGHT_LIMITS):
+        assert_same_rows(plans.label_and_train_from_folder(spark, "", **own, **options), first)
 
     plans.prepare_labelled_files(spark, "", work_dir=str(tmp_path), raw_dir=str(raw))
     labelled = f"{tmp_path}/labelled"
