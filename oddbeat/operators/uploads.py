@@ -16,8 +16,9 @@ from oddbeat.sources.workspace import stored
 def uploaded_readings(lines: DataFrame, measures: Sequence[str] = SIGNALS) -> DataFrame:
     """One stored row per line that is a JSON object, with the keys ``measures`` as its signals.
 
-    ``reading_id`` is a hash of the file's name, the fields and the number of the repeat, so the
-    same files give the same ids however they are split or ordered.
+    A value that does not fit its field in ``RECORD_SCHEMA`` is null. ``reading_id`` is a hash of
+    the file's name, the fields and the number of the repeat, so the same files give the same ids
+    however they are split or ordered.
     """
     if len(measures) != len(SIGNALS):
         raise SettingError(f"name {len(SIGNALS)} measures, not {list(measures)}")
