@@ -22,8 +22,8 @@ from oddbeat.llm.texts import Spans, Texts, bounds_of, ranges, span_hashes, stri
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CACHE_SLOTS = 2**20
-_CACHE_IDS = 2**22
+_CACHE_SLOTS = 3 * 2**19
+_CACHE_IDS = 2**23
 
 _UNSURE, _SPACE, _LINE_BREAK, _ALPHANUMERIC, _PUNCTUATION, _OTHER_VISIBLE = range(6)
 _BYTE_KINDS = np.full(256, _UNSURE, np.uint8)
@@ -104,13 +104,13 @@ class Encoder:
         starts, ends, bounds = self.pieces(texts)
         hashes = span_hashes(texts.units, starts, ends)
         places, lengths = self._locate(texts.units, starts, ends, hashes)
-        return Texts(self._ids[ranges(places, lengths)], bounds_of(lengths)[bounds])
+        return Texts(self._ids[ranges(places, lengths)].astype("<u4"), bounds_of(lengths)[bounds])
 
     def _locate(self, data, starts, ends, hashes) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece's ids begin in the cache, and their number. A full cache restarts."""
         if self._places is None or self._used > _CACHE_IDS:
             self._places, self._used = HashTable(_CACHE_SLOTS, np.int64), 0
-            self._ids = np.empty(_CACHE_IDS, "<u4")
+            self._ids = np.empty(_CACHE_IDS, np.uint16)
         entries = self._places.get(hashes)
         missed = np.flatnonzero(entries == 0)
         if len(missed):
@@ -122,6 +122,8 @@ class Encoder:
         return entries >> 32, entries & 0xFFFFFFFF
 
     def _append(self, ids: np.ndarray) -> int:
+        if ids.max(initial=0) > np.iinfo(self._ids.dtype).max:
+            self._ids = self._ids.astype(ids.dtype)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.concatenate([self._ids[:start], ids])

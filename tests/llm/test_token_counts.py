@@ -1,3 +1,4 @@
+import json
 from itertools import pairwise
 
 import pytest
@@ -36,6 +37,15 @@ def test_a_full_cache_gives_the_same_ids(monkeypatch, token_ids, sample_docs):
         assert cramped.encode(chunk_of([doc["text"]])).units.tolist() == token_ids(doc["text"])
 
 
+def test_ids_beyond_16_bits(tokenizer_dir, token_ids, tmp_path):
+    config = json.loads((tokenizer_dir / "byte_bpe_50k.json").read_text())
+    config["model"]["vocab"]["the"] = 100_000
+    (tmp_path / "wide.json").write_text(json.dumps(config))
+    wide = encoding.Encoder(str(tmp_path / "wide.json"))
+    ids = [wide.encode(chunk_of([text])).units.tolist() for text in ("a b", "the", "a b")]
+    assert ids == [token_ids("a b"), [100_000], token_ids("a b")]
+
+
 def test_awkward_rows(awkward, token_ids):
     for row in added_to(awkward, count_tokens):
         assert row["n_bytes"] == len((row["text"] or "").encode())
