@@ -23,7 +23,7 @@ def best_spans(
     behind = _distances_from_best(scores, is_first[:-1], penalty)
 
     # A label that fell a whole penalty behind is best entered anew at the next word.
-    is_entered = np.vstack([np.ones((1, scores.shape[1]), bool), behind == penalty])
+    is_entered = np.vstack([np.ones((1, scores.shape[1]), bool), behind >= penalty])
     entries = np.flatnonzero((is_entered | is_first[:, None]).T)
     starts, labels, ends = [bounds[:0]], [bounds[:0]], np.unique(bounds[bounds > 0])
     while len(ends):
@@ -38,7 +38,7 @@ def best_spans(
 
 
 def _distances_from_best(scores: np.ndarray, is_first: np.ndarray, penalty: int) -> np.ndarray:
-    """Per word and label, how far the best path that ends so lies behind, up to the penalty."""
+    """Per word and label, how far the best path that ends so lies behind the best of all."""
     words, labels = scores.shape
     length = isqrt(words) // 4 + 1
     padding = -words % length
@@ -50,8 +50,8 @@ def _distances_from_best(scores: np.ndarray, is_first: np.ndarray, penalty: int)
     while len(stale):
         state, own = incoming[:, stale], steps.take(stale, axis=2)
         for at, carries in enumerate(continues[:, stale]):
-            totals = own[at] - state * carries
-            own[at] = state = np.minimum(totals.max(axis=0) - totals, penalty)
+            totals = own[at] - np.minimum(state, penalty) * carries
+            own[at] = state = totals.max(axis=0) - totals
         behind[:, :, stale] = own
         stale = 1 + np.flatnonzero((behind[-1, :, :-1] != incoming[:, 1:]).any(axis=0))
         incoming[:, stale] = behind[-1][:, stale - 1]

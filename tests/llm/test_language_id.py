@@ -2,7 +2,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from oddbeat.errors import SizeLimitError
@@ -30,6 +30,7 @@ def model(spark):
 
 
 @settings(max_examples=150, deadline=None)
+@example([2], 0, 3)
 @given(st.lists(st.integers(0, 120), min_size=1, max_size=5), st.integers(0, 60), st.integers(1, 4))
 def test_the_paths_are_the_best(lengths, penalty, labels):
     bounds = bounds_of(lengths)
