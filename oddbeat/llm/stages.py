@@ -1,8 +1,8 @@
 """The stages that turn raw documents into packed training sequences.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, whatever their names. Null and empty texts pass
-every filter as clean, apart from toxicity, which scores them like any text. No rows give no rows.
+the last return the columns that they were given, whatever their names and nulls. Every stage reads
+whole texts of any length, and no rows give no rows.
 """
 
 from collections.abc import Callable, Iterable
@@ -22,24 +22,39 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the documents that the classifier trained on the folder's labels calls toxic."""
+    """Remove the documents that the classifier trained on the folder's labels calls toxic.
+
+    A score of exactly one half is toxic. A null text is scored as an empty one, and repeated rows
+    all go or all stay. Without a toxic label, every row stays.
+    """
     scored = toxicity_model(spark, data_dir).score(_boxed(docs))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% shared five-word shingles, once."""
+    """Keep the smallest id of each group linked by 80% shared five-word shingles.
+
+    A null id counts as the largest, and different texts that tie for the smallest all stay. So do
+    all texts that are null or have no words. Of rows that repeat both id and text, one stays.
+    """
     return drop_near_duplicates(spread(docs), width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the documents in which a twentieth of the words repeat the folder's benchmark."""
+    """Remove the documents in which a twentieth of the words repeat the folder's benchmark.
+
+    Exactly a twentieth is enough. Null and empty texts stay, and repeated rows all go or all stay.
+    With an empty benchmark, every row stays.
+    """
     found = find_contamination(_boxed(docs), read_corpus_table(spark, data_dir, "benchmark"))
     return found.where("NOT contaminated").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount ``n_chars``. Other rows stay as they are."""
+    """Replace personal data by marks and recount ``n_chars``.
+
+    No row goes, repeated or not. A row without personal data is unchanged, so null stays null.
+    """
     changed = F.col("row").withField("text", F.col("masked_text"))
     if "n_chars" in docs.columns:
         recounted = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
@@ -49,7 +64,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048, and return one row per piece."""
+    """Place every row's tokens in sequences of 2,048, and return one row per piece.
+
+    A null or empty text is the end token alone. Repeated rows and null ids are packed like any
+    others, and further columns are ignored.
+    """
     return pack_documents(spread(docs), capacity=2048)
 
 
