@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddbeat.errors import SettingError
+from oddbeat.llm.columns import column, valid_text
 from oddbeat.llm.tables import stored
-from oddbeat.llm.tasks import Shared, column, valid_text, with_text_results
+from oddbeat.llm.tasks import Shared, with_text_results
 from oddbeat.llm.texts import Texts, bounds_of, lists, owners, ranges, runs, structs
 from oddbeat.llm.wu_manber import Matcher, Words
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddbeat.llm.tasks import Shared, column, valid_text, with_text_results
+from oddbeat.llm.columns import column, valid_text
+from oddbeat.llm.tasks import Shared, with_text_results
 from oddbeat.llm.texts import (
     CHUNK_BYTES,
     bounds_of,

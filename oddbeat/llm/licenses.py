@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddbeat.llm import license_rules as known
-from oddbeat.llm.tasks import valid_text, with_fields
+from oddbeat.llm.columns import valid_text, with_fields
 
 # A notice is often wrapped over lines, so a line break ends a sentence only before a blank line
 # or a word that notices begin with.

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddbeat.errors import SettingError
+from oddbeat.llm.columns import column
 from oddbeat.llm.components import with_component
 from oddbeat.llm.set_join import SetJoin, least_overlap
 from oddbeat.llm.shingles import with_shingles
 from oddbeat.llm.tables import lookup, scratch_folder, stored
-from oddbeat.llm.tasks import column
 from oddbeat.operators.frames import aggregate, join_on_keys
 
 # The screen lists this many times the shingles that a set may have to itself and still link.

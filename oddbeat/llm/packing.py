@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddbeat.errors import SettingError
+from oddbeat.llm.columns import column
 from oddbeat.llm.encoding import Encoder
 from oddbeat.llm.packing_plan import Plan
 from oddbeat.llm.tables import stored
-from oddbeat.llm.tasks import Shared, column, with_text_results
+from oddbeat.llm.tasks import Shared, with_text_results
 from oddbeat.llm.texts import bounds_of, lists, ranges, structs
 
 _PIECE = "piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"

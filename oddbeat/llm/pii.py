@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddbeat.llm.columns import column, valid_text
 from oddbeat.llm.pii_examples import seed_examples
 from oddbeat.llm.pii_patterns import Span, pattern_spans
 from oddbeat.llm.pii_tagger import TAGGED_KINDS, Tagger
-from oddbeat.llm.tasks import Shared, column, valid_text, with_text_results
+from oddbeat.llm.tasks import Shared, with_text_results
 
 _SPANS = "pii_spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 

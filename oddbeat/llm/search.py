@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oddbeat.errors import SettingError
 from oddbeat.llm.block_index import NO_SCORE, BlockIndex
-from oddbeat.llm.tasks import column
+from oddbeat.llm.columns import column
 from oddbeat.operators.frames import aggregate
 
 _QUERIES_AT_ONCE = 2048

@@ -13,6 +13,8 @@ from oddbeat.sources import workspace
 # A lookup table of a few numbers per row is broadcast up to this many rows, and else joined.
 MAX_BROADCAST_ROWS = Limit("spark.oddbeat.maxBroadcastRows", 300_000)
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 2**27
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,7 +26,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores. A larger scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) <= cores / 2
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size <= _ROW_GROUP_BYTES * cores / 2 and len(scan.inputFiles()) <= cores / 2
     return scan.repartition(cores) if is_small else scan
 
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddbeat.llm.columns import valid_text
 from oddbeat.llm.encoding import Encoder, HashTable
-from oddbeat.llm.tasks import Shared, valid_text, with_text_results
+from oddbeat.llm.tasks import Shared, with_text_results
 from oddbeat.llm.texts import chunks, span_hashes, sums, utf8
 
 _TABLE_SLOTS = 2**17

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddbeat.llm.columns import column, valid_text
 from oddbeat.llm.ftrl import Ftrl, sigmoid
 from oddbeat.llm.tables import lookup, scratch_folder, stored
-from oddbeat.llm.tasks import Shared, column, use_small_batches, valid_text, with_text_results
+from oddbeat.llm.tasks import Shared, use_small_batches, with_text_results
 from oddbeat.llm.texts import (
     by_character,
     chunks,

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from oddbeat.llm import warc_files
+from oddbeat.llm.columns import column
 from oddbeat.llm.tables import lookup, scratch_folder, stored
-from oddbeat.llm.tasks import column
 from oddbeat.sources import files
 
 PAGE_ID, REFERRED_PAGE_ID = "Page-ID", "Refers-To-Page-ID"

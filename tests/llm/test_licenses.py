@@ -77,7 +77,8 @@ def test_awkward_rows(awkward):
         assert (row["licenses"], row["license_class"], row["license_sentences"]) == ([], "none", [])
 
 
-def test_the_sample_corpus_is_scanned_without_python(spark, medium_dir, sample_docs):
+def test_the_sample_corpus_is_scanned_without_python(spark, medium_dir, sample_docs, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", None)
     result = queries.document_licenses(spark, medium_dir)
     assert "Python" not in plan_of(result)
     wanted = {
