@@ -1,22 +1,27 @@
 """The graph that the personal-data CRF runs on.
 
 Only tokens with a capital or a digit can be tagged, so only those are nodes. Chain edges join
-neighbours. Skip edges join all occurrences of a token in a text, whatever their case, to the one
-with the strongest evidence. Edges are laid only where there is some evidence, because agreement
-alone would otherwise tag any long list. Row 0 of all scores is the label for no personal data.
+neighbours. Skip edges join all *similar* tokens of a text to the one with the strongest evidence:
+those that differ at most in case, in accents and in the "s" of a plural or genitive. Edges are laid
+only where there is some evidence, because agreement alone would otherwise tag any long list. Row 0
+of all scores is the label for no personal data.
 """
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 
 from oddbeat.llm.crf import Edges, propagate, softmax
 from oddbeat.llm.texts import (
     Spans,
+    bounds_of,
     by_character,
     code_points,
     combine,
     lower_case,
     owners,
+    ranges,
     runs,
     span_hashes,
 )
@@ -27,6 +32,7 @@ JOINERS = (" ", "-./'’")
 _SMALL, _CAPITAL, _DIGIT = 1, 2, 4
 _CHAIN_REACH = 3
 _SHORTEST_SKIP_WORD, _SHORTEST_SKIP_NUMBER = 3, 4
+_SHORTEST_STEM = 4
 
 
 class TokenGraph:
@@ -51,7 +57,7 @@ class TokenGraph:
 
         shortest = np.where(mixture[nodes] == _DIGIT, _SHORTEST_SKIP_NUMBER, _SHORTEST_SKIP_WORD)
         self._may_skip = self.ends - self.starts >= shortest
-        self._identity = combine(self.text, words[nodes])
+        self._identity = combine(self.text, _stems(lowered, self.starts, self.ends))
 
     def edges(self, scores: np.ndarray, potentials: np.ndarray, is_free: np.ndarray) -> list[Edges]:
         """Each kind of chain edge between free nodes, and then the skip edges.
@@ -125,6 +131,20 @@ def _features(
     return np.array([combine(*parts, at) for at, parts in enumerate(templates)])
 
 
+def _stems(lowered: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each token that similar tokens share."""
+    lengths = ends - starts
+    [plain] = by_character(lowered[ranges(starts, lengths)], _without_accent)
+    bounds = bounds_of(lengths)
+    is_inflected = (plain[bounds[1:] - 1] == ord("s")) & (lengths > _SHORTEST_STEM)
+    return span_hashes(plain, bounds[:-1], bounds[1:] - is_inflected)
+
+
+def _without_accent(character: str) -> np.uint32:
+    base, *marks = unicodedata.normalize("NFKD", character)
+    return np.uint32(ord(base if all(map(unicodedata.combining, marks)) else character))
+
+
 def _character_class(character: str) -> np.uint8:
     if character.isdigit():
         return np.uint8(_DIGIT)

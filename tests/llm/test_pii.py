@@ -56,6 +56,12 @@ def test_only_skip_edges_find_distant_repeats():
     assert tagged(text) == [("name", "Okafor"), ("name", "Amara Okafor"), ("name", "OKAFOR")]
 
 
+def test_skip_edges_also_join_similar_spellings():
+    text = "We met Dr. Müller there. Then MULLER spoke. It was in Müllers house. Then Miller left."
+    assert tagged(text, use_skips=False) == [("name", "Müller")]
+    assert [found for _, found in tagged(text)] == ["Müller", "MULLER", "Müllers"]
+
+
 @pytest.mark.parametrize(
     "text, wanted",
     [
