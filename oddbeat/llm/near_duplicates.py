@@ -12,7 +12,8 @@ from oddbeat.llm.components import with_component
 from oddbeat.llm.set_join import SetJoin, least_overlap
 from oddbeat.llm.shingles import with_shingles
 from oddbeat.llm.tables import lookup, scratch_folder, stored
-from oddbeat.operators.frames import aggregate, join_on_keys
+from oddbeat.llm.wide_join import join_wide
+from oddbeat.operators.frames import aggregate
 
 # The screen lists this many times the shingles that a set may have to itself and still link.
 _SCREEN_MARGIN = 1.5
@@ -100,11 +101,11 @@ def drop_near_duplicates(
     )
     key = ["doc_id", "row_key"]
     verdicts = aggregate(groups, key, leads="any(doc_id <=> component_id)", copies="count(*)")
-    listed = stored(verdicts.where("NOT leads OR copies > 1"))
+    listed = stored(verdicts.where("NOT leads OR copies > 1").drop("copies"))
     rows = docs.select(*_identity(id_col, text_col), F.struct("*").alias("row"))
-    kept = join_on_keys(rows, lookup(listed.select(key)), key, "anti")
-    if not (repeated := listed.where("leads").select(key)).isEmpty():
-        kept = kept.union(join_on_keys(rows, lookup(repeated), key, "semi").dropDuplicates(key))
+    kept = join_wide(rows, listed, key, keep_unmatched=True).where("leads IS NULL")
+    if not (repeated := listed.where("leads")).isEmpty():
+        kept = kept.union(join_wide(rows, repeated, key).dropDuplicates(key))
     return kept.select("row.*")
 
 
@@ -129,7 +130,7 @@ def _prepared(
     texts = docs.select(*_identity(id_col, text_col), column(text_col).alias("text"))
     screened = with_shingles(texts, "text", width, _SCREEN_MARGIN * (1 - threshold))
     members = stored(screened.drop("text"), scratch)
-    chosen = texts.join(lookup(stored(_linkable(members, exact), scratch)), "row_key", "semi")
+    chosen = join_wide(texts, stored(_linkable(members, exact), scratch), ["row_key"])
     sets = with_shingles(chosen, "text", width).select("set_id", "size", "shingles")
     distinct = stored(sets.dropDuplicates(["set_id"]), scratch)
     return members, SetJoin(distinct, exact, scratch, boundary)

@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from oddbeat.llm import warc_files
 from oddbeat.llm.columns import column
-from oddbeat.llm.tables import lookup, scratch_folder, stored
+from oddbeat.llm.tables import scratch_folder, stored
+from oddbeat.llm.wide_join import join_wide
 from oddbeat.sources import files
 
 PAGE_ID, REFERRED_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
@@ -66,7 +67,7 @@ def write_archives(
         .where("copies > 1")
     )
     with scratch_folder(pages.sparkSession) as scratch:
-        records = rows.join(lookup(stored(repeated, scratch)), "digest", "left")
+        records = join_wide(rows, stored(repeated, scratch), ["digest"], keep_unmatched=True)
         writer = records.select(_record(captured_at or datetime.now(UTC))).write
         writer.option("zlib.compress.level", "BEST_SPEED").text(
             folder, compression="gzip", lineSep=warc_files.BLANK_LINE.decode()

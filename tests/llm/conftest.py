@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
+from oddbeat.llm.tables import MAX_BROADCAST_ROWS
+from oddbeat.session import overridden_settings
 from oddbeat.sources.small import frame
 from tests.llm import corpus
 from tests.support.compare import table_rows
@@ -19,6 +21,14 @@ def awkward(spark):
     return frame(spark, corpus.AWKWARD, corpus.DOCS).repartition(3)
 
 
+@pytest.fixture
+def long_lookups(spark):
+    """Every lookup table counts as too long to be broadcast."""
+    limits = {MAX_BROADCAST_ROWS.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden_settings(spark, limits):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return Path(os.environ["TOKENIZER_DIR"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddbeat.llm import queries
 from oddbeat.llm.components import connected_components
-from oddbeat.llm.near_duplicates import jaccard_components, jaccard_links
+from oddbeat.llm.near_duplicates import drop_near_duplicates, jaccard_components, jaccard_links
 from oddbeat.llm.set_join import SetJoin, cheapest_boundary
 from oddbeat.llm.tables import MAX_BROADCAST_ROWS, scratch_folder
 from oddbeat.session import overridden_settings
@@ -16,7 +16,7 @@ from oddbeat.sources import files
 from oddbeat.sources.small import frame
 from oddbeat.sources.workspace import shared_root
 from tests.llm import by_hand
-from tests.llm.corpus import AWKWARD, DOCS, LONG_TEXT
+from tests.llm.corpus import AWKWARD, DOCS, LONG_TEXT, PLAIN_TEXT
 from tests.support.compare import rows_of
 
 
@@ -76,6 +76,11 @@ def test_awkward_rows_and_the_exact_threshold_without_broadcasts(spark):
     assert found[21, 17, 20] == found[22, 16, 22] == 1
 
 
+def test_one_of_each_group_stays_without_broadcasts(awkward, long_lookups):
+    wanted = {(at, text) for at, text in AWKWARD if at == 5 or (text or "").lower() != PLAIN_TEXT}
+    assert counted(drop_near_duplicates(awkward)) == Counter(wanted)
+
+
 def test_no_rows_give_no_rows_and_leave_no_scratch_tables(spark):
     assert jaccard_components(frame(spark, [], DOCS)).isEmpty()
     assert not files.any_match(spark, f"{shared_root(spark)}/oddbeat/scratch-*")

@@ -50,6 +50,12 @@ def test_pages_read_back(spark, tmp_path, pages):
     assert_same_rows(found, list(expected_records(pages)))
 
 
+def test_revisits_are_found_without_broadcasting_their_digests(spark, tmp_path, long_lookups):
+    frame(spark, AWKWARD_PAGES, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path))
+    assert_same_rows(found, list(expected_records(AWKWARD_PAGES)))
+
+
 def test_the_sample_pages(spark, medium_dir):
     pages = [tuple(row.values()) for row in table_rows(medium_dir, "pages")]
     assert_same_rows(queries.archived_pages(spark, medium_dir), list(expected_records(pages)))
