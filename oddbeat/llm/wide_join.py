@@ -30,7 +30,7 @@ def join_wide(
     """The inner join of ``rows`` with a stored ``table``, or with ``keep_unmatched`` the left join.
 
     The keys have the same types on both sides, and null is a key like any other. The size of the
-    table changes only the plan: one that is too long even for a filter is joined by a plain shuffle.
+    table changes only the plan: one too long even for a filter is joined by a plain shuffle.
     A left join through the filter reads ``rows`` twice, in place of shuffling them all.
     """
     spark, size, how = rows.sparkSession, table.count(), "left" if keep_unmatched else "inner"
