ROC AUC: sort only the scores where the two classes overlap

Symptom: model_version_leaderboard took 1,367 CPU seconds a GB on 2.4 million readings, 932 of them in the JVM.
Evidence: roc_auc range-shuffled, sorted and checkpointed all 12.0 million scores and then read them back twice; the sort stage alone took 19 JVM seconds, against 8 for scoring.
Fix: count both classes per narrow band of scores on the map side, and order only the rows of bands that hold both, in parts that one task can sort. The area stays exact; forest_feature_comparison shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 538 s, shuffle 1.06 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 604 -> 169 MB; at 6 GB of input CPU 5293 -> 2449 s, shuffle 6.42 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 56 -> 40 s, peak JVM execution memory of a task 570 -> 538 MB; with hot keys, at 1 GB of input CPU 966 -> 566 s, shuffle 1.06 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 604 -> 169 MB.

@@ -6,10 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from oddbeat.functions.numbers import ratio
-from oddbeat.functions.sql_text import literal, rows_of, string
+from oddbeat.functions.sql_text import literal, over, rows_of, string
 from oddbeat.operators.frames import aggregate, with_expressions
-from oddbeat.operators.ordering import with_position
+from oddbeat.operators.groups import attach_to_groups
+from oddbeat.operators.ordering import with_position, with_running_totals
 from oddbeat.readings import IS_LABELLED, NORMAL, OUTLIER
+from oddbeat.session import overridden_settings
+from oddbeat.settings import MAX_GROUP_ROWS
+from oddbeat.sources.workspace import materialize
 
 # Each cell of the confusion table: its label, its prediction and its name in a review.
 _CELLS = {
@@ -19,6 +23,11 @@ _CELLS = {
     "tn": (NORMAL, NORMAL, "normal"),
 }
 _MEASURES = ("precision", "recall", "f1")
+# The scores of one band differ by at most 1.6%. The width affects cost only, never a result.
+_BANDS_PER_LOG = 64
+# The logarithm of every finite, positive double lies within this distance of zero.
+_LOG_BOUND = 750
+_KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 OUTLIER_MEASURES = tuple(f"outlier_{name}" for name in _MEASURES)
 
@@ -94,22 +103,72 @@ def classification_report(scored: DataFrame, keys: Sequence[str] = ()) -> DataFr
 def roc_auc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact chance that an outlier scores above a normal row; ties count half.
 
-    No pairs are formed. Each outlier enters the order by score twice, before and after the normal
-    rows that tie with it, and its positions count the normal rows below. ``roc_auc`` is null if a
-    class is missing. ``scored`` is scanned several times.
+    No pairs are formed. Counts per narrow *band* of scores settle all pairs from different bands,
+    so only the rows of bands that hold both classes are shuffled and sorted. ``roc_auc`` is null if
+    a class is missing. ``scored`` is scanned several times.
     """
-    entries = scored.where(f"{IS_LABELLED} AND score IS NOT NULL").selectExpr(
-        *keys, "score", f"explode(if(anomaly = {OUTLIER}, array(-1, 1), array(0))) AS side"
+    band = [*keys, "_band"]
+    rows = (
+        scored.where(f"{IS_LABELLED} AND score IS NOT NULL")
+        .selectExpr(*keys, "score", f"anomaly = {OUTLIER} AS _is_outlier", f"{_level()} AS _level")
+        .selectExpr("*", "floor(_level) AS _band")
     )
+    counts = aggregate(rows, band, group_size="count(*)", outliers="count_if(_is_outlier)")
+    counts = materialize(counts).selectExpr("*", "group_size - outliers AS normals")
+    is_mixed = "(outliers > 0 AND normals > 0)"
+    parts = (
+        counts.where(f"NOT {is_mixed}")
+        .selectExpr(*band, "0L AS _part", "outliers", "normals", "0D AS wins")
+        .unionByName(_wins_by_part(rows, counts.where(is_mixed), band))
+    )
+    # The window sees one row per band, or per part of a crowded one.
+    below = f"double(sum(normals) {over(keys, ['_band', '_part'])} - normals) AS below"
+    area = "try_divide(sum(wins + outliers * below), sum(outliers) * double(sum(normals)))"
+    return aggregate(parts.selectExpr("*", below), keys, roc_auc=area)
+
+
+def _level() -> str:
+    """SQL: a finite number that never falls as ``score`` rises. Its whole part is the band."""
+    # Spark orders NaN above infinity, so both get the highest level.
+    size = f"{_BANDS_PER_LOG} * ({_LOG_BOUND} + least(ln(abs(double(score))), {_LOG_BOUND}))"
+    return f"CASE WHEN score > 0 THEN {size} WHEN score < 0 THEN -{size} ELSE 0D END"
+
+
+def _wins_by_part(rows: DataFrame, bands: DataFrame, band: Sequence[str]) -> DataFrame:
+    """Cut ``bands`` into numbered parts that one task can sort, and count the wins within each."""
+    # Parts grow with the root of their band: small enough to hash evenly to tasks, yet few.
+    part_rows = f"least(8 * sqrt(group_size), {MAX_GROUP_ROWS.of(rows.sparkSession) // 4 + 1})"
+    sized = bands.selectExpr(*band, "group_size", f"ceil(group_size / {part_rows}) AS _parts")
+    totals = with_running_totals(sized, [], band, {"_end": "_parts"})
+    numbered = totals.selectExpr(*sized.columns, "_end - _parts AS _first")
+    placed = attach_to_groups(rows, numbered, band).selectExpr(
+        "_first + floor((_level - _band) * _parts) AS _part", "score", "_is_outlier"
+    )
+    parts = numbered.selectExpr(*band, "explode(sequence(_first, _first + _parts - 1)) AS _part")
+    return parts.join(_wins(placed, ["_part"]), "_part")
+
+
+def _wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: its ``outliers`` and ``normals``, and the pairs that the outlier ``wins``.
+
+    Each outlier enters the order by score twice, before and after the normal rows that tie with it,
+    and its positions count the normal rows below.
+    """
+    entries = rows.selectExpr(
+        *keys, "score", "explode(if(_is_outlier, array(-1, 1), array(0))) AS side"
+    )
+    # A mass of equal scores compresses so well that Spark would merge its slices into one task.
+    with overridden_settings(rows.sparkSession, _KEEP_PARTITIONS):
+        ordered = with_position(entries, keys, ["score", "side"])
     sums = aggregate(
-        with_position(entries, keys, ["score", "side"]),
+        ordered,
         keys,
+        outliers="count_if(side = 1)",
         normals="count_if(side = 0)",
-        marks="double(count_if(side != 0))",
         positions="sum(if(side != 0, double(pos), 0))",
     )
-    normals_below = "positions - marks * (marks - 1) / 2"
-    return sums.selectExpr(*keys, f"try_divide({normals_below}, marks * normals) AS roc_auc")
+    wins = "(positions - outliers * (2D * outliers - 1)) / 2 AS wins"
+    return sums.selectExpr(*keys, "outliers", "normals", wins)
 
 
 def _cell_counts(prediction: str) -> dict[str, str]:
