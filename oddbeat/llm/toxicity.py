Toxicity: sort fewer and narrower feature keys

Symptom: toxicity_scores (op5) took 269 CPU seconds a GB on 0.51 GB, 238 of them in Python.
Evidence: in a profile of scoring, about half the time went into sorting, counting and scaling 64-bit keys for every word, stem and pair, although the L1 term leaves nearly all of them without a weight.
Fix: scoring drops features without a weight before it counts them, and keys are 32-bit whenever a chunk's texts fit. Training still sees every feature, in the same order.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 381 -> 267 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1689 -> 896 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 232 -> 174 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -18,6 +18,7 @@ from oddbeat.llm.ftrl import Ftrl, sigmoid
 from oddbeat.llm.tables import lookup, scratch_folder, stored
 from oddbeat.llm.tasks import Shared, use_small_batches, with_text_results
 from oddbeat.llm.texts import (
+    Spans,
     by_character,
     chunks,
     code_points,
@@ -74,7 +75,7 @@ class ToxicityModel:
     def _scores(self, chunk: pa.Array) -> np.ndarray:
         if self._dense is None:
             self._dense = _dense(self.slots, self.weights)
-        slots, values, bounds = _examples(chunk)
+        slots, values, bounds = _examples(chunk, self._dense)
         return sigmoid(sums((self._dense[slots] * values).astype(float), bounds))
 
 
@@ -137,29 +138,48 @@ def _epoch(sample: DataFrame, shards: int, learner: Ftrl, state: tuple) -> tuple
     return tuple(values.to_numpy() for values in mean.sort_by("slot").columns)
 
 
-def _examples(chunk: pa.Array) -> _Examples:
-    """Each feature's value is the root of its share of the text, so that length does not matter."""
+def _examples(chunk: pa.Array, weights: np.ndarray | None = None) -> _Examples:
+    """Each feature's value is the root of its share of the text, so that length does not matter.
+
+    Given the ``weights`` of all slots, features without a weight are left out before counting.
+    """
     texts = code_points(chunk)
     is_word, lowered = by_character(texts.units, str.isalnum, lower_case)
-    starts, ends, bounds = runs(texts, is_word)
-    words, text_bits = span_hashes(lowered, starts, ends), owners(bounds).view(np.uint64) << 32
+    words = runs(texts, is_word)
+
+    # Each text has its own range of keys. Counting sorts them, which is faster in a narrow type.
+    key_type = np.uint32 if len(chunk) * _SLOTS < 2**32 else np.int64
+    origins = np.arange(len(chunk) + 1, dtype=key_type) * _SLOTS
+    keys = [origins[:-1] + _BIAS_SLOT]
+    for origin, slots in _occurrences(lowered, words, origins.take(owners(words.bounds))):
+        kept = slice(None) if weights is None else np.flatnonzero(weights.take(slots) != 0)
+        keys.append(origin[kept] + slots[kept].astype(key_type))
+
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    bounds = np.searchsorted(keys, origins)
+    slots = (keys - np.repeat(origins[:-1], np.diff(bounds))).astype(np.int64)
+    lengths = np.repeat(np.diff(words.bounds) + _PRIOR_WORDS, np.diff(bounds))
+    values = np.sqrt(counts / lengths, dtype=np.float32)
+    values[slots >= _WORD_SLOTS] *= _PAIR_SCALE
+    values[slots == _BIAS_SLOT] = 1
+    return _Examples(slots, values, bounds)
 
-    keys = [np.arange(len(chunk), dtype=np.uint64) << 32 | _BIAS_SLOT]
-    keys.append(text_bits | words & _WORD_SLOTS - 1)
+
+def _occurrences(
+    lowered: np.ndarray, words: Spans, text: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``text`` and the slot of every word, stem and pair, one kind of feature at a time."""
+    starts, ends, _ = words
+    hashes = span_hashes(lowered, starts, ends)
+    yield text, hashes & _WORD_SLOTS - 1
     for length in _STEM_LENGTHS:
         longer = np.flatnonzero(ends - starts > length)
         stems = combine(span_hashes(lowered, starts[longer], starts[longer] + length), 0)
-        keys.append(text_bits[longer] | stems & _WORD_SLOTS - 1)
+        yield text[longer], stems & _WORD_SLOTS - 1
     for apart in _PAIR_DISTANCES:
-        pairs = _WORD_SLOTS + (combine(words[:-apart] + apart, words[apart:]) & _PAIR_SLOTS - 1)
-        keys.append((text_bits[apart:] | pairs)[text_bits[apart:] == text_bits[:-apart]])
-
-    keys, counts = np.unique(np.concatenate(keys).view(np.int64), return_counts=True)
-    text, slots = keys >> 32, keys & 0xFFFFFFFF
-    values = np.sqrt(counts / (np.diff(bounds) + _PRIOR_WORDS)[text], dtype=np.float32)
-    values[slots >= _WORD_SLOTS] *= _PAIR_SCALE
-    values[slots == _BIAS_SLOT] = 1
-    return _Examples(slots, values, np.searchsorted(text, np.arange(len(chunk) + 1)))
+        pairs = _WORD_SLOTS + (combine(hashes[:-apart] + apart, hashes[apart:]) & _PAIR_SLOTS - 1)
+        is_within = text[apart:] == text[:-apart]
+        yield text[apart:][is_within], pairs[is_within]
 
 
 def _dense(slots: np.ndarray, values: np.ndarray) -> np.ndarray:

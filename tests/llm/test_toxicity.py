@@ -1,14 +1,15 @@
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from oddbeat.llm import queries
-from oddbeat.llm.ftrl import Ftrl
-from oddbeat.llm.toxicity import fit_toxicity
+from oddbeat.llm.ftrl import Ftrl, sigmoid
+from oddbeat.llm.toxicity import ToxicityModel, _examples, fit_toxicity
 from oddbeat.sources.small import frame
-from tests.llm.corpus import DOCS, added_to
+from tests.llm.corpus import DOCS, added_to, chunk_of
 from tests.support.compare import rows_of, table_rows
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -22,6 +23,11 @@ def sentence(rng, is_toxic):
     return " ".join(words)
 
 
+def features_of(texts):
+    slots, values, bounds = _examples(chunk_of(texts))
+    return [list(zip(slots[a:b].tolist(), values[a:b].tolist())) for a, b in pairwise(bounds)]
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     rng = random.Random(0)
@@ -60,6 +66,37 @@ def test_awkward_rows(awkward, model):
     assert len({row["toxicity"] for row in rows if row["text"] in (None, "", "!")}) == 1
 
 
+def test_a_score_is_that_of_all_features(spark, model):
+    texts = [None, "", "!", "you", "YOU w1 fool " * 50, "fool é you unheard", "you", None]
+    docs = frame(spark, zip([1, 1, None, None, 2, 3, 4, 5], texts), DOCS)
+    weights = dict(zip(model.slots.tolist(), model.weights))
+    for row in added_to(docs, model.score):
+        [features] = features_of([row["text"] or ""])
+        margin = sum(weights.get(slot, 0) * value for slot, value in features)
+        assert row["toxicity"] == pytest.approx(sigmoid(margin), rel=1e-5)
+
+
+def test_scoring_counts_only_features_with_a_weight(model, monkeypatch):
+    counted, unique = [], np.unique
+
+    def counting(keys, **options):
+        counted.append(len(keys))
+        return unique(keys, **options)
+
+    monkeypatch.setattr(np, "unique", counting)
+    unheard = " ".join(f"unheard{at}" for at in range(2000))
+    ToxicityModel(model.slots, model.weights)._scores(chunk_of([unheard]))
+    assert max(counted) < 100
+
+
+@pytest.mark.parametrize("count", [819, 820, 2000])
+def test_features_do_not_depend_on_the_number_of_texts_in_a_chunk(count):
+    kinds = ["", "One longish word, one more", "!", "é"]
+    alone = [features_of([text])[0] for text in kinds]
+    together = features_of([kinds[at % 4] for at in range(count)])
+    assert together == [alone[at % 4] for at in range(count)]
+
+
 @pytest.mark.parametrize("labels", [[], [(5, 0)], [(404, 1)]])
 def test_without_a_toxic_example_nothing_is_toxic(spark, awkward, labels):
     untaught = fit_toxicity(awkward, frame(spark, labels, LABELS))
