Personal data: hash only the tokens that the tagger reads

Symptom: personal_data_spans (op6) took 148 CPU seconds a GB on 0.51 GB, 134 of them in Python.
Evidence: building the token graph was 60% of a profile; it hashed every word and worked out every token's shape, although only tokens with a capital or a digit are tagged.
Fix: shapes are computed for those tokens alone, and word hashes for them and the two words before each. The features, and so the model and its spans, are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 227 -> 187 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1176 -> 654 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 145 -> 139 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -43,19 +43,19 @@ class TokenGraph:
         classes, lowered = by_character(texts.units, _character_class, lower_case)
         tokens = runs(texts, classes > 0)
         mixture = np.bitwise_or.reduceat(classes, tokens.starts)
-        words = span_hashes(lowered, tokens.starts, tokens.ends)
 
         nodes = np.flatnonzero(mixture > _SMALL)
         self.text_starts, self.text = texts.bounds, owners(tokens.bounds)[nodes]
         self.starts, self.ends = tokens.starts[nodes], tokens.ends[nodes]
-        self.features = _features(tokens, nodes, words, mixture, classes[tokens.starts], lowered)
+        mixture, initials = mixture[nodes], classes[self.starts]
+        self.features = _features(tokens, nodes, self.text, mixture, initials, lowered)
 
         touching = (self.starts[1:] - self.ends[:-1] == 1) & (self.text[1:] == self.text[:-1])
         between = texts.units[self.ends[:-1]]
         joined = [np.flatnonzero(touching & np.isin(between, [*map(ord, by)])) for by in JOINERS]
         self.chains = [Edges(first, first + 1) for first in joined]
 
-        shortest = np.where(mixture[nodes] == _DIGIT, _SHORTEST_SKIP_NUMBER, _SHORTEST_SKIP_WORD)
+        shortest = np.where(mixture == _DIGIT, _SHORTEST_SKIP_NUMBER, _SHORTEST_SKIP_WORD)
         self._may_skip = self.ends - self.starts >= shortest
         self._identity = combine(self.text, _stems(lowered, self.starts, self.ends))
 
@@ -92,21 +92,31 @@ class TokenGraph:
 def _features(
     tokens: Spans,
     nodes: np.ndarray,
-    words: np.ndarray,
+    text: np.ndarray,
     mixture: np.ndarray,
     initials: np.ndarray,
     lowered: np.ndarray,
 ) -> np.ndarray:
-    """One row of hashes per template, about each node's shape, its cue words and its neighbours."""
+    """One row of hashes per template, about each node's shape, its cue words and its neighbours.
+
+    ``text``, ``mixture`` and ``initials`` have one value per node.
+    """
     starts, ends, bounds = tokens
-    text, lengths = owners(bounds)[nodes], ends - starts
+    lengths = ends[nodes] - starts[nodes]
     # Letters mixed with digits are one form, whatever their case and order.
-    forms = np.where(mixture > _DIGIT, 0, mixture + 8 * initials)
+    form = np.where(mixture > _DIGIT, 0, mixture + 8 * initials)
     # The exact length tells much about a number, and little about anything else.
     sizes = np.where(mixture == _DIGIT, np.minimum(lengths, 12), np.digitize(lengths, (2, 8)))
-    shapes = combine(forms, np.where(mixture & _DIGIT, sizes, lengths > 1))
+    shape = combine(form, np.where(mixture & _DIGIT, sizes, lengths > 1))
     # Neighbouring numbers make a pattern. Neighbouring words count only by what they say.
-    numbers = shapes * (mixture == _DIGIT)
+    numbers, words = np.zeros((2, len(starts)), np.uint64)
+    numbers[nodes] = shape * (mixture == _DIGIT)
+    # The templates read only a node's own word and the two before it.
+    is_read = np.zeros(len(starts), bool)
+    for step in (0, -1, -2):
+        is_read[np.maximum(nodes + step, 0)] = True
+    read = np.flatnonzero(is_read)
+    words[read] = span_hashes(lowered, starts[read], ends[read])
 
     def nearby(values: np.ndarray, step: int) -> np.ndarray:
         exists = (bounds[text] <= nodes + step) & (nodes + step < bounds[text + 1])
@@ -117,7 +127,7 @@ def _features(
 
     before, after = gap(nearby(ends, -1), starts[nodes]), gap(ends[nodes], nearby(starts, 1))
     left, right = combine(before, nearby(numbers, -1)), combine(after, nearby(numbers, 1))
-    form, shape, cue = forms[nodes], shapes[nodes], combine(before, nearby(words, -1))
+    cue = combine(before, nearby(words, -1))
     templates = [
         [np.zeros_like(shape)],
         [shape],

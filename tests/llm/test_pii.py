@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oddbeat.llm import queries
+from oddbeat.llm import pii_graph, queries
 from oddbeat.llm.crf import Edges, propagate
 from oddbeat.llm.pii import default_tagger, find_personal_data, fit_tagger, masked
 from oddbeat.llm.pii_examples import seed_examples
+from oddbeat.llm.pii_graph import TokenGraph
 from oddbeat.llm.pii_patterns import pattern_spans
+from oddbeat.llm.texts import span_hashes
 from oddbeat.sources.small import frame
 from tests.llm import by_hand
 from tests.llm.corpus import DOCS, LONG_TEXT, added_to, chunk_of
@@ -77,6 +79,30 @@ def test_context_decides(text, wanted):
     assert [found for _, found in tagged(text)] == wanted
 
 
+def test_words_far_from_any_node_are_not_hashed(monkeypatch):
+    hashed = []
+
+    def counting(units, starts, ends):
+        hashed.append(len(starts))
+        return span_hashes(units, starts, ends)
+
+    monkeypatch.setattr(pii_graph, "span_hashes", counting)
+    TokenGraph(chunk_of(["plain words " * 500 + "signed by Okafor" + " and more" * 500]))
+    assert sum(hashed) < 10
+
+
+def test_features_read_two_words_back_and_stay_within_their_text():
+    def features(*texts):
+        return TokenGraph(chunk_of(texts)).features.tolist()
+
+    plain = features("it was signed by Okafor today")
+    assert features("so is signed by Okafor again") == plain
+    assert features("it was seen by Okafor today") != plain
+    assert features("it was signed for Okafor today") != plain
+    assert features("signed by", "", "Okafor 12", "!", "today") == features("Okafor 12")
+    assert not any(features("", " ", "no nodes"))
+
+
 def test_held_out_accuracy_on_generated_texts():
     texts, truth = zip(*seed_examples(400, seed=1))
     found = default_tagger().tag(chunk_of(texts), list(map(pattern_spans, texts)))
