Personal data: screen texts in one pass before matching patterns

Symptom: personal_data_spans (op6) still took 119 CPU seconds a GB on 0.51 GB, 105 of them in Python.
Evidence: every text became a Python string and was scanned by four regular expressions, which was over a quarter of the time per chunk, although few texts hold an address or a long number.
Fix: one Arrow search per chunk finds the texts with something that every span must contain. Only those go through the same patterns and checks as before; the tagger still reads all texts.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 227 -> 187 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1176 -> 654 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 145 -> 139 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddbeat.llm.columns import column, valid_text
 from oddbeat.llm.pii_examples import seed_examples
-from oddbeat.llm.pii_patterns import Span, pattern_spans
+from oddbeat.llm.pii_patterns import Span, pattern_spans_by_text
 from oddbeat.llm.pii_tagger import TAGGED_KINDS, Tagger
 from oddbeat.llm.tasks import Shared, with_text_results
 
@@ -32,10 +32,9 @@ def find_personal_data(
     model = Shared(docs.sparkSession, tagger or default_tagger())
 
     def find(chunk: pa.Array) -> dict:
-        texts = chunk.to_pylist()
-        known = [pattern_spans(text) for text in texts]
+        known = pattern_spans_by_text(chunk)
         spans = [a + b for a, b in zip(known, model.value.tag(chunk, known), strict=True)]
-        masked_texts = list(map(masked, texts, spans)) if mask else None
+        masked_texts = list(map(masked, chunk.to_pylist(), spans)) if mask else None
         return {"pii_spans": spans, "masked_text": masked_texts}
 
     schema = f"{_SPANS}, masked_text STRING" if mask else _SPANS

@@ -9,6 +9,9 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -16,6 +19,8 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Per kind, something that each of its spans contains. Arrow looks for all four in one pass.
+_TRACES = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9](?:\.[0-9]+){3}|[0-9](?:[ -]?[0-9]){15}|\+[0-9]"
 _WITHOUT_SEPARATORS = str.maketrans("", "", "+ ().-")
 
 
@@ -27,6 +32,12 @@ class Span(NamedTuple):
     end: int
 
 
+def pattern_spans_by_text(chunk: pa.Array) -> list[list[Span]]:
+    """The spans of each text of a chunk. Only texts with a trace of one become Python strings."""
+    has_trace = pc.match_substring_regex(chunk, _TRACES).to_pylist()
+    return [pattern_spans(chunk[at].as_py()) if found else [] for at, found in enumerate(has_trace)]
+
+
 def pattern_spans(text: str) -> list[Span]:
     """The spans of a text, by kind and then by start."""
     spans = list(_emails(text))

@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oddbeat.llm import pii_graph, queries
+from oddbeat.llm import pii_graph, pii_patterns, queries
 from oddbeat.llm.crf import Edges, propagate
 from oddbeat.llm.pii import default_tagger, find_personal_data, fit_tagger, masked
 from oddbeat.llm.pii_examples import seed_examples
 from oddbeat.llm.pii_graph import TokenGraph
-from oddbeat.llm.pii_patterns import pattern_spans
+from oddbeat.llm.pii_patterns import pattern_spans, pattern_spans_by_text
 from oddbeat.llm.texts import span_hashes
 from oddbeat.sources.small import frame
 from tests.llm import by_hand
@@ -34,6 +34,27 @@ def test_fixed_forms_equal_the_plain_patterns(text):
     assert pattern_spans(text) == by_hand.fixed_forms(text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join), max_size=8))
+def test_screening_a_chunk_loses_no_span(texts):
+    assert pattern_spans_by_text(chunk_of(texts)) == list(map(by_hand.fixed_forms, texts))
+
+
+def test_only_texts_with_a_trace_of_a_span_are_searched(monkeypatch):
+    searched = []
+
+    def recording(text):
+        searched.append(text)
+        return pattern_spans(text)
+
+    monkeypatch.setattr(pii_patterns, "pattern_spans", recording)
+    plain = [None, "", "Version 1.2.3 of 2024-05-01, by @someone, costs 15 + 2.", "0" * 15]
+    shortest = ["é\x00\n_@-.-", "0.0.0.0", "0" * 16, "0 0-" * 8, "+1(2345678", "0.0.0.0"]
+    found = pattern_spans_by_text(chunk_of(["a@b.c", *plain, *shortest])[1:])
+    assert found == [by_hand.fixed_forms(text or "") for text in plain + shortest]
+    assert searched == shortest and all(found[len(plain) :])
+
+
 def test_long_runs_take_linear_time():
     began = time.process_time()
     for text in ("a" * 10**6 + "@", "1" * 10**6, " @a.b" * 10**5, "+1" + " " * 10**6):
