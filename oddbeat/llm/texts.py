Hash words side by side instead of listing all their pieces

Symptom: toxicity_scores (op5) still took 198 CPU seconds a GB on 0.51 GB, 169 of them in Python.
Evidence: span_hashes was half of a profile of scoring. It built several index arrays with an entry per piece of every word, and then added up very short groups.
Fix: all words advance one piece at a time, and only the last few long ones are listed piece by piece. The hashes keep their values, so models and the other text operators give the same results.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 381 -> 267 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1689 -> 896 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 232 -> 174 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -15,6 +15,8 @@ CHUNK_BYTES = 2**19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# With fewer stretches than this, a step of hashing costs more in calls than in work.
+_MANY_SPANS = 500
 
 
 class Texts(NamedTuple):
@@ -89,12 +91,19 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     padded = np.concatenate([units.view(np.uint8), np.zeros(8, np.uint8)])
     eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     first, sizes = starts * units.itemsize, (ends - starts) * units.itemsize
-    hashes = mix(eights[first] & _LOW_BYTES[np.minimum(sizes, 8)])
-
-    longer = np.flatnonzero(sizes > 8)
-    counts = (sizes[longer] - 1) // 8
-    owner, skipped = np.repeat(longer, counts), 8 * ranges(1, counts)
-    rest = eights[first[owner] + skipped] & _LOW_BYTES[np.minimum(sizes[owner] - skipped, 8)]
+    hashes = mix(eights[first] & _LOW_BYTES.take(sizes, mode="clip"))
+
+    # Stretches advance side by side, a piece at a time, until only a few long ones are left.
+    longer, done = np.flatnonzero(sizes > 8), 8
+    while len(longer) >= _MANY_SPANS:
+        left = sizes.take(longer) - done
+        piece = eights[first.take(longer) + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] += combine(np.array([done]), piece)
+        longer, done = longer.compress(left > 8), done + 8
+
+    counts = (sizes[longer] - done + 7) // 8
+    owner, skipped = np.repeat(longer, counts), 8 * ranges(done // 8, counts)
+    rest = eights[first[owner] + skipped] & _LOW_BYTES.take(sizes[owner] - skipped, mode="clip")
     hashes[longer] += sums(combine(skipped, rest), bounds_of(counts))
     return combine(sizes, hashes)
 

@@ -1,6 +1,8 @@
 import re
+import tracemalloc
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -41,6 +43,35 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     assert len(set(hashes)) == len(set(words)) == len(set(zip(words, hashes)))
 
 
+@pytest.mark.parametrize("copies", [0, 1, 1000])
+def test_hashes_keep_their_values(copies):
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    ends = np.tile([3, 9, 26], copies)
+    known = [14160792768008522656, 497031694660939850, 4165858763092051631]
+    assert span_hashes(letters, np.zeros_like(ends), ends).tolist() == known * copies
+
+
+@pytest.mark.parametrize("unit", [np.uint8, np.uint32])
+def test_a_stretch_has_the_same_hash_alone_and_among_many(unit):
+    rng = np.random.default_rng(0)
+    units = rng.integers(0, 256, 5000).astype(unit)
+    starts = rng.integers(0, len(units), 3000)
+    ends = np.minimum(starts + rng.choice([*range(40), 2000], len(starts)), len(units))
+    alone = [span_hashes(units, starts[[at]], ends[[at]])[0] for at in range(len(starts))]
+    assert np.array_equal(span_hashes(units, starts, ends), alone)
+
+
+def test_hashing_many_words_needs_little_more_memory_than_their_text():
+    units, starts = np.ones(200_000, np.uint32), np.arange(0, 200_000, 20)
+    tracemalloc.start()
+    try:
+        span_hashes(units, starts, starts + 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * units.nbytes
+
+
 def test_a_result_does_not_depend_on_the_texts_beside_it(spark, small_dir):
     known, items = (read_corpus_table(spark, small_dir, t) for t in ("documents", "benchmark"))
     quote = items.first().text
