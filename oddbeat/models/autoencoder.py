Leaderboard: score all forests in one trip to Python

Symptom: model_version_leaderboard still took 819 CPU seconds a GB on 2.4 million readings, and 2,159 MB on an executor.
Evidence: its plan had one ArrowEvalPython step per forest, so every task converted and queued its rows four times and kept four Python workers.
Fix: with_score takes fenced=False, which leaves out the guard against rescoring under a filter, so Spark merges the steps. The leaderboard stores its scores at once and uses it; other callers keep the guard.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 538 s, shuffle 1.06 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 604 -> 169 MB; at 6 GB of input CPU 5293 -> 2449 s, shuffle 6.42 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 56 -> 40 s, peak JVM execution memory of a task 570 -> 538 MB; with hot keys, at 1 GB of input CPU 966 -> 566 s, shuffle 1.06 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 604 -> 169 MB.

@@ -63,7 +63,7 @@ class AutoencoderModel(Detector):
         losses = spread_of(model.with_score(rows, "loss"), "loss")
         return AutoencoderFit(model.with_threshold(losses.threshold()), training, losses)
 
-    def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
+    def _with_score(self, rows: DataFrame, score: str, fenced: bool) -> DataFrame:
         return self._forward(rows, score)
 
     def _scaled_inputs(self) -> list[str]:

@@ -68,12 +68,16 @@ class Detector(Model):
         changed.threshold = threshold
         return changed
 
-    def with_score(self, rows: DataFrame, score: str = "score") -> DataFrame:
-        """Add the column ``score``. Higher is more anomalous."""
+    def with_score(self, rows: DataFrame, score: str = "score", fenced: bool = True) -> DataFrame:
+        """Add the column ``score``. Higher is more anomalous.
+
+        A ``fenced`` score is computed once even under a filter. Without the fence, models that are
+        applied one after the other share one trip to Python, which pays if all scores are stored.
+        """
         if missing := sorted(set(self.inputs) - set(rows.columns)):
             warnings.warn(f"all rows stay unscored: they lack the inputs {missing}", stacklevel=2)
             return rows.withColumn(score, F.lit(None).cast("double"))
-        return self._with_score(rows, score)
+        return self._with_score(rows, score, fenced)
 
     def with_prediction(
         self, scored: DataFrame, score: str = "score", prediction: str = "prediction"
@@ -92,7 +96,7 @@ class Detector(Model):
         return self.predict(dataset)
 
     @abstractmethod
-    def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
+    def _with_score(self, rows: DataFrame, score: str, fenced: bool) -> DataFrame:
         """Add the score to rows that are known to have every input."""
 
 
@@ -111,11 +115,11 @@ class FunctionDetector(Detector):
         parts = attrgetter("function", "signature", "threshold")
         return parts(self) == parts(other)
 
-    def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
-        return rows.withColumn(score, batch_score(self.function, self.inputs))
+    def _with_score(self, rows: DataFrame, score: str, fenced: bool) -> DataFrame:
+        return rows.withColumn(score, batch_score(self.function, self.inputs, fenced))
 
 
-def batch_score(function: ScoreFunction, inputs: Sequence[str]) -> Column:
+def batch_score(function: ScoreFunction, inputs: Sequence[str], fenced: bool = True) -> Column:
     """Call ``function`` on each Arrow batch, with a matrix of the rows whose inputs are finite."""
 
     @F.arrow_udf("double")
@@ -127,7 +131,8 @@ def batch_score(function: ScoreFunction, inputs: Sequence[str]) -> Column:
         return pa.array(scores, mask=~(usable & np.isfinite(scores)))
 
     # Without the marker, a filter on the prediction makes Spark score every row twice.
-    return anomaly_score.asNondeterministic()(*as_doubles(inputs))
+    score = anomaly_score.asNondeterministic() if fenced else anomaly_score
+    return score(*as_doubles(inputs))
 
 
 def as_doubles(inputs: Sequence[str]) -> list[Column]:

@@ -66,10 +66,10 @@ class ForestModel(Detector):
 
         return rows.withColumn("credits", credits.asNondeterministic()(*as_doubles(self.inputs)))
 
-    def _with_score(self, rows: DataFrame, score: str) -> DataFrame:
+    def _with_score(self, rows: DataFrame, score: str, fenced: bool) -> DataFrame:
         if self._score_function is None:
             self._score_function = _broadcast_scorer(self.nodes, len(self.signature))
-        return rows.withColumn(score, batch_score(self._score_function, self.inputs))
+        return rows.withColumn(score, batch_score(self._score_function, self.inputs, fenced))
 
 
 def _broadcast_nodes(nodes: DataFrame) -> Broadcast:

@@ -31,8 +31,9 @@ def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         return small.frame(spark, [], _LEADERBOARD_SCHEMA)
     scores = {f"score_{at}": version for at, version in enumerate(versions)}
     scored = labelled_features(spark, data_dir).where(f"{IS_COMPLETE} AND {IS_LABELLED}")
-    for score, version in scores.items():
-        scored = registry.model_of(version.run).with_score(scored, score)
+    # Forests that follow each other are scored together, by one Python worker per task.
+    for score, version in sorted(scores.items(), key=lambda entry: entry[1].run.flavor == "forest"):
+        scored = registry.model_of(version.run).with_score(scored, score, fenced=False)
     scored = materialize(scored.select("anomaly", *scores))
 
     contenders = [

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from oddbeat import plans
 from oddbeat.operators.frames import aggregate
+from oddbeat.plans.evaluation import versions
 from oddbeat.session import overridden_settings
 from oddbeat.sources import json_lines
 from oddbeat.sources.tables import read_spread
+from oddbeat.sources.workspace import materialize
 from tests.support.compare import plan_of
 
 # The JVM does not compile a longer method.
@@ -54,6 +56,19 @@ def test_a_line_is_matched_and_scored_once_under_a_filter(spark, small_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
+def test_all_forests_of_the_leaderboard_share_one_trip_to_python(spark, small_dir, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(versions, "materialize", recording)
+    plans.model_version_leaderboard(spark, small_dir)
+    [plan] = stored
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("anomaly_score(") == 4
+
+
 def test_a_huge_source_file_is_read_back_by_several_tasks(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("id", "string(if(id < 40000, 99, id % 7)) AS source_file")
     by_file = json_lines.gathered_by_file(rows)
